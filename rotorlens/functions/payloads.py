@@ -94,6 +94,11 @@ def entry_types(attempt: Column) -> Column:
     )
 
 
+def top_level_keys(text: Column) -> Column:
+    """The keys of a payload that parses. Spark's `json_object_keys` would give up at a bare NaN."""
+    return F.map_keys(F.from_json(text, MapType(TEXT, TEXT)))
+
+
 def encode_json(*fields: Column | str) -> Column:
     """The columns as one JSON object in the feeds' wire format."""
     return F.to_json(F.struct(*fields), WIRE_FORMAT)

@@ -43,7 +43,7 @@ def lacks_any_key(*names: str) -> Column:
 
     A field with a value has its key, so the payload is only looked at again if one of them decoded as null.
     """
-    absent = F.array_except(F.lit(list(names)), F.json_object_keys(F.col("payload").cast("string")))
+    absent = F.array_except(F.lit(list(names)), payloads.top_level_keys(F.col("payload").cast("string")))
     return F.when(present(*names), False).otherwise(F.size(absent) > 0)
 
 

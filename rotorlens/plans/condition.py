@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rotorlens.operators import drivetrain, health, vibration
 from rotorlens.plans import replay
-from rotorlens.sources.folders import Folder
 from rotorlens.sources.scratch import new_folder
 from rotorlens.sources.tables import Tables
 from rotorlens.streaming.scoring import start_baseline_check
@@ -52,9 +51,9 @@ def baseline_anomalies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def historical_baseline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each turbine's long-run vibration level from the archive, and flag live readings far above it."""
     tables = Tables(spark, data_dir)
-    baselines = vibration.long_run_baselines(tables.plausible_readings)
-    stored = Folder(spark, new_folder(spark, "baselines")).write_once(baselines)
-    return start_baseline_check(replay.in_any_order(tables), stored, tables.ranges).finish()
+    baselines_path = new_folder(spark, "baselines")
+    vibration.long_run_baselines(tables.plausible_readings).write.parquet(baselines_path)
+    return start_baseline_check(replay.in_any_order(tables), baselines_path, tables.ranges).finish()
 
 
 def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Live jobs that judge each reading by something learned from the archive and saved beforehand."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorlens.functions.measurements import SensorRanges, present
@@ -15,8 +14,9 @@ from rotorlens.sources.folders import Folder
 from rotorlens.streaming.job import Job, RunningJob
 
 
-def start_baseline_check(job: Job, baselines: DataFrame, ranges: SensorRanges) -> RunningJob:
+def start_baseline_check(job: Job, baselines_path: str, ranges: SensorRanges) -> RunningJob:
     """Append the running readings whose vibration is above their turbine's stored `long_run_baselines` limit."""
+    baselines = job.spark.read.parquet(baselines_path)
     readings = clean_measurements(decode_readings(job.messages(), "turbine_id", VIBRATION, "status"), ranges)
     flagged = by_turbine(while_running(readings, VIBRATION), baselines).where(exceeds_baseline())
     return job.append(flagged.select(*PLACE, "turbine_id", VIBRATION, "baseline_median", "baseline_limit"))

@@ -69,9 +69,10 @@ def start_deduplication(job: Job, columns: tuple[str, ...] = (POWER, VIBRATION),
     """
     messages = job.messages().withWatermark("arrived_at", "0 seconds")
     readings = with_event_time(decode_readings(messages, "turbine_id", "timestamp_text", *columns))
+    readings = readings.withColumn("batch_time", F.current_timestamp())
     own_set = F.when(~present("turbine_id", "event_time"), F.struct(*PLACE))
     memory = time_window("arrived_at", 2 * memory_seconds, memory_seconds)
-    arrival = F.struct(*ARRIVAL_ORDER, F.current_timestamp().alias("batch_time"), *columns)
+    arrival = F.struct(*ARRIVAL_ORDER, "batch_time", *columns)
     earliest = readings.groupBy("turbine_id", "timestamp_text", own_set, memory).agg(F.min(arrival).alias("first"))
     is_new = F.col("first.batch_time") == F.current_timestamp()
     is_judged_here = F.col("first.arrived_at") >= plus_seconds("window.start", memory_seconds)

@@ -47,11 +47,12 @@ def assert_rows(actual: list[tuple], expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | duckdb.DuckDBPyRelation) -> None:
-    """Both have the same columns, types and rows."""
+def assert_same(actual: DataFrame, expected: DataFrame | duckdb.DuckDBPyRelation) -> int:
+    """Both have the same columns, types and rows. Returns the number of rows."""
     got, wanted = as_arrow(actual), as_arrow(expected)
     assert got.schema == wanted.schema
     assert_rows(rows(got), rows(wanted))
+    return got.num_rows
 
 
 def _matches(left: float | int | str | datetime | None, right, tolerance: float) -> bool:

@@ -5,6 +5,7 @@ import pytest
 
 from rotorlens.scale.sizing import MIN_HOT_ROWS_SETTING
 from rotorlens.session import create_session, session_settings
+from tests.building import awkward_tables, write_data_set
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -38,6 +39,16 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_data_set(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_data_set(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Make small tables take the paths of huge ones: nothing fits a broadcast, and busy keys are split."""

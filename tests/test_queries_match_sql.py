@@ -17,3 +17,19 @@ STATED = [
 @pytest.mark.parametrize(("query", "statement"), STATED)
 def test_on_the_sample_tables(spark, data_dir, query, statement):
     assert_same(query(spark, data_dir), duck(data_dir).sql(statement))
+
+
+@pytest.mark.parametrize(("query", "statement"), STATED)
+def test_on_awkward_rows(spark, awkward_dir, query, statement):
+    compared_rows = assert_same(query(spark, awkward_dir), duck(awkward_dir).sql(statement))
+    assert compared_rows > 0
+
+
+@pytest.mark.parametrize(("query", "statement"), STATED)
+def test_with_keys_split_and_nothing_broadcast(spark, as_if_huge, awkward_dir, query, statement):
+    assert_same(query(spark, awkward_dir), duck(awkward_dir).sql(statement))
+
+
+@pytest.mark.parametrize(("query", "statement"), STATED)
+def test_on_empty_tables(spark, empty_dir, query, statement):
+    assert_same(query(spark, empty_dir), duck(empty_dir).sql(statement))
