@@ -5,6 +5,8 @@ A payload parses if it is valid UTF-8 holding exactly one JSON object; bare NaN
 of a list that ends with a marker: only a single whole object leaves the marker in second place.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
@@ -23,75 +25,74 @@ _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 # Spark puts quotes around these numbers when it reads them as text.
 _QUOTED_NON_FINITE = ('"NaN"', '"Infinity"', '"-Infinity"')
 
-_STRING_TAG = "s"
-_TYPE_BY_FIRST_CHARACTER = {_STRING_TAG: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+_NUMBER_INITIALS = '-123456789"'
+_TYPE_BY_KIND = {"s": "string", "0": "number", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
 
 
 def payload_text(payload: Column) -> Column:
     """The payload's bytes as text, or null if they are not UTF-8."""
-    return F.try_validate_utf8(payload.cast("string"))
+    return F.when(F.is_valid_utf8(payload.cast("string")), payload.cast("string"))
 
 
 def parse_typed(text: Column, schema: StructType) -> Column:
-    """A first attempt that reads numbers as numbers. Pass the result to `decoded_fields`."""
+    """A first attempt that reads numbers as numbers. Pass the result to `decoded_object`."""
     fields = [StructField(field.name, TEXT if field.dataType == TEXT else NUMBER) for field in schema]
     return _parse(text, StructType(fields + columns(TEXT, _MARKER)))
 
 
-def parse_as_text(text: Column, schema: StructType) -> Column:
-    """A slower second attempt that takes any value, for payloads whose first attempt has a `mismatch`."""
-    return _parse(text, StructType(columns(TEXT, *schema.names, _MARKER)))
+def decoded_object(text: Column, attempt: Column, schema: StructType) -> Column:
+    """The payload's object as a struct for `field_values`, or null if the payload does not parse.
 
+    If the first attempt met a quoted or mistyped number, a slower second one reads every value as text.
+    """
 
-def parse_entries(text: Column) -> Column:
-    """Parse every top-level entry, keeping enough to tell its JSON type. Pass the result to `entry_types`."""
-    return _parse(F.regexp_replace(text, _JSON_STRING, f'"{_STRING_TAG}$1"'), MapType(TEXT, TEXT))
+    def converted(item: Column) -> Column:
+        values = (item[field.name] if field.dataType == TEXT else _number(item[field.name]) for field in schema)
+        named = (value.alias(name) for name, value in zip(schema.names, values))
+        return F.when(item.isNotNull(), F.struct(*named, item[_MARKER].alias(_MARKER)))
 
+    as_text = _parse(text, StructType(columns(TEXT, *schema.names, _MARKER)))
+    second = _apply(_apply(as_text, _only_object), converted)
+    return F.when(attempt["mismatch"].isNotNull(), second).otherwise(_only_object(attempt))
 
-def is_one_object(attempt: Column) -> Column:
-    """Whether a parse found exactly one JSON object; never null."""
-    items = attempt["items"]
-    whole = (F.size(items) == 2) & F.get(items, 0).isNotNull() & F.get(items, 1)[_MARKER].isNotNull()
-    return whole & attempt["mismatch"].isNull()
 
-
-def decoded_fields(typed: Column, as_text: Column, schema: StructType) -> list[Column]:
-    """The schema's fields from the two attempts.
+def field_values(decoded: Column, schema: StructType) -> list[Column]:
+    """The schema's fields as columns.
 
     A numeric field takes a finite JSON number, quoted or not, as a double. A text field takes a string, or
     another value's compact JSON text. Anything else, like a missing key, makes only that field null.
     """
-    first, second = F.get(typed["items"], 0), F.get(as_text["items"], 0)
-    first_fits = as_text.isNull()
-    fields = []
-    for field in schema:
-        attempted, text = F.when(first_fits, first[field.name]), second[field.name]
-        if field.dataType == TEXT:
-            value = attempted.otherwise(text)
-            value = F.when(value.isin(*_QUOTED_NON_FINITE), F.btrim(value, F.lit('"'))).otherwise(value)
-        else:
-            value = finite(attempted.when(text.rlike(_JSON_NUMBER), text.try_cast("double")))
-        fields.append(value.alias(field.name))
-    return fields
-
-
-def entry_types(attempt: Column) -> Column:
-    """An array of (`field_name`, `json_type`), one per top-level key. Of a repeated key the last counts."""
-    entries = F.get(attempt["items"], 0)
-    keys = F.map_keys(entries)
-    last_entries = F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.map_entries(entries)).otherwise(
-        F.filter(
-            F.map_entries(entries),
-            lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"]),
-        )
-    )
-    return F.transform(
-        last_entries,
-        lambda entry: F.struct(
-            F.substr(entry["key"], F.lit(len(_STRING_TAG) + 1)).alias("field_name"),
-            _json_type(entry["value"]).alias("json_type"),
+    return [(_unquoted if field.dataType == TEXT else finite)(decoded[field.name]).alias(field.name) for field in schema]
+
+
+def payload_shape(text: Column) -> Column:
+    """The payload's top-level `keys` and, as one character each, the `kinds` of their values; null if it does not parse.
+
+    Every string is tagged before parsing, so that a value's first character tells its JSON type.
+    """
+
+    def shape(entries: Column) -> Column:
+        initials = F.array_join(F.transform(F.map_values(entries), lambda value: F.substring(value, 1, 1)), "", "n")
+        kinds = F.translate(initials, _NUMBER_INITIALS, "0" * len(_NUMBER_INITIALS))
+        return F.when(entries.isNotNull(), F.struct(F.map_keys(entries).alias("keys"), kinds.alias("kinds")))
+
+    attempt = _parse(F.regexp_replace(text, _JSON_STRING, '"s$1"'), MapType(TEXT, TEXT))
+    return _apply(_apply(attempt, _only_object), shape)
+
+
+def entry_types(shape: Column) -> Column:
+    """A shape as an array of (`field_name`, `json_type`). Of a repeated key the last counts."""
+    keys = shape["keys"]
+    types = F.create_map(*(F.lit(each) for pair in _TYPE_BY_KIND.items() for each in pair))
+    entries = F.transform(
+        keys,
+        lambda key, index: F.struct(
+            F.substr(key, F.lit(2)).alias("field_name"),
+            types[F.substr(shape["kinds"], index + 1, F.lit(1))].alias("json_type"),
         ),
     )
+    last_entries = F.filter(entries, lambda _, index: ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), keys[index]))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_entries)
 
 
 def top_level_keys(text: Column) -> Column:
@@ -110,9 +111,20 @@ def _parse(text: Column, item_type: DataType) -> Column:
     return F.from_json(framed, frame, _READ_OPTIONS)
 
 
-def _json_type(tagged_value: Column) -> Column:
-    first_character = F.substring(tagged_value, 1, 1)
-    json_type = F.when(tagged_value.isNull(), "null")
-    for character, name in _TYPE_BY_FIRST_CHARACTER.items():
-        json_type = json_type.when(first_character == character, name)
-    return json_type.otherwise("number")
+def _apply(value: Column, function: Callable[[Column], Column]) -> Column:
+    """The function of the value, which is computed once however often the function uses it."""
+    return F.transform(F.array(value), function)[0]
+
+
+def _only_object(attempt: Column) -> Column:
+    items = attempt["items"]
+    is_whole = attempt["mismatch"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_MARKER].isNotNull()
+    return F.when(is_whole, F.get(items, 0))
+
+
+def _number(text: Column) -> Column:
+    return F.when(text.rlike(_JSON_NUMBER), text.try_cast("double"))
+
+
+def _unquoted(text: Column) -> Column:
+    return F.when(text.isin(*_QUOTED_NON_FINITE), F.btrim(text, F.lit('"'))).otherwise(text)

@@ -15,16 +15,14 @@ def try_decode(messages: DataFrame, schema: StructType) -> DataFrame:
 
     Payloads are parsed once, in the JVM. Only the few with a quoted or mistyped number are parsed again.
     """
-    text, typed, as_text = F.col("_text"), F.col("_typed"), F.col("_as_text")
-    attempts = (
+    text, body = F.col("_text"), F.col("_body")
+    decoded = (
         messages.withColumn("_text", payloads.payload_text(F.col("payload")))
-        .withColumn("_typed", payloads.parse_typed(text, schema))
-        .withColumn("_as_text", F.when(typed["mismatch"].isNotNull(), payloads.parse_as_text(text, schema)))
+        .withColumn("_attempt", payloads.parse_typed(text, schema))
+        .withColumn("_body", payloads.decoded_object(text, F.col("_attempt"), schema))
+        .withColumn("_body", evaluated_once(body))
     )
-    fields = F.struct(*payloads.decoded_fields(typed, as_text, schema))
-    body = F.when(payloads.is_one_object(typed) | payloads.is_one_object(as_text), fields)
-    decoded = attempts.select(*messages.columns, evaluated_once(body).alias("_body"))
-    return decoded.select(*messages.columns, F.col("_body").isNotNull().alias("parsed"), "_body.*")
+    return decoded.select(*messages.columns, body.isNotNull().alias("parsed"), *payloads.field_values(body, schema))
 
 
 def decode(messages: DataFrame, schema: StructType) -> DataFrame:
@@ -45,10 +43,3 @@ def lacks_any_key(*names: str) -> Column:
     """
     absent = F.array_except(F.lit(list(names)), payloads.top_level_keys(F.col("payload").cast("string")))
     return F.when(present(*names), False).otherwise(F.size(absent) > 0)
-
-
-def with_entry_types(messages: DataFrame) -> DataFrame:
-    """The messages that parse, with `entries`: the `field_name` and `json_type` of each top-level key."""
-    attempt = F.col("_attempt")
-    parsed = messages.withColumn("_attempt", evaluated_once(payloads.parse_entries(payloads.payload_text(F.col("payload")))))
-    return parsed.where(payloads.is_one_object(attempt)).withColumn("entries", payloads.entry_types(attempt)).drop("_attempt")

@@ -2,18 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rotorlens.functions.aggregates import sum_if
 from rotorlens.functions.measurements import present
-from rotorlens.functions.times import MICROS_PER_SECOND, micros_between, millis_between, plus_seconds, window_start
+from rotorlens.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, millis_between, plus_seconds, window_start
 from rotorlens.operators.power_grid import WINDOW_SECONDS
 from rotorlens.operators.readings import each_once, timed, with_event_time
 from rotorlens.scale.lookup import lookup
 from rotorlens.scale.quantiles import percentile_position, value_counts, values_at
-from rotorlens.scale.series import Series, highest
-from rotorlens.sources.scratch import checkpointed, materialized
 
 WATERMARK_DELAY_SECONDS = 5
 CANDIDATE_DELAYS = (0, 2, 5, 10, 30, 60, 300)
@@ -22,11 +20,20 @@ CANDIDATE_DELAYS = (0, 2, 5, 10, 30, 60, 300)
 def with_newest_earlier_event(readings: DataFrame) -> DataFrame:
     """Add `newest_event`: the greatest event time among all readings that arrived strictly earlier.
 
-    The running maximum is taken over the instants of arrival, which grow with time and not with the fleet.
+    The running maximum is taken over the instants of arrival, which grow with time and not with the fleet: first
+    within each minute, then over one row per minute.
     """
-    instants = checkpointed(readings.groupBy("arrived_at").agg(F.max("event_time").alias("event_time")))
-    progress = Series.of(instants, [], ["arrived_at"]).before(newest_event=highest("event_time")).rows
-    return lookup(readings, materialized(progress.drop("event_time")), ["arrived_at"], spread_by=["reading_id"])
+    instants = readings.where(present("arrived_at")).groupBy("arrived_at").agg(F.max("event_time").alias("newest"))
+    instants = instants.withColumn("minute", window_start("arrived_at", MINUTE))
+
+    def newest_before(order: WindowSpec) -> Column:
+        return F.max("newest").over(order.rowsBetween(Window.unboundedPreceding, -1))
+
+    minutes = instants.groupBy("minute").agg(F.max("newest").alias("newest"))
+    minutes = minutes.select("minute", newest_before(Window.orderBy("minute")).alias("before_minute"))
+    newest = F.greatest("before_minute", newest_before(Window.partitionBy("minute").orderBy("arrived_at")))
+    progress = instants.join(minutes, "minute").select("arrived_at", newest.alias("newest_event"))
+    return lookup(readings, progress, ["arrived_at"], spread_by=["reading_id"])
 
 
 def late_readings(
@@ -45,8 +52,8 @@ def late_readings(
         .otherwise("on_time")
     )
     marked = with_newest_earlier_event(with_event_time(readings))
-    marked = each_once(marked, "event_time", plus_seconds("newest_event", -delay_seconds).alias("watermark"))
-    return marked.withColumn("verdict", verdict)
+    marked = each_once(marked, "arrived_at", "event_time", plus_seconds("newest_event", -delay_seconds).alias("watermark"))
+    return marked.select("reading_id", "event_time", watermark, verdict.alias("verdict"))
 
 
 def losses_by_delay(
@@ -55,7 +62,8 @@ def losses_by_delay(
     """For each watermark delay in seconds, the readings it would drop and the farm windows that would miss one."""
     window_end = plus_seconds(window_start("event_time", window_seconds), window_seconds)
     overdue = micros_between(window_end, "newest_event").alias("overdue")
-    marked = each_once(with_newest_earlier_event(timed(readings)), "farm_id", window_end.alias("window_end"), overdue)
+    marked = with_newest_earlier_event(timed(readings))
+    marked = each_once(marked, "arrived_at", "farm_id", window_end.alias("window_end"), overdue)
     per_window = marked.groupBy("farm_id", "window_end").agg(
         F.count("*").alias("readings"),
         F.array(*(F.count_if(F.col("overdue") >= delay * MICROS_PER_SECOND) for delay in delays)).alias("dropped"),

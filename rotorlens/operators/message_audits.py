@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rotorlens.functions.aggregates import sum_if
 from rotorlens.functions.evaluation import evaluated_once
-from rotorlens.functions.payloads import payload_text
-from rotorlens.operators.decoding import decode_readings, try_decode, with_entry_types
+from rotorlens.functions.measurements import present
+from rotorlens.functions.payloads import entry_types, payload_shape, payload_text
+from rotorlens.operators.decoding import decode_readings, try_decode
 from rotorlens.scale.series import Series
 from rotorlens.schemas import ARRIVAL_ORDER, PLACE, READING, subset
 from rotorlens.sources.scratch import checkpointed
@@ -25,7 +27,9 @@ def first_readings(messages: DataFrame, count: int, *columns: str) -> DataFrame:
     def first_of(candidates: DataFrame) -> DataFrame:
         return decode_readings(candidates, *columns).orderBy(*ARRIVAL_ORDER).limit(count).select(*PLACE, *columns)
 
-    early = first_of(messages.orderBy(*ARRIVAL_ORDER).limit(4 * count))
+    earliest = messages.select(F.unix_micros("arrived_at").alias("at")).orderBy("at").take(4 * count)
+    cut = F.timestamp_micros(F.lit(earliest[-1].at if earliest else 0))
+    early = checkpointed(first_of(messages.where(F.col("arrived_at") <= cut)))
     return early if early.count() == count else first_of(messages)
 
 
@@ -100,29 +104,31 @@ def heavy_senders(messages: DataFrame, share: float = 0.015, tracked_keys: int =
 
 def schema_drift(messages: DataFrame, declared: StructType = READING) -> DataFrame:
     """Every top-level key and JSON type that payloads hold: how often, since when, and whether the key is declared."""
-    entries = with_entry_types(messages).select("arrived_at", F.inline("entries"))
+    entries = _shapes(messages).select("messages", "first_seen_at", F.inline("entries"))
     census = entries.groupBy("field_name", "json_type").agg(
-        F.count("*").alias("messages"), F.min("arrived_at").alias("first_seen_at")
+        F.sum("messages").alias("messages"), F.min("first_seen_at").alias("first_seen_at")
     )
     return census.withColumn("declared", F.col("field_name").isin(*declared.names))
 
 
 def missing_fields(messages: DataFrame, required: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per topic and required key: the parsed messages, those without the key, and those that set it to null."""
-    names = sorted({name for keys in required.values() for name in keys})
-    entries = with_entry_types(messages.where(F.col("topic").isin(*required)))
-    typed = entries.select("topic", evaluated_once(F.map_from_entries("entries")).alias("types"))
-    per_topic = typed.groupBy("topic").agg(
-        F.count("*").alias("messages"),
-        F.array(*(F.count_if(F.col("types")[name].isNull()) for name in names)).alias("missing"),
-        F.array(*(F.count_if(F.col("types")[name] == "null") for name in names)).alias("set_to_null"),
+    shapes = _shapes(messages.where(F.col("topic").isin(*required)), "topic")
+    every_topic = messages.sparkSession.tvf.explode(F.lit(list(required))).toDF("topic").withColumn("messages", F.lit(0))
+    keys_by_topic = F.create_map(*(F.lit(each) for topic, keys in required.items() for each in (topic, list(keys))))
+    asked = shapes.unionByName(every_topic, allowMissingColumns=True).withColumn("field_name", F.explode(keys_by_topic[F.col("topic")]))
+    json_type = F.map_from_entries("entries")[F.col("field_name")]
+    return asked.groupBy("topic", "field_name").agg(
+        F.sum("messages").alias("messages"),
+        sum_if(json_type.isNull(), "messages").alias("missing"),
+        sum_if(json_type == "null", "messages").alias("set_to_null"),
     )
-    per_key = F.arrays_zip(F.lit(names).alias("field_name"), "missing", "set_to_null")
-    counts = per_topic.select("topic", "messages", F.inline(per_key))
-    pairs = (
-        F.struct(F.lit(topic).alias("topic"), F.lit(name).alias("field_name"))
-        for topic, keys in required.items()
-        for name in keys
+
+
+def _shapes(messages: DataFrame, *keys: str) -> DataFrame:
+    """The parsed messages counted by shape. Gateways send few shapes, so only those are taken apart into `entries`."""
+    shaped = messages.withColumn("shape", payload_shape(payload_text(F.col("payload"))))
+    counted = shaped.withColumn("shape", evaluated_once(F.col("shape"))).where(present("shape")).groupBy(*keys, "shape").agg(
+        F.count("*").alias("messages"), F.min("arrived_at").alias("first_seen_at")
     )
-    wanted = messages.sparkSession.tvf.inline(F.array(*pairs))
-    return wanted.join(counts, ["topic", "field_name"], "left").fillna(0)
+    return counted.withColumn("entries", entry_types(F.col("shape"))).drop("shape")

@@ -50,7 +50,7 @@ def baseline_anomalies(
 
 def smoothed(readings: DataFrame, weight: float = 0.1) -> DataFrame:
     """Each reading with the exponential moving average of its turbine's vibration."""
-    rows = timeline(readings.where(present(VIBRATION)), VIBRATION).smoothed(VIBRATION, weight, "smoothed")
+    rows = timeline(readings.where(present(VIBRATION)), VIBRATION).smoothed(VIBRATION, weight, "smoothed").rows
     return rows.select("reading_id", "turbine_id", "event_time", VIBRATION, "smoothed")
 
 

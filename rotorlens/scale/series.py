@@ -8,17 +8,20 @@ the number of shuffle tasks however large the data is.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rotorlens.functions.evaluation import evaluated_once
 from rotorlens.scale.sizing import HotKeys, find_hot_keys
 from rotorlens.sources.scratch import checkpointed
 
 _SEGMENT = "_segment"
-_UNCUT = -1
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -50,13 +53,13 @@ def lowest(value: Column | str) -> Accumulation:
 class Series:
     """Rows in order within each key. Methods add columns, named by their keywords; `rows` gives the result.
 
-    A chain of steps shuffles the rows once.
+    A chain of steps shuffles the rows of ordinary keys once.
     """
 
-    _frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_cut: bool
+    _ordinary: DataFrame
+    _hot: DataFrame | None
 
     @classmethod
     def of(
@@ -72,24 +75,21 @@ class Series:
         Finding the hot keys takes a pass over the key columns. If `rows` is costly to compute, give as `census`
         a cheaper frame with about the same rows per key.
         """
-        hot = find_hot_keys(rows if census is None else census, keys)
-        if hot:
-            ordinary = rows.where(~hot.holds_row()).withColumn(_SEGMENT, F.lit(_UNCUT))
-            segmented = _segmented(rows.where(hot.holds_row()), hot, order, drop_copies)
-            frame = ordinary.unionByName(segmented).repartition(*keys, _SEGMENT)
-        else:
-            frame = rows.repartition(*keys) if keys else rows
-        return cls(frame.distinct() if drop_copies else frame, tuple(keys), tuple(order), bool(hot))
+        hot_keys = find_hot_keys(rows if census is None else census, keys)
+        ordinary = (rows.where(~hot_keys.holds_row()) if hot_keys else rows).repartition(*keys)
+        ordinary = (ordinary.distinct() if drop_copies else ordinary).withColumn(_SEGMENT, F.lit(0))
+        hot = _segmented(rows.where(hot_keys.holds_row()), hot_keys, order, drop_copies) if hot_keys else None
+        return cls(tuple(keys), tuple(order), ordinary, hot)
 
     @property
     def rows(self) -> DataFrame:
-        return self._frame.drop(_SEGMENT)
+        return (self._ordinary if self._hot is None else self._ordinary.unionByName(self._hot)).drop(_SEGMENT)
 
     def where(self, condition: Column) -> "Series":
-        return replace(self, _frame=self._frame.where(condition))
+        return self._map(lambda rows: rows.where(condition))
 
     def with_columns(self, **values: Column) -> "Series":
-        return replace(self, _frame=self._frame.withColumns(values))
+        return self._map(lambda rows: rows.withColumns(values))
 
     def with_previous(self, **columns: str) -> "Series":
         """Add columns of the key's previous row; null on its first."""
@@ -123,44 +123,36 @@ class Series:
 
     def trailing(self, length: int, **aggregates: Column) -> "Series":
         """Add any aggregates of the `length` rows before this one, or of as many as there are."""
-        frame = self._frame.withColumn("_borrowed", F.lit(False))
-        if self.is_cut:
-            frame = frame.unionByName(self._rows_before_segments(length).withColumn("_borrowed", F.lit(True)))
-        recent = self._window().rowsBetween(-length, -1)
-        frame = frame.withColumns({name: aggregate.over(recent) for name, aggregate in aggregates.items()})
-        return replace(self, _frame=frame.where(~F.col("_borrowed")).drop("_borrowed"))
-
-    def smoothed(self, value: str, weight: float, name: str) -> DataFrame:
-        """The rows with the exponential moving average of a non-null value, started at the key's first value."""
-        opens = F.row_number().over(self._window()) == 1
-        frame, step = self._frame.withColumn("_opens", opens), F.col(value)
-        if self.is_cut:
-            frame = self._join_segments(frame, self._levels_before_segments(value, weight), {"_level": F.col("level")})
-            resumed = F.when(F.col("_opens"), weight * step + (1 - weight) * F.col("_level"))
-            step = F.coalesce(resumed, step)
-        frame = frame.withColumn(name, step).sortWithinPartitions(*self._partition, *self.order)
-        frame = frame.drop("_level", _SEGMENT)
-
-        def smooth(batches: Iterator) -> Iterator:
-            level = None
-            for batch in batches:
-                opening = batch["_opens"].to_numpy(zero_copy_only=False)
-                steps = batch[name].to_numpy(zero_copy_only=False, writable=True)
-                if not opening[0]:
-                    steps[0] = weight * steps[0] + (1 - weight) * level
-                levels = pd.Series(steps).groupby(opening.cumsum()).ewm(alpha=weight, adjust=False).mean().to_numpy()
-                level = levels[-1]
-                yield batch.set_column(batch.schema.get_field_index(name), name, levels)
-
-        return frame.mapInArrow(smooth, frame.schema.toNullable()).drop("_opens")
+        recent = {name: each.over(self._window().rowsBetween(-length, -1)) for name, each in aggregates.items()}
+
+        def with_overlap(rows: DataFrame) -> DataFrame:
+            borrowed = self._rows_before_segments(length).withColumn("_borrowed", F.lit(True))
+            overlapping = rows.unionByName(borrowed, allowMissingColumns=True).withColumns(recent)
+            return overlapping.where(F.col("_borrowed").isNull()).drop("_borrowed")
+
+        return self._map(lambda rows: rows.withColumns(recent), with_overlap)
+
+    def smoothed(self, value: str, weight: float, name: str) -> "Series":
+        """Add the exponential moving average of a non-null value, started at the key's first value."""
+        opened = self.with_columns(_opens=F.row_number().over(self._window()) == 1, **{name: F.col(value)})
+
+        def smooth(rows: DataFrame) -> DataFrame:
+            return _moving_average(rows.sortWithinPartitions(*self._partition, *self.order), name, weight)
+
+        def resume(rows: DataFrame) -> DataFrame:
+            rows = self._join_segments(rows, self._levels_before_segments(value, weight), {"_level": F.col("level")})
+            first = F.when(F.col("_opens"), weight * F.col(name) + (1 - weight) * F.col("_level"))
+            return smooth(rows.withColumn(name, F.coalesce(first, name)).drop("_level"))
+
+        return opened._map(smooth, resume)
 
     @property
     def _partition(self) -> tuple[str, ...]:
-        return (*self.keys, _SEGMENT) if self.is_cut else self.keys
+        return (*self.keys, _SEGMENT)
 
-    @property
-    def _cut_rows(self) -> DataFrame:
-        return self._frame.where(F.col(_SEGMENT) != _UNCUT)
+    def _map(self, step: Step, hot_step: Step | None = None) -> "Series":
+        hot = None if self._hot is None else (hot_step or step)(self._hot)
+        return Series(self.keys, self.order, step(self._ordinary), hot)
 
     def _window(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
         return Window.partitionBy(*self._partition).orderBy(*map(direction, self.order))
@@ -195,13 +187,14 @@ class Series:
         merge: Callable[[str, Column, Column], Column],
     ) -> "Series":
         """Add the columns computed `within` a segment, merged with what is carried `across` segment summaries."""
-        if not self.is_cut:
-            return self.with_columns(**within)
-        summaries = self._cut_rows.groupBy(*self._partition).agg(*(each.alias(name) for name, each in summary.items()))
-        carried = {f"_carried_{name}": each for name, each in across.items()}
-        merged = {name: merge(name, own, F.col(f"_carried_{name}")) for name, own in within.items()}
-        frame = self._join_segments(self._frame, summaries, carried).withColumns(merged)
-        return replace(self, _frame=frame.drop(*carried))
+
+        def stitch(rows: DataFrame) -> DataFrame:
+            summaries = rows.groupBy(*self._partition).agg(*(each.alias(name) for name, each in summary.items()))
+            carried = {f"_carried_{name}": each for name, each in across.items()}
+            merged = {name: merge(name, own, F.col(f"_carried_{name}")) for name, own in within.items()}
+            return self._join_segments(rows, summaries, carried).withColumns(merged).drop(*carried)
+
+        return self._map(lambda rows: rows.withColumns(within), stitch)
 
     def _join_segments(self, frame: DataFrame, segments: DataFrame, values: dict[str, Column]) -> DataFrame:
         """Attach values from a table of one row per segment. Structs compare equal even where a key is null."""
@@ -212,7 +205,7 @@ class Series:
     def _rows_before_segments(self, length: int) -> DataFrame:
         """Copies of the `length` rows before each segment, moved into it. They may span several short segments."""
         from_end = F.row_number().over(self._window(F.desc))
-        tails = self._cut_rows.withColumn("_number", from_end).where(F.col("_number") <= length)
+        tails = self._hot.withColumn("_number", from_end).where(F.col("_number") <= length)
         tails = tails.withColumn("_number", F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order)))
         first = F.min("_number")
         wanted = tails.groupBy(*self._partition).agg(F.explode(F.sequence(first - length, first - 1)).alias("_number"))
@@ -224,7 +217,7 @@ class Series:
         """The moving average as each segment begins. A segment turns a level into `level * decay + gain`."""
         age = F.row_number().over(self._window(F.desc)) - 1
         effects = (
-            self._cut_rows.withColumn("_gain", weight * F.col(value) * F.pow(F.lit(1 - weight), age))
+            self._hot.withColumn("_gain", weight * F.col(value) * F.pow(F.lit(1 - weight), age))
             .groupBy(*self._partition)
             .agg(
                 F.min_by(value, F.struct(*self.order)).alias("level"),
@@ -257,4 +250,21 @@ def _segmented(rows: DataFrame, hot: HotKeys, order: Sequence[str], drop_copies:
     for bit in reversed(range(max(hot.pieces.values()).bit_length() + 1)):
         further = segment + 2**bit
         rows = rows.withColumn(_SEGMENT, F.when(F.get("_cuts", further - 1) <= position, further).otherwise(segment))
-    return rows.drop("_key", "_cuts")
+    return rows.drop("_key", "_cuts").withColumn(_SEGMENT, evaluated_once(segment))
+
+
+def _moving_average(rows: DataFrame, name: str, weight: float) -> DataFrame:
+    """Smooth a column of sorted rows, one Arrow batch at a time, starting afresh at each row marked `_opens`."""
+
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        level = None
+        for batch in batches:
+            opens = batch["_opens"].to_numpy(zero_copy_only=False)
+            values = batch[name].to_numpy(zero_copy_only=False, writable=True)
+            if not opens[0]:
+                values[0] = weight * values[0] + (1 - weight) * level
+            levels = pd.Series(values).groupby(opens.cumsum()).ewm(alpha=weight, adjust=False).mean().to_numpy()
+            level = levels[-1]
+            yield batch.set_column(batch.schema.get_field_index(name), name, levels)
+
+    return rows.mapInArrow(smooth, rows.schema.toNullable()).drop("_opens")

@@ -56,7 +56,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """
     most_keys = 2 * shuffle_tasks(rows.sparkSession)
     least_rows = min_hot_rows(rows.sparkSession)
-    fingerprint = F.xxhash64(*keys) if keys else F.lit(0)
+    fingerprint = F.xxhash64(*keys)
     counts = rows.select(fingerprint.alias("key")).rollup("key").count().where(F.col("count") > least_rows)
     largest = dict(counts.orderBy(F.desc("count"), "key").take(most_keys + 1))
     share = max(largest.pop(None, 0) // most_keys, least_rows)

@@ -12,16 +12,20 @@ Sink = FeedFolder | KafkaTopic
 _KAFKA = "kafka://"
 
 
+def is_folder(location: str) -> bool:
+    return not location.startswith(_KAFKA)
+
+
 def open_source(spark: SparkSession, location: str | Source) -> Source:
     """The message source at a location. One that is already open is returned as it is."""
     if not isinstance(location, str):
         return location
-    return _kafka_topic(spark, location) if location.startswith(_KAFKA) else MessageLog(spark, location)
+    return MessageLog(spark, location) if is_folder(location) else _kafka_topic(spark, location)
 
 
 def open_sink(spark: SparkSession, location: str) -> Sink:
     """The feed at a location."""
-    return _kafka_topic(spark, location) if location.startswith(_KAFKA) else FeedFolder(spark, location)
+    return FeedFolder(spark, location) if is_folder(location) else _kafka_topic(spark, location)
 
 
 def _kafka_topic(spark: SparkSession, location: str) -> KafkaTopic:

@@ -31,10 +31,11 @@ class MergedTable:
         return self.folder.read(self.schema)
 
     def partitions_touched_by(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that occur in `changes`; no other partition is opened."""
-        touched = [row[0] for row in changes.select(changes[self.partition].cast("string")).distinct().collect()]
-        stored = self.read()
-        return stored.where(stored[self.partition].cast("string").isin(touched))
+        """The stored rows of the partitions that occur in `changes`; no other partition is listed or opened."""
+        values = changes.select(changes[self.partition].cast("string")).distinct().collect()
+        touched = {f"{self.partition}={value}" for (value,) in values}.intersection(self.folder.names())
+        reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.create().path)
+        return reader.parquet(*(f"{self.folder.path}/{name}" for name in sorted(touched)))
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in the rows, which may be computed from the table itself."""

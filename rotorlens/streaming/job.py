@@ -1,5 +1,6 @@
 """Where a live job reads, writes and saves its progress, and how it is started and awaited."""
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rotorlens.session import session_settings
 from rotorlens.sources.folders import Folder
-from rotorlens.sources.locations import Source, open_source
+from rotorlens.sources.locations import Source, is_folder, open_source
 from rotorlens.sources.message_log import EARLIEST, is_closing_mark
 
 
@@ -64,6 +65,8 @@ class Job:
         self, writer: DataStreamWriter, read: Callable[[], DataFrame], settings: Mapping[str, str] | None = None
     ) -> RunningJob:
         """Start the writer, under session settings that apply to this job alone."""
+        if is_folder(self.sink):
+            self._claim_sink()
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         with session_settings(self.spark, settings or {}):
             return RunningJob(writer.option("checkpointLocation", self.progress).trigger(**trigger).start(), read)
@@ -77,6 +80,16 @@ class Job:
     def sink_folder(self) -> Folder:
         return Folder(self.spark, self.sink)
 
+    def _claim_sink(self) -> None:
+        """A sink knows a replayed micro-batch by its number, so it would silently skip another job's first ones."""
+        identity, owner = Folder(self.spark, self.progress) / "identity", self.sink_folder / "_owner"
+        if not identity.names():
+            (identity / uuid.uuid4().hex).create()
+        if not owner.names():
+            (owner / identity.names()[0]).create()
+        if owner.names() != identity.names():
+            raise ValueError(f"{self.sink} does not belong to a job with its progress in {self.progress}")
+
 
 def await_all(jobs: Iterable[RunningJob]) -> None:
     """Wait until all the jobs end. If one fails, or the wait is interrupted, the others are stopped."""

@@ -49,6 +49,11 @@ def empty_dir(tmp_path_factory) -> str:
     return write_data_set(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Make small tables take the paths of huge ones: nothing fits a broadcast, and busy keys are split."""
