@@ -25,7 +25,7 @@ from rotorlens.sources.locations import open_sink, open_source
 from rotorlens.sources.message_log import EARLIEST, START_POSITIONS
 from rotorlens.sources.tables import Tables
 from rotorlens.streaming import scoring, trackers, upserts, windows
-from rotorlens.streaming.feeds import start_copy, start_feeds
+from rotorlens.streaming.feeds import start_copy, start_feeds, start_sql_feed
 from rotorlens.streaming.job import Job, RunningJob, await_all
 from rotorlens.streaming.tracking import start_tracking
 
@@ -43,7 +43,9 @@ STREAMS: dict[str, Callable[[Job, Tables, str], RunningJob]] = {
     "status-changes": lambda job, tables, model: start_tracking(job, trackers.StatusChanges()),
     "silences": lambda job, tables, model: start_tracking(job, trackers.Silences(tables.fleet)),
     "incidents": lambda job, tables, model: windows.start_alert_incidents(job),
-    "dispatch": lambda job, tables, model: start_tracking(job, trackers.AlertDispatch(tables.fleet, tables.maintenance)),
+    "dispatch": lambda job, tables, model: start_tracking(
+        job, trackers.AlertDispatch(tables.fleet, tables.maintenance)
+    ),
     "fault-warnings": lambda job, tables, model: start_tracking(job, trackers.FaultWarnings()),
     "rolling-baseline": lambda job, tables, model: start_tracking(job, trackers.RollingBaseline(tables.ranges)),
     "long-run-baseline": lambda job, tables, model: scoring.start_baseline_check(job, model, tables.ranges),
@@ -81,6 +83,11 @@ def _feeds(spark: SparkSession, options: argparse.Namespace) -> None:
     await_all(start_feeds(_job(spark, options), chosen).values())
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish a feed of one's own, written as a Spark SQL query over the view live_readings."""
+    await_all([start_sql_feed(_job(spark, options), options.statement, options.clock)])
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the other live jobs."""
     await_all([STREAMS[options.name](_job(spark, options), Tables(spark, options.data), options.model)])
@@ -92,7 +99,9 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> int:
         schemas.SIGNALS_TOPIC: feed_checks.verify_signal_topic,
         schemas.CONDITION_TOPIC: feed_checks.verify_condition_feed,
         schemas.POWER_TOPIC: feed_checks.verify_power_feed,
-        schemas.ALERTS_TOPIC: lambda messages: feed_checks.verify_alert_feed(messages, Tables(spark, options.data).fleet),
+        schemas.ALERTS_TOPIC: lambda messages: feed_checks.verify_alert_feed(
+            messages, Tables(spark, options.data).fleet
+        ),
     }
     opened = (open_source if options.topic == schemas.SIGNALS_TOPIC else open_sink)(spark, options.location)
     acceptance = checks[options.topic](opened.messages())
@@ -147,7 +156,8 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> Job:
-    return Job(spark, options.source, options.sink, options.progress, options.start, options.every, options.real_clock)
+    pace = (options.start, options.every, options.real_clock, options.state_partitions)
+    return Job(spark, options.source, options.sink, options.progress, *pace)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -162,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--start", choices=START_POSITIONS, default=EARLIEST, help="where a new reader begins")
     live.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "10 seconds"; else catch up and end')
     live.add_argument("--real-clock", action="store_true", help="use the time of processing, not of arrival")
+    live.add_argument("--state-partitions", type=int, help="fixed at the first start (default: shuffle partitions)")
 
     parser = argparse.ArgumentParser(prog="rotorlens", description="Wind-turbine telemetry analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -177,6 +188,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--output", help="new folder for the result")
     add(_feeds, live).add_argument("--only", action="append", choices=[feed.topic for feed in FEEDS])
+    sql = add(_sql, live)
+    sql.add_argument("statement")
+    sql.add_argument("--clock", choices=["event_time", "arrived_at"], default="event_time", help="column of windows")
     stream = add(_stream, live, data)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--model", default="model", help="folder written by the train command")

@@ -1,12 +1,16 @@
 """Sums and means that do not depend on the order in which tasks or micro-batches add them up."""
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Junk beyond this size could overflow the decimal sum, so it is added up as doubles beside it.
+# Sensors give moderate values with up to three decimals, which add up fastest as whole thousandths. Other values
+# are added as decimals, except for junk so large that it could overflow them, which is added as doubles.
+_USUAL_BELOW = 1e5
 _EXACT_BELOW = 1e9
+_DECIMAL = "decimal(37,18)"
 
 
 @dataclass(frozen=True)
@@ -21,10 +25,13 @@ class ExactSum:
 
     def parts(self) -> list[Column]:
         value = F.col(self.column)
-        is_exact = F.abs(value) < _EXACT_BELOW
+        thousandths = F.rint(value * 1_000)
+        is_usual = (F.abs(value) < _USUAL_BELOW) & (thousandths / 1_000 == value)
+        is_excessive = F.abs(value) >= _EXACT_BELOW
         return [
-            F.sum(F.when(is_exact, value.cast("decimal(38,18)"))).alias(f"{self.column}_sum"),
-            F.sum(F.when(~is_exact, value)).alias(f"{self.column}_excess"),
+            F.sum(F.when(is_usual, thousandths.cast("long"))).alias(f"{self.column}_thousandths"),
+            F.sum(F.when(~is_usual & ~is_excessive, value.cast(_DECIMAL))).alias(f"{self.column}_decimal"),
+            F.sum(F.when(is_excessive, value)).alias(f"{self.column}_excess"),
             F.count(value).alias(f"{self.column}_count"),
         ]
 
@@ -35,6 +42,9 @@ class ExactSum:
         return self._divided_by(F.col(f"{self.column}_count"), decimals)
 
     def _divided_by(self, divisor: Column, decimals: int) -> Column:
-        exact, excess = F.col(f"{self.column}_sum"), F.col(f"{self.column}_excess")
-        with_excess = excess + F.coalesce(exact.cast("double"), F.lit(0.0))
-        return F.coalesce(*(F.round(F.try_divide(total, divisor), decimals).cast("double") for total in (with_excess, exact)))
+        usual = F.col(f"{self.column}_thousandths").cast("decimal(19,0)") * Decimal("0.001")
+        unusual = F.col(f"{self.column}_decimal").cast(_DECIMAL)
+        exact = F.coalesce(usual + unusual, usual, unusual)
+        with_excess = F.col(f"{self.column}_excess") + F.coalesce(exact.cast("double"), F.lit(0.0))
+        rounded = (F.round(F.try_divide(total, divisor), decimals).cast("double") for total in (with_excess, exact))
+        return F.coalesce(*rounded)

@@ -62,11 +62,12 @@ def field_values(decoded: Column, schema: StructType) -> list[Column]:
     A numeric field takes a finite JSON number, quoted or not, as a double. A text field takes a string, or
     another value's compact JSON text. Anything else, like a missing key, makes only that field null.
     """
-    return [(_unquoted if field.dataType == TEXT else finite)(decoded[field.name]).alias(field.name) for field in schema]
+    cleaners = {field.name: _unquoted if field.dataType == TEXT else finite for field in schema}
+    return [clean(decoded[name]).alias(name) for name, clean in cleaners.items()]
 
 
 def payload_shape(text: Column) -> Column:
-    """The payload's top-level `keys` and, as one character each, the `kinds` of their values; null if it does not parse.
+    """The payload's top-level `keys` and the `kinds` of their values, a character each; null if it does not parse.
 
     Every string is tagged before parsing, so that a value's first character tells its JSON type.
     """
@@ -91,7 +92,11 @@ def entry_types(shape: Column) -> Column:
             types[F.substr(shape["kinds"], index + 1, F.lit(1))].alias("json_type"),
         ),
     )
-    last_entries = F.filter(entries, lambda _, index: ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), keys[index]))
+
+    def is_last(_entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), keys[index])
+
+    last_entries = F.filter(entries, is_last)
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_entries)
 
 

@@ -12,14 +12,17 @@ from rotorlens.sources.folders import Folder
 from rotorlens.sources.stored import replace_partitions
 
 
-def backfill(readings: DataFrame, folder: str, day: date | None = None, feeds: Sequence[Feed] = FEEDS) -> dict[str, DataFrame]:
+def backfill(
+    readings: DataFrame, folder: str, day: date | None = None, feeds: Sequence[Feed] = FEEDS
+) -> dict[str, DataFrame]:
     """Write each feed to `folder/<topic>` by `arrival_date`, and return the stored tables by topic.
 
     Every row counts, as it would have live. Only the days among the readings, or the one `day`, are replaced.
     """
     if day is not None:
         midnight = F.lit(f"{day.isoformat()}T00:00:00Z").cast("timestamp")
-        readings = readings.where((F.col("arrived_at") >= midnight) & (F.col("arrived_at") < plus_seconds(midnight, DAY)))
+        arrived_at = F.col("arrived_at")
+        readings = readings.where((arrived_at >= midnight) & (arrived_at < plus_seconds(midnight, DAY)))
     tables = {}
     for feed in feeds:
         rows = feed.transform(readings).select(*feed.schema.names, utc_date(feed.clock).alias("arrival_date"))

@@ -68,14 +68,15 @@ class BearingFaultModel:
 
     def save(self, folder: Folder) -> None:
         """Store the model as a one-row table in a new folder. A saved model is never replaced."""
-        row = folder.spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in asdict(self).items()))
+        parameters = (F.lit(value).alias(name) for name, value in asdict(self).items())
+        row = folder.spark.range(1, numPartitions=1).select(*parameters)
         with folder.draft() as draft:
             row.write.parquet(draft.path)
 
     def score(self) -> Column:
         """The chance, from 0 to 1, that the reading shows bearing damage. Missing measurements are allowed."""
         features = _features(self.idle_temperature, self.load_warming)
-        log_odds = sum((weight * feature for weight, feature in zip(self.weights, features, strict=True)), F.lit(self.intercept))
+        log_odds = self.intercept + sum(weight * each for weight, each in zip(self.weights, features, strict=True))
         return 1 / (1 + F.exp(-log_odds))
 
 

@@ -37,12 +37,17 @@ def remaining_life(
     now = readings.agg(F.max("arrived_at")).scalar()
     start, end = F.col("starts_at"), F.col("ends_at")
     work = periods.where((F.col("work_type") == BEARING_WORK) & F.coalesce(start < end, start.isNotNull()))
-    services = work.withColumn("is_done", F.coalesce(end <= now, F.lit(False))).groupBy("turbine_id").agg(
-        F.max(F.when(F.col("is_done"), end)).alias("last_service_at"),
-        F.min(F.when(~F.col("is_done"), start)).alias("next_service_at"),
+    services = (
+        work.withColumn("is_done", F.coalesce(end <= now, F.lit(False)))
+        .groupBy("turbine_id")
+        .agg(
+            F.max(F.when(F.col("is_done"), end)).alias("last_service_at"),
+            F.min(F.when(~F.col("is_done"), start)).alias("next_service_at"),
+        )
     )
     levels = window_levels(readings).join(services, "turbine_id", "left")
-    trends = trend_lines(levels.where(F.coalesce(F.col("window_start") >= F.col("last_service_at"), F.lit(True))), min_points)
+    is_since_service = F.col("last_service_at").isNull() | (F.col("window_start") >= F.col("last_service_at"))
+    trends = trend_lines(levels.where(is_since_service), min_points)
     turbines = fleet.join(trends, "turbine_id", "left").join(services, "turbine_id", "left")
 
     level, slope, margin = F.col("latest_level"), F.col("slope_per_hour"), _STANDARD_ERRORS * F.col("slope_error")

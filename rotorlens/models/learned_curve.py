@@ -42,7 +42,8 @@ class LearnedPowerCurve:
         deviations = [seen.get(index, 0.0) for index in range(_BINS)]
         typical = _fleet_load(deviations)
         efficiency = 1 + _shrunk_median(F.try_divide("load", typical) - 1)
-        efficiencies = samples.where(typical >= _MIN_TELLING_LOAD).groupBy("turbine_id").agg(efficiency.alias("efficiency"))
+        telling = samples.where(typical >= _MIN_TELLING_LOAD)
+        efficiencies = telling.groupBy("turbine_id").agg(efficiency.alias("efficiency"))
         return cls(deviations, materialized(efficiencies))
 
     def predict(self, readings: DataFrame, fleet: DataFrame) -> DataFrame:

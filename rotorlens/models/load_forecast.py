@@ -42,7 +42,8 @@ class LoadForecast:
 
     def backtest(self, minutes: DataFrame) -> DataFrame:
         """Each farm minute's actual load beside the load one horizon earlier and the forecast made then."""
-        forecast = sum((weight * F.col(name) for weight, name in zip(self.weights, _FEATURES, strict=True)), F.col("load"))
+        change = sum(weight * F.col(name) for weight, name in zip(self.weights, _FEATURES, strict=True))
+        forecast = F.col("load") + change
         return _examples(minutes, self.horizon_minutes).select(
             "farm_id",
             plus_seconds("minute", self.horizon_minutes * MINUTE).alias("minute_start"),

@@ -27,10 +27,14 @@ def fit(readings: DataFrame, signals: Sequence[str] = DRIVETRAIN_SIGNALS, min_re
     """
     indexes = range(len(signals))
     pairs = list(combinations_with_replacement(indexes, 2))
-    moments = each_once(while_running(readings, *signals), "turbine_id", *signals).groupBy("turbine_id").agg(
-        reduce(and_, map(varies, signals), F.count("*") >= min_readings).alias("is_usable"),
-        *(F.avg(signals[i]).alias(f"mean_{i}") for i in indexes),
-        *(F.covar_samp(signals[i], signals[j]).alias(f"covariance_{i}_{j}") for i, j in pairs),
+    moments = (
+        each_once(while_running(readings, *signals), "turbine_id", *signals)
+        .groupBy("turbine_id")
+        .agg(
+            reduce(and_, map(varies, signals), F.count("*") >= min_readings).alias("is_usable"),
+            *(F.avg(signals[i]).alias(f"mean_{i}") for i in indexes),
+            *(F.covar_samp(signals[i], signals[j]).alias(f"covariance_{i}_{j}") for i, j in pairs),
+        )
     )
     remaining = {(i, j): F.col(f"covariance_{i}_{j}") for i, j in pairs}
     factors, is_usable = {}, F.col("is_usable")
@@ -51,7 +55,8 @@ def with_score(readings: DataFrame, factors: DataFrame, signals: Sequence[str] =
         explained = sum((F.col(f"slope_{i}_{j}") * new for i, new in enumerate(news)), F.col(f"mean_{j}"))
         news.append(F.col(signal) - explained)
         score += news[j] * news[j] / F.col(f"variance_{j}")
-    return by_turbine(while_running(readings, *signals), factors).select(*readings.columns, evaluated_once(score).alias("score"))
+    fitted = by_turbine(while_running(readings, *signals), factors)
+    return fitted.select(*readings.columns, evaluated_once(score).alias("score"))
 
 
 def anomalies(readings: DataFrame, signals: Sequence[str] = DRIVETRAIN_SIGNALS, above: float = 20.0) -> DataFrame:

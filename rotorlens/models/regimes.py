@@ -42,10 +42,9 @@ class Regimes:
 
     @classmethod
     def fit(cls, points: DataFrame, regimes: int = 5, seed: int = 0) -> "Regimes":
-        means, scales = points.agg(
-            F.array(*(F.coalesce(F.avg(axis), F.lit(0.0)) for axis in AXES)),
-            F.array(*(F.when(varies(axis), F.try_divide(F.lit(1), F.stddev_pop(axis))).otherwise(0.0) for axis in AXES)),
-        ).first()
+        centre = (F.coalesce(F.avg(axis), F.lit(0.0)) for axis in AXES)
+        scale = (F.when(varies(axis), F.try_divide(F.lit(1), F.stddev_pop(axis))).otherwise(0.0) for axis in AXES)
+        means, scales = points.agg(F.array(*centre), F.array(*scale)).first()
         position = _standardized(means, scales)
         cell = (F.floor(clamp(each, -_GRID_DEVIATIONS, _GRID_DEVIATIONS) * _CELLS_PER_DEVIATION) for each in position)
         grid = np.array(sorted(points.groupBy(*cell).agg(*map(F.avg, position), F.count("*")).collect()))
@@ -58,7 +57,11 @@ class Regimes:
     def nearest(self) -> Column:
         """The number of the regime whose centre is nearest to the point."""
         position = _standardized(self.means, self.scales)
-        distances = F.array(*(sum(F.pow(each - at, 2) for each, at in zip(position, centre)) for centre in self.centres))
+
+        def squared_distance(centre: list[float]) -> Column:
+            return sum(F.pow(each - at, 2) for each, at in zip(position, centre))
+
+        distances = F.array(*map(squared_distance, self.centres))
         return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
@@ -66,7 +69,9 @@ def _standardized(means: list[float], scales: list[float]) -> list[Column]:
     return [(F.col(axis) - mean) * scale for axis, mean, scale in zip(AXES, means, scales)]
 
 
-def _k_means(cells: np.ndarray, counts: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, list[list[float]]]:
+def _k_means(
+    cells: np.ndarray, counts: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, list[list[float]]]:
     """The cost and sorted centres of one weighted run, seeded as in k-means++ (Arthur and Vassilvitskii, 2007)."""
 
     def distances(centres: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rotorlens.operators.decoding import try_decode
 from rotorlens.scale.lookup import lookup
+from rotorlens.scale.series import Series
 from rotorlens.schemas import CONSUMER_COMMITS, PLACE, READING, subset
 from rotorlens.sources.scratch import materialized
 
@@ -32,6 +33,14 @@ def lag(messages: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+def rewinds(commits: DataFrame) -> DataFrame:
+    """The commits that lie before the same group's previous one in their partition, and by how many offsets."""
+    history = Series.of(commits, ["group_id", "partition_id"], ["committed_at", "commit_id"])
+    moves = history.with_previous(previous_offset="next_offset").rows
+    moves = moves.withColumn("offsets_back", F.col("previous_offset") - F.col("next_offset"))
+    return moves.where(F.col("offsets_back") > 0)
+
+
 def unread_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Each group's unread messages, summarized by turbine and status.
 

@@ -17,7 +17,15 @@ from rotorlens.sources.scratch import checkpointed
 # The keys that every message of a topic must have.
 REQUIRED_KEYS = {
     schemas.SIGNALS_TOPIC: ("turbine_id", "farm_id", POWER, WIND, VIBRATION, TEMPERATURE),
-    schemas.CONDITION_TOPIC: ("turbine_id", "farm_id", VIBRATION, TEMPERATURE, OIL_PRESSURE, "severity", "original_status"),
+    schemas.CONDITION_TOPIC: (
+        "turbine_id",
+        "farm_id",
+        VIBRATION,
+        TEMPERATURE,
+        OIL_PRESSURE,
+        "severity",
+        "original_status",
+    ),
     schemas.ALERTS_TOPIC: ("turbine_id", VIBRATION, TEMPERATURE),
     schemas.POWER_TOPIC: (
         "farm_id",
@@ -143,10 +151,14 @@ def alert_share(messages: DataFrame, fleet: DataFrame) -> DataFrame:
     per_turbine = checkpointed(alerts.groupBy("turbine_id").agg(F.count("*").alias("alerts")))
     most_first = Window.orderBy(F.desc("alerts"))
     everything = most_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    standings = per_turbine.groupBy("alerts").agg(F.count("*").alias("turbines")).select(
-        "alerts",
-        (F.col("alerts") / F.sum(F.col("alerts") * F.col("turbines")).over(everything)).alias("share"),
-        (F.sum("turbines").over(most_first) - F.col("turbines") + 1).alias("alert_rank"),
+    standings = (
+        per_turbine.groupBy("alerts")
+        .agg(F.count("*").alias("turbines"))
+        .select(
+            "alerts",
+            (F.col("alerts") / F.sum(F.col("alerts") * F.col("turbines")).over(everything)).alias("share"),
+            (F.sum("turbines").over(most_first) - F.col("turbines") + 1).alias("alert_rank"),
+        )
     )
     ranked = per_turbine.join(F.broadcast(standings), "alerts")
     return ranked.join(fleet.select("turbine_id", "bearing_degradation"), "turbine_id", "left")

@@ -4,7 +4,8 @@ A job's clock is the `arrived_at` column, so a replay gives the same feed again.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +73,10 @@ class Feed:
     def is_windowed(self) -> bool:
         return self.clock == "window_start"
 
+    def using(self, **parameters) -> "Feed":
+        """The same feed with another `rule`, or other window `seconds`."""
+        return replace(self, transform=partial(self.transform, **parameters))
+
     def rows(self, readings: DataFrame) -> DataFrame:
         """The feed's messages for these readings, as typed rows."""
         return conform(self.transform(readings), self.schema)

@@ -60,7 +60,8 @@ def derived_status(readings: DataFrame, fleet: DataFrame, trip_vibration: float
 
 def reconcile_registry(readings: DataFrame, fleet: DataFrame) -> DataFrame:
     """Every turbine that is registered or reports, and whether it is unregistered, silent or under another farm."""
-    per_farm = each_once(readings.where(present("turbine_id")), "turbine_id", "farm_id").groupBy("turbine_id", "farm_id").count()
+    named = each_once(readings.where(present("turbine_id")), "turbine_id", "farm_id")
+    per_farm = named.groupBy("turbine_id", "farm_id").count()
     reported = per_farm.groupBy("turbine_id").agg(
         F.sum("count").alias("readings"), most_frequent("farm_id", "count").alias("reported_farm_id")
     )

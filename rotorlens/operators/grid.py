@@ -28,8 +28,15 @@ def ramp_events(readings: DataFrame, fleet: DataFrame, share_of_capacity: float
     minutes = Window.partitionBy("turbine_id").orderBy("minute_start")
     follows = F.lag("minute_start").over(minutes) == plus_seconds("minute_start", -MINUTE)
     changes = outputs.withColumn("change", F.when(follows, F.col("output") - F.lag("output").over(minutes)))
-    farms = changes.where(present("change")).join(fleet, "turbine_id").groupBy("farm_id", "minute_start").agg(
-        F.count("*").alias("turbines"), F.sum("rated_power_kw").alias("capacity_kw"), F.sum("change").alias("change_kw")
+    farms = (
+        changes.where(present("change"))
+        .join(fleet, "turbine_id")
+        .groupBy("farm_id", "minute_start")
+        .agg(
+            F.count("*").alias("turbines"),
+            F.sum("rated_power_kw").alias("capacity_kw"),
+            F.sum("change").alias("change_kw"),
+        )
     )
     return farms.where(F.abs("change_kw") - share_of_capacity * F.col("capacity_kw") > TOLERANCE)
 

@@ -19,7 +19,8 @@ CANDIDATE_LIMITS = (3.0, 3.5, 4.0, 4.5, 5.0, 6.0)
 def severity_by_hour(readings: DataFrame, rule: SeverityRule = SeverityRule()) -> DataFrame:
     """Per turbine and hour: readings by severity, the gravest, and the change in critical ones from the hour before."""
     hour = window_start("event_time", HOUR).alias("hour_start")
-    graded = each_once(timed(readings.where(present("turbine_id"))), "turbine_id", hour, rule.column().alias("severity"))
+    named = timed(readings.where(present("turbine_id")))
+    graded = each_once(named, "turbine_id", hour, rule.column().alias("severity"))
     hourly = graded.groupBy("turbine_id", "hour_start").agg(
         *(F.count_if(F.col("severity") == severity).alias(f"{severity}_count") for severity in SEVERITIES)
     )
@@ -68,7 +69,8 @@ def sustained_overheating(
 def latest_labels(reviews: DataFrame) -> DataFrame:
     """Per reviewed reading, the `label` that its latest decided review gave it."""
     decided = reviews.where(present("bearing_fault"))
-    return decided.groupBy("reading_id").agg(F.max_by("bearing_fault", F.struct("reviewed_at", "review_id")).alias("label"))
+    latest = F.max_by("bearing_fault", F.struct("reviewed_at", "review_id"))
+    return decided.groupBy("reading_id").agg(latest.alias("label"))
 
 
 def threshold_backtest(
@@ -85,7 +87,13 @@ def threshold_backtest(
     outcomes = []
     for limit in limits:
         alerts = rule.exceeds(limit)
-        counts = {"alerts": alerts, "confirmed": alerts & label, "false_alarms": alerts & ~label, "missed": ~alerts & label}
+        counts = {
+            "alerts": alerts,
+            "confirmed": alerts & label,
+            "false_alarms": alerts & ~label,
+            "missed": ~alerts & label,
+        }
         tallies = (F.count_if(condition).alias(name) for name, condition in counts.items())
         outcomes.append(F.struct(F.lit(float(limit)).alias("vibration_limit"), *tallies))
-    return labelled.groupBy("site_type").agg(F.array(*outcomes).alias("outcomes")).select("site_type", F.inline("outcomes"))
+    per_site = labelled.groupBy("site_type").agg(F.array(*outcomes).alias("outcomes"))
+    return per_site.select("site_type", F.inline("outcomes"))

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from rotorlens.functions.aggregates import sum_if
 from rotorlens.functions.measurements import present
-from rotorlens.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, millis_between, plus_seconds, window_start
+from rotorlens.functions.times import (
+    MICROS_PER_SECOND,
+    MINUTE,
+    micros_between,
+    millis_between,
+    plus_seconds,
+    window_start,
+)
 from rotorlens.operators.power_grid import WINDOW_SECONDS
 from rotorlens.operators.readings import each_once, timed, with_event_time
 from rotorlens.scale.lookup import lookup
@@ -52,7 +59,8 @@ def late_readings(
         .otherwise("on_time")
     )
     marked = with_newest_earlier_event(with_event_time(readings))
-    marked = each_once(marked, "arrived_at", "event_time", plus_seconds("newest_event", -delay_seconds).alias("watermark"))
+    marked = marked.withColumn("watermark", plus_seconds("newest_event", -delay_seconds))
+    marked = each_once(marked, "arrived_at", "event_time", "watermark")
     return marked.select("reading_id", "event_time", watermark, verdict.alias("verdict"))
 
 
@@ -97,9 +105,8 @@ def compare_clocks(readings: DataFrame, window_seconds: int = WINDOW_SECONDS) ->
 
 def delay_profile(readings: DataFrame) -> DataFrame:
     """Per farm, exact percentiles of the milliseconds from event to arrival, and how many took over five seconds."""
-    delays = each_once(timed(readings), "farm_id", millis_between("event_time", "arrived_at").alias("delay"))
     return values_at(
-        value_counts(delays, ["farm_id"], "delay"),
+        _delay_counts(readings, "farm_id"),
         ["farm_id"],
         sum_if(F.col("value") > 5_000, "count").alias("over_5s"),
         min_ms=lambda size: F.lit(1),
@@ -108,3 +115,21 @@ def delay_profile(readings: DataFrame) -> DataFrame:
         p99_ms=percentile_position(99),
         max_ms=lambda size: size,
     ).withColumnRenamed("size", "readings")
+
+
+def clock_offsets(readings: DataFrame, min_readings: int = 30) -> DataFrame:
+    """Per turbine, how many milliseconds its clock runs ahead of the log's, and whether that `moves_watermark`.
+
+    A turbine's quickest readings spend almost no time on the way, so the fifth percentile of its delays is close
+    to its clock's error. A clock that is further ahead than the watermark delay makes punctual turbines look late.
+    """
+    counts = _delay_counts(readings.where(present("turbine_id")), "turbine_id")
+    quickest = values_at(counts, ["turbine_id"], delay=percentile_position(5)).where(F.col("size") >= min_readings)
+    ahead = -F.col("delay")
+    moves_watermark = (ahead > WATERMARK_DELAY_SECONDS * 1_000).alias("moves_watermark")
+    return quickest.select("turbine_id", F.col("size").alias("readings"), ahead.alias("ahead_ms"), moves_watermark)
+
+
+def _delay_counts(readings: DataFrame, key: str) -> DataFrame:
+    delays = each_once(timed(readings), key, millis_between("event_time", "arrived_at").alias("delay"))
+    return value_counts(delays, [key], "delay")

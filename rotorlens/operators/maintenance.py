@@ -46,7 +46,8 @@ def last_service(readings: DataFrame, periods: DataFrame, rule: AlertRule = Aler
     )
     merged = _with_marks(alerts, finished, "event_time", ["reading_id"], alerting).so_far(last=highest("service")).rows
     hours_since = micros_between("last.ends_at", "event_time") / (HOUR * MICROS_PER_SECOND)
-    return merged.where("is_row").select(*alerts.columns, "last.period_id", "last.work_type", hours_since.alias("hours_since"))
+    served = merged.where("is_row").withColumn("hours_since", hours_since)
+    return served.select(*alerts.columns, "last.period_id", "last.work_type", "hours_since")
 
 
 def compliance(readings: DataFrame, periods: DataFrame) -> DataFrame:
@@ -78,7 +79,8 @@ def _boundaries(periods: DataFrame) -> DataFrame:
     """Two marks per period that covers any time: `step` 1 at its start and -1 at its end, which may be never."""
     start, end = F.unix_micros("starts_at"), F.coalesce(F.unix_micros("ends_at"), F.lit(_FOREVER))
     marks = (F.struct(at.alias("at"), F.lit(step).alias("step")) for at, step in ((start, 1), (end, -1)))
-    return periods.where(present("turbine_id") & (start < end)).select("turbine_id", "period_id", F.inline(F.array(*marks)))
+    covering = periods.where(present("turbine_id") & (start < end))
+    return covering.select("turbine_id", "period_id", F.inline(F.array(*marks)))
 
 
 def _with_marks(

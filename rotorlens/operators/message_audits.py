@@ -36,7 +36,8 @@ def first_readings(messages: DataFrame, count: int, *columns: str) -> DataFrame:
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """The messages whose payload does not parse, unchanged, with the `reason` and `payload_bytes`."""
     size = F.coalesce(F.octet_length("payload"), F.lit(0)).cast("long")
-    reason = F.when(size == 0, "empty").when(payload_text(F.col("payload")).isNull(), "not_utf8").otherwise("not_json_object")
+    is_text = payload_text(F.col("payload")).isNotNull()
+    reason = F.when(size == 0, "empty").when(is_text, "not_json_object").otherwise("not_utf8")
     rejected = try_decode(messages, StructType()).where(~F.col("parsed")).drop("parsed")
     return rejected.withColumns({"reason": reason, "payload_bytes": size})
 
@@ -60,19 +61,35 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     only words with a hole are unpacked again.
     """
     offset, first, last = F.col("log_offset"), F.col("first"), F.col("last")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(offset, F.lit(_BITS_PER_WORD)).cast("int"))
-    words = messages.groupBy("topic", "partition_id", (offset - F.pmod(offset, F.lit(_BITS_PER_WORD))).alias("word")).agg(
+    position = F.pmod(offset, F.lit(_BITS_PER_WORD)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position)
+    words = messages.groupBy("topic", "partition_id", (offset - position).alias("word")).agg(
         F.bit_or(bit).alias("bits"), F.min(offset).alias("first"), F.max(offset).alias("last")
     )
     words = Series.of(checkpointed(words), ["topic", "partition_id"], ["word"]).with_previous(previous="last").rows
     with_holes = words.where((first - F.col("previous") > 1) | (F.bit_count("bits") <= last - first))
     offsets = F.filter(F.sequence(first, last), lambda each: F.bit_get("bits", (each - F.col("word")).cast("int")) == 1)
     unpacked = with_holes.withColumn("before_offset", offsets)
-    neighbours = F.arrays_zip(F.array_prepend("before_offset", F.col("previous")).alias("after_offset"), "before_offset")
+    predecessors = F.array_prepend("before_offset", F.col("previous")).alias("after_offset")
+    neighbours = F.arrays_zip(predecessors, "before_offset")
     gaps = unpacked.select("topic", "partition_id", F.inline(neighbours))
     return gaps.withColumn("missing", F.col("before_offset") - F.col("after_offset") - 1).where(F.col("missing") > 0)
 
 
+def redeliveries(messages: DataFrame) -> DataFrame:
+    """Per topic and payload that it holds more than once: the first one's place, and the number and time of the rest.
+
+    Only a digest of each payload is shuffled. Empty payloads are left out.
+    """
+    filled = messages.where(F.octet_length("payload") > 0)
+    alike = filled.groupBy("topic", F.unhex(F.sha2("payload", 256))).agg(
+        F.min(F.struct(*ARRIVAL_ORDER)).alias("first"),
+        (F.count("*") - 1).alias("repeats"),
+        F.max("arrived_at").alias("last_repeat_at"),
+    )
+    return alike.where(F.col("repeats") > 0).select("topic", "first.*", "repeats", "last_repeat_at")
+
+
 def key_routing(messages: DataFrame) -> DataFrame:
     """Per message key: how many messages stray from its main partition, and how many name another turbine."""
     names_another = F.col("turbine_id").isNotNull() & ~F.col("turbine_id").eqNullSafe(F.col("message_key"))
@@ -114,9 +131,10 @@ def schema_drift(messages: DataFrame, declared: StructType = READING) -> DataFra
 def missing_fields(messages: DataFrame, required: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per topic and required key: the parsed messages, those without the key, and those that set it to null."""
     shapes = _shapes(messages.where(F.col("topic").isin(*required)), "topic")
-    every_topic = messages.sparkSession.tvf.explode(F.lit(list(required))).toDF("topic").withColumn("messages", F.lit(0))
+    every_topic = messages.sparkSession.tvf.explode(F.lit(list(required))).toDF("topic")
+    shapes = shapes.unionByName(every_topic.withColumn("messages", F.lit(0)), allowMissingColumns=True)
     keys_by_topic = F.create_map(*(F.lit(each) for topic, keys in required.items() for each in (topic, list(keys))))
-    asked = shapes.unionByName(every_topic, allowMissingColumns=True).withColumn("field_name", F.explode(keys_by_topic[F.col("topic")]))
+    asked = shapes.withColumn("field_name", F.explode(keys_by_topic[F.col("topic")]))
     json_type = F.map_from_entries("entries")[F.col("field_name")]
     return asked.groupBy("topic", "field_name").agg(
         F.sum("messages").alias("messages"),
@@ -128,7 +146,8 @@ def missing_fields(messages: DataFrame, required: Mapping[str, Sequence[str]]) -
 def _shapes(messages: DataFrame, *keys: str) -> DataFrame:
     """The parsed messages counted by shape. Gateways send few shapes, so only those are taken apart into `entries`."""
     shaped = messages.withColumn("shape", payload_shape(payload_text(F.col("payload"))))
-    counted = shaped.withColumn("shape", evaluated_once(F.col("shape"))).where(present("shape")).groupBy(*keys, "shape").agg(
+    parsed = shaped.withColumn("shape", evaluated_once(F.col("shape"))).where(present("shape"))
+    counted = parsed.groupBy(*keys, "shape").agg(
         F.count("*").alias("messages"), F.min("arrived_at").alias("first_seen_at")
     )
     return counted.withColumn("entries", entry_types(F.col("shape"))).drop("shape")

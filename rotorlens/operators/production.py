@@ -65,11 +65,15 @@ def measured_power_curve(readings: DataFrame, fleet: DataFrame, bin_width: float
             F.count("*").alias("count"), F.sum(wind).alias("wind_sum"), F.sum("value").alias("power_sum")
         )
     )
-    means = tallies.where(present("turbine_id")).groupBy(*keys).agg(
-        F.sum("count").alias("readings"),
-        F.count("*").alias("turbines"),
-        (F.sum("wind_sum") / F.sum("count")).alias("mean_wind"),
-        (F.sum("power_sum") / F.sum("count")).alias("mean_power_kw"),
+    means = (
+        tallies.where(present("turbine_id"))
+        .groupBy(*keys)
+        .agg(
+            F.sum("count").alias("readings"),
+            F.count("*").alias("turbines"),
+            (F.sum("wind_sum") / F.sum("count")).alias("mean_wind"),
+            (F.sum("power_sum") / F.sum("count")).alias("mean_power_kw"),
+        )
     )
     middles = medians(tallies.where(present("value")).select(*keys, "value", "count"), keys)
     return means.join(middles.select(*keys, F.col("median").alias("median_power_kw")), keys)
@@ -95,9 +99,13 @@ def yaw_misalignment(readings: DataFrame, min_readings: int = 30) -> DataFrame:
     across, along = F.avg(F.sin("angle")), F.avg(F.cos("angle"))
     steadiness, degrees = F.least(F.hypot(across, along), F.lit(1.0)), F.degrees(F.atan2(across, along))
     offset = F.when(degrees <= -180 + 1e-9, 180.0).otherwise(degrees)
-    turbines = each_once(while_running(readings, YAW, DIRECTION), "turbine_id", angle).groupBy("turbine_id").agg(
-        F.count("*").alias("readings"),
-        F.when(steadiness >= TOLERANCE, offset).alias("offset_deg"),
-        steadiness.alias("steadiness"),
+    turbines = (
+        each_once(while_running(readings, YAW, DIRECTION), "turbine_id", angle)
+        .groupBy("turbine_id")
+        .agg(
+            F.count("*").alias("readings"),
+            F.when(steadiness >= TOLERANCE, offset).alias("offset_deg"),
+            steadiness.alias("steadiness"),
+        )
     )
     return turbines.where(F.col("readings") >= min_readings)

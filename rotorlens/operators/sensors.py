@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorlens.functions.measurements import SensorRanges, is_finite, plausible
@@ -47,22 +47,16 @@ def flatlines(readings: DataFrame, measurements: Sequence[str] = HEALTH_SENSORS,
 
     All the sensors share one ordered scan. Only readings that repeat their predecessor go on to be grouped.
     """
-    samples = {
-        name: F.when(F.col(name).isNotNull(), F.struct("event_time", "reading_id", F.col(name).alias("value")))
-        for name in measurements
-    }
-    series = timeline(readings, *measurements).before(**{f"last_{name}": highest(samples[name]) for name in measurements})
-    series = series.so_far(**{f"run_{name}": count_of(F.col(name) != F.col(f"last_{name}.value")) for name in measurements})
-    repeats = (
-        F.when(
-            F.col(name) == F.col(f"last_{name}.value"),
-            F.struct(F.lit(name).alias("measurement"), F.col(f"run_{name}").alias("run"), F.col(f"last_{name}").alias("last")),
+    series = timeline(readings, *measurements)
+    series = series.before(**{f"last_{name}": highest(_sample(name)) for name in measurements})
+    series = series.so_far(**{f"run_{name}": count_of(~_is_repeat(name)) for name in measurements})
+    repeats = series.rows.select("turbine_id", "event_time", F.inline(F.array(*map(_repeat, measurements))))
+    runs = (
+        repeats.where(F.col("run").isNotNull())
+        .groupBy("turbine_id", "measurement", "run")
+        .agg(
+            F.min("last").alias("first"), F.max("event_time").alias("ended_at"), (F.count("*") + 1).alias("readings")
         )
-        for name in measurements
-    )
-    repeated = series.rows.select("turbine_id", "event_time", F.inline(F.array(*repeats))).where(F.col("run").isNotNull())
-    runs = repeated.groupBy("turbine_id", "measurement", "run").agg(
-        F.min("last").alias("first"), F.max("event_time").alias("ended_at"), (F.count("*") + 1).alias("readings")
     )
     return runs.where(F.col("readings") >= min_readings).select(
         "measurement",
@@ -73,3 +67,16 @@ def flatlines(readings: DataFrame, measurements: Sequence[str] = HEALTH_SENSORS,
         "readings",
         F.col("first.value").alias("stuck_value"),
     )
+
+
+def _sample(name: str) -> Column:
+    return F.when(F.col(name).isNotNull(), F.struct("event_time", "reading_id", F.col(name).alias("value")))
+
+
+def _is_repeat(name: str) -> Column:
+    return F.col(name) == F.col(f"last_{name}.value")
+
+
+def _repeat(name: str) -> Column:
+    run, last = F.col(f"run_{name}").alias("run"), F.col(f"last_{name}").alias("last")
+    return F.when(_is_repeat(name), F.struct(F.lit(name).alias("measurement"), run, last))

@@ -15,13 +15,18 @@ def transitions(readings: DataFrame) -> DataFrame:
     """Every reading whose status differs from the one its turbine reported before."""
     changed = _status_history(readings).rows.where(F.col("status") != F.col("from_status"))
     return changed.select(
-        "reading_id", "turbine_id", F.col("event_time").alias("changed_at"), "from_status", F.col("status").alias("to_status")
+        "reading_id",
+        "turbine_id",
+        F.col("event_time").alias("changed_at"),
+        "from_status",
+        F.col("status").alias("to_status"),
     )
 
 
 def episodes(readings: DataFrame) -> DataFrame:
     """Each turbine's numbered spells of one status. A spell ends when the next begins; the last is open."""
-    numbered = _status_history(readings).with_next(next_time="event_time").so_far(episode_number=count_of(_opens_spell()))
+    history = _status_history(readings).with_next(next_time="event_time")
+    numbered = history.so_far(episode_number=count_of(_opens_spell()))
     has_ended = F.count("next_time") == F.count("*")
     return numbered.rows.groupBy("turbine_id", "episode_number", "status").agg(
         F.min("event_time").alias("started_at"),
@@ -43,10 +48,14 @@ def availability(readings: DataFrame) -> DataFrame:
 def reliability(readings: DataFrame) -> DataFrame:
     """Per turbine: its faults, mean running time between them and mean time to recover, in seconds."""
     faults = F.count_if((F.col("status") == FAULT) & _opens_spell())
-    return with_holding_time(_status_history(readings)).rows.groupBy("turbine_id").agg(
-        faults.alias("faults"),
-        F.try_divide(_held_in(RUNNING) / 1_000, faults).alias("mtbf_seconds"),
-        F.try_divide(_held_in(FAULT) / 1_000, faults).alias("mttr_seconds"),
+    return (
+        with_holding_time(_status_history(readings))
+        .rows.groupBy("turbine_id")
+        .agg(
+            faults.alias("faults"),
+            F.try_divide(_held_in(RUNNING) / 1_000, faults).alias("mtbf_seconds"),
+            F.try_divide(_held_in(FAULT) / 1_000, faults).alias("mttr_seconds"),
+        )
     )
 
 

@@ -54,7 +54,9 @@ def smoothed(readings: DataFrame, weight: float = 0.1) -> DataFrame:
     return rows.select("reading_id", "turbine_id", "event_time", VIBRATION, "smoothed")
 
 
-def long_run_baselines(readings: DataFrame, deviations: float = 6.0, min_readings: int = BASELINE_READINGS) -> DataFrame:
+def long_run_baselines(
+    readings: DataFrame, deviations: float = 6.0, min_readings: int = BASELINE_READINGS
+) -> DataFrame:
     """Per turbine, its median running vibration and a limit that many median absolute deviations above it."""
     counts = _running_vibration_counts(readings)
     centres = medians(counts, ["turbine_id"]).where(F.col("size") >= min_readings)
@@ -80,7 +82,8 @@ def clipped_baselines(
     if large.isEmpty():
         clipped = _clip_in_tasks(counts, deviations)
     else:
-        few, many = (lookup(counts, large, ["turbine_id"], how, spread_by=["value"]) for how in ("left_anti", "left_semi"))
+        few = lookup(counts, large, ["turbine_id"], "left_anti", spread_by=["value"])
+        many = lookup(counts, large, ["turbine_id"], "left_semi", spread_by=["value"])
         clipped = _clip_in_tasks(few, deviations).unionByName(_clip_by_aggregation(checkpointed(many), deviations))
     return clipped.where(F.col("readings") >= min_readings)
 
@@ -111,13 +114,14 @@ def trend_lines(levels: DataFrame, min_points: int = MIN_TREND_POINTS) -> DataFr
 def farm_quantiles(readings: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Per farm, vibration percentiles while running, off by at most 1 / `accuracy` in rank. Copies count."""
     estimates = F.percentile_approx(VIBRATION, [0.5, 0.95, 0.99], accuracy)
-    return readings.where(is_running() & present(VIBRATION)).groupBy("farm_id").agg(
-        F.count("*").alias("readings"), *(estimates[index].alias(name) for index, name in enumerate(("p50", "p95", "p99")))
-    )
+    percentiles = (estimates[index].alias(name) for index, name in enumerate(("p50", "p95", "p99")))
+    running = readings.where(is_running() & present(VIBRATION))
+    return running.groupBy("farm_id").agg(F.count("*").alias("readings"), *percentiles)
 
 
 def _running_vibration_counts(readings: DataFrame) -> DataFrame:
-    return value_counts(each_once(while_running(readings, VIBRATION), "turbine_id", VIBRATION), ["turbine_id"], VIBRATION)
+    samples = each_once(while_running(readings, VIBRATION), "turbine_id", VIBRATION)
+    return value_counts(samples, ["turbine_id"], VIBRATION)
 
 
 def _clip_in_tasks(counts: DataFrame, deviations: float) -> DataFrame:
@@ -152,7 +156,8 @@ def _clip_by_aggregation(counts: DataFrame, deviations: float) -> DataFrame:
     mean, reach = F.max("baseline_mean") + shift, deviations * F.sqrt(squares / F.greatest(kept - 1, F.lit(1)))
     low, high = mean - reach - TOLERANCE, mean + reach + TOLERANCE
     while True:
-        remaining = lookup(counts, state, ["turbine_id"], spread_by=["value"]).where(value.between(F.col("low"), F.col("high")))
+        bounded = lookup(counts, state, ["turbine_id"], spread_by=["value"])
+        remaining = bounded.where(value.between(F.col("low"), F.col("high")))
         state = materialized(
             remaining.groupBy("turbine_id", "readings").agg(
                 kept.alias("kept"),

@@ -57,11 +57,13 @@ marked AS (
 )
 SELECT turbine_id, min(arrived_at) AS started_at, max(arrived_at) AS last_alert_at, count(*) AS alerts,
     max(vibration) AS peak_vibration
-FROM (SELECT *, count(*) FILTER (after_quiet) OVER ({BY_ARRIVAL}) AS incident FROM marked) GROUP BY turbine_id, incident"""
+FROM (SELECT *, count(*) FILTER (after_quiet) OVER ({BY_ARRIVAL}) AS incident FROM marked)
+GROUP BY turbine_id, incident"""
 
 ALERTS_BEFORE_FAULTS_STREAM = f"""WITH {LOG}
 SELECT f.partition_id, f.log_offset, f.turbine_id, f.arrived_at AS fault_at, count(a.arrived_at) AS prior_alerts,
     min(a.arrived_at) AS first_alert_at
 FROM live f LEFT JOIN (FROM live WHERE {IS_ALERT}) a
-    ON a.turbine_id = f.turbine_id AND a.arrived_at < f.arrived_at AND a.arrived_at >= f.arrived_at - INTERVAL 120 SECOND
+    ON a.turbine_id = f.turbine_id AND a.arrived_at < f.arrived_at
+        AND a.arrived_at >= f.arrived_at - INTERVAL 120 SECOND
 WHERE f.turbine_id IS NOT NULL AND f.status = 'fault' GROUP BY ALL"""

@@ -12,7 +12,8 @@ from rotorlens.sources.tables import Tables
 
 def with_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived row with the instant that its timestamp text names, or null."""
-    return readings.with_event_time(Tables(spark, data_dir).archive).select("reading_id", "timestamp_text", "event_time")
+    timed = readings.with_event_time(Tables(spark, data_dir).archive)
+    return timed.select("reading_id", "timestamp_text", "event_time")
 
 
 def with_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,8 @@ def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ten_minute_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the archive to ten-minute statistics per turbine, stored by date; return the table."""
-    return store_window_statistics(Tables(spark, data_dir).plausible_readings, new_folder(spark, "statistics")).drop("window_date")
+    stored = store_window_statistics(Tables(spark, data_dir).plausible_readings, new_folder(spark, "statistics"))
+    return stored.drop("window_date")
 
 
 def resample_signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ QUALIFY row_number() OVER (
 
 QUARANTINE_READINGS = f"""WITH {ARCHIVE},
 counted AS (
-    SELECT reading_id, count(value) AS known, (count(*) FILTER (value < min_value OR value > max_value))::INT AS out_of_range
+    SELECT reading_id, count(value) AS known,
+        (count(*) FILTER (value < min_value OR value > max_value))::INT AS out_of_range
     FROM (SELECT reading_id, {_EACH_MEASUREMENT} FROM readings) LEFT JOIN sensor_ranges USING (measurement)
     GROUP BY reading_id
 )
@@ -91,7 +92,8 @@ WITH judged AS (
     FROM (SELECT farm_id, {_EACH_MEASUREMENT} FROM (SELECT DISTINCT ON (reading_id) * FROM turbine_signals))
     LEFT JOIN sensor_ranges USING (measurement)
 )
-SELECT farm_id, measurement, count(*) FILTER (value IS NULL) AS missing, count(*) FILTER (NOT isfinite(value)) AS non_finite,
+SELECT farm_id, measurement, count(*) FILTER (value IS NULL) AS missing,
+    count(*) FILTER (NOT isfinite(value)) AS non_finite,
     count(*) FILTER (isfinite(value) AND NOT is_usable) AS out_of_range, count(*) FILTER (is_usable) AS usable,
     min(value) FILTER (is_usable) AS lowest, max(value) FILTER (is_usable) AS highest,
     avg(value) FILTER (is_usable) AS average

@@ -65,4 +65,5 @@ def active_turbines_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct turbines per status in every ten minutes, and from those stored sketches in every day."""
     summaries = activity.summarize(Tables(spark, data_dir).archive)
     stored = Folder(spark, new_folder(spark, "activity")).write_once(summaries)
-    return activity.estimates(stored, "ten_minutes").unionByName(activity.estimates(activity.roll_up(stored, DAY), "day"))
+    days = activity.roll_up(stored, DAY)
+    return activity.estimates(stored, "ten_minutes").unionByName(activity.estimates(days, "day"))

@@ -22,7 +22,8 @@ FROM history WHERE status <> from_status"""
 STATUS_TRANSITIONS_STREAM = f"""WITH {LOG},
 accepted AS (
     FROM live WHERE turbine_id IS NOT NULL AND status IS NOT NULL AND event_time IS NOT NULL
-    QUALIFY coalesce(event_time > max(event_time) OVER ({BY_ARRIVAL} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
+    QUALIFY coalesce(event_time > max(event_time)
+        OVER ({BY_ARRIVAL} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
 )
 SELECT turbine_id, event_time AS changed_at, lag(status) OVER ({BY_ARRIVAL}) AS from_status, status AS to_status
 FROM accepted QUALIFY from_status <> to_status"""

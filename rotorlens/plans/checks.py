@@ -48,6 +48,11 @@ def feed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.violations(Tables(spark, data_dir).feed_messages)
 
 
+def feed_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored messages that a feed holds more than once, as an at-least-once writer leaves them after a crash."""
+    return message_audits.redeliveries(Tables(spark, data_dir).feed_messages)
+
+
 def alert_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turbines ranked by their share of the stored alerts."""
     tables = Tables(spark, data_dir)
@@ -55,7 +60,8 @@ def alert_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reported(topic: str, acceptance: feed_checks.Acceptance) -> DataFrame:
-    """The check's rows. The overall verdict is logged, and kept as `all_passed` in the `passed` column's metadata."""
+    """The check's rows. A failure is logged, and the verdict kept as `all_passed` in the column metadata."""
     passed = acceptance.passed
-    _logger.log(logging.INFO if passed else logging.WARNING, "%s %s its acceptance check", topic, "passed" if passed else "failed")
+    if not passed:
+        _logger.warning("%s failed its acceptance check", topic)
     return acceptance.checks.withMetadata("passed", {"all_passed": passed})

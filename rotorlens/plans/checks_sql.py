@@ -102,6 +102,12 @@ FROM (
     ]) AS rule_name, farm_id FROM feed
 ) WHERE rule_name IS NOT NULL"""
 
+FEED_REDELIVERIES = f"""WITH {LOG}
+SELECT topic, arrived_at, partition_id, log_offset, count(*) OVER alike - 1 AS repeats,
+    max(arrived_at) OVER alike AS last_repeat_at
+FROM texts WHERE topic <> 'turbine-signals' AND octet_length(payload) > 0 WINDOW alike AS (PARTITION BY topic, payload)
+QUALIFY repeats > 0 AND row_number() OVER (alike ORDER BY arrived_at, partition_id, log_offset) = 1"""
+
 ALERT_SHARE = f"""WITH {_FEEDS}
 SELECT turbine_id, count(*) AS alerts, count(*) / sum(count(*)) OVER () AS share,
     rank() OVER (ORDER BY count(*) DESC) AS alert_rank, bearing_degradation

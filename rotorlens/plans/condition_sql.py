@@ -16,8 +16,10 @@ def _above_baseline(identity: str, rows: str, order: str) -> str:
 
 SEVERITY_BY_HOUR = f"""WITH {ARCHIVE},
 hours AS (
-    SELECT turbine_id, date_trunc('hour', event_time) AS hour_start, count(*) FILTER (severity = 'normal') AS normal_count,
-        count(*) FILTER (severity = 'warning') AS warning_count, count(*) FILTER (severity = 'critical') AS critical_count,
+    SELECT turbine_id, date_trunc('hour', event_time) AS hour_start,
+        count(*) FILTER (severity = 'normal') AS normal_count,
+        count(*) FILTER (severity = 'warning') AS warning_count,
+        count(*) FILTER (severity = 'critical') AS critical_count,
         arg_max(severity, list_position(['normal', 'warning', 'critical'], severity)) AS worst_severity
     FROM (SELECT *, {SEVERITY} AS severity FROM readings)
     WHERE turbine_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL
@@ -27,7 +29,10 @@ FROM hours this LEFT JOIN hours earlier
     ON earlier.turbine_id = this.turbine_id AND earlier.hour_start = this.hour_start - INTERVAL 1 HOUR"""
 
 SEVERITY_ESCALATIONS = f"""WITH {ARCHIVE},
-graded AS (SELECT *, {SEVERITY} AS severity, count(*) FILTER (severity = 'normal') OVER ({BY_EVENT}) AS run FROM timeline)
+graded AS (
+    SELECT *, {SEVERITY} AS severity, count(*) FILTER (severity = 'normal') OVER ({BY_EVENT}) AS run
+    FROM timeline
+)
 SELECT first(reading_id ORDER BY event_time, reading_id) AS first_reading_id, turbine_id, min(event_time) AS warned_at,
     min(event_time) FILTER (severity = 'critical') AS critical_at,
     list_position(list(severity ORDER BY event_time, reading_id), 'critical')::BIGINT - 1 AS warnings_before,
@@ -36,9 +41,12 @@ FROM graded WHERE severity <> 'normal' GROUP BY turbine_id, run HAVING warnings_
 
 SUSTAINED_OVERHEATING = f"""WITH {ARCHIVE},
 held AS (SELECT *, {HELD_MS} AS held FROM plausible_timeline WHERE temperature IS NOT NULL),
-summed AS (SELECT *, sum((temperature::VARCHAR::DECIMAL(24, 9) - 60) * held::INT) OVER ({BY_EVENT}) AS balance FROM held),
+summed AS (
+    SELECT *, sum((temperature::VARCHAR::DECIMAL(24, 9) - 60) * held::INT) OVER ({BY_EVENT}) AS balance FROM held
+),
 heated AS (SELECT *, balance - least(0, min(balance) OVER ({BY_EVENT})) AS heat FROM summed)
-SELECT turbine_id, max(heat)::DOUBLE / 1000 AS peak_heat, last(heat ORDER BY event_time, reading_id)::DOUBLE / 1000 AS final_heat,
+SELECT turbine_id, max(heat)::DOUBLE / 1000 AS peak_heat,
+    last(heat ORDER BY event_time, reading_id)::DOUBLE / 1000 AS final_heat,
     min(event_time) FILTER (heat > 600000) AS alarm_at
 FROM heated GROUP BY turbine_id"""
 
@@ -61,9 +69,13 @@ SELECT a.turbine_id, a.name AS signal_a, b.name AS signal_b, count(a.value + b.v
         AND count(DISTINCT b.value) FILTER (a.value IS NOT NULL) > 1, corr(a.value, b.value), NULL) AS correlation
 FROM samples a JOIN samples b ON a.reading_id = b.reading_id AND a.name < b.name GROUP BY 1, 2, 3"""
 
-BASELINE_ANOMALIES = f"WITH {ARCHIVE} " + _above_baseline("reading_id, turbine_id, event_time", "plausible_timeline", BY_EVENT)
+BASELINE_ANOMALIES = f"WITH {ARCHIVE} " + _above_baseline(
+    "reading_id, turbine_id, event_time", "plausible_timeline", BY_EVENT
+)
 
-BASELINE_ANOMALIES_STREAM = f"WITH {LOG} " + _above_baseline("partition_id, log_offset, turbine_id", "plausible_live", BY_ARRIVAL)
+BASELINE_ANOMALIES_STREAM = f"WITH {LOG} " + _above_baseline(
+    "partition_id, log_offset, turbine_id", "plausible_live", BY_ARRIVAL
+)
 
 HISTORICAL_BASELINE_STREAM = f"""WITH {ARCHIVE}, {LOG},
 baselines AS (
@@ -94,5 +106,6 @@ points AS (
         FROM plausible_timeline WHERE status = 'running' AND vibration IS NOT NULL GROUP BY ALL
     )
 )
-SELECT turbine_id, count(*) AS points, regr_slope(level, hours) AS slope_per_hour, regr_intercept(level, hours) AS latest_level
+SELECT turbine_id, count(*) AS points, regr_slope(level, hours) AS slope_per_hour,
+    regr_intercept(level, hours) AS latest_level
 FROM points GROUP BY turbine_id HAVING count(*) >= 6"""

@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotorlens.functions import payloads
 from rotorlens.functions.rules import AlertRule, PythonRule, register_rules
 from rotorlens.functions.times import window_start
 from rotorlens.jobs.backfill import backfill
-from rotorlens.operators.feeds import ALERTS, ASSETS, CONDITION, FEEDS, POWER_GRID, Feed, conform, vibration_alerts
+from rotorlens.operators.feeds import ALERTS, ASSETS, CONDITION, FEEDS, POWER_GRID, Feed
 from rotorlens.operators.power_grid import WINDOW_SECONDS
 from rotorlens.plans import replay
 from rotorlens.schemas import SIGNALS_TOPIC
@@ -57,7 +58,7 @@ def crash_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     log = replay.new_log(tables, files_per_batch=max(spark.sparkContext.defaultParallelism // 2, 1))
-    job, feeds = replay.job_on(log), (CONDITION, POWER_GRID)
+    job, feeds = replay.job_on(tables, log), (CONDITION, POWER_GRID)
     early, late = replay.halves(tables.messages)
     log.append(early)
     _run(job, feeds)
@@ -79,12 +80,11 @@ def live_broker_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     They read from and write to the Kafka broker in `spark.rotorlens.broker`. Without one this is a rehearsal,
     in which the stored log and folders stand in for the topics; `transport` says which it was.
     """
-    tables = Tables(spark, data_dir)
     broker = spark.conf.get(BROKER_SETTING, None)
     if broker:
-        job = replace(replay.in_any_order(tables), source=f"kafka://{broker}/{SIGNALS_TOPIC}", sink=f"kafka://{broker}")
+        job = Job(spark, f"kafka://{broker}/{SIGNALS_TOPIC}", f"kafka://{broker}", new_folder(spark, "progress"))
     else:
-        job = replay.in_arrival_order(tables)
+        job = replay.in_arrival_order(Tables(spark, data_dir))
     messages = _by_topic(_run(replace(job, real_clock=True)), "farm_id")
     counts = messages.groupBy("topic").agg(F.count("*").alias("messages"), F.count_distinct("farm_id").alias("farms"))
     return counts.withColumn("transport", F.lit("kafka" if broker else "folders"))
@@ -96,9 +96,39 @@ def backfill_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.groupBy("topic", "arrival_date").agg(F.count("*").alias("row_count"))
 
 
+def condition_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The condition-monitoring feed's rows for the whole archive."""
+    return CONDITION.rows(Tables(spark, data_dir).readings)
+
+
+def asset_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The asset-events feed's rows for the whole archive."""
+    return ASSETS.rows(Tables(spark, data_dir).readings)
+
+
+def power_grid_proc_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The power-grid feed's rows for the whole archive, with the time of arrival as processing time."""
+    return POWER_GRID.rows(Tables(spark, data_dir).readings)
+
+
+def vibration_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts feed's rows for the whole archive."""
+    return ALERTS.rows(Tables(spark, data_dir).readings)
+
+
+def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four feeds of the whole archive as JSON messages by topic, ready to be sent again."""
+    readings = Tables(spark, data_dir).readings
+    encoded = {
+        feed.topic: feed.rows(readings).select(payloads.encode_json(*feed.schema.names).alias("payload"))
+        for feed in FEEDS
+    }
+    return _by_topic(encoded, "payload")
+
+
 def custom_rule_alerts(spark: SparkSession, data_dir: str, rule: PythonRule | None = None) -> DataFrame:
     """The archive's alerts under a rule written in Python; by default one that agrees with the built-in rule."""
-    return conform(vibration_alerts(Tables(spark, data_dir).readings, rule or AlertRule().as_python()), ALERTS.schema)
+    return ALERTS.using(rule=rule or AlertRule().as_python()).rows(Tables(spark, data_dir).readings)
 
 
 def named_rules_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,4 +156,5 @@ def _run(job: Job, feeds: Sequence[Feed] = FEEDS) -> dict[str, DataFrame]:
 
 
 def _by_topic(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
-    return reduce(DataFrame.union, (table.select(F.lit(topic).alias("topic"), column) for topic, table in tables.items()))
+    labelled = (table.select(F.lit(topic).alias("topic"), column) for topic, table in tables.items())
+    return reduce(DataFrame.union, labelled)

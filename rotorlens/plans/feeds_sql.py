@@ -3,11 +3,19 @@
 from rotorlens.plans.shared_sql import ARCHIVE, IS_ALERT, LOG, SEVERITY, farm_statistics, floor_time
 
 _ARRIVAL_WINDOW = floor_time("arrived_at", 30)
-_LIVE_WINDOWS = farm_statistics("live WHERE timestamp_text IS NOT NULL", _ARRIVAL_WINDOW, 30)
+_CONDITION_COLUMNS = f"""turbine_id, farm_id, nacelle_vibration_mm_s, bearing_temp_celsius, oil_pressure_bar, rotor_rpm,
+    wind_speed_m_s, {SEVERITY} AS severity, status AS original_status,
+    date_trunc('millisecond', arrived_at) AS processed_at, timestamp_text AS original_ts"""
+_ASSET_COLUMNS = """turbine_id, farm_id, status, wind_speed_m_s, active_power_kw, timestamp_text AS event_time_str,
+    date_trunc('millisecond', arrived_at) AS logged_at"""
 _ALERT_COLUMNS = """turbine_id, farm_id, nacelle_vibration_mm_s, bearing_temp_celsius, active_power_kw, status,
     timestamp_text AS original_ts, timestamp_text AS detected_at"""
 
 
+def _arrival_windows(rows: str) -> str:
+    return farm_statistics(f"{rows} WHERE timestamp_text IS NOT NULL", _ARRIVAL_WINDOW, 30)
+
+
 def _feed_messages(rows: str) -> str:
     return f"""
     SELECT 'condition-monitoring' AS topic, farm_id, arrived_at FROM {rows}
@@ -16,28 +24,23 @@ def _feed_messages(rows: str) -> str:
     UNION ALL SELECT 'alerts', farm_id, arrived_at FROM {rows} WHERE {IS_ALERT}"""
 
 
-CONDITION_MONITORING_JOB = f"""WITH {LOG}
-SELECT turbine_id, farm_id, nacelle_vibration_mm_s, bearing_temp_celsius, oil_pressure_bar, rotor_rpm, wind_speed_m_s,
-    {SEVERITY} AS severity, status AS original_status, date_trunc('millisecond', arrived_at) AS processed_at,
-    timestamp_text AS original_ts
-FROM live"""
+CONDITION_MONITORING_JOB = f"WITH {LOG} SELECT {_CONDITION_COLUMNS} FROM live"
 
-ASSET_EVENTS_JOB = f"""WITH {LOG}
-SELECT turbine_id, farm_id, status, wind_speed_m_s, active_power_kw, timestamp_text AS event_time_str,
-    date_trunc('millisecond', arrived_at) AS logged_at
-FROM live WHERE status <> 'running'"""
+ASSET_EVENTS_JOB = f"WITH {LOG} SELECT {_ASSET_COLUMNS} FROM live WHERE status <> 'running'"
 
-POWER_GRID_JOB = f"WITH {LOG} {_LIVE_WINDOWS}"
+POWER_GRID_JOB = f"WITH {LOG} {_arrival_windows('live')}"
 
 VIBRATION_ALERTS_JOB = f"WITH {LOG} SELECT {_ALERT_COLUMNS} FROM live WHERE {IS_ALERT}"
 
 FAN_OUT_JOB = f"WITH {LOG} SELECT topic, farm_id, count(*) AS messages FROM ({_feed_messages('live')}) GROUP BY ALL"
 
 CRASH_RECOVERY_JOB = f"""WITH {LOG}
-SELECT farm_id, window_start, total_power_kw, turbine_count, turbine_count AS graded FROM ({_LIVE_WINDOWS})"""
+SELECT farm_id, window_start, total_power_kw, turbine_count, turbine_count AS graded
+FROM ({_arrival_windows('live')})"""
 
 BACKFILL_FEEDS = f"""WITH {ARCHIVE}
-SELECT topic, arrived_at::DATE AS arrival_date, count(*) AS row_count FROM ({_feed_messages("archived")}) GROUP BY ALL"""
+SELECT topic, arrived_at::DATE AS arrival_date, count(*) AS row_count FROM ({_feed_messages("archived")})
+GROUP BY ALL"""
 
 CUSTOM_RULE_ALERTS = f"""WITH {ARCHIVE}
 SELECT {_ALERT_COLUMNS} FROM archived
@@ -45,3 +48,11 @@ WHERE {IS_ALERT} AND turbine_id IS NOT NULL AND temperature IS NOT NULL AND stat
 
 NAMED_RULES_CROSSTAB = f"""WITH {ARCHIVE}
 SELECT farm_id, {SEVERITY} AS severity, {IS_ALERT} AS is_alert, count(*) AS readings FROM archived GROUP BY ALL"""
+
+CONDITION_MONITORING = f"WITH {ARCHIVE} SELECT {_CONDITION_COLUMNS} FROM archived"
+
+ASSET_EVENTS = f"WITH {ARCHIVE} SELECT {_ASSET_COLUMNS} FROM archived WHERE status <> 'running'"
+
+POWER_GRID_PROC_TIME = f"WITH {ARCHIVE} {_arrival_windows('archived')}"
+
+VIBRATION_ALERTS = f"WITH {ARCHIVE} SELECT {_ALERT_COLUMNS} FROM archived WHERE {IS_ALERT}"

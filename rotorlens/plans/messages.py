@@ -7,6 +7,7 @@ from rotorlens.jobs.delivery import deliver_unread
 from rotorlens.jobs.publishing import publish
 from rotorlens.operators import consumers, message_audits
 from rotorlens.operators.decoding import decode_readings
+from rotorlens.operators.feeds import ALERTS
 from rotorlens.plans import replay
 from rotorlens.schemas import PLACE, POWER, READING_COLUMNS, VIBRATION
 from rotorlens.sources.folders import Folder
@@ -22,6 +23,11 @@ def decode_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_readings(Tables(spark, data_dir).messages).select(*PLACE, *READING_COLUMNS)
 
 
+def decode_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same readings by the narrower schema of the alerts job, which ignores the other keys."""
+    return decode_readings(Tables(spark, data_dir).messages, *ALERTS.reads).select(*PLACE, *ALERTS.reads)
+
+
 def preview_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten readings of the log, as a sanity check."""
     return message_audits.first_readings(Tables(spark, data_dir).messages, 10, "turbine_id", POWER, VIBRATION, "status")
@@ -76,6 +82,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.lag(tables.messages, consumers.positions(tables.messages, tables.commits))
 
 
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commits that moved a reader group backwards, so that it got messages a second time."""
+    return consumers.rewinds(Tables(spark, data_dir).commits)
+
+
 def resume_consumer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver each reader group's unread messages and save its new positions; return the deliveries."""
     tables = Tables(spark, data_dir)
@@ -87,9 +98,12 @@ def tail_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     early, late = replay.halves(tables.messages)
     log = replay.new_log(tables).append(early)
-    job = replay.job_on(log, start=LATEST)
+    job = replay.job_on(tables, log, start=LATEST)
     start_copy(job).finish()
     log.append(late)
-    return start_copy(job).finish().groupBy("partition_id").agg(
-        F.count("*").alias("messages"), F.min("log_offset").alias("first_offset"), F.max("log_offset").alias("last_offset")
+    seen = start_copy(job).finish()
+    return seen.groupBy("partition_id").agg(
+        F.count("*").alias("messages"),
+        F.min("log_offset").alias("first_offset"),
+        F.max("log_offset").alias("last_offset"),
     )

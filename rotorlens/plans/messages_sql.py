@@ -15,6 +15,11 @@ seen AS (
 
 DECODE_SIGNALS = f"WITH {LOG} SELECT * EXCLUDE (arrived_at) FROM decoded"
 
+DECODE_SUBSET = f"""WITH {LOG}
+SELECT partition_id, log_offset, turbine_id, farm_id, timestamp_text, status, wind_speed_m_s, rotor_rpm,
+    nacelle_vibration_mm_s, bearing_temp_celsius, oil_pressure_bar, active_power_kw
+FROM decoded"""
+
 PREVIEW_SIGNALS = f"""WITH {LOG}
 SELECT partition_id, log_offset, turbine_id, active_power_kw, nacelle_vibration_mm_s, status
 FROM decoded ORDER BY arrived_at, partition_id, log_offset LIMIT 10"""
@@ -38,7 +43,8 @@ FROM texts GROUP BY topic, partition_id"""
 
 OFFSET_GAPS = f"""WITH {LOG}
 SELECT *, before_offset - after_offset - 1 AS missing FROM (
-    SELECT topic, partition_id, lag(log_offset) OVER (PARTITION BY topic, partition_id ORDER BY log_offset) AS after_offset,
+    SELECT topic, partition_id,
+        lag(log_offset) OVER (PARTITION BY topic, partition_id ORDER BY log_offset) AS after_offset,
         log_offset AS before_offset
     FROM texts
 ) WHERE missing > 0"""
@@ -67,6 +73,12 @@ SELECT group_id, partition_id, next_offset, end_offset,
     min(arrived_at) FILTER (coalesce(log_offset >= next_offset, true)) AS oldest_unread_at
 FROM seen GROUP BY ALL"""
 
+CONSUMER_REWINDS = """
+SELECT * REPLACE (make_timestamp(epoch_us(committed_at)) AS committed_at),
+    lag(next_offset) OVER (PARTITION BY group_id, partition_id ORDER BY committed_at, commit_id) AS previous_offset,
+    previous_offset - next_offset AS offsets_back
+FROM consumer_commits QUALIFY offsets_back > 0"""
+
 RESUME_CONSUMER_GROUPS = f"""WITH {LOG}, {_SEEN_BY_GROUPS}
 SELECT group_id, partition_id, log_offset, parsed,
     if(parsed, coalesce({json_text("turbine_id")}, message_key, '?'), NULL) AS turbine,

@@ -32,7 +32,8 @@ SELECT CASE WHEN site_type IS NULL THEN 'fleet' WHEN farm_id IS NULL THEN 'site_
         WHEN turbine_id IS NULL THEN 'farm' ELSE 'turbine' END AS grain,
     site_type, farm_id, turbine_id, count(*) AS turbines, sum(mean_kw) AS output_kw, sum(rated_power_kw) AS capacity_kw,
     output_kw / nullif(capacity_kw, 0) AS capacity_factor
-FROM fleet JOIN (SELECT turbine_id, avg(power) AS mean_kw FROM plausible WHERE power IS NOT NULL GROUP BY 1) USING (turbine_id)
+FROM fleet JOIN (SELECT turbine_id, avg(power) AS mean_kw FROM plausible WHERE power IS NOT NULL GROUP BY 1)
+    USING (turbine_id)
 GROUP BY ROLLUP (site_type, farm_id, turbine_id) HAVING count(*) > 0"""
 
 MEASURED_POWER_CURVE = f"""WITH {ARCHIVE}
@@ -41,8 +42,8 @@ SELECT rated_power_kw, floor(wind * 2) / 2 AS wind_bin, count(*) AS readings, co
 FROM running JOIN fleet USING (turbine_id) WHERE wind IS NOT NULL AND power IS NOT NULL GROUP BY ALL"""
 
 UNDERPERFORMING_TURBINES = f"""WITH {ARCHIVE}
-SELECT farm_id, (row_number() OVER (PARTITION BY farm_id ORDER BY performance, turbine_id))::INT AS farm_rank, turbine_id,
-    readings, performance
+SELECT farm_id, (row_number() OVER (PARTITION BY farm_id ORDER BY performance, turbine_id))::INT AS farm_rank,
+    turbine_id, readings, performance
 FROM (
     SELECT fleet.farm_id, turbine_id, count(*) AS readings, sum(power) / sum({NOMINAL_KW}) AS performance
     FROM running JOIN fleet USING (turbine_id) WHERE wind IS NOT NULL AND power IS NOT NULL
@@ -75,7 +76,8 @@ means AS (
     FROM plausible WHERE farm_id IS NOT NULL AND frequency IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2
 ),
 marked AS (
-    SELECT *, lag(start) OVER (PARTITION BY farm_id, side ORDER BY start) IS DISTINCT FROM start - INTERVAL 30 SECOND AS opens
+    SELECT *, lag(start) OVER (PARTITION BY farm_id, side ORDER BY start)
+        IS DISTINCT FROM start - INTERVAL 30 SECOND AS opens
     FROM means WHERE side IS NOT NULL
 )
 SELECT farm_id, min(start) AS started_at, max(start) + INTERVAL 30 SECOND AS ended_at, side,

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorlens.sources.message_log import MessageLog
+from rotorlens.scale.sizing import shuffle_tasks, tasks_for
+from rotorlens.sources.message_log import EARLIEST, MessageLog
 from rotorlens.sources.scratch import new_folder
 from rotorlens.sources.tables import Tables
 from rotorlens.streaming.job import Job
 
 
-def job_on(log: MessageLog, **options) -> Job:
-    """A job that reads the log, with a new sink and no progress yet."""
-    folder = new_folder(log.spark, "job")
-    return Job(log.spark, log, f"{folder}/sink", f"{folder}/progress", **options)
+def job_on(tables: Tables, log: MessageLog, start: str = EARLIEST) -> Job:
+    """A job that reads the log into a new sink, with no more state partitions than the data set calls for."""
+    folder = new_folder(tables.spark, "job")
+    partitions = min(tasks_for(tables.messages), shuffle_tasks(tables.spark))
+    return Job(tables.spark, log, f"{folder}/sink", f"{folder}/progress", start, state_partitions=partitions)
 
 
 def new_log(tables: Tables, files_per_batch: int | None = None) -> MessageLog:
@@ -22,12 +24,12 @@ def new_log(tables: Tables, files_per_batch: int | None = None) -> MessageLog:
 
 def in_any_order(tables: Tables) -> Job:
     """Stream the table's own files, for a job whose result does not depend on their order."""
-    return job_on(MessageLog(tables.spark, tables.path("signal_messages")))
+    return job_on(tables, MessageLog(tables.spark, tables.path("signal_messages")))
 
 
 def in_arrival_order(tables: Tables) -> Job:
     """Stream a sorted copy of the table, closed so that the last windows end."""
-    return job_on(new_log(tables).append(tables.messages, close=True))
+    return job_on(tables, new_log(tables).append(tables.messages, close=True))
 
 
 def halves(messages: DataFrame) -> tuple[DataFrame, DataFrame]:

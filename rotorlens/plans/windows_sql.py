@@ -68,5 +68,12 @@ farms AS (
     WHERE delay IS NOT NULL GROUP BY farm_id
 )
 SELECT farm_id, n AS readings, delays[1] AS min_ms, delays[ceil(n * 50 / 100)::BIGINT] AS p50_ms,
-    delays[ceil(n * 95 / 100)::BIGINT] AS p95_ms, delays[ceil(n * 99 / 100)::BIGINT] AS p99_ms, delays[n] AS max_ms, over_5s
+    delays[ceil(n * 95 / 100)::BIGINT] AS p95_ms, delays[ceil(n * 99 / 100)::BIGINT] AS p99_ms,
+    delays[n] AS max_ms, over_5s
 FROM farms"""
+
+CLOCK_OFFSETS = f"""WITH {ARCHIVE}
+SELECT turbine_id, count(*) AS readings, list(early ORDER BY early DESC)[ceil(count(*) / 20)::BIGINT] AS ahead_ms,
+    ahead_ms > 5000 AS moves_watermark
+FROM (SELECT turbine_id, epoch_ms(event_time) - epoch_ms(arrived_at) AS early FROM readings)
+WHERE turbine_id IS NOT NULL AND early IS NOT NULL GROUP BY turbine_id HAVING count(*) >= 30"""

@@ -1,5 +1,6 @@
 """Sizes on which plans are chosen: what fits in a broadcast, and which keys are too big for one task."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,11 @@ _MIN_HOT_ROWS = 50_000
 # A piece of a hot key is this many times smaller than the smallest hot key.
 _PIECES_PER_SHARE = 4
 
+_TASK_BYTES = 128 * 2**20
+
+# Spark gives a huge estimate when it does not know a size.
+_UNKNOWN_BYTES = 2**50
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the rows' size, which for a stored table comes from its files."""
@@ -29,6 +35,14 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks or files suit the rows: one per core, or more if each would get over 128 MiB."""
+    size = estimated_bytes(rows)
+    if size >= _UNKNOWN_BYTES:
+        return shuffle_tasks(rows.sparkSession)
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _TASK_BYTES))
+
+
 def min_hot_rows(spark: SparkSession) -> int:
     """The number of rows of one key that a single task may always take."""
     return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))

@@ -1,6 +1,5 @@
 """A topic kept as Parquet files, which jobs read as a stream just as they would read a broker."""
 
-import math
 import re
 import time
 
@@ -8,20 +7,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rotorlens.scale.sizing import estimated_bytes
+from rotorlens.scale.sizing import shuffle_tasks, tasks_for
 from rotorlens.schemas import ARRIVAL_ORDER, INTEGER, SIGNAL_MESSAGES, columns
 from rotorlens.sources.folders import Folder
 
 EARLIEST, LATEST = START_POSITIONS = ("earliest", "latest")
 
-_FILE_BYTES = 128 * 1024 * 1024
-_END_OF_TIME = "9999-01-01T00:00:00Z"
 _STORED = StructType(SIGNAL_MESSAGES.fields + columns(INTEGER, "segment"))
 
 
 def is_closing_mark() -> Column:
     """Whether a streamed row is the mark with which `MessageLog.append` ends a log."""
-    return F.col("log_offset").isNull() & (F.col("arrived_at") == F.lit(_END_OF_TIME).cast("timestamp"))
+    return F.col("log_offset").isNull() & (F.col("arrived_at") == _end_of_time())
+
+
+def _end_of_time() -> Column:
+    return F.lit("9999-01-01T00:00:00Z").cast("timestamp")
 
 
 class MessageLog:
@@ -29,13 +30,13 @@ class MessageLog:
 
     Any Parquet table of messages can be streamed. One that was written by `append` is also delivered in arrival
     order, which windowed jobs and those with per-turbine state need. `files_per_batch` bounds a micro-batch; by
-    default it is one file for each core.
+    default it is one file for each shuffle task.
     """
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.files_per_batch = files_per_batch or spark.sparkContext.defaultParallelism
+        self.files_per_batch = files_per_batch or shuffle_tasks(spark)
 
     def append(self, messages: DataFrame, close: bool = False) -> "MessageLog":
         """Add messages that arrived after those already in the log; readers see all of them or none.
@@ -43,10 +44,10 @@ class MessageLog:
         `close` ends the log with a mark that has no place and no payload. Jobs skip it like any payload that
         does not parse, but it moves their clock past every open window, so the last windows are published too.
         """
-        files = max(self.spark.sparkContext.defaultParallelism, math.ceil(estimated_bytes(messages) / _FILE_BYTES))
+        files = tasks_for(messages)
         messages = messages.select(*SIGNAL_MESSAGES.names)
         if close:
-            mark = self.spark.range(1, numPartitions=1).select(F.lit(_END_OF_TIME).cast("timestamp").alias("arrived_at"))
+            mark = self.spark.range(1, numPartitions=1).select(_end_of_time().alias("arrived_at"))
             messages = messages.unionByName(mark, allowMissingColumns=True)
         last = self._last_segment()
         with (self.folder / f"segment={last + 1}").draft() as draft:

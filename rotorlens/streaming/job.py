@@ -34,6 +34,9 @@ class Job:
     With `every`, such as "10 seconds", the job runs a micro-batch at that interval until it is stopped. Without,
     it works off the messages now available, in bounded micro-batches, and ends. Its clock is each message's time
     of arrival, which makes a replay repeatable, or with `real_clock` the time at which it is processed.
+
+    Every partition of a job's state costs time in each micro-batch, and their number is fixed at the first start.
+    `state_partitions` sets it apart from the session's number of shuffle partitions.
     """
 
     spark: SparkSession
@@ -43,6 +46,7 @@ class Job:
     start: str = EARLIEST
     every: str | None = None
     real_clock: bool = False
+    state_partitions: int | None = None
 
     def named(self, name: str) -> "Job":
         """A job on the same source, whose sink and progress are called `name` within this one's."""
@@ -58,7 +62,7 @@ class Job:
             return messages
         now = F.current_timestamp()
         stamped = messages.withColumn("arrived_at", F.when(is_closing_mark(), F.col("arrived_at")).otherwise(now))
-        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
+        ticks = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
         return stamped.unionByName(ticks.select(now.alias("arrived_at")), allowMissingColumns=True)
 
     def launch(
@@ -68,7 +72,8 @@ class Job:
         if is_folder(self.sink):
             self._claim_sink()
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with session_settings(self.spark, settings or {}):
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with session_settings(self.spark, {**partitions, **(settings or {})}):
             return RunningJob(writer.option("checkpointLocation", self.progress).trigger(**trigger).start(), read)
 
     def append(self, rows: DataFrame, settings: Mapping[str, str] | None = None) -> RunningJob:

@@ -25,7 +25,8 @@ def start_baseline_check(job: Job, baselines_path: str, ranges: SensorRanges) ->
 def start_fault_scoring(job: Job, model_path: str, ranges: SensorRanges, alert_score: float = 0.5) -> RunningJob:
     """Append the saved model's chance of bearing damage for each in-service reading with vibration and temperature."""
     model = bearing_fault.BearingFaultModel.load(Folder(job.spark, model_path))
-    readings = clean_measurements(decode_readings(job.messages(), "turbine_id", "status", *bearing_fault.INPUT_COLUMNS), ranges)
+    readings = decode_readings(job.messages(), "turbine_id", "status", *bearing_fault.INPUT_COLUMNS)
+    readings = clean_measurements(readings, ranges)
     usable = readings.where(present(VIBRATION, TEMPERATURE) & is_in_service())
     scored = usable.select(*PLACE, "turbine_id", VIBRATION, model.score().alias("score"))
     return job.append(scored.withColumn("is_alert", F.col("score") >= alert_score))

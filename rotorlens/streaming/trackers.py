@@ -30,14 +30,17 @@ class StatusChanges(Tracker):
     memory_schema = f"turbine_id string, arrived_at timestamp, {_PLACE}, event_time timestamp, status string"
 
     def select(self, messages: DataFrame) -> DataFrame:
-        readings = decode_readings(messages, "turbine_id", "timestamp_text", "status").where(present("turbine_id", "status"))
-        return timed(readings).select("turbine_id", *ARRIVAL_ORDER, "event_time", "status")
+        readings = decode_readings(messages, "turbine_id", "timestamp_text", "status")
+        usable = timed(readings.where(present("turbine_id", "status")))
+        return usable.select("turbine_id", *ARRIVAL_ORDER, "event_time", "status")
 
     def report(self, batch: DataFrame, memory: DataFrame) -> DataFrame:
-        series = Series.of(memory.unionByName(batch), ["turbine_id"], ARRIVAL_ORDER).before(newest=highest("event_time"))
+        series = Series.of(memory.unionByName(batch), ["turbine_id"], ARRIVAL_ORDER)
+        series = series.before(newest=highest("event_time"))
         accepted = series.where(F.col("newest").isNull() | (F.col("event_time") > F.col("newest")))
         changes = accepted.with_previous(from_status="status").rows.where(F.col("status") != F.col("from_status"))
-        return changes.select("turbine_id", F.col("event_time").alias("changed_at"), "from_status", F.col("status").alias("to_status"))
+        changes = changes.withColumnsRenamed({"event_time": "changed_at", "status": "to_status"})
+        return changes.select("turbine_id", "changed_at", "from_status", "to_status")
 
     def remember(self, batch: DataFrame, memory: DataFrame, reported: DataFrame) -> DataFrame:
         return _first_per_turbine(memory.unionByName(batch), 1, F.desc("event_time"), *map(F.asc, ARRIVAL_ORDER))
@@ -98,7 +101,7 @@ class AlertDispatch(Tracker):
 
     def remember(self, batch: DataFrame, memory: DataFrame, reported: DataFrame) -> DataFrame:
         pages = memory.unionByName(reported.select(*memory.columns))
-        return pages.groupBy("turbine_id").agg(F.max("paged_at").alias("paged_at"), F.max("page_number").alias("page_number"))
+        return _first_per_turbine(pages, 1, F.desc("page_number"))
 
 
 @dataclass(frozen=True)
@@ -113,11 +116,13 @@ class Silences(Tracker):
 
     def select(self, messages: DataFrame) -> DataFrame:
         # Any message shows how far time has come, even one that names no turbine. The end of the log does not.
-        return try_decode(messages.where(~is_closing_mark()), subset(READING, "turbine_id")).select("turbine_id", "arrived_at")
+        decoded = try_decode(messages.where(~is_closing_mark()), subset(READING, "turbine_id"))
+        return decoded.select("turbine_id", "arrived_at")
 
     def report(self, batch: DataFrame, memory: DataFrame) -> DataFrame:
         # No silence fits inside a window as long as the limit, so each window is reduced to its two ends.
-        windows = batch.where(present("turbine_id")).groupBy("turbine_id", window_start("arrived_at", self.quiet_seconds).alias("window"))
+        window = window_start("arrived_at", self.quiet_seconds).alias("window")
+        windows = batch.where(present("turbine_id")).groupBy("turbine_id", window)
         heard = windows.agg(F.min("arrived_at").alias("first_heard_at"), F.max("arrived_at").alias("last_heard_at"))
         spans = heard.withColumn("is_reported", F.lit(False)).unionByName(memory, allowMissingColumns=True)
         resumed_at = F.lead("first_heard_at").over(Window.partitionBy("turbine_id").orderBy("last_heard_at"))
@@ -126,8 +131,9 @@ class Silences(Tracker):
         return silences.join(self.fleet, "turbine_id").select("turbine_id", "last_heard_at", "farm_id", "resumed_at")
 
     def remember(self, batch: DataFrame, memory: DataFrame, reported: DataFrame) -> DataFrame:
-        heard = batch.select("turbine_id", F.col("arrived_at").alias("last_heard_at"), F.lit(False).alias("is_reported"))
-        latest = memory.unionByName(heard.where(present("turbine_id"))).groupBy("turbine_id").agg(
+        heard = batch.where(present("turbine_id")).withColumnRenamed("arrived_at", "last_heard_at")
+        known = memory.unionByName(heard.withColumn("is_reported", F.lit(False)))
+        latest = known.groupBy("turbine_id").agg(
             F.max("last_heard_at").alias("last_heard_at"), F.bool_and("is_reported").alias("is_reported")
         )
         return latest.withColumn("is_reported", F.coalesce(self._is_silent_at(_clock(batch)), "is_reported"))
@@ -167,16 +173,21 @@ class FaultWarnings(Tracker):
         marks = faults.select("turbine_id", instant.alias("arrived_at"), F.lit(False).alias("is_alert"), *PLACE, sign)
         alerts = self._alert_counts(batch, memory).withColumn("is_alert", F.lit(True))
         census = batch.select("turbine_id").union(memory.select("turbine_id"))
+        merged = marks.unionByName(alerts, allowMissingColumns=True)
         counted = (
-            Series.of(marks.unionByName(alerts, allowMissingColumns=True), ["turbine_id"], ["arrived_at", "is_alert", *PLACE], census=census)
+            Series.of(merged, ["turbine_id"], ["arrived_at", "is_alert", *PLACE], census=census)
             .so_far(earlier=total("alerts"))
             .from_here_on(next_alert_at=lowest(F.when(F.col("is_alert"), F.col("arrived_at"))))
         )
         prior = F.coalesce(F.sum(sign * F.col("earlier")), F.lit(0))
-        return counted.rows.where(~F.col("is_alert")).groupBy(*PLACE, "turbine_id").agg(
-            F.max("arrived_at").alias("fault_at"),
-            prior.alias("prior_alerts"),
-            F.when(prior > 0, F.min("next_alert_at")).alias("first_alert_at"),
+        return (
+            counted.rows.where(~F.col("is_alert"))
+            .groupBy(*PLACE, "turbine_id")
+            .agg(
+                F.max("arrived_at").alias("fault_at"),
+                prior.alias("prior_alerts"),
+                F.when(prior > 0, F.min("next_alert_at")).alias("first_alert_at"),
+            )
         )
 
     def remember(self, batch: DataFrame, memory: DataFrame, reported: DataFrame) -> DataFrame:
@@ -222,4 +233,5 @@ def _spaced_out(candidates: DataFrame, pause: int) -> DataFrame:
             if pages:
                 yield chunk.iloc[list(pages)].assign(page_number=list(pages.values()))
 
-    return candidates.repartition("turbine_id").sortWithinPartitions("turbine_id", "at").mapInPandas(choose, candidates.schema)
+    in_order = candidates.repartition("turbine_id").sortWithinPartitions("turbine_id", "at")
+    return in_order.mapInPandas(choose, candidates.schema)

@@ -24,8 +24,12 @@ def start_turbine_state(job: Job, rule: SeverityRule = SeverityRule()) -> Runnin
     table = Snapshots(job.sink_folder, updates.schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merged = batch.unionByName(table.before(batch_id)).groupBy("turbine_id").agg(
-            F.max(F.struct(*newest_first)).alias("newest"), F.sum("readings").alias("readings")
+        merged = (
+            batch.unionByName(table.before(batch_id))
+            .groupBy("turbine_id")
+            .agg(
+                F.max(F.struct(*newest_first)).alias("newest"), F.sum("readings").alias("readings")
+            )
         )
         table.save(merged.select("turbine_id", "newest.*", "readings"), batch_id)
 
@@ -46,7 +50,8 @@ def start_revised_statistics(job: Job, seconds: int = power_grid.WINDOW_SECONDS)
 
     readings = timed(decode_readings(job.messages(), *power_grid.INPUT_COLUMNS))
     readings = readings.select("event_time", *power_grid.INPUT_COLUMNS).drop("timestamp_text")
-    table = MergedTable(job.sink_folder, stamped(power_grid.window_totals(readings, "event_time", seconds), 0).schema, "hour")
+    schema = stamped(power_grid.window_totals(readings, "event_time", seconds), batch_id=0).schema
+    table = MergedTable(job.sink_folder, schema, "hour")
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         table.recover()

@@ -16,14 +16,19 @@ from rotorlens.streaming.job import Job, RunningJob
 
 _MERGE_SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 _LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
 def start_event_time_statistics(
-    job: Job, seconds: int = WINDOW_SECONDS, slide_seconds: int | None = None, delay_seconds: int = WATERMARK_DELAY_SECONDS
+    job: Job,
+    seconds: int = WINDOW_SECONDS,
+    slide_seconds: int | None = None,
+    delay_seconds: int = WATERMARK_DELAY_SECONDS,
 ) -> RunningJob:
     """Append each farm's event-time window once event time is `delay_seconds` past its end, and forget it."""
     readings = timed(decode_readings(job.messages(), *power_grid.INPUT_COLUMNS))
@@ -32,12 +37,15 @@ def start_event_time_statistics(
 
 
 def start_network_power(job: Job, fleet: DataFrame, ranges: SensorRanges, seconds: int = WINDOW_SECONDS) -> RunningJob:
-    """Append each site type's real output per window: the sum of its turbines' mean power, however often they report."""
+    """Append each site type's real output per window, which is the sum of its turbines' mean power."""
     readings = decode_readings(job.messages().withWatermark("arrived_at", "0 seconds"), "turbine_id", POWER)
     usable = readings.where(present("turbine_id") & is_plausible(POWER, ranges))
     turbines = usable.groupBy("turbine_id", time_window("arrived_at", seconds)).agg(F.avg(POWER).alias("mean_kw"))
-    sites = turbines.join(fleet, "turbine_id").groupBy("site_type", "window").agg(
-        F.count("*").alias("turbines"), F.sum("mean_kw").alias("output_kw"), F.sum("rated_power_kw").alias("capacity_kw")
+    registered = turbines.join(fleet, "turbine_id")
+    sites = registered.groupBy("site_type", "window").agg(
+        F.count("*").alias("turbines"),
+        F.sum("mean_kw").alias("output_kw"),
+        F.sum("rated_power_kw").alias("capacity_kw"),
     )
     window_start = F.col("window.start").alias("window_start")
     return job.append(sites.select("site_type", window_start, "turbines", "output_kw", "capacity_kw"))
@@ -59,7 +67,9 @@ def start_alert_incidents(job: Job, rule: AlertRule = AlertRule(), quiet_seconds
     return job.append(incidents.drop("session_window"), _MERGE_SESSIONS_BEFORE_SHUFFLE)
 
 
-def start_deduplication(job: Job, columns: tuple[str, ...] = (POWER, VIBRATION), memory_seconds: int = HOUR) -> RunningJob:
+def start_deduplication(
+    job: Job, columns: tuple[str, ...] = (POWER, VIBRATION), memory_seconds: int = HOUR
+) -> RunningJob:
     """Append the first of each set of readings with equal turbine and timestamp text, with the given columns.
 
     `dropDuplicatesWithinWatermark` keeps any copy from a micro-batch, not the first. So this keeps the earliest

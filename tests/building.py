@@ -77,7 +77,12 @@ def frame(spark: SparkSession, schema: StructType, records: list[dict]) -> DataF
 
 def reading(reading_id: int, second: float, turbine_id: str | None = BUSY, **values) -> dict:
     """An archived reading of a running turbine that arrived the moment it was taken."""
-    known = {"farm_id": "North", "timestamp_text": at(second).isoformat(), "status": "running", "arrived_at": at(second)}
+    known = {
+        "farm_id": "North",
+        "timestamp_text": at(second).isoformat(),
+        "status": "running",
+        "arrived_at": at(second),
+    }
     return {"reading_id": reading_id, "turbine_id": turbine_id, **known, **values}
 
 
@@ -151,7 +156,15 @@ _RANGES = (
 )
 _TURBINES = (*[BUSY] * 5, *(row[0] for row in _FLEET[1:6]), "wtg-na-01", f"{BUSY} ", "WTG-UNKNOWN", None)
 _STATUSES = (*["running"] * 9, "idle", "fault", "fault", "maintenance", "Running", "", None)
-_JUNK_TIMES = (None, "", "no-sync", "2026-02-30T00:00:00Z", "2026-03-01", " 2026-03-01T00:00:00Z", "2000-01-01T00:00:00Z")
+_JUNK_TIMES = (
+    None,
+    "",
+    "no-sync",
+    "2026-02-30T00:00:00Z",
+    "2026-03-01",
+    " 2026-03-01T00:00:00Z",
+    "2000-01-01T00:00:00Z",
+)
 
 
 def _readings(chance: random.Random, first_second: int, seconds: int, count: int) -> list[dict]:
@@ -179,7 +192,9 @@ def _readings(chance: random.Random, first_second: int, seconds: int, count: int
                 "arrived_at": at(second + chance.choice([0, 0, 0, 0, 0.001, 5, 5, 35, 300])),
             }
         )
-    resent = [{**row, "arrived_at": row["arrived_at"] + timedelta(seconds=chance.choice([0, 90]))} for row in readings[::30]]
+    resent = [
+        {**row, "arrived_at": row["arrived_at"] + timedelta(seconds=chance.choice([0, 90]))} for row in readings[::30]
+    ]
     return readings + resent
 
 
@@ -270,7 +285,9 @@ def _feed_messages(chance: random.Random) -> list[dict]:
     messages = []
     for topic, schema in feeds.items():
         bodies = ({name: chance.choice(values.get(name, [1.0])) for name in schema.names} for _ in range(150))
-        messages += _placed(chance, [{"topic": topic, "arrived_at": at(0), "payload": _payload(chance, body)} for body in bodies])
+        messages += _placed(
+            chance, [{"topic": topic, "arrived_at": at(0), "payload": _payload(chance, body)} for body in bodies]
+        )
     return messages
 
 

@@ -16,7 +16,8 @@ from tests.comparing import duck, rows
 def test_active_turbines(spark, any_dir):
     statement = " UNION ALL ".join(
         f"""SELECT '{grain}', {floor_time("arrived_at", seconds)}, status, count(*), count(DISTINCT turbine_id)
-        FROM archived WHERE turbine_id IS NOT NULL AND status IN ('running', 'idle', 'fault', 'maintenance') GROUP BY ALL"""
+        FROM archived WHERE turbine_id IS NOT NULL AND status IN ('running', 'idle', 'fault', 'maintenance')
+        GROUP BY ALL"""
         for grain, seconds in (("ten_minutes", 600), ("day", 86_400))
     )
     exact = rows(duck(any_dir).sql(f"WITH {ARCHIVE} {statement}"))
@@ -36,7 +37,8 @@ def test_merged_sketches_count_a_large_fleet_once(spark):
 
 def test_vibration_quantiles(spark, any_dir):
     statement = f"""WITH {ARCHIVE} SELECT farm_id, list(vibration ORDER BY vibration) FROM archived, sensor_ranges
-        WHERE measurement = 'nacelle_vibration_mm_s' AND vibration BETWEEN min_value AND max_value AND status = 'running'
+        WHERE measurement = 'nacelle_vibration_mm_s' AND vibration BETWEEN min_value AND max_value
+            AND status = 'running'
         GROUP BY farm_id"""
     exact = dict(duck(any_dir).sql(statement).fetchall())
     result = rows(vibration_quantiles_approx(spark, any_dir))

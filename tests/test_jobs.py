@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from rotorlens.functions.payloads import WIRE_FORMAT
 from rotorlens.jobs.archive import Archive, store_window_statistics
 from rotorlens.jobs.backfill import backfill
 from rotorlens.jobs.delivery import deliver_unread
@@ -15,6 +16,7 @@ from rotorlens.jobs.publishing import publish
 from rotorlens.jobs.quarantine import quarantine
 from rotorlens.operators.decoding import decode_readings
 from rotorlens.operators.feeds import CONDITION, FEEDS
+from rotorlens.plans.feeds import encode_json
 from rotorlens.plans.messages import publish_signals
 from rotorlens.schemas import POWER, READING, READING_COLUMNS, SIGNAL_MESSAGES, TURBINE_SIGNALS
 from rotorlens.sources import stored
@@ -84,6 +86,15 @@ def test_a_backfill_stores_the_live_feeds_and_replaces_one_day_only(tables, tmp_
         assert_same(written[feed.topic].drop("arrival_date"), feed.rows(tables.readings))
 
 
+def test_encoded_feeds_read_back_as_their_rows(spark, awkward_dir, tables):
+    encoded = encode_json(spark, awkward_dir)
+    for feed in FEEDS:
+        messages = encoded.where(F.col("topic") == feed.topic)
+        assert rows(messages.select(F.json_object_keys("payload")).distinct()) == [(feed.schema.names,)]
+        decoded = messages.select(F.from_json("payload", feed.schema, WIRE_FORMAT).alias("row")).select("row.*")
+        assert_same(decoded, feed.rows(tables.readings))
+
+
 def test_window_statistics_are_split_by_utc_date(tables, tmp_path):
     store_window_statistics(tables.plausible_readings, str(tmp_path))
     days = sorted(path.name.partition("=")[2] for path in tmp_path.glob("window_date=*"))
@@ -132,13 +143,17 @@ def test_a_second_delivery_holds_only_what_came_since(spark, tables, tmp_path):
     assert deliver_unread(tables.messages, tables.commits, tmp_path).isEmpty()
     grown = tables.messages.union(frame(spark, SIGNAL_MESSAGES, [message(2**40, 0, {})]))
     groups = rows(tables.commits.select("group_id").distinct())
-    assert rows(deliver_unread(grown, tables.commits, tmp_path)) == [(*each, 0, 2**40, True, "?", "?") for each in groups]
+    assert rows(deliver_unread(grown, tables.commits, tmp_path)) == [
+        (*each, 0, 2**40, True, "?", "?") for each in groups
+    ]
 
 
 def test_a_failed_write_leaves_nothing_visible(spark, tmp_path):
     folder = Folder(spark, tmp_path / "table")
     with pytest.raises(Exception, match="task lost"):
-        folder.write_once(spark.range(9).select(F.when(F.col("id") < 8, 1).otherwise(F.raise_error(F.lit("task lost")))))
+        folder.write_once(
+            spark.range(9).select(F.when(F.col("id") < 8, 1).otherwise(F.raise_error(F.lit("task lost"))))
+        )
     assert not folder.exists()
     assert folder.write_once(spark.range(3)).count() == folder.write_once(spark.range(5)).count() == 3
 

@@ -11,7 +11,7 @@ from rotorlens.plans import learning
 from rotorlens.plans.condition import smoothed_vibration
 from rotorlens.plans.replay import halves, job_on, new_log
 from rotorlens.plans.shared_sql import ARCHIVE, LOG
-from rotorlens.schemas import POWER, ROTOR_SPEED, VIBRATION, WIND
+from rotorlens.schemas import MAINTENANCE_PERIODS, POWER, ROTOR_SPEED, VIBRATION, WIND
 from rotorlens.sources.folders import Folder
 from rotorlens.sources.tables import Tables
 from rotorlens.streaming.scoring import start_fault_scoring
@@ -41,7 +41,9 @@ def test_the_fault_model_ranks_held_out_damage_first(spark, data_root, scale, le
 
 def test_every_held_out_reading_gets_a_score(spark, any_dir):
     scored = rows(learning.bearing_fault_classifier(spark, any_dir))
-    held_out = stated(any_dir, "SELECT reading_id, label FROM readings JOIN labels USING (reading_id) WHERE reading_id % 5 = 0")
+    held_out = stated(
+        any_dir, "SELECT reading_id, label FROM readings JOIN labels USING (reading_id) WHERE reading_id % 5 = 0"
+    )
     assert [row[:2] for row in scored] == rows(held_out)
     assert all(0 <= score <= 1 for *_, score in scored)
 
@@ -51,7 +53,8 @@ def test_held_out_labels_do_not_reach_the_model(spark, awkward_dir, tmp_path):
     for review in tables["reading_reviews"]:
         if review["reading_id"] % 5 == 0 and review["bearing_fault"] is not None:
             review["bearing_fault"] = not review["bearing_fault"]
-    flipped, original = (learning.bearing_fault_classifier(spark, each) for each in (write_data_set(tmp_path, **tables), awkward_dir))
+    flipped = learning.bearing_fault_classifier(spark, write_data_set(tmp_path, **tables))
+    original = learning.bearing_fault_classifier(spark, awkward_dir)
     assert_same(flipped.drop("label"), original.drop("label"))
 
 
@@ -66,7 +69,7 @@ def test_live_scoring_resumes_with_the_saved_model(spark, awkward_dir, tmp_path)
     model = BearingFaultModel.fit(labelled_readings(tables.plausible_readings, tables.reviews))
     model.save(saved)
     assert BearingFaultModel.load(saved) == model
-    job = job_on(new_log(tables))
+    job = job_on(tables, new_log(tables))
     for half in halves(tables.messages):
         job.source.append(half)
         scored = start_fault_scoring(job, saved.path, tables.ranges).finish()
@@ -98,7 +101,9 @@ def test_smoothed_vibration_follows_its_recurrence(spark, any_dir):
 
 
 def test_the_learned_curve_beats_the_nominal_one_on_live_readings(spark, sample_dir):
-    predicted = in_pandas(learning.learned_power_curve(spark, sample_dir).join(Tables(spark, sample_dir).fleet, "turbine_id"))
+    predicted = in_pandas(
+        learning.learned_power_curve(spark, sample_dir).join(Tables(spark, sample_dir).fleet, "turbine_id")
+    )
     load = predicted[POWER] / predicted.rated_power_kw
     learned_error = (predicted.predicted_kw / predicted.rated_power_kw - load).abs().mean()
     assert learned_error <= 0.025
@@ -118,7 +123,8 @@ def test_every_kept_live_reading_gets_a_finite_prediction(spark, tmp_path):
 
 def test_the_forecast_beats_assuming_no_change(spark, sample_dir):
     tried = in_pandas(learning.farm_power_forecast(spark, sample_dir))
-    assert ((tried.forecast_load - tried.actual_load) ** 2).mean() < ((tried.earlier_load - tried.actual_load) ** 2).mean()
+    squared_errors = (tried[["forecast_load", "earlier_load"]].sub(tried.actual_load, axis=0) ** 2).mean()
+    assert squared_errors.forecast_load < squared_errors.earlier_load
 
 
 def test_the_forecast_covers_every_minute_with_an_earlier_load(spark, any_dir):
@@ -135,14 +141,16 @@ def test_the_forecast_does_not_look_ahead(spark, awkward_dir, tmp_path):
     for each in tables["signal_messages"]:
         if each["arrived_at"] >= at(changed_from):
             each["payload"] = f'{{"turbine_id": "{BUSY}", "{POWER}": 1}}'.encode()
-    changed, original = (in_pandas(learning.farm_power_forecast(spark, each)) for each in (write_data_set(tmp_path, **tables), awkward_dir))
+    changed = in_pandas(learning.farm_power_forecast(spark, write_data_set(tmp_path, **tables)))
+    original = in_pandas(learning.farm_power_forecast(spark, awkward_dir))
     both = changed.merge(original, on=["farm_id", "minute_start"])
     agrees = np.isclose(both.forecast_load_x, both.forecast_load_y)
     assert list(agrees) == list(both.minute_start < at(changed_from + 300))
 
 
 def test_regimes_are_tight_and_ordered_by_wind(spark, sample_dir):
-    statement = "SELECT reading_id, wind, rotor_rpm, power / rated_power_kw FROM plausible JOIN fleet USING (turbine_id)"
+    statement = """SELECT reading_id, wind, rotor_rpm, power / rated_power_kw
+        FROM plausible JOIN fleet USING (turbine_id)"""
     points = stated(sample_dir, statement).df().dropna().set_index("reading_id").sort_index()
     points = (points - points.mean()) / points.std()
     regimes = in_pandas(learning.operating_regimes(spark, sample_dir)).set_index("reading_id").sort_index().regime
@@ -172,16 +180,22 @@ def test_remaining_life_recovers_a_known_rate_of_wear(spark, empty_dir, tmp_path
         "repaired": (True, lambda hours: 5 + 3 * hours if hours < 2 else 2.5 - 0.1 * hours),
         "healthy": (False, lambda hours: 2),
     }
-    samples = [(name, second, level(second / hour)) for name, (_, level) in histories.items() for second in range(0, 4 * hour, 30)]
+    samples = [
+        (name, second, level(second / hour))
+        for name, (_, level) in histories.items()
+        for second in range(0, 4 * hour, 30)
+    ]
     readings = [
         reading(number, second, name, **{VIBRATION: level + chance.gauss(0, 0.05) + 20 * (chance.random() < 0.05)})
         for number, (name, second, level) in enumerate(samples)
     ]
     flags = {name: flag for name, (flag, _) in histories.items()} | {"silent": True}
-    periods = [
-        {"period_id": number, "turbine_id": name, "starts_at": at(start * hour), "ends_at": at((start + 1) * hour), "work_type": work}
-        for number, (name, start, work) in enumerate([("booked", 6, "bearing"), ("wearing", 6, "blade"), ("repaired", 1, "bearing")])
+    booked = [
+        (0, "booked", at(6 * hour), at(7 * hour), "bearing"),
+        (1, "wearing", at(6 * hour), at(7 * hour), "blade"),
+        (2, "repaired", at(hour), at(2 * hour), "bearing"),
     ]
+    periods = [dict(zip(MAINTENANCE_PERIODS.names, each)) for each in booked]
     fleet = [{"turbine_id": name, "bearing_degradation": flag} for name, flag in flags.items()]
     folder = write_data_set(tmp_path, turbine_signals=readings, fleet=fleet, maintenance_periods=periods)
     lives = learning.remaining_bearing_life(spark, folder).select("turbine_id", "advice", "remaining_hours")

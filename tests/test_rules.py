@@ -79,7 +79,11 @@ def test_an_own_rule_is_asked_about_complete_rows_only(readings):
 def test_rules_can_be_called_from_sql(spark, readings):
     register_rules(spark, is_idle=lambda turbine_id, vibration, temperature, status: status == "idle")
     arguments = ", ".join(AlertRule.INPUT_COLUMNS)
-    calls = (f"reading_severity({VIBRATION}, {TEMPERATURE})", f"is_vibration_alert({arguments})", f"is_idle({arguments})")
+    calls = (
+        f"reading_severity({VIBRATION}, {TEMPERATURE})",
+        f"is_vibration_alert({arguments})",
+        f"is_idle({arguments})",
+    )
     expected = [(number, case[4], case[6], case[3] == "idle") for number, case in enumerate(CASES)]
     assert rows(readings.selectExpr("reading_id", *calls)) == expected
 

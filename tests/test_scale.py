@@ -60,7 +60,11 @@ STEPS = {
     "next": (lambda series: series.with_next(got="value"), lambda values, at: [*values, None][at + 1]),
     "so_far": (lambda series: series.so_far(got=total("value")), lambda values, at: fold(sum, values[: at + 1])),
     "before": (lambda series: series.before(got=highest("value")), lambda values, at: fold(max, values[:at])),
-    "from_here_on": (lambda series: series.from_here_on(got=lowest("value")), lambda values, at: fold(min, values[at:])),
+    "from_here_on": (
+        lambda series: series.from_here_on(got=lowest("value")),
+        lambda values,
+        at: fold(min, values[at:]),
+    ),
     "overall": (lambda series: series.overall(got=total("value")), lambda values, at: fold(sum, values)),
     "trailing": (
         lambda series: series.trailing(30, got=F.sum("value")),
@@ -81,7 +85,9 @@ def test_series_steps(spark, either_way, records, name):
 def test_a_step_reaches_across_segments_that_a_filter_emptied(spark, either_way, records):
     sparse = series_of(spark, records).where(F.col("id") % 40 == 0).with_previous(got="value").rows
     kept = [record for record in records if record[2] % 40 == 0]
-    assert_rows(rows(sparse.select("id", "got")), [(each, [None, *values][at]) for each, values, at in each_position(kept)])
+    assert_rows(
+        rows(sparse.select("id", "got")), [(each, [None, *values][at]) for each, values, at in each_position(kept)]
+    )
 
 
 def test_smoothing(spark, either_way, records):
@@ -98,7 +104,9 @@ def test_quantiles(spark, either_way, records):
     for key, _, number, _ in records:
         groups[key].append(float(number**2 % 211))
     counts = value_counts(spark.createDataFrame(records, SCHEMA), ["key"], F.pow("id", 2) % 211)
-    assert_rows(rows(medians(counts, ["key"])), [(key, len(each), statistics.median(each)) for key, each in groups.items()])
+    assert_rows(
+        rows(medians(counts, ["key"])), [(key, len(each), statistics.median(each)) for key, each in groups.items()]
+    )
     expected = [(key, len(each), sorted(each)[-(-len(each) * 95 // 100) - 1]) for key, each in groups.items()]
     assert_rows(rows(values_at(counts, ["key"], p95=percentile_position(95))), expected)
 
@@ -106,7 +114,9 @@ def test_quantiles(spark, either_way, records):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_equals_a_join(spark, either_way, records, how):
     facts = spark.createDataFrame(records, SCHEMA)
-    table = spark.createDataFrame([("busy", 1), ("busy", 2), ("7", 3), (None, 4), ("absent", 5)], "key string, found int")
+    table = spark.createDataFrame(
+        [("busy", 1), ("busy", 2), ("7", 3), (None, 4), ("absent", 5)], "key string, found int"
+    )
     assert_same(lookup(facts, table, ["key"], how, spread_by=["id"]), facts.join(table, "key", how))
 
 

@@ -17,7 +17,7 @@ from rotorlens.schemas import ARRIVAL_ORDER, POWER, SIGNAL_MESSAGES, VIBRATION
 from rotorlens.sources.message_log import LATEST, MessageLog
 from rotorlens.sources.tables import Tables
 from rotorlens.streaming import scoring, trackers, upserts, windows
-from rotorlens.streaming.feeds import start_copy, start_feed, start_feeds
+from rotorlens.streaming.feeds import start_copy, start_feed, start_feeds, start_sql_feed
 from rotorlens.streaming.job import Job, await_all
 from rotorlens.streaming.tracking import start_tracking
 from tests.building import BUSY, at, awkward_tables, frame, message
@@ -87,7 +87,9 @@ def test_stops_and_replays_change_nothing(spark, job, awkward_dir, name):
     start, statement = JOBS[name]
     tables = Tables(spark, awkward_dir)
     messages = sorted(awkward_tables()["signal_messages"], key=lambda each: [each[column] for column in ARRIVAL_ORDER])
-    ties = [index for index in range(1, len(messages)) if messages[index - 1]["arrived_at"] == messages[index]["arrived_at"]]
+    ties = [
+        index for index in range(1, len(messages)) if messages[index - 1]["arrived_at"] == messages[index]["arrived_at"]
+    ]
     first, second = ties[len(ties) // 3], ties[2 * len(ties) // 3]
 
     deliver(job, messages[:first])
@@ -126,7 +128,10 @@ def test_event_time_streams_lose_nothing_within_one_micro_batch(spark, data_dir,
 
 def test_a_straggler_counts_until_its_window_has_closed(job):
     for offset, seconds in enumerate([(1, 29), (34, 21), (36,), (10,), (70,)]):
-        deliver(job, [message(10 * offset + index, offset, sample(each, **{POWER: each})) for index, each in enumerate(seconds)])
+        deliver(
+            job,
+            [message(10 * offset + index, offset, sample(each, **{POWER: each})) for index, each in enumerate(seconds)],
+        )
         running = windows.start_event_time_statistics(job)
         published = running.finish()
     assert rows(published.select("window_start", "total_power_kw")) == [(at(0), 1.0 + 29 + 21), (at(30), 34.0 + 36)]
@@ -158,6 +163,18 @@ def test_feeds_write_null_fields_and_millisecond_times(job):
     ]
 
 
+@pytest.mark.parametrize(("clock", "minute"), [("event_time", 0), ("arrived_at", 600)])
+def test_a_feed_can_be_written_in_sql(job, clock, minute):
+    values = [(1, 11), (2, 12), (3, 1), (65, 1)]
+    deliver(job, [message(second, 600 + second, sample(second, **{VIBRATION: each})) for second, each in values])
+    statement = f"""
+        SELECT window.start, severity, count(*) AS readings
+        FROM (SELECT *, reading_severity({VIBRATION}, bearing_temp_celsius) AS severity FROM live_readings)
+        GROUP BY window({clock}, '1 minute'), severity"""
+    published = start_sql_feed(job, statement, clock).finish()
+    assert rows(published) == [(at(minute), "critical", 2), (at(minute), "normal", 1)]
+
+
 def test_each_feed_keeps_its_own_position(job):
     alerting = sample(0, status="fault", **{VIBRATION: 13})
     deliver(job, [message(0, 0, alerting)])
@@ -215,7 +232,7 @@ def test_a_table_refuses_a_job_that_lost_its_progress(job):
 
 def test_on_the_real_clock_a_window_closes_without_further_messages(job):
     deliver(job, [message(0, 0, sample(0)), message(1, 900, sample(900))])
-    every_second = replace(feeds.POWER_GRID, transform=lambda readings: feeds.power_by_arrival(readings, seconds=1))
+    every_second = feeds.POWER_GRID.using(seconds=1)
     running = start_feed(replace(job, every="200 milliseconds", real_clock=True), every_second)
     try:
         deadline = time.monotonic() + 60
