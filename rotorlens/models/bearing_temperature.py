@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rotorlens.functions.aggregates import varies
 from rotorlens.functions.measurements import TOLERANCE
 from rotorlens.operators.fleet import by_turbine
-from rotorlens.operators.readings import each_once, while_running
+from rotorlens.operators.readings import each_once_by, while_running
 from rotorlens.schemas import POWER, ROTOR_SPEED, TEMPERATURE
 
 INPUT_COLUMNS = (TEMPERATURE, POWER, ROTOR_SPEED)
@@ -20,7 +20,7 @@ def fit(readings: DataFrame, min_readings: int = 30) -> DataFrame:
 
     The normal equations need only means and covariances, so one aggregation fits the whole fleet.
     """
-    samples = each_once(while_running(readings, *INPUT_COLUMNS), "turbine_id", *INPUT_COLUMNS)
+    samples = each_once_by("turbine_id", while_running(readings, *INPUT_COLUMNS), *INPUT_COLUMNS)
     power_variance, speed_variance, shared = F.var_pop(POWER), F.var_pop(ROTOR_SPEED), F.covar_pop(POWER, ROTOR_SPEED)
     with_power, with_speed = F.covar_pop(TEMPERATURE, POWER), F.covar_pop(TEMPERATURE, ROTOR_SPEED)
     determinant = power_variance * speed_variance - shared * shared
@@ -28,14 +28,14 @@ def fit(readings: DataFrame, min_readings: int = 30) -> DataFrame:
     per_rpm = F.try_divide(with_speed * power_variance - with_power * shared, determinant)
     unexplained = F.var_pop(TEMPERATURE) - per_kw * with_power - per_rpm * with_speed
     is_unique = varies(POWER) & varies(ROTOR_SPEED) & (determinant > _COLLINEAR * power_variance * speed_variance)
-    fits = samples.groupBy("turbine_id").agg(
+    fits = samples.agg(
         (F.avg(TEMPERATURE) - per_kw * F.avg(POWER) - per_rpm * F.avg(ROTOR_SPEED)).alias("intercept"),
         per_kw.alias("per_kw"),
         per_rpm.alias("per_rpm"),
         F.sqrt(F.greatest(unexplained, F.lit(0.0))).alias("rmse"),
         (is_unique & (F.count("*") >= min_readings)).alias("is_usable"),
     )
-    return fits.where("is_usable").drop("is_usable")
+    return fits.rows.where("is_usable").drop("is_usable")
 
 
 def hotter_than_predicted(readings: DataFrame, coefficients: DataFrame, errors: float = 3.0) -> DataFrame:

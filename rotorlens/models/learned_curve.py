@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from rotorlens.functions.measurements import clamp
 from rotorlens.functions.power_curve import nominal_load
-from rotorlens.operators.fleet import by_turbine, with_load
-from rotorlens.operators.readings import each_once, while_running
+from rotorlens.operators.fleet import archived_loads, by_turbine, with_load
+from rotorlens.operators.readings import while_running
 from rotorlens.schemas import WIND
 from rotorlens.sources.scratch import materialized
 
@@ -36,14 +36,14 @@ class LearnedPowerCurve:
 
     @classmethod
     def fit(cls, readings: DataFrame, fleet: DataFrame) -> "LearnedPowerCurve":
-        samples = each_once(with_load(while_running(readings, WIND), fleet), "turbine_id", WIND, "load")
+        samples = archived_loads(while_running(readings, WIND), fleet, WIND)
         deviation = _shrunk_median(F.col("load") - nominal_load(F.col(WIND)))
-        seen = dict(samples.groupBy(_wind_bin()).agg(deviation).collect())
+        seen = dict(samples.rows.groupBy(_wind_bin()).agg(deviation).collect())
         deviations = [seen.get(index, 0.0) for index in range(_BINS)]
         typical = _fleet_load(deviations)
         efficiency = 1 + _shrunk_median(F.try_divide("load", typical) - 1)
         telling = samples.where(typical >= _MIN_TELLING_LOAD)
-        efficiencies = telling.groupBy("turbine_id").agg(efficiency.alias("efficiency"))
+        efficiencies = telling.agg(efficiency.alias("efficiency")).rows
         return cls(deviations, materialized(efficiencies))
 
     def predict(self, readings: DataFrame, fleet: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from rotorlens.functions.aggregates import varies
 from rotorlens.functions.evaluation import evaluated_once
 from rotorlens.operators.drivetrain import DRIVETRAIN_SIGNALS
 from rotorlens.operators.fleet import by_turbine
-from rotorlens.operators.readings import each_once, while_running
+from rotorlens.operators.readings import each_once, each_once_by, while_running
 from rotorlens.sources.scratch import materialized
 
 # A covariance counts as singular if the other signals explain all but this share of one signal's variance.
@@ -27,14 +27,10 @@ def fit(readings: DataFrame, signals: Sequence[str] = DRIVETRAIN_SIGNALS, min_re
     """
     indexes = range(len(signals))
     pairs = list(combinations_with_replacement(indexes, 2))
-    moments = (
-        each_once(while_running(readings, *signals), "turbine_id", *signals)
-        .groupBy("turbine_id")
-        .agg(
-            reduce(and_, map(varies, signals), F.count("*") >= min_readings).alias("is_usable"),
-            *(F.avg(signals[i]).alias(f"mean_{i}") for i in indexes),
-            *(F.covar_samp(signals[i], signals[j]).alias(f"covariance_{i}_{j}") for i, j in pairs),
-        )
+    moments = each_once_by("turbine_id", while_running(readings, *signals), *signals).agg(
+        reduce(and_, map(varies, signals), F.count("*") >= min_readings).alias("is_usable"),
+        *(F.avg(signals[i]).alias(f"mean_{i}") for i in indexes),
+        *(F.covar_samp(signals[i], signals[j]).alias(f"covariance_{i}_{j}") for i, j in pairs),
     )
     remaining = {(i, j): F.col(f"covariance_{i}_{j}") for i, j in pairs}
     factors, is_usable = {}, F.col("is_usable")
@@ -45,7 +41,8 @@ def fit(readings: DataFrame, signals: Sequence[str] = DRIVETRAIN_SIGNALS, min_re
             slope = factors[f"slope_{i}_{j}"] = F.try_divide(remaining[i, j], remaining[i, i])
             for k in indexes[j:]:
                 remaining[j, k] -= slope * remaining[i, k]
-    return moments.where(is_usable).select("turbine_id", *(factor.alias(name) for name, factor in factors.items()))
+    usable = moments.rows.where(is_usable)
+    return usable.select("turbine_id", *(factor.alias(name) for name, factor in factors.items()))
 
 
 def with_score(readings: DataFrame, factors: DataFrame, signals: Sequence[str] = DRIVETRAIN_SIGNALS) -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from rotorlens.functions.aggregates import varies
 from rotorlens.functions.measurements import clamp, present
-from rotorlens.operators.fleet import with_load
-from rotorlens.operators.readings import each_once
+from rotorlens.operators.fleet import archived_loads
 from rotorlens.schemas import ROTOR_SPEED, WIND
 from rotorlens.sources.scratch import materialized
 
@@ -29,7 +28,8 @@ _MAX_ITERATIONS = 100
 
 def operating_points(readings: DataFrame, fleet: DataFrame) -> DataFrame:
     """The wind, rotor speed and load of each reading that has all three."""
-    return materialized(each_once(with_load(readings.where(present(WIND, ROTOR_SPEED)), fleet), *AXES))
+    loads = archived_loads(readings.where(present(WIND, ROTOR_SPEED)), fleet, WIND, ROTOR_SPEED)
+    return materialized(loads.rows.select("reading_id", *AXES))
 
 
 @dataclass(frozen=True)

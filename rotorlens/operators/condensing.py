@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rotorlens.functions.aggregates import most_frequent
 from rotorlens.functions.measurements import present
 from rotorlens.functions.times import MINUTE, window_start
-from rotorlens.operators.readings import MAX_HOLD_MS, each_once, timed, timeline
+from rotorlens.operators.readings import MAX_HOLD_MS, timed_once_by, timeline
 from rotorlens.schemas import POWER, TEMPERATURE, VIBRATION, WIND
 
 _SIGNALS = ("status", WIND, POWER, VIBRATION, TEMPERATURE)
@@ -25,9 +25,9 @@ def resample(readings: DataFrame, step_ms: int = 10_000, max_age_ms: int = MAX_H
 def window_statistics(readings: DataFrame, seconds: int = 10 * MINUTE) -> DataFrame:
     """Per turbine and window of event time: means and extremes of the main signals, and the commonest status."""
     window = window_start("event_time", seconds).alias("window_start")
-    placed = each_once(timed(readings.where(present("turbine_id"))), "turbine_id", window, *_SIGNALS)
+    placed = timed_once_by("turbine_id", readings.where(present("turbine_id")), window, *_SIGNALS)
     averaged = {"wind": F.col(WIND), "power": F.col(POWER), "squared_vibration": F.col(VIBRATION) * F.col(VIBRATION)}
-    per_status = placed.groupBy("turbine_id", "window_start", "status").agg(
+    per_status = placed.agg(
         F.count("*").alias("count"),
         *(F.sum(value).alias(f"{name}_sum") for name, value in averaged.items()),
         *(F.count(value).alias(f"{name}_count") for name, value in averaged.items()),
@@ -35,12 +35,13 @@ def window_statistics(readings: DataFrame, seconds: int = 10 * MINUTE) -> DataFr
         F.min(POWER).alias("power_min"),
         F.max(POWER).alias("power_max"),
         F.max(TEMPERATURE).alias("temperature_max"),
+        by=["window_start", "status"],
     )
 
     def mean(name: str) -> Column:
         return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count"))
 
-    return per_status.groupBy("turbine_id", "window_start").agg(
+    return per_status.agg(
         F.sum("count").alias("readings"),
         mean("wind").alias("wind_mean"),
         F.max("wind_max").alias("wind_max"),
@@ -50,4 +51,5 @@ def window_statistics(readings: DataFrame, seconds: int = 10 * MINUTE) -> DataFr
         F.sqrt(mean("squared_vibration")).alias("vibration_rms"),
         F.max("temperature_max").alias("temperature_max"),
         most_frequent("status", "count").alias("main_status"),
-    )
+        by=["window_start"],
+    ).rows

@@ -9,31 +9,28 @@ from pyspark.sql import functions as F
 from rotorlens.functions.aggregates import varies
 from rotorlens.functions.measurements import TOLERANCE, clamp, present
 from rotorlens.functions.times import MINUTE, window_start
-from rotorlens.operators.readings import each_once, timed, while_running
-from rotorlens.scale.lookup import lookup
-from rotorlens.scale.quantiles import medians, value_counts
+from rotorlens.operators.readings import each_once_by, timed_once_by, while_running
+from rotorlens.scale.by_key import gather
+from rotorlens.scale.quantiles import with_median
 from rotorlens.schemas import OIL_PRESSURE, POWER, TEMPERATURE, VIBRATION
-from rotorlens.sources.scratch import checkpointed, materialized
+from rotorlens.sources.scratch import checkpointed
 
 DRIVETRAIN_SIGNALS = (VIBRATION, TEMPERATURE, OIL_PRESSURE, POWER)
 
 
 def correlations(readings: DataFrame, signals: Sequence[str] = DRIVETRAIN_SIGNALS, min_readings: int = 30) -> DataFrame:
     """Per turbine and pair of signals, their Pearson correlation over the running readings that have both."""
-    pairs = []
-    for first, second in combinations(sorted(signals), 2):
+
+    def pair(first: str, second: str) -> Column:
         a, b = (F.when(present(first, second), F.col(name)) for name in (first, second))
-        pearson = clamp(F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)), -1.0, 1.0)
-        pairs.append(
-            F.struct(
-                F.lit(first).alias("signal_a"),
-                F.lit(second).alias("signal_b"),
-                F.count(a).alias("readings"),
-                F.when((F.count(a) >= min_readings) & varies(a) & varies(b), pearson).alias("correlation"),
-            )
-        )
-    samples = each_once(while_running(readings), "turbine_id", *signals)
-    return samples.groupBy("turbine_id").agg(F.array(*pairs).alias("pairs")).select("turbine_id", F.inline("pairs"))
+        return F.struct(F.lit(first).alias("signal_a"), F.lit(second).alias("signal_b"), a.alias("a"), b.alias("b"))
+
+    pairs = F.inline(F.array(*(pair(*names) for names in combinations(sorted(signals), 2))))
+    samples = each_once_by("turbine_id", while_running(readings), *signals)
+    paired = samples.map(lambda rows: rows.select("turbine_id", pairs))
+    pearson = clamp(F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b")), -1.0, 1.0)
+    correlation = F.when((F.count("a") >= min_readings) & varies("a") & varies("b"), pearson).alias("correlation")
+    return paired.agg(F.count("a").alias("readings"), correlation, by=["signal_a", "signal_b"]).rows
 
 
 def hotter_than_peers(
@@ -41,12 +38,10 @@ def hotter_than_peers(
 ) -> DataFrame:
     """The turbines and windows whose mean bearing temperature lies well above the median of their farm's means."""
     window = window_start("event_time", seconds).alias("window_start")
-    samples = each_once(timed(while_running(readings, TEMPERATURE)), "turbine_id", window, TEMPERATURE)
-    means = samples.groupBy("turbine_id", "window_start").agg(F.avg(TEMPERATURE).alias("turbine_mean"))
-    means = checkpointed(means.join(fleet.select("turbine_id", "farm_id"), "turbine_id"))
-    keys = ["farm_id", "window_start"]
-    farms = medians(value_counts(means, keys, "turbine_mean"), keys).where(F.col("size") >= min_turbines)
-    farms = materialized(farms.withColumnsRenamed({"median": "farm_median", "size": "turbines"}))
-    compared = lookup(means, farms, keys, spread_by=["turbine_id"])
+    samples = timed_once_by("turbine_id", while_running(readings, TEMPERATURE), window, TEMPERATURE)
+    means = samples.agg(F.avg(TEMPERATURE).alias("value"), F.lit(1).alias("count"), by=["window_start"])
+    means = checkpointed(means.join(fleet.select("turbine_id", "farm_id")).rows)
+    compared = with_median(gather(means, ["farm_id", "window_start"]), "turbine_id").rows
+    compared = compared.withColumnsRenamed({"value": "turbine_mean", "median": "farm_median", "size": "turbines"})
     hotter = compared.where(F.col("turbine_mean") - F.col("farm_median") > degrees + TOLERANCE)
     return hotter.select("turbine_id", "window_start", "farm_id", "turbine_mean", "farm_median", "turbines")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from rotorlens.functions import power_curve
 from rotorlens.functions.aggregates import most_frequent
 from rotorlens.functions.measurements import present
-from rotorlens.operators.readings import each_once
+from rotorlens.operators.readings import each_once_by
+from rotorlens.scale.by_key import ByKey
 from rotorlens.scale.lookup import lookup
 from rotorlens.schemas import FAULT, IDLE, MAINTENANCE, POWER, RUNNING, VIBRATION, WIND
 
@@ -27,11 +28,16 @@ def registered(readings: DataFrame, fleet: DataFrame, *columns: str) -> DataFram
 
 def with_load(readings: DataFrame, fleet: DataFrame) -> DataFrame:
     """Readings that have power and a rated turbine, with the registry's farm and `load`, power over rated power."""
-    rated = fleet.where(F.col("rated_power_kw") > 0)
-    readings = registered(readings.where(present(POWER)), rated, "farm_id", "rated_power_kw")
+    readings = registered(readings.where(present(POWER)), _rated(fleet), "farm_id", "rated_power_kw")
     return readings.withColumn("load", F.try_divide(POWER, "rated_power_kw"))
 
 
+def archived_loads(readings: DataFrame, fleet: DataFrame, *columns: str) -> ByKey:
+    """`with_load` for the archive: each reading once, with just the given columns, gathered by turbine."""
+    samples = each_once_by("turbine_id", readings.where(present("turbine_id", POWER)), POWER, *columns)
+    return samples.join(_rated(fleet)).with_columns(load=F.try_divide(POWER, "rated_power_kw"))
+
+
 def with_fleet(readings: DataFrame, fleet: DataFrame) -> DataFrame:
     """Every row, with what the registry knows of its turbine and whether it is `registered` at all."""
     joined = by_turbine(readings, fleet.drop("farm_id").withColumn("registered", F.lit(True)), "left")
@@ -40,8 +46,9 @@ def with_fleet(readings: DataFrame, fleet: DataFrame) -> DataFrame:
 
 def expected_power(readings: DataFrame, fleet: DataFrame) -> DataFrame:
     """Each reading's power beside what the nominal curve promises; that is null for an unregistered turbine."""
-    rated = by_turbine(readings, fleet.select("turbine_id", "rated_power_kw"), "left")
-    compared = each_once(rated, "turbine_id", WIND, POWER, power_curve.expected_power().alias("expected_power_kw"))
+    samples = each_once_by("turbine_id", readings, WIND, POWER).join(fleet, "left").rows
+    promised = power_curve.expected_power().alias("expected_power_kw")
+    compared = samples.select("reading_id", "turbine_id", WIND, POWER, promised)
     return compared.withColumn("deviation_kw", F.col(POWER) - F.col("expected_power_kw"))
 
 
@@ -53,18 +60,18 @@ def derived_status(readings: DataFrame, fleet: DataFrame, trip_vibration: float
         .when(power_curve.expected_power() > 0, RUNNING)
         .otherwise(IDLE)
     )
-    known = registered(readings, fleet, "configured_status", "bearing_degradation", "rated_power_kw")
-    both = each_once(known, "turbine_id", F.col("status").alias("reported_status"), implied.alias("derived_status"))
+    reported = F.col("status").alias("reported_status")
+    known = each_once_by("turbine_id", readings, WIND, VIBRATION, reported).join(fleet).rows
+    both = known.select("reading_id", "turbine_id", "reported_status", implied.alias("derived_status"))
     return both.withColumn("disagrees", ~F.col("reported_status").eqNullSafe(F.col("derived_status")))
 
 
 def reconcile_registry(readings: DataFrame, fleet: DataFrame) -> DataFrame:
     """Every turbine that is registered or reports, and whether it is unregistered, silent or under another farm."""
-    named = each_once(readings.where(present("turbine_id")), "turbine_id", "farm_id")
-    per_farm = named.groupBy("turbine_id", "farm_id").count()
-    reported = per_farm.groupBy("turbine_id").agg(
-        F.sum("count").alias("readings"), most_frequent("farm_id", "count").alias("reported_farm_id")
-    )
+    named = each_once_by("turbine_id", readings.where(present("turbine_id")), "farm_id")
+    per_farm = named.agg(F.count("*").alias("count"), by=["farm_id"])
+    usual_farm = most_frequent("farm_id", "count").alias("reported_farm_id")
+    reported = per_farm.agg(F.sum("count").alias("readings"), usual_farm).rows
     both = reported.join(fleet.select("turbine_id", F.col("farm_id").alias("registry_farm_id")), "turbine_id", "full")
     finding = (
         F.when(F.col("registry_farm_id").isNull(), "unregistered")
@@ -73,3 +80,7 @@ def reconcile_registry(readings: DataFrame, fleet: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return both.withColumns({"finding": finding, "readings": F.coalesce("readings", F.lit(0))})
+
+
+def _rated(fleet: DataFrame) -> DataFrame:
+    return fleet.where(F.col("rated_power_kw") > 0)

@@ -10,7 +10,7 @@ from rotorlens.functions.exact import ExactSum
 from rotorlens.functions.measurements import TOLERANCE, present
 from rotorlens.functions.times import MINUTE, plus_seconds, window_start
 from rotorlens.operators.power_grid import WINDOW_SECONDS
-from rotorlens.operators.readings import each_once, timed
+from rotorlens.operators.readings import timed_once_by
 from rotorlens.schemas import FREQUENCY, POWER
 
 # A healthy grid's frequency in Hz lies strictly between these.
@@ -23,20 +23,14 @@ def ramp_events(readings: DataFrame, fleet: DataFrame, share_of_capacity: float
     Only turbines heard in both minutes are compared, so one that falls silent is no ramp.
     """
     minute = window_start("event_time", MINUTE).alias("minute_start")
-    samples = each_once(timed(readings.where(present("turbine_id", POWER))), "turbine_id", minute, POWER)
-    outputs = samples.groupBy("turbine_id", "minute_start").agg(F.avg(POWER).alias("output"))
+    samples = timed_once_by("turbine_id", readings.where(present("turbine_id", POWER)), minute, POWER)
+    outputs = samples.agg(F.avg(POWER).alias("output"), by=["minute_start"])
     minutes = Window.partitionBy("turbine_id").orderBy("minute_start")
     follows = F.lag("minute_start").over(minutes) == plus_seconds("minute_start", -MINUTE)
-    changes = outputs.withColumn("change", F.when(follows, F.col("output") - F.lag("output").over(minutes)))
-    farms = (
-        changes.where(present("change"))
-        .join(fleet, "turbine_id")
-        .groupBy("farm_id", "minute_start")
-        .agg(
-            F.count("*").alias("turbines"),
-            F.sum("rated_power_kw").alias("capacity_kw"),
-            F.sum("change").alias("change_kw"),
-        )
+    changes = outputs.with_columns(change=F.when(follows, F.col("output") - F.lag("output").over(minutes)))
+    compared = changes.where(present("change")).join(fleet).rows
+    farms = compared.groupBy("farm_id", "minute_start").agg(
+        F.count("*").alias("turbines"), F.sum("rated_power_kw").alias("capacity_kw"), F.sum("change").alias("change_kw")
     )
     return farms.where(F.abs("change_kw") - share_of_capacity * F.col("capacity_kw") > TOLERANCE)
 
@@ -46,9 +40,9 @@ def frequency_excursions(
 ) -> DataFrame:
     """The spells of adjacent windows in which a farm's mean grid frequency was on one side of the band."""
     window = window_start("event_time", seconds).alias("window_start")
-    samples = each_once(timed(readings.where(present("farm_id", FREQUENCY))), "farm_id", window, FREQUENCY)
+    samples = timed_once_by("farm_id", readings.where(present("farm_id", FREQUENCY)), window, FREQUENCY)
     frequency = ExactSum(FREQUENCY)
-    means = samples.groupBy("farm_id", "window_start").agg(*frequency.parts()).withColumn("hz", frequency.mean(3))
+    means = samples.agg(*frequency.parts(), by=["window_start"]).rows.withColumn("hz", frequency.mean(3))
     side = F.when(F.col("hz") <= band[0], "low").when(F.col("hz") >= band[1], "high")
     outside = means.withColumn("side", side).where(present("side"))
     number = F.row_number().over(Window.partitionBy("farm_id", "side").orderBy("window_start"))

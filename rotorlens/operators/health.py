@@ -9,7 +9,7 @@ from rotorlens.functions.measurements import present
 from rotorlens.functions.rules import CRITICAL, NORMAL, SEVERITIES, AlertRule, SeverityRule, is_in_service
 from rotorlens.functions.times import HOUR, plus_seconds, window_start
 from rotorlens.operators.fleet import registered
-from rotorlens.operators.readings import each_once, timed, timeline, with_holding_time
+from rotorlens.operators.readings import timed_once_by, timeline, with_holding_time
 from rotorlens.scale.series import count_of, lowest, total
 from rotorlens.schemas import TEMPERATURE, VIBRATION
 
@@ -19,11 +19,9 @@ CANDIDATE_LIMITS = (3.0, 3.5, 4.0, 4.5, 5.0, 6.0)
 def severity_by_hour(readings: DataFrame, rule: SeverityRule = SeverityRule()) -> DataFrame:
     """Per turbine and hour: readings by severity, the gravest, and the change in critical ones from the hour before."""
     hour = window_start("event_time", HOUR).alias("hour_start")
-    named = timed(readings.where(present("turbine_id")))
-    graded = each_once(named, "turbine_id", hour, rule.column().alias("severity"))
-    hourly = graded.groupBy("turbine_id", "hour_start").agg(
-        *(F.count_if(F.col("severity") == severity).alias(f"{severity}_count") for severity in SEVERITIES)
-    )
+    graded = timed_once_by("turbine_id", readings.where(present("turbine_id")), hour, rule.column().alias("severity"))
+    counts = (F.count_if(F.col("severity") == severity).alias(f"{severity}_count") for severity in SEVERITIES)
+    hourly = graded.agg(*counts, by=["hour_start"]).rows
     worst = F.coalesce(*(F.when(F.col(f"{severity}_count") > 0, severity) for severity in reversed(SEVERITIES)))
     hours = Window.partitionBy("turbine_id").orderBy("hour_start")
     follows = F.lag("hour_start").over(hours) == plus_seconds("hour_start", -HOUR)

@@ -16,7 +16,8 @@ from rotorlens.functions.times import (
     window_start,
 )
 from rotorlens.operators.power_grid import WINDOW_SECONDS
-from rotorlens.operators.readings import each_once, timed, with_event_time
+from rotorlens.operators.readings import each_once, timed, timed_once_by, with_event_time
+from rotorlens.scale.by_key import ByKey
 from rotorlens.scale.lookup import lookup
 from rotorlens.scale.quantiles import percentile_position, value_counts, values_at
 
@@ -91,8 +92,8 @@ def losses_by_delay(
 def compare_clocks(readings: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """The farm windows that hold other readings by event time than by arrival time."""
     by_event, by_arrival = (window_start(clock, window_seconds) for clock in ("event_time", "arrived_at"))
-    placed = each_once(timed(readings), "farm_id", by_event.alias("event_window"), by_arrival.alias("arrival_window"))
-    moves = placed.groupBy("farm_id", "event_window", "arrival_window").count()
+    placed = timed_once_by("farm_id", readings, by_event.alias("event_window"), by_arrival.alias("arrival_window"))
+    moves = placed.agg(F.count("*").alias("count"), by=["event_window", "arrival_window"]).rows
     either = moves.withColumn("window_start", F.explode(F.array_distinct(F.array("event_window", "arrival_window"))))
     in_event, in_arrival = (F.col(window) == F.col("window_start") for window in ("event_window", "arrival_window"))
     counts = either.groupBy("farm_id", "window_start").agg(
@@ -107,7 +108,6 @@ def delay_profile(readings: DataFrame) -> DataFrame:
     """Per farm, exact percentiles of the milliseconds from event to arrival, and how many took over five seconds."""
     return values_at(
         _delay_counts(readings, "farm_id"),
-        ["farm_id"],
         sum_if(F.col("value") > 5_000, "count").alias("over_5s"),
         min_ms=lambda size: F.lit(1),
         p50_ms=percentile_position(50),
@@ -124,12 +124,12 @@ def clock_offsets(readings: DataFrame, min_readings: int = 30) -> DataFrame:
     to its clock's error. A clock that is further ahead than the watermark delay makes punctual turbines look late.
     """
     counts = _delay_counts(readings.where(present("turbine_id")), "turbine_id")
-    quickest = values_at(counts, ["turbine_id"], delay=percentile_position(5)).where(F.col("size") >= min_readings)
+    quickest = values_at(counts, delay=percentile_position(5)).where(F.col("size") >= min_readings)
     ahead = -F.col("delay")
     moves_watermark = (ahead > WATERMARK_DELAY_SECONDS * 1_000).alias("moves_watermark")
     return quickest.select("turbine_id", F.col("size").alias("readings"), ahead.alias("ahead_ms"), moves_watermark)
 
 
-def _delay_counts(readings: DataFrame, key: str) -> DataFrame:
-    delays = each_once(timed(readings), key, millis_between("event_time", "arrived_at").alias("delay"))
-    return value_counts(delays, [key], "delay")
+def _delay_counts(readings: DataFrame, key: str) -> ByKey:
+    delays = timed_once_by(key, readings, millis_between("event_time", "arrived_at").alias("delay"))
+    return value_counts(delays, F.col("delay"))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from rotorlens.functions.measurements import TOLERANCE, present
 from rotorlens.functions.power_curve import expected_load, expected_power
 from rotorlens.functions.times import MILLIS_PER_HOUR
-from rotorlens.operators.fleet import registered
-from rotorlens.operators.readings import each_once, timeline, while_running, with_holding_time
+from rotorlens.operators.readings import each_once_by, timeline, while_running, with_holding_time
+from rotorlens.scale.by_key import gather
 from rotorlens.scale.quantiles import medians
 from rotorlens.schemas import DIRECTION, POWER, STATUSES, WIND, YAW
 from rotorlens.sources.scratch import checkpointed
@@ -30,19 +30,17 @@ def hourly_energy(readings: DataFrame) -> DataFrame:
 def lost_energy(readings: DataFrame, fleet: DataFrame) -> DataFrame:
     """Per farm and status: the time spent in it, and the kWh by which output fell short of the nominal curve."""
     cause = F.when(F.col("status").isin(*STATUSES), F.col("status")).otherwise("other").alias("cause")
-    shortfall = F.greatest(expected_power() - F.col(POWER), F.lit(0.0)).alias("shortfall_kw")
-    known = registered(readings.where(present(WIND, POWER)), fleet, "farm_id", "rated_power_kw")
-    held = with_holding_time(timeline(known, "farm_id", cause, shortfall)).rows
+    shortfall = F.greatest(expected_power() - F.col(POWER), F.lit(0.0))
+    held = with_holding_time(timeline(readings.where(present(WIND, POWER)), WIND, POWER, cause)).join(fleet).rows
     return held.groupBy("farm_id", "cause").agg(
-        F.sum("held_ms").alias("held_ms"),
-        (F.sum(F.col("shortfall_kw") * F.col("held_ms")) / MILLIS_PER_HOUR).alias("lost_kwh"),
+        F.sum("held_ms").alias("held_ms"), (F.sum(shortfall * F.col("held_ms")) / MILLIS_PER_HOUR).alias("lost_kwh")
     )
 
 
 def capacity_factors(readings: DataFrame, fleet: DataFrame) -> DataFrame:
     """Mean output and capacity factor per turbine, farm, site type and fleet. Each turbine counts once."""
-    samples = each_once(readings.where(present("turbine_id", POWER)), "turbine_id", POWER)
-    turbines = samples.groupBy("turbine_id").agg(F.avg(POWER).alias("mean_kw")).join(fleet, "turbine_id")
+    samples = each_once_by("turbine_id", readings.where(present("turbine_id", POWER)), POWER)
+    turbines = samples.agg(F.avg(POWER).alias("mean_kw")).join(fleet).rows
     grain = F.get(F.lit(["turbine", "farm", "site_type", "fleet"]), F.bit_count(F.grouping_id()))
     levels = turbines.rollup("site_type", "farm_id", "turbine_id").agg(
         grain.alias("grain"),
@@ -57,9 +55,8 @@ def capacity_factors(readings: DataFrame, fleet: DataFrame) -> DataFrame:
 def measured_power_curve(readings: DataFrame, fleet: DataFrame, bin_width: float = 0.5) -> DataFrame:
     """Per turbine size and wind bin: mean wind, and mean and exact median power while running."""
     keys, wind = ["rated_power_kw", "wind_bin"], F.col(WIND)
-    sized = registered(while_running(readings, WIND, POWER), fleet, "rated_power_kw")
-    samples = each_once(sized, "turbine_id", "rated_power_kw", WIND, F.col(POWER).alias("value"))
-    samples = samples.withColumn("wind_bin", F.floor(wind / bin_width) * bin_width)
+    samples = each_once_by("turbine_id", while_running(readings, WIND, POWER), WIND, F.col(POWER).alias("value"))
+    samples = samples.join(fleet).rows.withColumn("wind_bin", F.floor(wind / bin_width) * bin_width)
     tallies = checkpointed(
         samples.groupingSets([[*keys, "turbine_id"], [*keys, "value"]], *keys, "turbine_id", "value").agg(
             F.count("*").alias("count"), F.sum(wind).alias("wind_sum"), F.sum("value").alias("power_sum")
@@ -75,18 +72,17 @@ def measured_power_curve(readings: DataFrame, fleet: DataFrame, bin_width: float
             (F.sum("power_sum") / F.sum("count")).alias("mean_power_kw"),
         )
     )
-    middles = medians(tallies.where(present("value")).select(*keys, "value", "count"), keys)
+    middles = medians(gather(tallies.where(present("value")).select(*keys, "value", "count"), keys))
     return means.join(middles.select(*keys, F.col("median").alias("median_power_kw")), keys)
 
 
 def underperformers(readings: DataFrame, fleet: DataFrame, per_farm: int = 3, min_readings: int = 30) -> DataFrame:
     """The turbines of each farm with the lowest `performance`: power given over power promised while running."""
-    samples = each_once(while_running(readings, WIND, POWER), "turbine_id", WIND, POWER)
-    totals = samples.groupBy("turbine_id").agg(
+    totals = each_once_by("turbine_id", while_running(readings, WIND, POWER), WIND, POWER).agg(
         F.count("*").alias("readings"), F.sum(POWER).alias("given"), F.sum(expected_load()).alias("promised_load")
     )
     promised = F.col("promised_load") * F.col("rated_power_kw")
-    judged = totals.join(fleet, "turbine_id").where((F.col("readings") >= min_readings) & (promised > 0))
+    judged = totals.join(fleet).rows.where((F.col("readings") >= min_readings) & (promised > 0))
     judged = judged.withColumn("performance", F.col("given") / promised)
     rank = F.row_number().over(Window.partitionBy("farm_id").orderBy("performance", "turbine_id"))
     ranked = judged.select("farm_id", rank.alias("farm_rank"), "turbine_id", "readings", "performance")
@@ -99,13 +95,9 @@ def yaw_misalignment(readings: DataFrame, min_readings: int = 30) -> DataFrame:
     across, along = F.avg(F.sin("angle")), F.avg(F.cos("angle"))
     steadiness, degrees = F.least(F.hypot(across, along), F.lit(1.0)), F.degrees(F.atan2(across, along))
     offset = F.when(degrees <= -180 + 1e-9, 180.0).otherwise(degrees)
-    turbines = (
-        each_once(while_running(readings, YAW, DIRECTION), "turbine_id", angle)
-        .groupBy("turbine_id")
-        .agg(
-            F.count("*").alias("readings"),
-            F.when(steadiness >= TOLERANCE, offset).alias("offset_deg"),
-            steadiness.alias("steadiness"),
-        )
+    turbines = each_once_by("turbine_id", while_running(readings, YAW, DIRECTION), angle).agg(
+        F.count("*").alias("readings"),
+        F.when(steadiness >= TOLERANCE, offset).alias("offset_deg"),
+        steadiness.alias("steadiness"),
     )
-    return turbines.where(F.col("readings") >= min_readings)
+    return turbines.rows.where(F.col("readings") >= min_readings)

@@ -1,12 +1,13 @@
 """The first steps of most analyses: cleaning values, dropping copies, and putting each turbine's readings in order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorlens.functions.evaluation import evaluated_once
 from rotorlens.functions.measurements import SensorRanges, plausible, present
 from rotorlens.functions.rules import is_running
 from rotorlens.functions.times import clock_is_credible, millis_between, parse_event_time
+from rotorlens.scale.by_key import ByKey, gather
 from rotorlens.scale.series import Series
 from rotorlens.schemas import MEASUREMENTS
 
@@ -35,7 +36,7 @@ def while_running(readings: DataFrame, *measurements: str) -> DataFrame:
     return readings.where(is_running() & present("turbine_id", *measurements))
 
 
-def each_once(readings: DataFrame, *columns) -> DataFrame:
+def each_once(readings: DataFrame, *columns: Column | str) -> DataFrame:
     """`reading_id` and the given columns, once per reading.
 
     Rows with one id are whole copies, so this is a hash aggregate over just the columns needed.
@@ -43,7 +44,17 @@ def each_once(readings: DataFrame, *columns) -> DataFrame:
     return readings.select("reading_id", *columns).distinct()
 
 
-def timeline(readings: DataFrame, *columns) -> Series:
+def each_once_by(key: str, readings: DataFrame, *columns: Column | str) -> ByKey:
+    """`each_once`, gathered by turbine or farm so that what follows needs no second shuffle."""
+    return gather(readings.select(key, "reading_id", *columns), [key], drop_copies=True, census=readings)
+
+
+def timed_once_by(key: str, readings: DataFrame, *columns: Column | str) -> ByKey:
+    """`each_once_by` for the readings that have an event time, which the columns may use."""
+    return gather(timed(readings).select(key, "reading_id", *columns), [key], drop_copies=True, census=readings)
+
+
+def timeline(readings: DataFrame, *columns: Column | str) -> Series:
     """Each turbine's readings, once each, by event time and then id. Those with no credible time are left out."""
     readings = readings.where(present("turbine_id"))
     rows = with_event_time(readings).where(clock_is_credible())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rotorlens.functions.measurements import SensorRanges, is_finite, plausible
 from rotorlens.functions.times import millis_between
-from rotorlens.operators.readings import MAX_HOLD_MS, each_once, timeline
+from rotorlens.operators.readings import MAX_HOLD_MS, each_once_by, timeline
 from rotorlens.scale.series import count_of, highest
 from rotorlens.schemas import MEASUREMENTS, OIL_PRESSURE, TEMPERATURE, VIBRATION, WIND
 
@@ -31,7 +31,7 @@ def quality_profile(archive: DataFrame, ranges: SensorRanges) -> DataFrame:
                 F.avg(usable).alias("average"),
             )
         )
-    per_farm = each_once(archive, "farm_id", *MEASUREMENTS).groupBy("farm_id").agg(F.array(*profiles).alias("profiles"))
+    per_farm = each_once_by("farm_id", archive, *MEASUREMENTS).agg(F.array(*profiles).alias("profiles")).rows
     return per_farm.select("farm_id", F.inline("profiles"))
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from rotorlens.functions.measurements import TOLERANCE, present
 from rotorlens.functions.rules import is_in_service, is_running
 from rotorlens.functions.times import HOUR, MINUTE, clock_is_credible, window_start
-from rotorlens.operators.readings import each_once, timeline, while_running, with_event_time
-from rotorlens.scale.lookup import lookup
-from rotorlens.scale.quantiles import medians, value_counts
+from rotorlens.operators.readings import each_once_by, timeline, while_running, with_event_time
+from rotorlens.scale.by_key import ByKey, gather
+from rotorlens.scale.quantiles import medians, value_counts, with_median
 from rotorlens.scale.series import Series
 from rotorlens.scale.sizing import min_hot_rows
 from rotorlens.schemas import VIBRATION
-from rotorlens.sources.scratch import checkpointed, materialized
+from rotorlens.sources.scratch import materialized
 
 BASELINE_READINGS = 30
 BASELINE_DEVIATIONS = 3.0
@@ -58,14 +58,12 @@ def long_run_baselines(
     readings: DataFrame, deviations: float = 6.0, min_readings: int = BASELINE_READINGS
 ) -> DataFrame:
     """Per turbine, its median running vibration and a limit that many median absolute deviations above it."""
-    counts = _running_vibration_counts(readings)
-    centres = medians(counts, ["turbine_id"]).where(F.col("size") >= min_readings)
-    centres = materialized(centres.select("turbine_id", F.col("median").alias("baseline_median")))
-    distance = F.abs(F.col("value") - F.col("baseline_median")).alias("value")
-    centred = lookup(counts, centres, ["turbine_id"], spread_by=["value"])
-    distances = checkpointed(centred.groupBy(*centres.columns, distance).agg(F.sum("count").alias("count")))
+    centred = with_median(_running_vibration_counts(readings))
+    distance = F.abs(F.col("value") - F.col("median")).alias("value")
+    distances = centred.agg(F.sum("count").alias("count"), F.max("median").alias("centre"), by=[distance])
+    spreads = medians(distances, F.max("centre").alias("baseline_median")).where(F.col("size") >= min_readings)
     limit = F.col("baseline_median") + deviations * F.col("median")
-    return medians(distances, centres.columns).select(*centres.columns, limit.alias("baseline_limit"))
+    return spreads.select("turbine_id", "baseline_median", limit.alias("baseline_limit"))
 
 
 def clipped_baselines(
@@ -73,27 +71,24 @@ def clipped_baselines(
 ) -> DataFrame:
     """Per turbine, its healthy vibration level: outliers are discarded again and again until none is left.
 
-    Readings are first reduced to counts per distinct value. A turbine with few enough distinct values, as a
-    sensor's resolution normally ensures, is clipped inside one task; any others by repeated aggregation.
+    Readings are first reduced to counts per distinct value, and each turbine is clipped inside one task. If the
+    hot turbines have too many distinct values for that, they are clipped by repeated aggregation instead.
     """
-    counts = _running_vibration_counts(readings)
-    sizes = counts.groupBy("turbine_id").agg(F.count("*").alias("values"))
-    large = materialized(sizes.where(F.col("values") > min_hot_rows(readings.sparkSession)).select("turbine_id"))
-    if large.isEmpty():
-        clipped = _clip_in_tasks(counts, deviations)
-    else:
-        few = lookup(counts, large, ["turbine_id"], "left_anti", spread_by=["value"])
-        many = lookup(counts, large, ["turbine_id"], "left_semi", spread_by=["value"])
-        clipped = _clip_in_tasks(few, deviations).unionByName(_clip_by_aggregation(checkpointed(many), deviations))
-    return clipped.where(F.col("readings") >= min_readings)
+
+    def clip_hot(counts: DataFrame) -> DataFrame:
+        are_few = counts.count() <= min_hot_rows(counts.sparkSession)
+        return _clip_in_tasks(counts, deviations) if are_few else _clip_by_aggregation(counts, deviations)
+
+    clipped = _running_vibration_counts(readings).map(lambda counts: _clip_in_tasks(counts, deviations), clip_hot)
+    return clipped.rows.where(F.col("readings") >= min_readings)
 
 
 def window_levels(readings: DataFrame, seconds: int = 10 * MINUTE) -> DataFrame:
     """Per turbine and window of event time, the `median` vibration while running."""
     credible = with_event_time(while_running(readings, VIBRATION)).where(clock_is_credible())
-    placed = each_once(credible, "turbine_id", window_start("event_time", seconds).alias("window_start"), VIBRATION)
-    keys = ["turbine_id", "window_start"]
-    return medians(value_counts(placed, keys, VIBRATION), keys)
+    window = window_start("event_time", seconds).alias("window_start")
+    placed = credible.select("turbine_id", window, "reading_id", VIBRATION)
+    return medians(value_counts(gather(placed, ["turbine_id", "window_start"], drop_copies=True), F.col(VIBRATION)))
 
 
 def trend_lines(levels: DataFrame, min_points: int = MIN_TREND_POINTS) -> DataFrame:
@@ -119,9 +114,8 @@ def farm_quantiles(readings: DataFrame, accuracy: int = 2_000) -> DataFrame:
     return running.groupBy("farm_id").agg(F.count("*").alias("readings"), *percentiles)
 
 
-def _running_vibration_counts(readings: DataFrame) -> DataFrame:
-    samples = each_once(while_running(readings, VIBRATION), "turbine_id", VIBRATION)
-    return value_counts(samples, ["turbine_id"], VIBRATION)
+def _running_vibration_counts(readings: DataFrame) -> ByKey:
+    return value_counts(each_once_by("turbine_id", while_running(readings, VIBRATION), VIBRATION), F.col(VIBRATION))
 
 
 def _clip_in_tasks(counts: DataFrame, deviations: float) -> DataFrame:
@@ -140,7 +134,7 @@ def _clip_in_tasks(counts: DataFrame, deviations: float) -> DataFrame:
 
 
 def _clip_by_aggregation(counts: DataFrame, deviations: float) -> DataFrame:
-    """Clip all the turbines together, one aggregation per pass, until a pass discards nothing from any."""
+    """Clip the few hot turbines together, one aggregation per pass, until a pass discards nothing from any."""
     value, weight = F.col("value"), F.col("count")
     state = counts.groupBy("turbine_id").agg(
         F.sum(weight).alias("readings"),
@@ -156,7 +150,7 @@ def _clip_by_aggregation(counts: DataFrame, deviations: float) -> DataFrame:
     mean, reach = F.max("baseline_mean") + shift, deviations * F.sqrt(squares / F.greatest(kept - 1, F.lit(1)))
     low, high = mean - reach - TOLERANCE, mean + reach + TOLERANCE
     while True:
-        bounded = lookup(counts, state, ["turbine_id"], spread_by=["value"])
+        bounded = counts.join(F.broadcast(state), "turbine_id")
         remaining = bounded.where(value.between(F.col("low"), F.col("high")))
         state = materialized(
             remaining.groupBy("turbine_id", "readings").agg(

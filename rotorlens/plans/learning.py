@@ -8,8 +8,7 @@ from rotorlens.models.bearing_fault import BearingFaultModel, labelled_readings
 from rotorlens.models.learned_curve import LearnedPowerCurve
 from rotorlens.models.load_forecast import LoadForecast, minute_loads
 from rotorlens.models.regimes import Regimes, operating_points
-from rotorlens.operators.fleet import with_load
-from rotorlens.operators.readings import each_once
+from rotorlens.operators.fleet import archived_loads, with_load
 from rotorlens.plans import replay
 from rotorlens.schemas import PLACE, POWER, TEMPERATURE, WIND
 from rotorlens.sources.folders import Folder
@@ -62,7 +61,7 @@ def learned_power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def farm_power_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the archive to forecast a farm's load five minutes ahead, and try it on the live readings."""
     tables = Tables(spark, data_dir)
-    archived = each_once(with_load(tables.plausible_readings, tables.fleet), "farm_id", "arrived_at", "load")
+    archived = archived_loads(tables.plausible_readings, tables.fleet, "arrived_at").rows
     live = with_load(tables.plausible_live_readings("turbine_id", POWER), tables.fleet)
     return LoadForecast.fit(minute_loads(archived)).backtest(minute_loads(live))
 

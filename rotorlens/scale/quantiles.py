@@ -1,14 +1,15 @@
-"""Exact quantiles per group. Spark's `percentile` holds a whole group in memory; these count and scan instead."""
+"""Exact quantiles per key. Spark's `percentile` holds a whole group in memory; these count and scan instead."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorlens.scale.series import Series, total
+from rotorlens.scale.by_key import ByKey
+from rotorlens.scale.series import Series, lowest, total
 from rotorlens.sources.scratch import checkpointed
 
-# The ascending position to pick, counted from 1, given the group's size.
+# The ascending position to pick, counted from 1, given the key's number of values.
 Position = Callable[[Column], Column]
 
 
@@ -17,24 +18,39 @@ def percentile_position(percent: int) -> Position:
     return lambda size: F.call_function("div", size * percent + 99, F.lit(100))
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], value: Column | str) -> DataFrame:
-    """How often (`count`) each `value` occurs in each group: the input of the functions below."""
-    value = F.col(value) if isinstance(value, str) else value
-    return checkpointed(rows.groupBy(*keys, value.alias("value")).count())
+_MIDDLE = {"lower": percentile_position(50), "upper": lambda size: percentile_position(50)(size + 1)}
 
 
-def values_at(counts: DataFrame, keys: Sequence[str], *aggregates: Column, **positions: Position) -> DataFrame:
-    """One row per group: its `size`, the value at each named position, and any other aggregates of the counts."""
-    ranked = Series.of(counts, keys, ["value"]).so_far(reached=total("count")).overall(size=total("count")).rows
-    picks = (
-        F.min(F.when(F.col("reached") >= position(F.col("size")), F.col("value"))).alias(name)
-        for name, position in positions.items()
-    )
-    return ranked.groupBy(*keys).agg(F.max("size").alias("size"), *picks, *aggregates)
+def value_counts(rows: ByKey, value: Column) -> ByKey:
+    """How often (`count`) each `value` occurs for each key: the input of the functions below."""
+    counts = rows.agg(F.count("*").alias("count"), by=[value.alias("value")])
+    return counts.map(lambda ordinary: ordinary, checkpointed)
 
 
-def medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group, with its `size` and `median`; of an even number, the mean of the middle two."""
-    half = percentile_position(50)
-    middle = values_at(counts, keys, lower=half, upper=lambda size: half(size + 1))
-    return middle.select(*keys, "size", ((F.col("lower") + F.col("upper")) / 2).alias("median"))
+def values_at(counts: ByKey, *aggregates: Column, **positions: Position) -> DataFrame:
+    """One row per key: its `size`, the value at each named position, and any other aggregates of the counts."""
+    picks = (F.min(_from_position(position)).alias(name) for name, position in positions.items())
+    return _ranked(counts).agg(F.max("size").alias("size"), *picks, *aggregates).rows
+
+
+def medians(counts: ByKey, *aggregates: Column) -> DataFrame:
+    """One row per key, with its `size` and `median`; of an even number, the mean of the middle two."""
+    return _with_mean_of_middle(values_at(counts, *aggregates, **_MIDDLE))
+
+
+def with_median(counts: ByKey, *identity: str) -> ByKey:
+    """Add the key's `size` and `median` to each row. If a value has several rows, `identity` tells them apart."""
+    middle = {name: lowest(_from_position(position)) for name, position in _MIDDLE.items()}
+    return _ranked(counts, *identity).overall(**middle).map(_with_mean_of_middle)
+
+
+def _ranked(counts: ByKey, *identity: str) -> Series:
+    return Series.over(counts, ["value", *identity]).so_far(reached=total("count")).overall(size=total("count"))
+
+
+def _from_position(position: Position) -> Column:
+    return F.when(F.col("reached") >= position(F.col("size")), F.col("value"))
+
+
+def _with_mean_of_middle(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("median", (F.col("lower") + F.col("upper")) / 2).drop(*_MIDDLE)

@@ -16,13 +16,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rotorlens.functions.evaluation import evaluated_once
-from rotorlens.scale.sizing import HotKeys, find_hot_keys
+from rotorlens.scale.by_key import ByKey, gather
+from rotorlens.scale.sizing import HotKeys
 from rotorlens.sources.scratch import checkpointed
 
 _SEGMENT = "_segment"
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Accumulation:
@@ -50,16 +49,18 @@ def lowest(value: Column | str) -> Accumulation:
 
 
 @dataclass(frozen=True)
-class Series:
-    """Rows in order within each key. Methods add columns, named by their keywords; `rows` gives the result.
-
-    A chain of steps shuffles the rows of ordinary keys once.
-    """
+class Series(ByKey):
+    """Rows in order within each key. Methods add columns, named by their keywords; `rows` gives the result."""
 
-    keys: tuple[str, ...]
     order: tuple[str, ...]
-    _ordinary: DataFrame
-    _hot: DataFrame | None
+
+    @classmethod
+    def over(cls, gathered: ByKey, order: Sequence[str]) -> "Series":
+        """Put gathered rows in an `order`, which must tell apart any two rows of a key."""
+        parts = gathered.map(
+            lambda rows: rows.withColumn(_SEGMENT, F.lit(0)), lambda rows: _segmented(rows, gathered.hot_keys, order)
+        )
+        return cls(parts.keys, parts.hot_keys, parts.ordinary, parts.hot, tuple(order))
 
     @classmethod
     def of(
@@ -70,26 +71,12 @@ class Series:
         drop_copies: bool = False,
         census: DataFrame | None = None,
     ) -> "Series":
-        """Order the rows by `order`, which must tell apart any two different rows of a key.
-
-        Finding the hot keys takes a pass over the key columns. If `rows` is costly to compute, give as `census`
-        a cheaper frame with about the same rows per key.
-        """
-        hot_keys = find_hot_keys(rows if census is None else census, keys)
-        ordinary = (rows.where(~hot_keys.holds_row()) if hot_keys else rows).repartition(*keys)
-        ordinary = (ordinary.distinct() if drop_copies else ordinary).withColumn(_SEGMENT, F.lit(0))
-        hot = _segmented(rows.where(hot_keys.holds_row()), hot_keys, order, drop_copies) if hot_keys else None
-        return cls(tuple(keys), tuple(order), ordinary, hot)
+        """`gather` the rows and put them in order."""
+        return cls.over(gather(rows, keys, drop_copies, census), order)
 
     @property
     def rows(self) -> DataFrame:
-        return (self._ordinary if self._hot is None else self._ordinary.unionByName(self._hot)).drop(_SEGMENT)
-
-    def where(self, condition: Column) -> "Series":
-        return self._map(lambda rows: rows.where(condition))
-
-    def with_columns(self, **values: Column) -> "Series":
-        return self._map(lambda rows: rows.withColumns(values))
+        return super().rows.drop(_SEGMENT)
 
     def with_previous(self, **columns: str) -> "Series":
         """Add columns of the key's previous row; null on its first."""
@@ -130,7 +117,7 @@ class Series:
             overlapping = rows.unionByName(borrowed, allowMissingColumns=True).withColumns(recent)
             return overlapping.where(F.col("_borrowed").isNull()).drop("_borrowed")
 
-        return self._map(lambda rows: rows.withColumns(recent), with_overlap)
+        return self.map(lambda rows: rows.withColumns(recent), with_overlap)
 
     def smoothed(self, value: str, weight: float, name: str) -> "Series":
         """Add the exponential moving average of a non-null value, started at the key's first value."""
@@ -144,16 +131,12 @@ class Series:
             first = F.when(F.col("_opens"), weight * F.col(name) + (1 - weight) * F.col("_level"))
             return smooth(rows.withColumn(name, F.coalesce(first, name)).drop("_level"))
 
-        return opened._map(smooth, resume)
+        return opened.map(smooth, resume)
 
     @property
     def _partition(self) -> tuple[str, ...]:
         return (*self.keys, _SEGMENT)
 
-    def _map(self, step: Step, hot_step: Step | None = None) -> "Series":
-        hot = None if self._hot is None else (hot_step or step)(self._hot)
-        return Series(self.keys, self.order, step(self._ordinary), hot)
-
     def _window(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
         return Window.partitionBy(*self._partition).orderBy(*map(direction, self.order))
 
@@ -194,7 +177,7 @@ class Series:
             merged = {name: merge(name, own, F.col(f"_carried_{name}")) for name, own in within.items()}
             return self._join_segments(rows, summaries, carried).withColumns(merged).drop(*carried)
 
-        return self._map(lambda rows: rows.withColumns(within), stitch)
+        return self.map(lambda rows: rows.withColumns(within), stitch)
 
     def _join_segments(self, frame: DataFrame, segments: DataFrame, values: dict[str, Column]) -> DataFrame:
         """Attach values from a table of one row per segment. Structs compare equal even where a key is null."""
@@ -205,7 +188,7 @@ class Series:
     def _rows_before_segments(self, length: int) -> DataFrame:
         """Copies of the `length` rows before each segment, moved into it. They may span several short segments."""
         from_end = F.row_number().over(self._window(F.desc))
-        tails = self._hot.withColumn("_number", from_end).where(F.col("_number") <= length)
+        tails = self.hot.withColumn("_number", from_end).where(F.col("_number") <= length)
         tails = tails.withColumn("_number", F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order)))
         first = F.min("_number")
         wanted = tails.groupBy(*self._partition).agg(F.explode(F.sequence(first - length, first - 1)).alias("_number"))
@@ -217,7 +200,7 @@ class Series:
         """The moving average as each segment begins. A segment turns a level into `level * decay + gain`."""
         age = F.row_number().over(self._window(F.desc)) - 1
         effects = (
-            self._hot.withColumn("_gain", weight * F.col(value) * F.pow(F.lit(1 - weight), age))
+            self.hot.withColumn("_gain", weight * F.col(value) * F.pow(F.lit(1 - weight), age))
             .groupBy(*self._partition)
             .agg(
                 F.min_by(value, F.struct(*self.order)).alias("level"),
@@ -236,15 +219,11 @@ class Series:
         return effects.groupBy(*self.keys).agg(in_order.alias("segments")).select(*self.keys, F.inline(paired))
 
 
-def _segmented(rows: DataFrame, hot: HotKeys, order: Sequence[str], drop_copies: bool) -> DataFrame:
-    """Number the hot rows' segments by a binary search among their key's cuts.
-
-    Copies of one row cannot be cut apart, so they are dropped first, while they are still spread over the input.
-    """
+def _segmented(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
+    """Number the hot rows' segments by a binary search among their key's cuts."""
     position = F.struct(*order)
     sampled = rows.where(F.pmod(F.xxhash64(*order), F.lit(hot.rows_per_piece)) == 0)
     cuts = sampled.groupBy(hot.fingerprint.alias("_key")).agg(F.sort_array(F.collect_set(position)).alias("_cuts"))
-    rows = rows.distinct() if drop_copies else rows
     rows = rows.join(F.broadcast(checkpointed(cuts)), hot.fingerprint == F.col("_key"), "left")
     rows, segment = rows.withColumn(_SEGMENT, F.lit(0)), F.col(_SEGMENT)
     for bit in reversed(range(max(hot.pieces.values()).bit_length() + 1)):

@@ -7,8 +7,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from rotorlens.scale.by_key import gather
 from rotorlens.scale.lookup import lookup
-from rotorlens.scale.quantiles import medians, percentile_position, value_counts, values_at
+from rotorlens.scale.quantiles import medians, percentile_position, value_counts, values_at, with_median
 from rotorlens.scale.series import Series, highest, lowest, total
 from rotorlens.scale.sizing import find_hot_keys
 from rotorlens.session import session_settings
@@ -103,12 +104,12 @@ def test_quantiles(spark, either_way, records):
     groups = defaultdict(list)
     for key, _, number, _ in records:
         groups[key].append(float(number**2 % 211))
-    counts = value_counts(spark.createDataFrame(records, SCHEMA), ["key"], F.pow("id", 2) % 211)
-    assert_rows(
-        rows(medians(counts, ["key"])), [(key, len(each), statistics.median(each)) for key, each in groups.items()]
-    )
+    counts = value_counts(gather(spark.createDataFrame(records, SCHEMA), ["key"]), F.pow("id", 2) % 211)
+    expected = [(key, len(each), statistics.median(each)) for key, each in groups.items()]
+    assert_rows(rows(medians(counts)), expected)
+    assert_rows(rows(with_median(counts).rows.select("key", "size", "median").distinct()), expected)
     expected = [(key, len(each), sorted(each)[-(-len(each) * 95 // 100) - 1]) for key, each in groups.items()]
-    assert_rows(rows(values_at(counts, ["key"], p95=percentile_position(95))), expected)
+    assert_rows(rows(values_at(counts, p95=percentile_position(95))), expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
