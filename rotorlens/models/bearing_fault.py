@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from rotorlens.functions.power_curve import nominal_load
 from rotorlens.operators.health import latest_labels
-from rotorlens.operators.readings import each_once
 from rotorlens.schemas import ROTOR_SPEED, TEMPERATURE, VIBRATION, WIND
 from rotorlens.sources.folders import Folder
 from rotorlens.sources.scratch import checkpointed
@@ -33,7 +32,8 @@ _STORED = "idle_temperature double, load_warming double, intercept double, weigh
 
 def labelled_readings(readings: DataFrame, reviews: DataFrame) -> DataFrame:
     """The reviewed readings, once each, with their `label` and the measurements that the model uses."""
-    return checkpointed(each_once(readings.join(latest_labels(reviews), "reading_id"), "label", *INPUT_COLUMNS))
+    once = readings.select("reading_id", *INPUT_COLUMNS).dropDuplicates(["reading_id"])
+    return checkpointed(once.join(latest_labels(reviews), "reading_id"))
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ Plain k-means would pass over all the readings once per iteration. In three dime
 size instead: Spark reduces them to each cell's count and mean in one pass, and the iterations run on the cells.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -52,7 +52,7 @@ class Regimes:
             return cls(means, scales, [[0.0] * len(AXES)])
         random = np.random.default_rng(seed)
         attempts = (_k_means(grid[:, len(AXES) : -1], grid[:, -1], regimes, random) for _ in range(_RESTARTS))
-        return cls(means, scales, min(attempts)[1])
+        return cls(means, scales, min(attempts)[1])._by_rising_wind(points)
 
     def nearest(self) -> Column:
         """The number of the regime whose centre is nearest to the point."""
@@ -64,6 +64,11 @@ class Regimes:
         distances = F.array(*map(squared_distance, self.centres))
         return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
+    def _by_rising_wind(self, points: DataFrame) -> "Regimes":
+        """Order the regimes by the mean wind of their points, which can differ a little from that of their cells."""
+        winds = dict(points.groupBy(self.nearest()).agg(F.avg(WIND)).collect())
+        return replace(self, centres=[self.centres[regime] for regime in sorted(winds, key=winds.get)])
+
 
 def _standardized(means: list[float], scales: list[float]) -> list[Column]:
     return [(F.col(axis) - mean) * scale for axis, mean, scale in zip(AXES, means, scales)]
@@ -72,7 +77,7 @@ def _standardized(means: list[float], scales: list[float]) -> list[Column]:
 def _k_means(
     cells: np.ndarray, counts: np.ndarray, k: int, random: np.random.Generator
 ) -> tuple[float, list[list[float]]]:
-    """The cost and sorted centres of one weighted run, seeded as in k-means++ (Arthur and Vassilvitskii, 2007)."""
+    """The cost and centres of one weighted run, seeded as in k-means++ (Arthur and Vassilvitskii, 2007)."""
 
     def distances(centres: np.ndarray) -> np.ndarray:
         return ((cells[:, None] - centres) ** 2).sum(axis=2)
@@ -88,4 +93,4 @@ def _k_means(
             centres[index] = np.average(cells[nearest == index], axis=0, weights=counts[nearest == index])
         if np.array_equal(centres, earlier):
             break
-    return float(counts @ distances(centres).min(axis=1)), sorted(centres.tolist())
+    return float(counts @ distances(centres).min(axis=1)), centres.tolist()

@@ -30,6 +30,9 @@ def roll_up(summaries: DataFrame, seconds: int) -> DataFrame:
 
 
 def estimates(summaries: DataFrame, grain: str) -> DataFrame:
-    """The summaries under the label `grain`, with the estimated number of `turbines` in place of the sketch."""
-    turbines = F.hll_sketch_estimate("sketch").alias("turbines")
+    """The summaries under the label `grain`, with the estimated number of `turbines` in place of the sketch.
+
+    A sketch that was never merged estimates by the order in which it saw its values, so each is merged with itself.
+    """
+    turbines = F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("turbines")
     return summaries.select(F.lit(grain).alias("grain"), "period_start", "status", "readings", turbines)

@@ -27,7 +27,7 @@ def positions(messages: DataFrame, commits: DataFrame) -> DataFrame:
 def lag(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Per group and partition: how many messages lie at or beyond its position, and when the oldest arrived."""
     is_unread = F.col("next_offset").isNull() | (F.col("log_offset") >= F.col("next_offset"))
-    seen_by_group = lookup(messages, positions, ["partition_id"], spread_by=["log_offset"])
+    seen_by_group = lookup(messages, positions, ["partition_id"])
     return seen_by_group.groupBy("group_id", "partition_id", "next_offset", "end_offset").agg(
         F.count_if(is_unread).alias("unread"), F.min(F.when(is_unread, F.col("arrived_at"))).alias("oldest_unread_at")
     )
@@ -56,7 +56,7 @@ def unread_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
     )
     offset, position, end = F.col("log_offset"), F.col("next_offset"), F.col("end_offset")
     is_due = (position.isNull() | (position > end) | (offset >= position)) & (offset < end)
-    offered = lookup(summaries, positions, ["partition_id"], spread_by=["log_offset"])
+    offered = lookup(summaries, positions, ["partition_id"])
     return offered.where(is_due).select("group_id", *PLACE, "parsed", "turbine", "status")
 
 

@@ -90,10 +90,10 @@ def verify_alert_feed(messages: DataFrame, fleet: DataFrame) -> Acceptance:
     """The alerts feed has complete, well-founded messages, some from a turbine known to be worn."""
     required = REQUIRED_KEYS[schemas.ALERTS_TOPIC]
     alerts = decode(messages, subset(schemas.ALERTS_FEED, *required))
-    alerts = alerts.withColumns({"incomplete": lacks_any_key(*required), "checksum": F.crc32("payload")})
+    alerts = alerts.withColumn("incomplete", lacks_any_key(*required))
     worn = fleet.where("bearing_degradation").select("turbine_id", "bearing_degradation")
     return _accept(
-        lookup(alerts, worn, ["turbine_id"], "left", spread_by=["checksum"]),
+        lookup(alerts, worn, ["turbine_id"], "left"),
         messages=_at_least(1, F.count("*")),
         required_fields=_never(F.col("incomplete")),
         elevated=_never(_not_elevated()),

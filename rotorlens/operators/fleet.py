@@ -17,8 +17,7 @@ TRIP_VIBRATION = 12.0
 
 def by_turbine(readings: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
     """Join archived or live readings to a table with one row per turbine."""
-    identity = "reading_id" if "reading_id" in readings.columns else "log_offset"
-    return lookup(readings, table, ["turbine_id"], how, spread_by=[identity])
+    return lookup(readings, table, ["turbine_id"], how)
 
 
 def registered(readings: DataFrame, fleet: DataFrame, *columns: str) -> DataFrame:

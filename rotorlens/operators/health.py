@@ -80,7 +80,7 @@ def threshold_backtest(
 ) -> DataFrame:
     """Per site type and candidate vibration limit: alerts, and how analysts judged those raised and not raised."""
     in_service = registered(readings.where(is_in_service()), fleet, "site_type")
-    narrow = in_service.select("reading_id", "site_type", VIBRATION, TEMPERATURE).repartition("reading_id").distinct()
+    narrow = in_service.select("reading_id", "site_type", VIBRATION, TEMPERATURE).dropDuplicates(["reading_id"])
     labelled, label = narrow.join(latest_labels(reviews), "reading_id", "left"), F.col("label")
     outcomes = []
     for limit in limits:

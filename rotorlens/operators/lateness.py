@@ -41,7 +41,7 @@ def with_newest_earlier_event(readings: DataFrame) -> DataFrame:
     minutes = minutes.select("minute", newest_before(Window.orderBy("minute")).alias("before_minute"))
     newest = F.greatest("before_minute", newest_before(Window.partitionBy("minute").orderBy("arrived_at")))
     progress = instants.join(minutes, "minute").select("arrived_at", newest.alias("newest_event"))
-    return lookup(readings, progress, ["arrived_at"], spread_by=["reading_id"])
+    return lookup(readings, progress, ["arrived_at"])
 
 
 def late_readings(

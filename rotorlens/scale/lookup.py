@@ -11,29 +11,26 @@ from rotorlens.scale.sizing import find_hot_keys, fits_broadcast
 _STREAM_PIECES = 32
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
-) -> DataFrame:
-    """Join `rows` to `table` on `keys`; `how` is inner, left, left_semi or left_anti.
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join stored or streaming `rows` to `table` on `keys`; `how` is inner, left, left_semi or left_anti.
 
-    A table within the session's broadcast limit is broadcast. Beyond it, the rows of each hot key are dealt out
-    over several tasks by the `spread_by` columns, and only that key's table rows are repeated for them.
+    A table within the session's broadcast limit is broadcast, and the rows are not shuffled. Beyond it, the rows of
+    each hot key are dealt out over several tasks, and only that key's table rows are repeated for them.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     if rows.isStreaming:
-        return _salted_join(rows, table, keys, how, spread_by, F.lit(_STREAM_PIECES))
+        return _salted_join(rows, table, keys, how, F.lit(_STREAM_PIECES))
     hot = find_hot_keys(rows, keys)
     if not hot:
         return rows.join(table, list(keys), how)
     pieces = F.broadcast(rows.sparkSession.createDataFrame(list(hot.pieces.items()), "_key long, _pieces int"))
     rows, table = (side.join(pieces, hot.fingerprint == F.col("_key"), "left").drop("_key") for side in (rows, table))
-    return _salted_join(rows, table, keys, how, spread_by, F.coalesce("_pieces", F.lit(1)))
+    return _salted_join(rows, table, keys, how, F.coalesce("_pieces", F.lit(1)))
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str], pieces: Column
-) -> DataFrame:
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), pieces)).drop("_pieces")
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, pieces: Column) -> DataFrame:
+    """A row's salt is its input partition, which parts even exact copies and is the same when a task is run again."""
+    dealt = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), pieces)).drop("_pieces")
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1))).drop("_pieces")
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")

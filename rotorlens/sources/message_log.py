@@ -78,7 +78,7 @@ class MessageLog:
 
     def _stream_path(self) -> str:
         """The file source takes a folder or a pattern, so a table that is a single file is named by a pattern."""
-        path = self.folder.create().path
+        path = self.folder.path
         return f"{path[:-1]}[{path[-1]}]" if self.folder.is_file() else path
 
     def _last_segment(self) -> int:

@@ -1,5 +1,6 @@
 """Where a live job reads, writes and saves its progress, and how it is started and awaited."""
 
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
@@ -13,6 +14,9 @@ from rotorlens.sources.folders import Folder
 from rotorlens.sources.locations import Source, is_folder, open_source
 from rotorlens.sources.message_log import EARLIEST, is_closing_mark
 
+# A query copies the session's settings as it starts, so only one may start at a time.
+_launching = threading.Lock()
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -73,7 +77,7 @@ class Job:
             self._claim_sink()
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with session_settings(self.spark, {**partitions, **(settings or {})}):
+        with _launching, session_settings(self.spark, {**partitions, **(settings or {})}):
             return RunningJob(writer.option("checkpointLocation", self.progress).trigger(**trigger).start(), read)
 
     def append(self, rows: DataFrame, settings: Mapping[str, str] | None = None) -> RunningJob:

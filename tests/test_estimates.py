@@ -35,6 +35,16 @@ def test_merged_sketches_count_a_large_fleet_once(spark):
     assert turbines == pytest.approx(200_000, rel=0.05)
 
 
+def test_the_estimate_depends_on_neither_order_nor_copies(spark):
+    def estimate(turbine_id, size):
+        readings = spark.range(size, numPartitions=1).selectExpr(
+            f"string({turbine_id}) AS turbine_id", "'idle' AS status", "timestamp_seconds(0) AS arrived_at"
+        )
+        return activity.estimates(activity.summarize(readings), "ten_minutes").first().turbines
+
+    assert estimate("id", 30_000) == estimate("29999 - id % 30000", 90_000)
+
+
 def test_vibration_quantiles(spark, any_dir):
     statement = f"""WITH {ARCHIVE} SELECT farm_id, list(vibration ORDER BY vibration) FROM archived, sensor_ranges
         WHERE measurement = 'nacelle_vibration_mm_s' AND vibration BETWEEN min_value AND max_value

@@ -118,12 +118,13 @@ def test_a_lookup_equals_a_join(spark, either_way, records, how):
     table = spark.createDataFrame(
         [("busy", 1), ("busy", 2), ("7", 3), (None, 4), ("absent", 5)], "key string, found int"
     )
-    assert_same(lookup(facts, table, ["key"], how, spread_by=["id"]), facts.join(table, "key", how))
+    assert_same(lookup(facts, table, ["key"], how), facts.join(table, "key", how))
 
 
 def test_no_task_gets_a_hot_key_whole(spark):
     size = 600_000
-    skewed = spark.range(size).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5_000))
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5_000)
+    skewed = spark.range(size, numPartitions=64).withColumn("key", key)
     settings = {
         "spark.sql.shuffle.partitions": "64",
         "spark.sql.adaptive.enabled": "false",
@@ -133,7 +134,7 @@ def test_no_task_gets_a_hot_key_whole(spark):
         assert len(find_hot_keys(skewed, ["key"]).pieces) == 1
         table = spark.range(-1, 5_000).select(F.col("id").alias("key"), F.col("id").alias("got"))
         scanned = Series.of(skewed, ["key"], ["id"]).so_far(got=total("id")).rows
-        for result in (scanned, lookup(skewed, table, ["key"], spread_by=["id"])):
+        for result in (scanned, lookup(skewed, table, ["key"])):
             tasks = rows(result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("got")))
             assert sum(count for _, count, _ in tasks) == size
             assert max(count for _, count, _ in tasks) < size / 8
