@@ -19,7 +19,12 @@ def parse_event_time(text: Column) -> Column:
     zoned = F.when(text.rlike(rf"{_DATE_AND_TIME}{_ZONE}\z"), text).when(
         text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z"))
     )
-    return F.timestamp_millis(F.unix_millis(zoned.try_cast("timestamp")))
+    return cut_to_millis(zoned.try_cast("timestamp"))
+
+
+def cut_to_millis(instant: Column | str) -> Column:
+    """The instant without its microseconds."""
+    return F.timestamp_millis(F.unix_millis(instant))
 
 
 def window_start(instant: Column | str, seconds: int) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from rotorlens import schemas
 from rotorlens.functions.measurements import present
 from rotorlens.functions.rules import AlertRule, PythonRule, SeverityRule, python_rule
+from rotorlens.functions.times import cut_to_millis
 from rotorlens.operators import power_grid
 from rotorlens.schemas import OIL_PRESSURE, POWER, ROTOR_SPEED, RUNNING, TEMPERATURE, VIBRATION, WIND
 
@@ -24,7 +25,7 @@ def condition_monitoring(readings: DataFrame, rule: SeverityRule = SeverityRule(
         {
             "severity": rule.column(),
             "original_status": F.col("status"),
-            "processed_at": F.col("arrived_at"),
+            "processed_at": cut_to_millis("arrived_at"),
             "original_ts": F.col("timestamp_text"),
         }
     )
@@ -33,7 +34,7 @@ def condition_monitoring(readings: DataFrame, rule: SeverityRule = SeverityRule(
 def asset_events(readings: DataFrame) -> DataFrame:
     """Every reading that has a status other than `running`."""
     stopped = readings.where(F.col("status") != RUNNING)
-    return stopped.withColumns({"event_time_str": F.col("timestamp_text"), "logged_at": F.col("arrived_at")})
+    return stopped.withColumns({"event_time_str": F.col("timestamp_text"), "logged_at": cut_to_millis("arrived_at")})
 
 
 def power_by_arrival(readings: DataFrame, seconds: int = power_grid.WINDOW_SECONDS) -> DataFrame:

@@ -75,5 +75,5 @@ FROM farms"""
 CLOCK_OFFSETS = f"""WITH {ARCHIVE}
 SELECT turbine_id, count(*) AS readings, list(early ORDER BY early DESC)[ceil(count(*) / 20)::BIGINT] AS ahead_ms,
     ahead_ms > 5000 AS moves_watermark
-FROM (SELECT turbine_id, epoch_ms(event_time) - epoch_ms(arrived_at) AS early FROM readings)
+FROM (SELECT turbine_id, ceil((epoch_us(event_time) - epoch_us(arrived_at)) / 1000)::BIGINT AS early FROM readings)
 WHERE turbine_id IS NOT NULL AND early IS NOT NULL GROUP BY turbine_id HAVING count(*) >= 30"""

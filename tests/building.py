@@ -189,7 +189,7 @@ def _readings(chance: random.Random, first_second: int, seconds: int, count: int
                 "timestamp_text": _time_text(chance, second),
                 **values,
                 "status": status,
-                "arrived_at": at(second + chance.choice([0, 0, 0, 0, 0.001, 5, 5, 35, 300])),
+                "arrived_at": at(second + chance.choice([0, 0, 0, 0, 0.000_999, 0.001, 5, 5, 35, 300])),
             }
         )
     resent = [
