@@ -101,7 +101,7 @@ def verify_alert_feed(messages: DataFrame, fleet: DataFrame) -> Acceptance:
     )
 
 
-def verify_power_feed(messages: DataFrame) -> Acceptance:
+def verify_power_feed(messages: DataFrame, band: tuple[float, float] = FREQUENCY_BAND) -> Acceptance:
     """The power feed has complete, consistent messages near 50 Hz from several farms."""
     required = REQUIRED_KEYS[schemas.POWER_TOPIC]
     return _accept(
@@ -110,7 +110,7 @@ def verify_power_feed(messages: DataFrame) -> Acceptance:
         required_fields=_never(lacks_any_key(*required)),
         positive_count=_never(_empty_window()),
         total_matches=_never(_total_mismatch()),
-        frequency=_never(_frequency_out_of_band()),
+        frequency=_never(_frequency_outside(*band)),
         farms=_at_least(MIN_SOURCES, F.count_distinct("farm_id")),
     )
 
@@ -122,7 +122,7 @@ def violations(messages: DataFrame) -> DataFrame:
         "running": (schemas.ASSET_TOPIC, is_running()),
         "empty_window": (schemas.POWER_TOPIC, _empty_window()),
         "total_mismatch": (schemas.POWER_TOPIC, _total_mismatch()),
-        "frequency": (schemas.POWER_TOPIC, _frequency_out_of_band()),
+        "frequency": (schemas.POWER_TOPIC, _frequency_outside(*FREQUENCY_BAND)),
     }
     fields = StructType(
         subset(schemas.ALERTS_FEED, "farm_id", "status", VIBRATION, TEMPERATURE).fields
@@ -184,8 +184,7 @@ def _total_mismatch() -> Column:
     return (count > 0) & F.coalesce(exactly, misses(total, mean, count))
 
 
-def _frequency_out_of_band() -> Column:
-    low, high = FREQUENCY_BAND
+def _frequency_outside(low: float, high: float) -> Column:
     return (F.col("avg_grid_freq_hz") <= low) | (F.col("avg_grid_freq_hz") >= high)
 
 

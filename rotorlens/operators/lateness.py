@@ -40,7 +40,7 @@ def with_newest_earlier_event(readings: DataFrame) -> DataFrame:
     minutes = instants.groupBy("minute").agg(F.max("newest").alias("newest"))
     minutes = minutes.select("minute", newest_before(Window.orderBy("minute")).alias("before_minute"))
     newest = F.greatest("before_minute", newest_before(Window.partitionBy("minute").orderBy("arrived_at")))
-    progress = instants.join(minutes, "minute").select("arrived_at", newest.alias("newest_event"))
+    progress = instants.join(minutes, "minute", "left").select("arrived_at", newest.alias("newest_event"))
     return lookup(readings, progress, ["arrived_at"])
 
 

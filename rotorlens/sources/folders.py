@@ -61,7 +61,7 @@ class Folder:
     @contextmanager
     def draft(self) -> Iterator["Folder"]:
         """A hidden folder to fill, which becomes this folder in one step if the block succeeds."""
-        draft = OwnFolder(self.parent / f"_drafts/{uuid.uuid4().hex}")
+        draft = OwnFolder(self.parent / f"_draft-{uuid.uuid4().hex}")
         try:
             yield draft
             if self.exists() or not self._files.rename(draft._path, self._path):

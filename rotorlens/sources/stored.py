@@ -40,7 +40,7 @@ class MergedTable:
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in the rows, which may be computed from the table itself."""
         saved = OwnFolder(self._pending / uuid.uuid4().hex)
-        saved.write_once(rows.hint("rebalance", self.partition))
+        saved.write_once(rows)
         self._put_in_place(saved)
         saved.remove()
 

@@ -125,7 +125,8 @@ class Silences(Tracker):
         windows = batch.where(present("turbine_id")).groupBy("turbine_id", window)
         heard = windows.agg(F.min("arrived_at").alias("first_heard_at"), F.max("arrived_at").alias("last_heard_at"))
         spans = heard.withColumn("is_reported", F.lit(False)).unionByName(memory, allowMissingColumns=True)
-        resumed_at = F.lead("first_heard_at").over(Window.partitionBy("turbine_id").orderBy("last_heard_at"))
+        in_time = Window.partitionBy("turbine_id").orderBy(F.asc_nulls_first("first_heard_at"))
+        resumed_at = F.lead("first_heard_at").over(in_time)
         spans = spans.withColumn("resumed_at", resumed_at).where(present("resumed_at") | ~F.col("is_reported"))
         silences = spans.where(self._is_silent_at(F.coalesce("resumed_at", _clock(batch))))
         return silences.join(self.fleet, "turbine_id").select("turbine_id", "last_heard_at", "farm_id", "resumed_at")

@@ -204,6 +204,7 @@ def test_a_silence_is_reported_before_the_turbine_is_back(spark, job, awkward_di
     assert after(message(2, 60.001, b"")) == [(at(0), None)]
     assert after(message(3, 90, b"")) == [(at(0), None)]
     assert after(message(4, 100, sample(100)), message(5, 160, sample(160))) == [(at(0), at(100))]
+    assert after(message(6, 160, sample(160)), message(7, 220, sample(220)), message(8, 230, b"")) == [(at(0), at(100))]
     assert spark.read.parquet(job.sink).count() == 2
 
 
