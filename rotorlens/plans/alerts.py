@@ -31,14 +31,17 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_dispatch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page operators on live alerts, outside maintenance and at most once per turbine in five minutes."""
     tables = Tables(spark, data_dir)
-    return start_tracking(replay.in_arrival_order(tables), AlertDispatch(tables.fleet, tables.maintenance)).finish()
+    with replay.in_arrival_order(tables) as job:
+        return start_tracking(job, AlertDispatch(tables.fleet, tables.maintenance)).finish()
 
 
 def alert_incidents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each turbine's live alerts into incidents that end after a quiet minute."""
-    return start_alert_incidents(replay.in_arrival_order(Tables(spark, data_dir))).finish()
+    with replay.in_arrival_order(Tables(spark, data_dir)) as job:
+        return start_alert_incidents(job).finish()
 
 
 def alerts_before_faults_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each live fault how many alerts preceded it within two minutes."""
-    return start_tracking(replay.in_arrival_order(Tables(spark, data_dir)), FaultWarnings()).finish()
+    with replay.in_arrival_order(Tables(spark, data_dir)) as job:
+        return start_tracking(job, FaultWarnings()).finish()

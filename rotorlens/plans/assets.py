@@ -26,7 +26,8 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_transitions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each change of status as it arrives, ignoring stale readings."""
-    return start_tracking(replay.in_arrival_order(Tables(spark, data_dir)), StatusChanges()).finish()
+    with replay.in_arrival_order(Tables(spark, data_dir)) as job:
+        return start_tracking(job, StatusChanges()).finish()
 
 
 def status_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,8 @@ def turbine_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def silent_turbines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notice when a registered turbine stops reporting for over a minute, and when it comes back."""
     tables = Tables(spark, data_dir)
-    return start_tracking(replay.in_arrival_order(tables), Silences(tables.fleet)).finish()
+    with replay.in_arrival_order(tables) as job:
+        return start_tracking(job, Silences(tables.fleet)).finish()
 
 
 def active_turbines_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ def baseline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_anomalies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag live vibration that stands out from the same turbine's previous 30 readings."""
     tables = Tables(spark, data_dir)
-    return start_tracking(replay.in_arrival_order(tables), RollingBaseline(tables.ranges)).finish()
+    with replay.in_arrival_order(tables) as job:
+        return start_tracking(job, RollingBaseline(tables.ranges)).finish()
 
 
 def historical_baseline_stream(spark: SparkSession, data_dir: str) -> DataFrame:

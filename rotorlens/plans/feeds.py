@@ -1,6 +1,7 @@
 """The four feeds, from raw messages or the archive to their written output."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 from functools import reduce
 
@@ -36,7 +37,8 @@ def asset_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def power_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each farm per 30 seconds of processing time; return the published feed."""
-    return start_feed(replay.in_arrival_order(Tables(spark, data_dir)), POWER_GRID).finish()
+    with replay.in_arrival_order(Tables(spark, data_dir)) as job:
+        return start_feed(job, POWER_GRID).finish()
 
 
 def vibration_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,8 @@ def vibration_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fan_out_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the four feeds side by side on one log, and count what each received per farm."""
-    written = _run(replay.in_arrival_order(Tables(spark, data_dir)))
+    with replay.in_arrival_order(Tables(spark, data_dir)) as job:
+        written = _run(job)
     return _by_topic(written, "farm_id").groupBy("topic", "farm_id").agg(F.count("*").alias("messages"))
 
 
@@ -57,14 +60,15 @@ def crash_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     micro-batches. Nothing was lost or repeated if `graded` equals `turbine_count` in every row.
     """
     tables = Tables(spark, data_dir)
-    log = replay.new_log(tables, files_per_batch=max(spark.sparkContext.defaultParallelism // 2, 1))
-    job, feeds = replay.job_on(tables, log), (CONDITION, POWER_GRID)
     early, late = replay.halves(tables.messages)
-    log.append(early)
-    _run(job, feeds)
-    log.append(late, close=True)
-    _run(job, feeds)
-    written = _run(job, feeds)
+    with replay.temporary_log(tables, files_per_batch=max(spark.sparkContext.defaultParallelism // 2, 1)) as log:
+        job, feeds = replay.job_on(tables, log), (CONDITION, POWER_GRID)
+        log.append(early)
+        _run(job, feeds)
+        log.append(late, close=True)
+        _run(job, feeds)
+        # One more restart, with nothing new to read, must add nothing.
+        written = _run(job, feeds)
 
     grades = written[CONDITION.topic].where(F.col("original_ts").isNotNull())
     window = window_start("processed_at", WINDOW_SECONDS).alias("window_start")
@@ -82,10 +86,12 @@ def live_broker_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     broker = spark.conf.get(BROKER_SETTING, None)
     if broker:
-        job = Job(spark, f"kafka://{broker}/{SIGNALS_TOPIC}", f"kafka://{broker}", new_folder(spark, "progress"))
+        topics = Job(spark, f"kafka://{broker}/{SIGNALS_TOPIC}", f"kafka://{broker}", new_folder(spark, "progress"))
+        transport = nullcontext(topics)
     else:
-        job = replay.in_arrival_order(Tables(spark, data_dir))
-    messages = _by_topic(_run(replace(job, real_clock=True)), "farm_id")
+        transport = replay.in_arrival_order(Tables(spark, data_dir))
+    with transport as job:
+        messages = _by_topic(_run(replace(job, real_clock=True)), "farm_id")
     counts = messages.groupBy("topic").agg(F.count("*").alias("messages"), F.count_distinct("farm_id").alias("farms"))
     return counts.withColumn("transport", F.lit("kafka" if broker else "folders"))
 

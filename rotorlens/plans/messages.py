@@ -41,7 +41,8 @@ def publish_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_signals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each live reading once, dropping the copies that a gateway sent again within the hour."""
-    return start_deduplication(replay.in_arrival_order(Tables(spark, data_dir))).finish()
+    with replay.in_arrival_order(Tables(spark, data_dir)) as job:
+        return start_deduplication(job).finish()
 
 
 def unparseable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,11 +98,12 @@ def tail_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a reader at the end of the half-filled log, let the rest arrive, and sum up what it saw."""
     tables = Tables(spark, data_dir)
     early, late = replay.halves(tables.messages)
-    log = replay.new_log(tables).append(early)
-    job = replay.job_on(tables, log, start=LATEST)
-    start_copy(job).finish()
-    log.append(late)
-    seen = start_copy(job).finish()
+    with replay.temporary_log(tables) as log:
+        job = replay.job_on(tables, log, start=LATEST)
+        log.append(early)
+        start_copy(job).finish()
+        log.append(late)
+        seen = start_copy(job).finish()
     return seen.groupBy("partition_id").agg(
         F.count("*").alias("messages"),
         F.min("log_offset").alias("first_offset"),

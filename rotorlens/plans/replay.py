@@ -1,9 +1,13 @@
 """Jobs that stream a data set's stored message log from its start to its end."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorlens.scale.sizing import shuffle_tasks, tasks_for
+from rotorlens.sources.folders import Folder, OwnFolder
 from rotorlens.sources.message_log import EARLIEST, MessageLog
 from rotorlens.sources.scratch import new_folder
 from rotorlens.sources.tables import Tables
@@ -17,9 +21,14 @@ def job_on(tables: Tables, log: MessageLog, start: str = EARLIEST) -> Job:
     return Job(tables.spark, log, f"{folder}/sink", f"{folder}/progress", start, state_partitions=partitions)
 
 
-def new_log(tables: Tables, files_per_batch: int | None = None) -> MessageLog:
-    """An empty log."""
-    return MessageLog(tables.spark, new_folder(tables.spark, "log"), files_per_batch)
+@contextmanager
+def temporary_log(tables: Tables, files_per_batch: int | None = None) -> Iterator[MessageLog]:
+    """An empty log that is removed after the block. What jobs wrote from it stays."""
+    folder = OwnFolder(Folder(tables.spark, new_folder(tables.spark, "log")))
+    try:
+        yield MessageLog(tables.spark, folder.path, files_per_batch)
+    finally:
+        folder.remove()
 
 
 def in_any_order(tables: Tables) -> Job:
@@ -27,9 +36,11 @@ def in_any_order(tables: Tables) -> Job:
     return job_on(tables, MessageLog(tables.spark, tables.path("signal_messages")))
 
 
-def in_arrival_order(tables: Tables) -> Job:
-    """Stream a sorted copy of the table, closed so that the last windows end."""
-    return job_on(tables, new_log(tables).append(tables.messages, close=True))
+@contextmanager
+def in_arrival_order(tables: Tables) -> Iterator[Job]:
+    """Stream a temporary sorted copy of the table, closed so that the last windows end."""
+    with temporary_log(tables) as log:
+        yield job_on(tables, log.append(tables.messages, close=True))
 
 
 def halves(messages: DataFrame) -> tuple[DataFrame, DataFrame]:

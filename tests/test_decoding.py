@@ -1,6 +1,9 @@
 """Payloads and timestamp texts, well formed or not. All of them are made up."""
 
 import json
+import math
+import random
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -91,6 +94,44 @@ def test_broken_payloads_are_set_aside_unchanged(spark, either_sql_mode):
     assert reasons == {payload: special.get(payload, "not_json_object") for payload in BROKEN_PAYLOADS}
 
 
+def damaged_payloads(count, seed=0):
+    """A sound payload with a few random bytes inserted, replaced or cut out."""
+    chance = random.Random(seed)
+    sound = rb'{"status": "a\u00f8\n", "rotor_rpm": -1.5e1, "more": [null, {"k": true}], "yaw_angle_deg": "20.5"}'
+    pieces = [bytes([each]) for each in b'{}[]",:\\ \n\t0.e-+/\x00\xc3'] + [b"", b"NaN", b'"rotor_rpm":', b"},{"]
+    for _ in range(count):
+        payload = bytearray(sound)
+        for _ in range(chance.randint(1, 3)):
+            at = chance.randrange(len(payload) + 1)
+            payload[at : at + chance.choice([0, 1, 1, 6])] = chance.choice(pieces)
+        yield bytes(payload)
+
+
+def parse_in_python(text):
+    try:
+        return json.loads(text.decode() if isinstance(text, bytes) else text)
+    except ValueError:
+        return None
+
+
+def number_in_python(value):
+    if isinstance(value, str):
+        value = parse_in_python(value) if value == value.strip() else None
+    return float(value) if type(value) in (int, float) and math.isfinite(value) else None
+
+
+def test_damaged_payloads_decode_as_in_python(spark):
+    payloads = list(damaged_payloads(20_000))
+    bodies = {offset: body for offset, body in enumerate(map(parse_in_python, payloads)) if isinstance(body, dict)}
+    log, numbers = log_of(spark, payloads), (ROTOR_SPEED, "yaw_angle_deg")
+    expected = [(offset, *(number_in_python(body.get(name)) for name in numbers)) for offset, body in bodies.items()]
+    assert rows(decode_readings(log).select("log_offset", *numbers)) == expected
+    assert rejected_messages(log).count() == len(payloads) - len(bodies)
+    names = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}
+    census = Counter((key, names.get(type(value), "number")) for body in bodies.values() for key, value in body.items())
+    assert {(key, kind): count for key, kind, count, *_ in rows(schema_drift(log))} == census
+
+
 def test_value_types_are_told_apart_in_a_long_payload(spark):
     body = {"": "", "text": '{"\\' * 30_000, "quoted": "1", "word": "true", "nan": float("nan"), "list": [0.5] * 20_000}
     payload = json.dumps(body)[:-1] + ', "twice": 1, "twice": null, "flag": false, "inner": {"deep": 1}}'

@@ -4,6 +4,7 @@ import json
 import shutil
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from rotorlens.plans.messages import publish_signals
 from rotorlens.schemas import POWER, READING, READING_COLUMNS, SIGNAL_MESSAGES, TURBINE_SIGNALS
 from rotorlens.sources import stored
 from rotorlens.sources.folders import Folder, OwnFolder
+from rotorlens.sources.scratch import shared_folder
 from rotorlens.sources.tables import Tables
 from rotorlens.streaming.feeds import start_feed
 from rotorlens.streaming.job import Job
@@ -170,3 +172,10 @@ def test_snapshots_of_earlier_runs_are_left_alone(spark, tmp_path):
             snapshots.save(snapshots.before(batch_id).union(spark.range(1)), batch_id)
     assert snapshots.latest().count() == 7
     assert snapshots.folder.numbers("batch") == [1, 2, 5, 6]
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_works_in_a_local_temporary_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

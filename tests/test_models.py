@@ -9,10 +9,11 @@ import pytest
 from rotorlens.models.bearing_fault import BearingFaultModel, labelled_readings
 from rotorlens.plans import learning
 from rotorlens.plans.condition import smoothed_vibration
-from rotorlens.plans.replay import halves, job_on, new_log
+from rotorlens.plans.replay import halves, job_on
 from rotorlens.plans.shared_sql import ARCHIVE, LOG
 from rotorlens.schemas import MAINTENANCE_PERIODS, POWER, ROTOR_SPEED, VIBRATION, WIND
 from rotorlens.sources.folders import Folder
+from rotorlens.sources.message_log import MessageLog
 from rotorlens.sources.tables import Tables
 from rotorlens.streaming.scoring import start_fault_scoring
 from tests.building import BUSY, at, awkward_tables, reading, write_data_set
@@ -69,7 +70,7 @@ def test_live_scoring_resumes_with_the_saved_model(spark, awkward_dir, tmp_path)
     model = BearingFaultModel.fit(labelled_readings(tables.plausible_readings, tables.reviews))
     model.save(saved)
     assert BearingFaultModel.load(saved) == model
-    job = job_on(tables, new_log(tables))
+    job = job_on(tables, MessageLog(spark, tmp_path / "log"))
     for half in halves(tables.messages):
         job.source.append(half)
         scored = start_fault_scoring(job, saved.path, tables.ranges).finish()

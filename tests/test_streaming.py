@@ -13,6 +13,8 @@ from rotorlens.operators.vibration import long_run_baselines
 from rotorlens.plans import alerts_sql, assets_sql, condition_sql, feeds_sql, messages_sql, windows_sql
 from rotorlens.plans import windows as window_plans
 from rotorlens.plans.feeds import live_broker_feeds
+from rotorlens.plans.replay import halves
+from rotorlens.plans.shared_sql import LOG, floor_time
 from rotorlens.schemas import ARRIVAL_ORDER, POWER, SIGNAL_MESSAGES, VIBRATION
 from rotorlens.sources.message_log import LATEST, MessageLog
 from rotorlens.sources.tables import Tables
@@ -126,6 +128,24 @@ def test_event_time_streams_lose_nothing_within_one_micro_batch(spark, data_dir,
         assert_same(query(spark, folder), duck(folder).sql(statement))
 
 
+def test_micro_batches_drop_only_what_a_record_at_a_time_watermark_would(spark, job, awkward_dir):
+    job.source.files_per_batch = 1
+    for half in halves(Tables(spark, awkward_dir).messages):
+        job.source.append(half)
+    published = windows.start_event_time_statistics(job).finish()
+    counts = {tuple(key): count for *key, count in rows(published.select("farm_id", "window_end", "turbine_count"))}
+    assert len(counts) == published.count()
+    bounds = f"""WITH {LOG}
+        SELECT farm_id, window_end, count(*) FILTER (newest < window_end + INTERVAL 5 SECOND), count(*) FROM (
+            SELECT farm_id, {floor_time("event_time", 30)} + INTERVAL 30 SECOND AS window_end,
+                max(event_time) OVER (ORDER BY arrived_at) AS newest
+            FROM live
+        ) WHERE window_end + INTERVAL 5 SECOND <= (SELECT max(event_time) FROM live) GROUP BY ALL"""
+    for *key, in_time, arrived in rows(duck(awkward_dir).sql(bounds)):
+        assert in_time <= counts.pop(tuple(key), 0) <= arrived
+    assert not counts
+
+
 def test_a_straggler_counts_until_its_window_has_closed(job):
     for offset, seconds in enumerate([(1, 29), (34, 21), (36,), (10,), (70,)]):
         deliver(
