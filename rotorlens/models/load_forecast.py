@@ -16,7 +16,9 @@ HORIZON_MINUTES = 5
 
 _LOOK_BACK_MINUTES = (1, 4, 14)
 _FEATURES = ("constant", "load", *(f"pull_{minutes}" for minutes in _LOOK_BACK_MINUTES))
-_RIDGE = 5.0
+
+# Neighbouring minutes are much alike, so a small fleet has fewer independent examples than rows and needs a firm pull.
+_RIDGE = 20.0
 
 
 def minute_loads(loads: DataFrame) -> DataFrame:

@@ -28,15 +28,16 @@ def _end_of_time() -> Column:
 class MessageLog:
     """Messages in a folder.
 
-    Any Parquet table of messages can be streamed. One that was written by `append` is also delivered in arrival
-    order, which windowed jobs and those with per-turbine state need. `files_per_batch` bounds a micro-batch; by
-    default it is one file for each shuffle task.
+    Windowed jobs and those with per-turbine memory need their micro-batches in arrival order. A log written by
+    `append` is in that order file by file, so a micro-batch takes `files_per_batch` files, by default one for each
+    shuffle task. Any other table of messages is taken as it comes, unless `files_per_batch` is given.
     """
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.files_per_batch = files_per_batch or shuffle_tasks(spark)
+        self.files_per_batch = files_per_batch
+        self._order_mark = self.folder / "_in_arrival_order"
 
     def append(self, messages: DataFrame, close: bool = False) -> "MessageLog":
         """Add messages that arrived after those already in the log; readers see all of them or none.
@@ -49,10 +50,12 @@ class MessageLog:
         if close:
             mark = self.spark.range(1, numPartitions=1).select(_end_of_time().alias("arrived_at"))
             messages = messages.unionByName(mark, allowMissingColumns=True)
-        last = self._last_segment()
-        with (self.folder / f"segment={last + 1}").draft() as draft:
+        segment = self._next_segment()
+        if segment == 0:
+            self._order_mark.create()
+        with (self.folder / f"segment={segment}").draft() as draft:
             messages.repartitionByRange(files, *ARRIVAL_ORDER).write.parquet(draft.path)
-            self._stamp_in_order(draft, after=self.folder / f"segment={last}")
+            self._stamp_in_order(draft, after=self.folder / f"segment={segment - 1}")
         return self
 
     def messages(self) -> DataFrame:
@@ -68,9 +71,11 @@ class MessageLog:
             raise ValueError(f"start must be one of {START_POSITIONS}, not {start!r}")
         saved = Folder(self.spark, progress)
         if not saved.numbers("first_segment"):
-            (saved / f"first_segment={self._end_position() if start == LATEST else 0}").create()
+            (saved / f"first_segment={self._next_segment() if start == LATEST else 0}").create()
         first_segment = saved.numbers("first_segment")[0]
-        reader = self.spark.readStream.schema(_STORED).option("maxFilesPerTrigger", self.files_per_batch)
+        reader = self.spark.readStream.schema(_STORED)
+        if self.files_per_batch or self._order_mark.exists():
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch or shuffle_tasks(self.spark))
         messages = reader.parquet(self._stream_path())
         if first_segment:
             messages = messages.where(F.col("segment") >= first_segment)
@@ -81,13 +86,11 @@ class MessageLog:
         path = self.folder.path
         return f"{path[:-1]}[{path[-1]}]" if self.folder.is_file() else path
 
-    def _last_segment(self) -> int:
-        return max(self.folder.numbers("segment"), default=-1)
-
-    def _end_position(self) -> int:
-        if self.folder.names() and not self.folder.numbers("segment"):
-            raise ValueError(f"{self.folder.path} is a plain table, which has no end to start from")
-        return self._last_segment() + 1
+    def _next_segment(self) -> int:
+        segments = self.folder.numbers("segment")
+        if not segments and self.folder.names():
+            raise ValueError(f"{self.folder.path} is a plain table, which has no end to append to or start from")
+        return max(segments, default=-1) + 1
 
     @staticmethod
     def _stamp_in_order(segment: Folder, after: Folder) -> None:

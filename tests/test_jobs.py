@@ -16,15 +16,16 @@ from rotorlens.jobs.delivery import deliver_unread
 from rotorlens.jobs.publishing import publish
 from rotorlens.jobs.quarantine import quarantine
 from rotorlens.operators.decoding import decode_readings
-from rotorlens.operators.feeds import CONDITION, FEEDS
+from rotorlens.operators.feeds import CONDITION, FEEDS, POWER_GRID
 from rotorlens.plans.feeds import encode_json
 from rotorlens.plans.messages import publish_signals
+from rotorlens.scale.sizing import shuffle_tasks
 from rotorlens.schemas import POWER, READING, READING_COLUMNS, SIGNAL_MESSAGES, TURBINE_SIGNALS
 from rotorlens.sources import stored
 from rotorlens.sources.folders import Folder, OwnFolder
 from rotorlens.sources.scratch import shared_folder
 from rotorlens.sources.tables import Tables
-from rotorlens.streaming.feeds import start_feed
+from rotorlens.streaming.feeds import start_feeds
 from rotorlens.streaming.job import Job
 from tests.building import BUSY, at, frame, message, reading
 from tests.comparing import assert_same, rows
@@ -134,10 +135,13 @@ def test_publishing_keeps_each_turbine_in_order_and_adds_nothing_twice(as_if_hug
         assert own == sorted(own, key=lambda each: each[1:])
 
 
-def test_the_live_jobs_can_read_a_published_log(spark, tables, tmp_path):
-    publish(tables.readings, tmp_path / "log")
+def test_the_live_jobs_lose_nothing_from_a_published_log_of_many_files(spark, tables, tmp_path):
+    publish(tables.readings, tmp_path / "log", partitions=2 * shuffle_tasks(spark) + 1)
     job = Job(spark, *(str(tmp_path / name) for name in ("log", "sink", "progress")))
-    assert_same(start_feed(job, CONDITION).finish(), CONDITION.rows(tables.readings.distinct()))
+    running, readings = start_feeds(job, [CONDITION, POWER_GRID]), tables.readings.distinct()
+    assert_same(running[CONDITION.topic].finish(), CONDITION.rows(readings))
+    has_ended = F.col("window_end") <= readings.agg(F.max("arrived_at")).scalar()
+    assert_same(running[POWER_GRID.topic].finish(), POWER_GRID.rows(readings).where(has_ended))
 
 
 def test_a_second_delivery_holds_only_what_came_since(spark, tables, tmp_path):
