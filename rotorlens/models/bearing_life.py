@@ -1,23 +1,43 @@
 """How long each worn bearing will last, by extending its vibration trend to the critical limit.
 
 The archive records no run-to-failure histories to learn from, so this is a degradation model: a bearing's life
-ends when its typical vibration, and not just a knock, would be graded critical.
+ends when its typical vibration at full load, and not just a knock, would be graded critical. Vibration also rises
+with load, by more than a few hours of wear add, so every reading is first converted to full load.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rotorlens.functions.power_curve import nominal_load
 from rotorlens.functions.rules import AlertRule, SeverityRule
-from rotorlens.functions.times import DAY, HOUR
+from rotorlens.functions.times import HOUR
+from rotorlens.operators.readings import each_once, while_running
 from rotorlens.operators.vibration import MIN_TREND_POINTS, trend_lines, window_levels
+from rotorlens.schemas import VIBRATION, WIND
 
 BEARING_WORK = "bearing"
 
+# Vibration (mm/s) or wind (m/s) outside this range is a sensor's error code.
+_CREDIBLE = (0.0, 100.0)
+
 # A trend counts if it is this many standard errors above flat; the same margin gives the pessimistic life.
 _STANDARD_ERRORS = 2.0
 
-# No failure date is given further ahead than this.
-_HORIZON_HOURS = 10 * 365 * DAY // HOUR
+# No failure is predicted further ahead than ten years.
+_HORIZON_HOURS = 10 * 365 * 24
+
+
+def full_load_levels(readings: DataFrame) -> DataFrame:
+    """Per turbine and ten minutes, the `median` vibration as it would have been at full load.
+
+    The effect of load is the slope of a line through the whole fleet's median vibration in each tenth of load.
+    """
+    credible = while_running(readings).where(F.col(VIBRATION).between(*_CREDIBLE) & F.col(WIND).between(*_CREDIBLE))
+    load = nominal_load(F.col(WIND))
+    tenths = each_once(credible, VIBRATION, load.alias("load")).groupBy(F.floor(F.col("load") * 10))
+    typical = tenths.agg(F.percentile_approx(VIBRATION, 0.5, 500).alias("level"), F.avg("load").alias("load"))
+    load_effect = typical.agg(F.regr_slope("level", "load")).first()[0] or 0.0
+    return window_levels(credible.withColumn(VIBRATION, F.col(VIBRATION) + load_effect * (1 - load)))
 
 
 def remaining_life(
@@ -34,18 +54,8 @@ def remaining_life(
     `earliest_hours` run from `latest_at`, the turbine's last ten-minute window. `advice` is `too_little_data`,
     `monitor` if the trend is flat, `covered` if bearing work is booked before the earliest failure, else `schedule`.
     """
-    now = readings.agg(F.max("arrived_at")).scalar()
-    start, end = F.col("starts_at"), F.col("ends_at")
-    work = periods.where((F.col("work_type") == BEARING_WORK) & F.coalesce(start < end, start.isNotNull()))
-    services = (
-        work.withColumn("is_done", F.coalesce(end <= now, F.lit(False)))
-        .groupBy("turbine_id")
-        .agg(
-            F.max(F.when(F.col("is_done"), end)).alias("last_service_at"),
-            F.min(F.when(~F.col("is_done"), start)).alias("next_service_at"),
-        )
-    )
-    levels = window_levels(readings).join(services, "turbine_id", "left")
+    services = _bearing_services(periods, now=readings.agg(F.max("arrived_at")).scalar())
+    levels = full_load_levels(readings).join(services, "turbine_id", "left")
     is_since_service = F.col("last_service_at").isNull() | (F.col("window_start") >= F.col("last_service_at"))
     trends = trend_lines(levels.where(is_since_service), min_points)
     turbines = fleet.join(trends, "turbine_id", "left").join(services, "turbine_id", "left")
@@ -59,13 +69,14 @@ def remaining_life(
     def after(hours: Column) -> Column:
         return F.timestamp_seconds(F.unix_seconds("latest_at") + F.floor(hours * HOUR))
 
+    expected, earliest = hours_at(slope), hours_at(slope + margin)
     advice = (
         F.when(level.isNull(), "too_little_data")
-        .when(hours_at(slope).isNull(), "monitor")
-        .when(F.col("next_service_at") <= after(hours_at(slope + margin)), "covered")
+        .when(expected.isNull(), "monitor")
+        .when(F.col("next_service_at") <= after(earliest), "covered")
         .otherwise("schedule")
     )
-    is_worn = F.col("bearing_degradation") | ((level > worn_level) & hours_at(slope).isNotNull())
+    is_worn = F.col("bearing_degradation") | ((level > worn_level) & expected.isNotNull())
     return turbines.where(is_worn).select(
         "turbine_id",
         "farm_id",
@@ -73,10 +84,20 @@ def remaining_life(
         "latest_at",
         "latest_level",
         "slope_per_hour",
-        hours_at(slope).alias("remaining_hours"),
-        hours_at(slope + margin).alias("earliest_hours"),
-        after(hours_at(slope)).alias("predicted_failure_at"),
+        expected.alias("remaining_hours"),
+        earliest.alias("earliest_hours"),
+        after(expected).alias("predicted_failure_at"),
         "last_service_at",
         "next_service_at",
         advice.alias("advice"),
     )
+
+
+def _bearing_services(periods: DataFrame, now: Column) -> DataFrame:
+    """Per turbine, when its last bearing work ended and when the first that has not ended yet starts."""
+    start, end, is_done = F.col("starts_at"), F.col("ends_at"), F.col("is_done")
+    work = periods.where((F.col("work_type") == BEARING_WORK) & F.coalesce(start < end, start.isNotNull()))
+    work = work.withColumn("is_done", F.coalesce(end <= now, F.lit(False)))
+    return work.groupBy("turbine_id").agg(
+        F.max(F.when(is_done, end)).alias("last_service_at"), F.min(F.when(~is_done, start)).alias("next_service_at")
+    )

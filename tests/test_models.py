@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 
 from rotorlens.models.bearing_fault import BearingFaultModel, labelled_readings
+from rotorlens.models.bearing_life import full_load_levels
+from rotorlens.operators.vibration import trend_lines
 from rotorlens.plans import learning
 from rotorlens.plans.condition import smoothed_vibration
 from rotorlens.plans.replay import halves, job_on
@@ -171,6 +173,17 @@ def test_equal_points_share_a_regime_when_there_are_fewer_than_five(spark, empty
     assert learning.operating_regimes(spark, empty_dir).isEmpty()
 
 
+def test_wear_trends_predict_a_held_out_half_hour_better_than_assuming_no_change(spark, data_root):
+    tables = Tables(spark, str(data_root / "sf0.1"))
+    worn = tables.fleet.where("bearing_degradation")
+    known = tables.readings.where("arrived_at < TIMESTAMP '2026-03-01T00:00:00Z'")
+    later = full_load_levels(tables.readings).where("window_start >= TIMESTAMP '2026-03-01T00:30:00Z'")
+    tried = in_pandas(trend_lines(full_load_levels(known)).join(worn, "turbine_id").join(later, "turbine_id"))
+    change = tried["median"] - tried.latest_level
+    predicted = tried.slope_per_hour * (tried.window_start - tried.latest_at).dt.total_seconds() / 3_600
+    assert (change - predicted).abs().mean() < 0.75 * change.abs().mean()
+
+
 def test_remaining_life_recovers_a_known_rate_of_wear(spark, empty_dir, tmp_path):
     chance, hour = random.Random(3), 3_600
     histories = {
@@ -179,17 +192,16 @@ def test_remaining_life_recovers_a_known_rate_of_wear(spark, empty_dir, tmp_path
         "spent": (None, lambda hours: 11),
         "steady": (True, lambda hours: 5 - 0.05 * hours),
         "repaired": (True, lambda hours: 5 + 3 * hours if hours < 2 else 2.5 - 0.1 * hours),
-        "healthy": (False, lambda hours: 2),
+        **{f"healthy-{number}": (False, lambda hours: 2.5) for number in range(20)},
     }
-    samples = [
-        (name, second, level(second / hour))
-        for name, (_, level) in histories.items()
-        for second in range(0, 4 * hour, 30)
-    ]
-    readings = [
-        reading(number, second, name, **{VIBRATION: level + chance.gauss(0, 0.05) + 20 * (chance.random() < 0.05)})
-        for number, (name, second, level) in enumerate(samples)
-    ]
+    readings = []
+    for name, (_, at_full_load) in histories.items():
+        for second in range(0, 4 * hour, 30):
+            # The wind picks up all the time, which alone would look like wear, and some readings are knocks.
+            load = min(0.6 * second / (4 * hour) + 0.5 * chance.random(), 1)
+            vibration = at_full_load(second / hour) - (1 - load) + chance.gauss(0, 0.05) + 20 * (chance.random() < 0.05)
+            values = {VIBRATION: vibration, WIND: 3.5 + 8.5 * load ** (1 / 3)}
+            readings.append(reading(len(readings), second, name, **values))
     flags = {name: flag for name, (flag, _) in histories.items()} | {"silent": True}
     booked = [
         (0, "booked", at(6 * hour), at(7 * hour), "bearing"),
