@@ -81,8 +81,9 @@ def crash_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_broker_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the four feeds on the real clock until they have caught up, and count the messages in each.
 
-    They read from and write to the Kafka broker in `spark.rotorlens.broker`. Without one this is a rehearsal,
-    in which the stored log and folders stand in for the topics; `transport` says which it was.
+    They read from and write to the Kafka broker in `spark.rotorlens.broker`, where the power-grid window that is
+    still open at the end stays unpublished; `python -m rotorlens feeds --every` keeps them running instead. Without
+    a broker this is a rehearsal on the stored log and folders. `transport` says which it was.
     """
     broker = spark.conf.get(BROKER_SETTING, None)
     if broker:

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 from rotorlens.functions.payloads import WIRE_FORMAT, encode_json
 from rotorlens.sources.message_log import EARLIEST
 
+CONNECTOR = "kafka"
+
 # Producer settings: wait for every replica, never write a retried request twice, and batch small messages.
 PRODUCER_OPTIONS = {
     "kafka.acks": "all",
@@ -19,7 +21,7 @@ PRODUCER_OPTIONS = {
 _MESSAGES_PER_CORE = 500_000
 
 
-def from_records(records: DataFrame) -> DataFrame:
+def _from_records(records: DataFrame) -> DataFrame:
     """The connector's records under the library's message columns."""
     return records.select(
         F.col("partition").cast("long").alias("partition_id"),
@@ -30,11 +32,6 @@ def from_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_records(messages: DataFrame) -> DataFrame:
-    """Keyed messages as the connector's records."""
-    return messages.select(F.col("message_key").cast("binary").alias("key"), F.col("payload").alias("value"))
-
-
 class KafkaTopic:
     """One topic on a broker. Writes are at least once: a replayed micro-batch or task is sent again."""
 
@@ -57,7 +54,7 @@ class KafkaTopic:
 
     def messages(self) -> DataFrame:
         """Every message that the broker still holds."""
-        return from_records(self.spark.read.format("kafka").options(**self.read_options()).load())
+        return _from_records(self.spark.read.format(CONNECTOR).options(**self.read_options()).load())
 
     def read(self, schema: StructType) -> DataFrame:
         """The messages of a feed as typed rows."""
@@ -67,15 +64,17 @@ class KafkaTopic:
     def stream(self, progress: str, start: str = EARLIEST) -> DataFrame:
         """The messages as a stream in bounded micro-batches. The connector itself saves `start` in `progress`."""
         limit = _MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.format("kafka").options(**self.read_options(start))
-        return from_records(reader.option("maxOffsetsPerTrigger", limit).load())
+        reader = self.spark.readStream.format(CONNECTOR).options(**self.read_options(start))
+        return _from_records(reader.option("maxOffsetsPerTrigger", limit).load())
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that sends each row of the stream as an unkeyed JSON message."""
         records = rows.select(encode_json(*rows.columns).alias("value"))
-        return records.writeStream.format("kafka").options(**self.write_options())
+        return records.writeStream.format(CONNECTOR).options(**self.write_options())
 
     def send(self, messages: DataFrame, *order: str) -> None:
         """Send one portion of keyed messages. Only a single producer can keep a key in order, so each key has one."""
-        ordered = messages.repartition("message_key").sortWithinPartitions(*order)
-        to_records(ordered).write.format("kafka").options(**self.write_options()).save()
+        producer = F.coalesce(F.col("message_key").cast("binary"), "payload")
+        ordered = messages.repartition(producer).sortWithinPartitions(*order)
+        records = ordered.select(F.col("message_key").cast("binary").alias("key"), F.col("payload").alias("value"))
+        records.write.format(CONNECTOR).options(**self.write_options()).mode("append").save()

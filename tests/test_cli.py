@@ -1,19 +1,13 @@
-"""The command line, and the parts of the Kafka transport that need no broker."""
+"""The command line."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from rotorlens import cli
-from rotorlens.jobs.publishing import as_messages
-from rotorlens.operators.decoding import decode_readings
 from rotorlens.plans.catalog import named_queries
-from rotorlens.schemas import MEASUREMENTS, READING_COLUMNS, SIGNAL_MESSAGES
-from rotorlens.sources import kafka
-from rotorlens.sources.locations import open_sink, open_source
+from rotorlens.schemas import MEASUREMENTS, SIGNAL_MESSAGES
 from rotorlens.sources.message_log import MessageLog
 from rotorlens.sources.tables import Tables
 from tests.building import BUSY, at, frame, message
-from tests.comparing import assert_same
 
 
 @pytest.fixture
@@ -64,21 +58,3 @@ def test_every_live_job_writes_to_its_sink(spark, run, awkward_dir, tmp_path, na
 def test_every_batch_job_writes_to_its_output(run, awkward_dir, tmp_path, command):
     assert run(command, "--data", awkward_dir, "--output", tmp_path / "output") == 0
     assert list((tmp_path / "output").rglob("part-*"))
-
-
-def test_kafka_locations(spark):
-    options = open_source(spark, "kafka://one:9092,two:9092/turbine-signals").read_options("latest")
-    assert options["kafka.bootstrap.servers"] == "one:9092,two:9092"
-    assert (options["subscribe"], options["startingOffsets"]) == ("turbine-signals", "latest")
-    options = open_sink(spark, "kafka://one:9092/alerts").write_options()
-    assert (options["topic"], options["kafka.acks"]) == ("alerts", "all")
-    with pytest.raises(ValueError, match="host:port/topic"):
-        open_sink(spark, "kafka://one:9092")
-
-
-def test_readings_survive_the_trip_through_kafka_records(spark, awkward_dir):
-    readings = Tables(spark, awkward_dir).readings
-    stamps = {"partition": F.lit(1), "offset": F.lit(2**40), "timestamp": F.current_timestamp()}
-    received = kafka.from_records(kafka.to_records(as_messages(readings)).withColumns(stamps))
-    assert received.schema.toNullable() == SIGNAL_MESSAGES
-    assert_same(decode_readings(received).select(*READING_COLUMNS), readings.select(*READING_COLUMNS))

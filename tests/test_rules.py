@@ -1,6 +1,7 @@
 """The health rules, the power curve and the farm statistics on hand-written boundary rows."""
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,3 +114,13 @@ def test_statistics_survive_absurd_values(spark):
     assert statistics_of(spark, **{POWER: [1e300, 5.0]})[0][3:7] == (1e300, 5e299, None, None)
     assert statistics_of(spark, **{POWER: [0.04999999999999999]})[0][3:5] == (0.0, 0.0)
     assert statistics_of(spark, **{POWER: [0.0000005] * 100_000})[0][3] == 0.1
+
+
+@pytest.mark.parametrize(("seconds", "slide_seconds"), [(120, 30), (100, 30), (30, 30)])
+def test_a_reading_counts_in_every_sliding_window_that_holds_it(spark, seconds, slide_seconds):
+    instants = [0, 9.999, 10, 29.999, 30, 500]
+    readings = timed(frame(spark, TURBINE_SIGNALS, [reading(0, each) for each in instants]))
+    result = power_grid.sliding_statistics(readings, seconds=seconds, slide_seconds=slide_seconds)
+    starts = range(-120, 600, slide_seconds)
+    expected = Counter(at(start) for start in starts for each in instants if start <= each < start + seconds)
+    assert dict(rows(result.select("window_start", "turbine_count"))) == expected
