@@ -100,11 +100,11 @@ def is_in_service() -> Column:
 def python_rule(rule: PythonRule) -> Callable[..., Column]:
     """Wrap a user's rule as an Arrow-batched function that is false, without asking, on incomplete rows."""
 
-    def judge(turbine_id, vibration, temperature, status):
+    def ask(turbine_id, vibration, temperature, status):
         values = (turbine_id, vibration, temperature, status)
         return None not in values and bool(rule(*values))
 
-    return F.udf(judge, "boolean", useArrow=True)
+    return F.udf(ask, "boolean", useArrow=True)
 
 
 def register_rules(

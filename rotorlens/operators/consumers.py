@@ -1,8 +1,10 @@
 """Where each reader group stands in the message log, and what it has yet to read."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rotorlens.functions.measurements import present
+from rotorlens.functions.times import MINUTE, window_start
 from rotorlens.operators.decoding import try_decode
 from rotorlens.scale.lookup import lookup
 from rotorlens.scale.series import Series
@@ -33,6 +35,24 @@ def lag(messages: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+def lag_history(messages: DataFrame, commits: DataFrame, seconds: int = MINUTE) -> DataFrame:
+    """How many offsets each group was behind at the end of each window in which a partition got messages.
+
+    A group is followed in a partition from its first commit there. Both inputs are reduced to a row per window first.
+    """
+    keys = ["group_id", "partition_id"]
+    ends = messages.groupBy("partition_id", window_start("arrived_at", seconds).alias("window_start")).agg(
+        (F.max("log_offset") + 1).alias("end_offset")
+    )
+    saved = commits.groupBy(*keys, window_start("committed_at", seconds).alias("window_start")).agg(
+        F.max_by("next_offset", F.struct("committed_at", "commit_id")).alias("next_offset")
+    )
+    windows = saved.select(*keys).distinct().join(ends, "partition_id").join(saved, [*keys, "window_start"], "full")
+    position = F.last("next_offset", ignorenulls=True).over(Window.partitionBy(*keys).orderBy("window_start"))
+    followed = windows.withColumn("next_offset", position).where(present("end_offset", "next_offset"))
+    return followed.withColumn("offsets_behind", F.greatest(F.col("end_offset") - F.col("next_offset"), F.lit(0)))
+
+
 def rewinds(commits: DataFrame) -> DataFrame:
     """The commits that lie before the same group's previous one in their partition, and by how many offsets."""
     history = Series.of(commits, ["group_id", "partition_id"], ["committed_at", "commit_id"])

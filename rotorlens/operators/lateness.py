@@ -20,6 +20,8 @@ from rotorlens.operators.readings import each_once, timed, timed_once_by, with_e
 from rotorlens.scale.by_key import ByKey
 from rotorlens.scale.lookup import lookup
 from rotorlens.scale.quantiles import percentile_position, value_counts, values_at
+from rotorlens.scale.series import Series, highest
+from rotorlens.sources.scratch import checkpointed
 
 WATERMARK_DELAY_SECONDS = 5
 CANDIDATE_DELAYS = (0, 2, 5, 10, 30, 60, 300)
@@ -130,6 +132,31 @@ def clock_offsets(readings: DataFrame, min_readings: int = 30) -> DataFrame:
     return quickest.select("turbine_id", F.col("size").alias("readings"), ahead.alias("ahead_ms"), moves_watermark)
 
 
+def link_outages(readings: DataFrame, quiet_seconds: int = MINUTE) -> DataFrame:
+    """The stretches in which nothing arrived from a farm although its turbines went on taking readings.
+
+    `down_at` and `up_at` are the arrivals on either side. The `backlog` is the readings taken in between, at least
+    `quiet_seconds` before the link was back, that arrived afterwards; the last of them came at `caught_up_at`.
+    """
+    named = readings.where(present("farm_id"))
+    heard = named.groupBy("farm_id", window_start("arrived_at", quiet_seconds)).agg(
+        F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("down_at")
+    )
+    gaps = heard.withColumn("up_at", F.lead("first_at").over(Window.partitionBy("farm_id").orderBy("first_at")))
+    marks = gaps.where(F.col("up_at") > plus_seconds("down_at", quiet_seconds)).select(
+        "farm_id", F.col("down_at").alias("event_time"), F.struct("down_at", "up_at").alias("gap")
+    )
+    held_until = plus_seconds("event_time", quiet_seconds)
+    delayed = timed(named).where(F.col("arrived_at") >= held_until)
+    delayed = each_once(delayed, "farm_id", "event_time", "arrived_at")
+    merged = checkpointed(delayed.unionByName(marks, allowMissingColumns=True))
+    placed = Series.of(merged, ["farm_id"], ["event_time", "reading_id"]).so_far(outage=highest("gap")).rows
+    backlog = placed.where(F.col("outage.up_at").between(held_until, F.col("arrived_at")))
+    return backlog.groupBy("farm_id", "outage.down_at", "outage.up_at").agg(
+        F.count("*").alias("backlog"), F.max("arrived_at").alias("caught_up_at")
+    )
+
+
 def _delay_counts(readings: DataFrame, key: str) -> ByKey:
     delays = timed_once_by(key, readings, millis_between("event_time", "arrived_at").alias("delay"))
     return value_counts(delays, F.col("delay"))

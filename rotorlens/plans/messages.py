@@ -83,6 +83,12 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.lag(tables.messages, consumers.positions(tables.messages, tables.commits))
 
 
+def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reader group's lag minute by minute, which shows when it stalled and how fast it caught up."""
+    tables = Tables(spark, data_dir)
+    return consumers.lag_history(tables.messages, tables.commits)
+
+
 def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commits that moved a reader group backwards, so that it got messages a second time."""
     return consumers.rewinds(Tables(spark, data_dir).commits)

@@ -73,6 +73,18 @@ SELECT group_id, partition_id, next_offset, end_offset,
     min(arrived_at) FILTER (coalesce(log_offset >= next_offset, true)) AS oldest_unread_at
 FROM seen GROUP BY ALL"""
 
+CONSUMER_LAG_HISTORY = f"""WITH {LOG}
+SELECT group_id, partition_id, window_start, end_offset, next_offset,
+    greatest(end_offset - next_offset, 0) AS offsets_behind
+FROM (
+    SELECT partition_id, date_trunc('minute', arrived_at) AS window_start, max(log_offset) + 1 AS end_offset
+    FROM texts WHERE topic = 'turbine-signals' GROUP BY ALL
+) JOIN consumer_commits USING (partition_id)
+WHERE epoch_us(committed_at) < epoch_us(window_start + INTERVAL 1 MINUTE)
+QUALIFY row_number() OVER (
+    PARTITION BY group_id, partition_id, window_start ORDER BY committed_at DESC, commit_id DESC
+) = 1"""
+
 CONSUMER_REWINDS = """
 SELECT * REPLACE (make_timestamp(epoch_us(committed_at)) AS committed_at),
     lag(next_offset) OVER (PARTITION BY group_id, partition_id ORDER BY committed_at, commit_id) AS previous_offset,

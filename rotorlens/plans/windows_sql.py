@@ -77,3 +77,12 @@ SELECT turbine_id, count(*) AS readings, list(early ORDER BY early DESC)[ceil(co
     ahead_ms > 5000 AS moves_watermark
 FROM (SELECT turbine_id, ceil((epoch_us(event_time) - epoch_us(arrived_at)) / 1000)::BIGINT AS early FROM readings)
 WHERE turbine_id IS NOT NULL AND early IS NOT NULL GROUP BY turbine_id HAVING count(*) >= 30"""
+
+LINK_OUTAGES = f"""WITH {ARCHIVE},
+gaps AS (
+    SELECT farm_id, arrived_at AS down_at, lead(arrived_at) OVER (PARTITION BY farm_id ORDER BY arrived_at) AS up_at
+    FROM readings QUALIFY up_at > down_at + INTERVAL 60 SECOND
+)
+SELECT farm_id, down_at, up_at, count(*) AS backlog, max(arrived_at) AS caught_up_at
+FROM gaps JOIN readings USING (farm_id)
+WHERE event_time BETWEEN down_at AND up_at - INTERVAL 60 SECOND AND arrived_at >= up_at GROUP BY ALL"""

@@ -1,4 +1,4 @@
-"""Live jobs that judge each reading by something learned from the archive and saved beforehand."""
+"""Live jobs that assess each reading against something learned from the archive and saved beforehand."""
 
 from pyspark.sql import functions as F
 

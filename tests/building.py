@@ -101,9 +101,15 @@ def write_data_set(folder: Path, **tables: list[dict]) -> str:
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
-    """Tables in which one turbine has a third of the rows, and times and values keep falling exactly on limits."""
+    """Tables in which one turbine has a third of the rows, and times and values keep falling exactly on limits.
+
+    They also hold junk of every kind, a reading that was archived 200 times, and a link outage.
+    """
     chance = random.Random(seed)
     archive = [{**row, "reading_id": number} for number, row in enumerate(_readings(chance, 0, 4_800, 2_400))]
+    for row in archive:
+        if row["farm_id"] in ("Nørre", "Åby") and at(3_000) < row["arrived_at"] < at(3_200):
+            row["arrived_at"] = at(3_200 + chance.randrange(3))
     archive += chance.choices(archive, k=60) + [archive[7]] * 200
     corrections = [{**row, POWER: 1.05, "arrived_at": at(5_400)} for row in chance.sample(archive, 20)]
     messages = _messages(chance, _readings(chance, 4_800, 1_500, 1_200) + corrections)
@@ -129,7 +135,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
                 "group_id": chance.choice(["desk", "Desk", "pager", "", "replay", "stalled"]),
                 "partition_id": chance.randrange(4),
                 "next_offset": 2**33 + chance.randrange(-200, 1_500),
-                "committed_at": at(chance.randrange(3)),
+                "committed_at": at(chance.choice([0, 0, 5_100, 5_399.999, 5_400])),
             }
             for number in range(30)
         ],
