@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rotorlens import schemas
+from rotorlens.scale.sizing import MIN_HOT_ROWS_SETTING
 from rotorlens.schemas import (
     DIRECTION,
     FREQUENCY,
@@ -30,6 +31,9 @@ from rotorlens.schemas import (
 START = datetime(2026, 2, 28, 23, 20)
 BUSY = "WTG-NA-01"
 
+# Settings under which small tables take the paths of huge ones: nothing fits a broadcast, and busy keys are split.
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_HOT_ROWS_SETTING: "8"}
+
 TABLES = {
     "signal_messages": schemas.SIGNAL_MESSAGES,
     "feed_messages": schemas.FEED_MESSAGES,

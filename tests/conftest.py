@@ -3,9 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from rotorlens.scale.sizing import MIN_HOT_ROWS_SETTING
 from rotorlens.session import create_session, session_settings
-from tests.building import awkward_tables, write_data_set
+from tests.building import AS_IF_HUGE, awkward_tables, write_data_set
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -56,6 +55,5 @@ def any_dir(request) -> str:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the paths of huge ones: nothing fits a broadcast, and busy keys are split."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_HOT_ROWS_SETTING: "8"}):
+    with session_settings(spark, AS_IF_HUGE):
         yield

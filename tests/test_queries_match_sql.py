@@ -1,35 +1,52 @@
 """Every query that SQL can state gives the same rows as its statement in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from rotorlens.plans.catalog import named_queries
+from tests.building import AS_IF_HUGE
 from tests.comparing import assert_same, duck
 
-STATED = [
-    pytest.param(query, statement, id=name)
+STATED = {
+    name: (query, statement)
     for name, query in named_queries().items()
     if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
-]
-
-
-@pytest.mark.parametrize(("query", "statement"), STATED)
-def test_on_the_sample_tables(spark, data_dir, query, statement):
-    assert_same(query(spark, data_dir), duck(data_dir).sql(statement))
-
-
-@pytest.mark.parametrize(("query", "statement"), STATED)
-def test_on_awkward_rows(spark, awkward_dir, query, statement):
-    compared_rows = assert_same(query(spark, awkward_dir), duck(awkward_dir).sql(statement))
-    assert compared_rows > 0
-
-
-@pytest.mark.parametrize(("query", "statement"), STATED)
-def test_with_keys_split_and_nothing_broadcast(spark, as_if_huge, awkward_dir, query, statement):
-    assert_same(query(spark, awkward_dir), duck(awkward_dir).sql(statement))
-
-
-@pytest.mark.parametrize(("query", "statement"), STATED)
-def test_on_empty_tables(spark, empty_dir, query, statement):
-    assert_same(query(spark, empty_dir), duck(empty_dir).sql(statement))
+}
+
+# The fixture that gives the tables, and the session's settings.
+SCENARIOS = {
+    "sample": ("data_dir", {}),
+    "awkward": ("awkward_dir", {}),
+    "keys_split_and_nothing_broadcast": ("awkward_dir", AS_IF_HUGE),
+    "empty": ("empty_dir", {}),
+}
+
+
+def compare(spark, name, folder, settings):
+    query, statement = STATED[name]
+    session = spark.newSession()
+    for setting in settings.items():
+        session.conf.set(*setting)
+    return assert_same(query(session, folder), duck(folder).sql(statement))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run a few at a time because a single one leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool, started = ThreadPoolExecutor(4), {}
+    for case in selected:
+        tables, settings = SCENARIOS[case["scenario"]]
+        folder = request.getfixturevalue(tables)
+        started[case["scenario"], case["name"]] = pool.submit(compare, spark, case["name"], folder, settings)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("scenario", SCENARIOS)
+def test_query_matches_its_statement(comparisons, scenario, name):
+    compared_rows = comparisons[scenario, name].result()
+    assert compared_rows > 0 or SCENARIOS[scenario][0] != "awkward_dir"
