@@ -33,7 +33,7 @@ def temporary_log(tables: Tables, files_per_batch: int | None = None) -> Iterato
 
 def in_any_order(tables: Tables) -> Job:
     """Stream the table's own files, for a job whose result does not depend on their order."""
-    return job_on(tables, MessageLog(tables.spark, tables.path("signal_messages"), shuffle_tasks(tables.spark)))
+    return job_on(tables, MessageLog(tables.spark, tables.path("signal_messages"), any_order=True))
 
 
 @contextmanager

@@ -30,13 +30,14 @@ class MessageLog:
 
     Windowed jobs and those with per-turbine memory need their micro-batches in arrival order. A log written by
     `append` is in that order file by file, so a micro-batch takes `files_per_batch` files, by default one for each
-    shuffle task. Any other table of messages is taken as it comes, unless `files_per_batch` is given.
+    shuffle task. Any other table of messages is taken whole as it comes, unless `any_order` will do for its readers.
     """
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None, any_order: bool = False):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.files_per_batch = files_per_batch
+        self.files_per_batch = files_per_batch or shuffle_tasks(spark)
+        self.any_order = any_order
         self._order_mark = self.folder / "_in_arrival_order"
 
     def append(self, messages: DataFrame, close: bool = False) -> "MessageLog":
@@ -51,11 +52,11 @@ class MessageLog:
             mark = self.spark.range(1, numPartitions=1).select(_end_of_time().alias("arrived_at"))
             messages = messages.unionByName(mark, allowMissingColumns=True)
         segment = self._next_segment()
-        if segment == 0:
-            self._order_mark.create()
         with (self.folder / f"segment={segment}").draft() as draft:
             messages.repartitionByRange(files, *ARRIVAL_ORDER).write.parquet(draft.path)
-            self._stamp_in_order(draft, after=self.folder / f"segment={segment - 1}")
+            is_in_order = self._stamp_in_order(draft, after=self.folder / f"segment={segment - 1}")
+            if is_in_order and segment == 0:
+                self._order_mark.create()
         return self
 
     def messages(self) -> DataFrame:
@@ -74,8 +75,8 @@ class MessageLog:
             (saved / f"first_segment={self._next_segment() if start == LATEST else 0}").create()
         first_segment = saved.numbers("first_segment")[0]
         reader = self.spark.readStream.schema(_STORED)
-        if self.files_per_batch or self._order_mark.exists():
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch or shuffle_tasks(self.spark))
+        if self.any_order or self._order_mark.exists():
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         messages = reader.parquet(self._stream_path())
         if first_segment:
             messages = messages.where(F.col("segment") >= first_segment)
@@ -93,13 +94,18 @@ class MessageLog:
         return max(segments, default=-1) + 1
 
     @staticmethod
-    def _stamp_in_order(segment: Folder, after: Folder) -> None:
-        """Spark's file source takes files by modification time, so make that follow the arrival order."""
+    def _stamp_in_order(segment: Folder, after: Folder) -> bool:
+        """Spark's file source takes files by modification time, so make that follow the arrival order.
+
+        Returns whether the file system kept the times; some object stores ignore them.
+        """
 
         def in_order(folder: Folder) -> list[str]:
             return sorted(folder.names(), key=lambda name: int(re.match(r"part-(\d+)", name)[1]))
 
         taken = [(after / name).modified_millis() for name in in_order(after)[-1:]]
         first = max([time.time_ns() // 1_000_000, *taken]) + 1
-        for millis, name in enumerate(in_order(segment), start=first):
-            (segment / name).set_modified_millis(millis)
+        stamps = [(segment / name, millis) for millis, name in enumerate(in_order(segment), start=first)]
+        for file, millis in stamps:
+            file.set_modified_millis(millis)
+        return all(file.modified_millis() == millis for file, millis in stamps[-2:])

@@ -36,8 +36,8 @@ class Job:
     """The locations and pace of one live job.
 
     With `every`, such as "10 seconds", the job runs a micro-batch at that interval until it is stopped. Without,
-    it works off the messages now available, in bounded micro-batches, and ends. Its clock is each message's time
-    of arrival, which makes a replay repeatable, or with `real_clock` the time at which it is processed.
+    it works off the messages now available and ends. Its clock is each message's time of arrival, which
+    makes a replay repeatable, or with `real_clock` the time at which it is processed.
 
     Every partition of a job's state costs time in each micro-batch, and their number is fixed at the first start.
     `state_partitions` sets it apart from the session's number of shuffle partitions.

@@ -16,6 +16,7 @@ from rotorlens.plans.feeds import live_broker_feeds
 from rotorlens.plans.replay import halves
 from rotorlens.plans.shared_sql import LOG, floor_time
 from rotorlens.schemas import ARRIVAL_ORDER, POWER, SIGNAL_MESSAGES, VIBRATION
+from rotorlens.sources.folders import Folder
 from rotorlens.sources.message_log import LATEST, MessageLog
 from rotorlens.sources.tables import Tables
 from rotorlens.streaming import scoring, trackers, upserts, windows
@@ -104,14 +105,17 @@ def test_stops_and_replays_change_nothing(spark, job, awkward_dir, name):
     assert_same(start(job, tables).finish(), duck(awkward_dir).sql(statement))
 
 
-def test_a_log_is_streamed_in_arrival_order_in_bounded_portions(job):
-    job.source.files_per_batch = 3
+@pytest.mark.parametrize("file_times_can_be_set", [True, False])
+def test_a_log_is_streamed_in_arrival_order_and_if_possible_in_portions(job, monkeypatch, file_times_can_be_set):
+    if not file_times_can_be_set:
+        monkeypatch.setattr(Folder, "set_modified_millis", lambda folder, millis: None)
+    job.source.files_per_batch = 1
     deliver(job, [message(second, second, b"") for second in reversed(range(100))])
     deliver(job, [message(second, second, b"") for second in reversed(range(100, 200))])
     batches = []
     writer = job.messages().writeStream.foreachBatch(lambda batch, _: batches.append(rows(batch.select("log_offset"))))
     job.launch(writer, job.source.messages).finish()
-    assert len(batches) > 1
+    assert (len(batches) > 1) == file_times_can_be_set
     assert [offset for batch in batches for (offset,) in batch] == list(range(200))
 
 
