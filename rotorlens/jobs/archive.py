@@ -13,7 +13,7 @@ from rotorlens.operators.readings import timed
 from rotorlens.schemas import PLACE, READING_COLUMNS, columns, subset
 from rotorlens.sources.folders import Folder
 from rotorlens.sources.scratch import materialized
-from rotorlens.sources.stored import MergedTable, replace_partitions
+from rotorlens.sources.stored import PartitionedTable
 
 ARCHIVED, NEW, CORRECTED = "archive", "new", "corrected"
 
@@ -30,7 +30,7 @@ class Archive:
     """Each row keeps where it came from, so merging the same messages again, in any order, changes nothing."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(Folder(spark, path), _STORED, "event_date")
+        self._table = PartitionedTable(Folder(spark, path), _STORED, "event_date")
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -43,17 +43,16 @@ class Archive:
 
     def merge(self, messages: DataFrame) -> "Archive":
         """Add new readings and apply corrections from raw messages, rewriting only the dates that they concern."""
-        self._table.recover()
         incoming = materialized(_as_stored(decode_readings(messages), NEW))
-        self._table.rewrite(_winners(self._table.partitions_touched_by(incoming).unionByName(incoming)))
+        self._table.replace(_winners(self._table.partitions_touched_by(incoming).unionByName(incoming)))
         return self
 
 
 def store_window_statistics(readings: DataFrame, path: str) -> DataFrame:
     """Condense readings to ten-minute statistics per turbine, replace their dates in the table, and return it."""
     statistics = window_statistics(readings).withColumn("window_date", utc_date("window_start"))
-    replace_partitions(statistics.hint("rebalance", "window_date"), path, "window_date")
-    return Folder(readings.sparkSession, path).read(statistics.schema)
+    table = PartitionedTable(Folder(readings.sparkSession, path), statistics.schema, "window_date")
+    return table.replace(statistics.hint("rebalance", "window_date")).read()
 
 
 def _as_stored(readings: DataFrame, origin: str) -> DataFrame:

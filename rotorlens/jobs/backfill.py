@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rotorlens.functions.times import DAY, plus_seconds, utc_date
 from rotorlens.operators.feeds import FEEDS, Feed
 from rotorlens.sources.folders import Folder
-from rotorlens.sources.stored import replace_partitions
+from rotorlens.sources.stored import PartitionedTable
 
 
 def backfill(
@@ -23,10 +23,10 @@ def backfill(
         midnight = F.lit(f"{day.isoformat()}T00:00:00Z").cast("timestamp")
         arrived_at = F.col("arrived_at")
         readings = readings.where((arrived_at >= midnight) & (arrived_at < plus_seconds(midnight, DAY)))
+    days = [day] if day else [each for (each,) in readings.select(utc_date("arrived_at")).distinct().collect()]
     tables = {}
     for feed in feeds:
         rows = feed.transform(readings).select(*feed.schema.names, utc_date(feed.clock).alias("arrival_date"))
-        table = Folder(readings.sparkSession, folder) / feed.topic
-        replace_partitions(rows, table.path, "arrival_date")
-        tables[feed.topic] = table.read(rows.schema)
+        table = PartitionedTable(Folder(readings.sparkSession, folder) / feed.topic, rows.schema, "arrival_date")
+        tables[feed.topic] = table.replace(rows, even_if_empty=days).read()
     return tables

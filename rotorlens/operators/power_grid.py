@@ -45,8 +45,8 @@ def merge_totals(totals: DataFrame) -> DataFrame:
     return totals.groupBy("farm_id", "window").agg(*merged)
 
 
-def statistics(totals: DataFrame) -> DataFrame:
-    """The power-grid feed's columns, rounded half away from zero."""
+def statistics(totals: DataFrame, *kept: str) -> DataFrame:
+    """The power-grid feed's columns, rounded half away from zero, and any `kept` columns of the totals."""
     return totals.select(
         "farm_id",
         F.col("window.start").alias("window_start"),
@@ -60,6 +60,7 @@ def statistics(totals: DataFrame) -> DataFrame:
         F.round("frequency_max", 3).alias("max_grid_freq_hz"),
         F.col("readings").alias("turbine_count"),
         F.col("running").alias("running_count"),
+        *kept,
     )
 
 

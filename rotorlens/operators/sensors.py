@@ -54,9 +54,7 @@ def flatlines(readings: DataFrame, measurements: Sequence[str] = HEALTH_SENSORS,
     runs = (
         repeats.where(F.col("run").isNotNull())
         .groupBy("turbine_id", "measurement", "run")
-        .agg(
-            F.min("last").alias("first"), F.max("event_time").alias("ended_at"), (F.count("*") + 1).alias("readings")
-        )
+        .agg(F.min("last").alias("first"), F.max("event_time").alias("ended_at"), (F.count("*") + 1).alias("readings"))
     )
     return runs.where(F.col("readings") >= min_readings).select(
         "measurement",

@@ -20,6 +20,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     @property
     def parent(self) -> "Folder":
         return Folder(self.spark, self._files.makeQualified(self._path).getParent().toString())
@@ -36,6 +40,14 @@ class Folder:
             self._files.mkdirs(self._path)
         return self
 
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder in one step. The target must not exist."""
+        target.parent.create()
+        if target.exists():
+            raise FileExistsError(f"{target.path} exists already")
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
     def names(self) -> list[str]:
         """The sorted names of the entries that Spark does not treat as hidden."""
         entries = self._files.listStatus(self._path) if self.exists() else []
@@ -64,8 +76,7 @@ class Folder:
         draft = OwnFolder(self.parent / f"_draft-{uuid.uuid4().hex}")
         try:
             yield draft
-            if self.exists() or not self._files.rename(draft._path, self._path):
-                raise FileExistsError(f"another writer made {self.path} first")
+            draft.move_to(self)
         finally:
             draft.remove()
 

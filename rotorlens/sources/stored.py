@@ -1,6 +1,8 @@
 """Parquet tables that jobs keep up to date, written so that an interrupted job can be run again."""
 
 import uuid
+from collections.abc import Iterable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -8,17 +10,12 @@ from pyspark.sql.types import StructType
 from rotorlens.sources.folders import Folder, OwnFolder
 
 
-def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
-    """Replace the table's partitions that occur in the rows, and leave the others untouched."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+class PartitionedTable:
+    """A plain partitioned Parquet table, in which one job at a time replaces whole partitions.
 
-
-class MergedTable:
-    """A partitioned table whose partitions are rewritten from their own earlier contents.
-
-    Spark replaces a partition by deleting it and then moving the new files in, so a crash in between would
-    lose rows that exist nowhere else. The new contents are therefore saved beside the table first, and
-    `recover` puts them in place if the run that saved them did not get that far.
+    Spark's own overwrite deletes a partition before it moves the new files in, so a crash in between loses rows that
+    may exist nowhere else. Here the new partitions are first completed under `_pending` and then renamed into place,
+    which `recover` can finish. What an earlier run wrote is never deleted: it is kept under `_replaced`.
     """
 
     def __init__(self, folder: Folder, schema: StructType, partition: str):
@@ -26,34 +23,46 @@ class MergedTable:
         self.schema = schema
         self.partition = partition
         self._pending = folder / "_pending"
+        self._written: dict[str, OwnFolder] = {}
 
     def read(self) -> DataFrame:
         return self.folder.read(self.schema)
 
     def partitions_touched_by(self, changes: DataFrame) -> DataFrame:
         """The stored rows of the partitions that occur in `changes`; no other partition is listed or opened."""
+        self.recover()
         values = changes.select(changes[self.partition].cast("string")).distinct().collect()
         touched = {f"{self.partition}={value}" for (value,) in values}.intersection(self.folder.names())
         reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.create().path)
         return reader.parquet(*(f"{self.folder.path}/{name}" for name in sorted(touched)))
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in the rows, which may be computed from the table itself."""
-        saved = OwnFolder(self._pending / uuid.uuid4().hex)
-        saved.write_once(rows)
-        self._put_in_place(saved)
-        saved.remove()
+    def replace(self, rows: DataFrame, even_if_empty: Iterable = ()) -> "PartitionedTable":
+        """Replace the partitions that occur in the rows, and those with the given values; leave the others alone."""
+        self.recover()
+        change = OwnFolder(self._pending / f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
+        with change.draft() as draft:
+            rows.write.partitionBy(self.partition).parquet(draft.path)
+            for value in even_if_empty:
+                (draft / f"{self.partition}={value}").create()
+        for name in change.names():
+            self._make_room(change, name)
+            self._written[name] = OwnFolder(self.folder / name)
+            (change / name).move_to(self._written[name])
+        change.remove()
+        return self
 
     def recover(self) -> None:
-        """Finish a rewrite that was interrupted. Call this before reading the table for a merge."""
-        for name in self._pending.names():
-            saved = self._pending / name
-            if not (saved / "_applied").exists():
-                self._put_in_place(saved)
-
-    def _put_in_place(self, saved: Folder) -> None:
-        replace_partitions(saved.read(self.schema), self.folder.path, self.partition)
-        (saved / "_applied").create()
+        """Finish a replacement that was interrupted."""
+        for change in (self._pending / name for name in self._pending.names()):
+            for name in change.names():
+                self._make_room(change, name)
+                (change / name).move_to(self.folder / name)
+
+    def _make_room(self, change: Folder, name: str) -> None:
+        if name in self._written:
+            self._written.pop(name).remove()
+        elif (self.folder / name).exists():
+            (self.folder / name).move_to(self.folder / f"_replaced/{change.name}/{name}")
 
 
 class Snapshots:

@@ -9,27 +9,29 @@ from rotorlens.functions.times import HOUR
 from rotorlens.operators import power_grid
 from rotorlens.operators.decoding import decode_readings
 from rotorlens.operators.readings import timed
-from rotorlens.schemas import ARRIVAL_ORDER, POWER, TEMPERATURE, VIBRATION
-from rotorlens.sources.stored import MergedTable, Snapshots
+from rotorlens.schemas import ARRIVAL_ORDER, POWER, POWER_FEED, TEMPERATURE, VIBRATION
+from rotorlens.sources.stored import PartitionedTable, Snapshots
 from rotorlens.streaming.job import Job, RunningJob
 
 
 def start_turbine_state(job: Job, rule: SeverityRule = SeverityRule()) -> RunningJob:
-    """Keep each turbine's newest reading, its severity, and the number of readings seen."""
+    """Keep each turbine's newest reading, its severity, and the number of readings seen.
+
+    Nearly every turbine reports in every micro-batch, so each writes a whole new snapshot: the table is the sink's
+    highest `batch=N` folder.
+    """
     signals = ("status", POWER, VIBRATION, TEMPERATURE)
     readings = timed(decode_readings(job.messages(), "turbine_id", "farm_id", "timestamp_text", *signals))
-    newest_first = ("event_time", *ARRIVAL_ORDER, "farm_id", *signals, "severity")
+    by_recency = ("event_time", *ARRIVAL_ORDER, "farm_id", *signals, "severity")
     graded = readings.where(present("turbine_id")).withColumn("severity", rule.column())
-    updates = graded.select("turbine_id", *newest_first, F.lit(1).cast("long").alias("readings"))
+    updates = graded.select("turbine_id", *by_recency, F.lit(1).cast("long").alias("readings"))
     table = Snapshots(job.sink_folder, updates.schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merged = (
             batch.unionByName(table.before(batch_id))
             .groupBy("turbine_id")
-            .agg(
-                F.max(F.struct(*newest_first)).alias("newest"), F.sum("readings").alias("readings")
-            )
+            .agg(F.max(F.struct(*by_recency)).alias("newest"), F.sum("readings").alias("readings"))
         )
         table.save(merged.select("turbine_id", "newest.*", "readings"), batch_id)
 
@@ -40,28 +42,33 @@ def start_turbine_state(job: Job, rule: SeverityRule = SeverityRule()) -> Runnin
 def start_revised_statistics(job: Job, seconds: int = power_grid.WINDOW_SECONDS) -> RunningJob:
     """Keep event-time farm statistics that a reading revises however late it comes.
 
-    The stream holds no state. The table keeps exact totals, split by hour since the epoch, and a micro-batch
-    rewrites only the hours it touches. An hour notes the last batch merged into it, so a replay adds nothing twice.
+    The stream holds no state. The table is split by hour since the epoch and keeps the exact totals beside the
+    statistics, so a micro-batch rewrites only the hours it touches. An hour notes the last batch merged into it, so
+    a replay adds nothing twice.
     """
-
-    def stamped(totals: DataFrame, batch_id: int) -> DataFrame:
-        hour = F.floor(F.unix_seconds("window.start") / HOUR)
-        return totals.withColumns({"last_batch": F.lit(batch_id).cast("long"), "hour": hour})
-
     readings = timed(decode_readings(job.messages(), *power_grid.INPUT_COLUMNS))
     readings = readings.select("event_time", *power_grid.INPUT_COLUMNS).drop("timestamp_text")
-    schema = stamped(power_grid.window_totals(readings, "event_time", seconds), batch_id=0).schema
-    table = MergedTable(job.sink_folder, schema, "hour")
+
+    def totals_of(rows: DataFrame) -> DataFrame:
+        return power_grid.window_totals(rows, "event_time", seconds)
+
+    def with_hour(totals: DataFrame) -> DataFrame:
+        return totals.withColumn("hour", F.floor(F.unix_seconds("window.start") / HOUR))
+
+    def as_stored(totals: DataFrame, batch_id: int) -> DataFrame:
+        rows = power_grid.statistics(totals, *totals.drop("farm_id").columns)
+        return with_hour(rows.withColumn("last_batch", F.lit(batch_id).cast("long")))
+
+    table = PartitionedTable(job.sink_folder, as_stored(totals_of(readings), batch_id=0).schema, "hour")
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        table.recover()
-        arrived = stamped(power_grid.window_totals(batch, "event_time", seconds), batch_id).persist()
+        arrived = with_hour(totals_of(batch)).persist()
         try:
             stored = table.partitions_touched_by(arrived)
-            merged_hours = stored.where(F.col("last_batch") == batch_id).select("hour").distinct()
-            totals = arrived.unionByName(stored).join(F.broadcast(merged_hours), "hour", "left_anti")
-            table.rewrite(stamped(power_grid.merge_totals(totals.drop("hour", "last_batch")), batch_id))
+            merged_hours = F.broadcast(stored.where(F.col("last_batch") == batch_id).select("hour").distinct())
+            totals = arrived.union(stored.select(*arrived.columns)).join(merged_hours, "hour", "left_anti")
+            table.replace(as_stored(power_grid.merge_totals(totals.drop("hour")), batch_id))
         finally:
             arrived.unpersist()
 
-    return job.launch(readings.writeStream.foreachBatch(revise), lambda: power_grid.statistics(table.read()))
+    return job.launch(readings.writeStream.foreachBatch(revise), lambda: table.read().select(*POWER_FEED.names))

@@ -1,7 +1,6 @@
 """Batch jobs that write can be interrupted and run again, and touch only what they must."""
 
 import json
-import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,7 +15,7 @@ from rotorlens.jobs.delivery import deliver_unread
 from rotorlens.jobs.publishing import publish
 from rotorlens.jobs.quarantine import quarantine
 from rotorlens.operators.decoding import decode_readings
-from rotorlens.operators.feeds import CONDITION, FEEDS, POWER_GRID
+from rotorlens.operators.feeds import ALERTS, CONDITION, FEEDS, POWER_GRID
 from rotorlens.plans.feeds import encode_json
 from rotorlens.plans.messages import publish_signals
 from rotorlens.scale.sizing import shuffle_tasks
@@ -67,13 +66,18 @@ def test_merging_twice_changes_nothing_and_leaves_other_dates_alone(archive, cor
 
 
 def test_a_merge_that_died_while_replacing_a_date_can_be_run_again(archive, corrections, tmp_path, monkeypatch):
-    def die_after_deleting(*_):
-        shutil.rmtree(tmp_path / "archive/event_date=2026-03-01")
-        raise InterruptedError
+    move_to = Folder.move_to
+
+    def die_with_the_old_rows_moved_aside(folder, target):
+        move_to(folder, target)
+        if "_replaced" in target.path:
+            raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(stored, "replace_partitions", die_after_deleting)
+        patched.setattr(Folder, "move_to", die_with_the_old_rows_moved_aside)
         archive.merge(corrections)
+    assert not (tmp_path / "archive/event_date=2026-03-01").exists()
+    archive = Archive(corrections.sparkSession, tmp_path / "archive")
     for _ in range(2):
         assert rows(archive.merge(corrections).read().select("origin", POWER)) == MERGED
 
@@ -89,6 +93,13 @@ def test_a_backfill_stores_the_live_feeds_and_replaces_one_day_only(tables, tmp_
         assert_same(written[feed.topic].drop("arrival_date"), feed.rows(tables.readings))
 
 
+def test_a_day_that_no_longer_has_alerts_is_emptied_but_its_old_rows_are_kept(tables, tmp_path):
+    old_rows = backfill(tables.readings, tmp_path, feeds=[ALERTS])["alerts"].count()
+    assert backfill(tables.readings, tmp_path, feeds=[ALERTS.using(rule=F.lit(False))])["alerts"].isEmpty()
+    [kept] = (tmp_path / "alerts/_replaced").iterdir()
+    assert tables.spark.read.parquet(str(kept)).count() == old_rows > 0
+
+
 def test_encoded_feeds_read_back_as_their_rows(spark, awkward_dir, tables):
     encoded = encode_json(spark, awkward_dir)
     for feed in FEEDS:
