@@ -15,7 +15,7 @@ from rotorlens.functions.power_curve import nominal_load
 from rotorlens.operators.fleet import archived_loads, by_turbine, with_load
 from rotorlens.operators.readings import while_running
 from rotorlens.schemas import WIND
-from rotorlens.sources.scratch import materialized
+from rotorlens.sources.scratch import checkpointed, materialized
 
 _BIN_WIDTH = 0.5
 _BINS = 80
@@ -36,15 +36,24 @@ class LearnedPowerCurve:
 
     @classmethod
     def fit(cls, readings: DataFrame, fleet: DataFrame) -> "LearnedPowerCurve":
+        """Learn from one pass over the readings, which leaves a row per turbine and wind bin.
+
+        Each turbine has one vote on the fleet's curve, however often it reports.
+        """
         samples = archived_loads(while_running(readings, WIND), fleet, WIND)
-        deviation = _shrunk_median(F.col("load") - nominal_load(F.col(WIND)))
-        seen = dict(samples.rows.groupBy(_wind_bin()).agg(deviation).collect())
+        cells = samples.agg(
+            F.count("*").alias("readings"),
+            F.avg(WIND).alias(WIND),
+            _median(F.col("load") - nominal_load(F.col(WIND))).alias("deviation"),
+            by=[_wind_bin().alias("bin")],
+        )
+        cells = checkpointed(cells.rows)
+        seen = dict(cells.groupBy("bin").agg(_shrunk(_median(F.col("deviation")))).collect())
         deviations = [seen.get(index, 0.0) for index in range(_BINS)]
-        typical = _fleet_load(deviations)
-        efficiency = 1 + _shrunk_median(F.try_divide("load", typical) - 1)
-        telling = samples.where(typical >= _MIN_TELLING_LOAD)
-        efficiencies = telling.agg(efficiency.alias("efficiency")).rows
-        return cls(deviations, materialized(efficiencies))
+        own, typical = nominal_load(F.col(WIND)) + F.col("deviation"), _fleet_load(deviations)
+        efficiency = 1 + _shrunk(_median(F.try_divide(own, typical) - 1))
+        telling = cells.where(typical >= _MIN_TELLING_LOAD)
+        return cls(deviations, materialized(telling.groupBy("turbine_id").agg(efficiency.alias("efficiency"))))
 
     def predict(self, readings: DataFrame, fleet: DataFrame) -> DataFrame:
         """The running readings with wind and power of rated turbines, with `predicted_kw`."""
@@ -61,5 +70,9 @@ def _fleet_load(deviations: list[float]) -> Column:
     return nominal_load(F.col(WIND)) + F.get(F.lit(deviations), _wind_bin())
 
 
-def _shrunk_median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5, 500) * F.count("*") / (F.count("*") + _PRIOR_READINGS)
+def _median(value: Column) -> Column:
+    return F.percentile_approx(value, 0.5, 500)
+
+
+def _shrunk(correction: Column) -> Column:
+    return correction * F.sum("readings") / (F.sum("readings") + _PRIOR_READINGS)
