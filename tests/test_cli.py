@@ -54,6 +54,13 @@ def test_every_live_job_writes_to_its_sink(spark, run, awkward_dir, tmp_path, na
     assert not spark.read.parquet(str(tmp_path / "run/sink")).isEmpty()
 
 
+def test_a_feed_written_in_sql_is_published(spark, run, tmp_path):
+    messages = [message(offset, offset, {"status": status}) for offset, status in enumerate(["idle", "fault"])]
+    MessageLog(spark, tmp_path / "log").append(frame(spark, SIGNAL_MESSAGES, messages))
+    assert run("sql", "SELECT log_offset FROM live_readings WHERE status = 'fault'", *live(tmp_path)) == 0
+    assert spark.read.text(str(tmp_path / "run/sink")).collect() == [('{"log_offset":1}',)]
+
+
 @pytest.mark.parametrize("command", ["publish", "backfill", "merge", "condense", "quarantine", "deliver"])
 def test_every_batch_job_writes_to_its_output(run, awkward_dir, tmp_path, command):
     assert run(command, "--data", awkward_dir, "--output", tmp_path / "output") == 0
