@@ -43,5 +43,6 @@ def hotter_than_peers(
     means = checkpointed(means.join(fleet.select("turbine_id", "farm_id")).rows)
     compared = with_median(gather(means, ["farm_id", "window_start"]), "turbine_id").rows
     compared = compared.withColumnsRenamed({"value": "turbine_mean", "median": "farm_median", "size": "turbines"})
-    hotter = compared.where(F.col("turbine_mean") - F.col("farm_median") > degrees + TOLERANCE)
+    is_hotter = F.col("turbine_mean") - F.col("farm_median") > degrees + TOLERANCE
+    hotter = compared.where((F.col("turbines") >= min_turbines) & is_hotter)
     return hotter.select("turbine_id", "window_start", "farm_id", "turbine_mean", "farm_median", "turbines")
