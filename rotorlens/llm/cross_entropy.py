@@ -15,7 +15,6 @@ from itertools import batched
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +32,7 @@ DISCOUNT = 0.75
 
 _MODELS = ("target", "background")
 _EDGE, _UNKNOWN, _FIRST_WORD = range(3)
+_NO_BIGRAM = -1
 _BLOCK_BYTES = 4 * MEBIBYTE
 _TABLE_BATCHES_AT_ONCE = 32
 
@@ -188,7 +188,7 @@ def _score_or_ask(batches: Batches, vocabulary: Broadcast, frequent: Broadcast,
         (doc_ids,), (bigrams, tokens) = numbers(block, "doc_id"), vocabulary.value.bigrams(block["text"])
         rows = bigram_index.get_indexer(bigrams)
         sums = [np.add.reduceat(each, offsets_of(tokens)[:-1]) for each in (rows >= 0, *losses.take(rows, axis=1))]
-        yield to.pack(doc_ids, bigram=np.full(len(doc_ids), -1), **dict(zip(_SUMS, [doc_ids, *sums])))
+        yield to.pack(doc_ids, bigram=np.full(len(doc_ids), _NO_BIGRAM), **dict(zip(_SUMS, [doc_ids, *sums])))
         rare, asking = bigrams[rows < 0], np.repeat(doc_ids, tokens)[rows < 0]
         none = np.zeros_like(rare)
         yield to.pack(rare, bigram=rare, doc_id=asking, tokens=none + 1, target=none, background=none)
@@ -204,8 +204,9 @@ def _send_losses(batches: Batches, smoothing: Broadcast, to: Buckets) -> Batches
 
 
 def _answer(terms: pa.RecordBatch, to: Buckets) -> pa.RecordBatch:
-    is_known = pc.equal(terms["tokens"], 0)
-    known, asked = terms.filter(is_known), terms.filter(pc.invert(is_known))
+    bigrams, tokens = numbers(terms, "bigram", "tokens")
+    is_known = (tokens == 0) & (bigrams != _NO_BIGRAM)
+    known, asked = terms.filter(is_known), terms.filter(~is_known)
     rows = pd.Index(known["bigram"].to_numpy()).get_indexer(asked["bigram"].to_numpy())
     losses = {model: asked[model].to_numpy() + np.append(known[model], 0)[rows] for model in _MODELS}
     sums = _added_up(pa.record_batch({"doc_id": asked["doc_id"], "tokens": asked["tokens"], **losses}), "doc_id")
