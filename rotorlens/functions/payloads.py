@@ -2,9 +2,11 @@
 
 A payload parses if it is valid UTF-8 holding exactly one JSON object; bare NaN and Infinity are numbers.
 `from_json` stops after the first value and ignores what trails it. So the payload is parsed as the first item
-of a list that ends with a marker: only a single whole object leaves the marker in second place.
+of a list that ends with a marker: only a single whole object leaves the marker in second place. The list's
+and the marker's names are drawn at random, so a payload cannot close the list and open one of its own.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -17,15 +19,16 @@ from rotorlens.schemas import NUMBER, TEXT, columns
 # How feeds are written and read back: null fields are kept, and times are UTC to the millisecond.
 WIRE_FORMAT = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS", "timeZone": "UTC"}
 
-_MARKER = "_end_of_payload"
-_READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "mismatch"}
+_ITEMS, _MARKER, _BARE = (f"_{secrets.token_hex(8)}" for _ in range(3))
+_READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "mismatch"}
 _JSON_NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
-# Spark puts quotes around these numbers when it reads them as text.
-_QUOTED_NON_FINITE = ('"NaN"', '"Infinity"', '"-Infinity"')
+# Spark would also take +INF and the like, and confuses these numbers with strings that hold quotes. So they are
+# rewritten as strings between two `_BARE` tags before parsing, and the tags are taken out of text fields afterwards.
+_UP_TO_NON_FINITE = r'\G((?:[^"NI-]++|"(?:[^"\\]++|\\.)*+"|-(?!I))*+)(NaN|-?Infinity)(?=\s*[,\]}])'
 
-_NUMBER_INITIALS = '-123456789"'
+_NUMBER_INITIALS = "-123456789_"
 _TYPE_BY_KIND = {"s": "string", "0": "number", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
 
 
@@ -62,7 +65,7 @@ def field_values(decoded: Column, schema: StructType) -> list[Column]:
     A numeric field takes a finite JSON number, quoted or not, as a double. A text field takes a string, or
     another value's compact JSON text. Anything else, like a missing key, makes only that field null.
     """
-    cleaners = {field.name: _unquoted if field.dataType == TEXT else finite for field in schema}
+    cleaners = {field.name: _untagged if field.dataType == TEXT else finite for field in schema}
     return [clean(decoded[name]).alias(name) for name, clean in cleaners.items()]
 
 
@@ -111,8 +114,10 @@ def encode_json(*fields: Column | str) -> Column:
 
 
 def _parse(text: Column, item_type: DataType) -> Column:
-    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_MARKER}":""}}]}}'))
-    frame = StructType(columns(ArrayType(item_type), "items") + columns(TEXT, "mismatch"))
+    may_be_non_finite = text.contains("NaN") | text.contains("Infinity")
+    tagged = F.when(may_be_non_finite, F.regexp_replace(text, _UP_TO_NON_FINITE, f'$1"{_BARE}$2{_BARE}"')).otherwise(text)
+    framed = F.concat(F.lit(f'{{"{_ITEMS}":['), tagged, F.lit(f',{{"{_MARKER}":""}}]}}'))
+    frame = StructType(columns(ArrayType(item_type), _ITEMS) + columns(TEXT, "mismatch"))
     return F.from_json(framed, frame, _READ_OPTIONS)
 
 
@@ -122,7 +127,7 @@ def _apply(value: Column, function: Callable[[Column], Column]) -> Column:
 
 
 def _only_object(attempt: Column) -> Column:
-    items = attempt["items"]
+    items = attempt[_ITEMS]
     is_whole = attempt["mismatch"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_MARKER].isNotNull()
     return F.when(is_whole, F.get(items, 0))
 
@@ -131,5 +136,5 @@ def _number(text: Column) -> Column:
     return F.when(text.rlike(_JSON_NUMBER), text.try_cast("double"))
 
 
-def _unquoted(text: Column) -> Column:
-    return F.when(text.isin(*_QUOTED_NON_FINITE), F.btrim(text, F.lit('"'))).otherwise(text)
+def _untagged(text: Column) -> Column:
+    return F.when(text.contains(_BARE), F.regexp_replace(text, f'"?{_BARE}"?', "")).otherwise(text)

@@ -37,6 +37,10 @@ TEXTS = {
     "7": "7",
     "false": "false",
     "NaN": "NaN",
+    "-Infinity": "-Infinity",
+    r'"\"NaN\""': '"NaN"',
+    '"NaN, -INF]"': "NaN, -INF]",
+    '[-1, NaN , "NaN"]': '[-1,NaN,"NaN"]',
     '[1, {"a": "ø"}]': '[1,{"a":"ø"}]',
 }
 INSTANTS = {
@@ -94,6 +98,13 @@ def test_broken_payloads_are_set_aside_unchanged(spark, either_sql_mode):
     assert reasons == {payload: special.get(payload, "not_json_object") for payload in BROKEN_PAYLOADS}
 
 
+def test_only_nan_and_infinity_may_be_bare_and_only_as_values(spark):
+    tokens = ["+INF", "-INF", "INF", "+Infinity", "-NaN", "nan", "NaNNaN", "1NaN", "{NaN: 1}", "[+INF]"]
+    log = log_of(spark, [f'{{"{key}": {token}}}'.encode() for key in ("status", ROTOR_SPEED, "x") for token in tokens])
+    assert rejected_messages(log).count() == log.count()
+    assert decode_readings(log).isEmpty() and schema_drift(log).isEmpty()
+
+
 def damaged_payloads(count, seed=0):
     """A sound payload with a few random bytes inserted, replaced or cut out."""
     chance = random.Random(seed)
