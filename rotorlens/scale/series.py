@@ -169,9 +169,13 @@ class Series(ByKey):
         across: dict[str, Column],
         merge: Callable[[str, Column, Column], Column],
     ) -> "Series":
-        """Add the columns computed `within` a segment, merged with what is carried `across` segment summaries."""
+        """Add the columns computed `within` a segment, merged with what is carried `across` segment summaries.
+
+        The hot rows are used twice, so they are checkpointed first. Otherwise each step would double the plan.
+        """
 
         def stitch(rows: DataFrame) -> DataFrame:
+            rows = checkpointed(rows)
             summaries = rows.groupBy(*self._partition).agg(*(each.alias(name) for name, each in summary.items()))
             carried = {f"_carried_{name}": each for name, each in across.items()}
             merged = {name: merge(name, own, F.col(f"_carried_{name}")) for name, own in within.items()}
