@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from rotorlens.functions.power_curve import nominal_load
 from rotorlens.operators.health import latest_labels
+from rotorlens.scale.lookup import lookup
 from rotorlens.schemas import ROTOR_SPEED, TEMPERATURE, VIBRATION, WIND
 from rotorlens.sources.folders import Folder
-from rotorlens.sources.scratch import checkpointed
+from rotorlens.sources.scratch import checkpointed, materialized
 
 INPUT_COLUMNS = (VIBRATION, TEMPERATURE, WIND, ROTOR_SPEED)
 
@@ -32,8 +33,8 @@ _STORED = "idle_temperature double, load_warming double, intercept double, weigh
 
 def labelled_readings(readings: DataFrame, reviews: DataFrame) -> DataFrame:
     """The reviewed readings, once each, with their `label` and the measurements that the model uses."""
-    once = readings.select("reading_id", *INPUT_COLUMNS).dropDuplicates(["reading_id"])
-    return checkpointed(once.join(latest_labels(reviews), "reading_id"))
+    reviewed = lookup(readings.select("reading_id", *INPUT_COLUMNS), materialized(latest_labels(reviews)), ["reading_id"])
+    return checkpointed(reviewed.distinct())
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,8 @@
 """How long each worn bearing will last, by extending its vibration trend to the critical limit.
 
-The archive records no run-to-failure histories to learn from, so this is a degradation model: a bearing's life
-ends when its typical vibration at full load, and not just a knock, would be graded critical. Vibration also rises
-with load, by more than a few hours of wear add, so every reading is first converted to full load.
+This is a degradation model: a bearing's life ends when its typical vibration at full load, and not just a knock, would
+be graded critical. Vibration also rises with load, by more than a few hours of wear add, so every reading is first
+converted to full load. Readings should be cleaned by the sensors' ranges beforehand; none is left out here.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,14 +17,10 @@ from rotorlens.schemas import VIBRATION, WIND
 
 BEARING_WORK = "bearing"
 
-# Vibration (mm/s) or wind (m/s) outside this range is a sensor's error code.
-_CREDIBLE = (0.0, 100.0)
-
 # A trend counts if it is this many standard errors above flat; the same margin gives the pessimistic life.
 _STANDARD_ERRORS = 2.0
 
-# No failure is predicted further ahead than ten years.
-_HORIZON_HOURS = 10 * 365 * 24
+HORIZON_HOURS = 10 * 365 * 24
 
 
 def full_load_levels(readings: DataFrame) -> DataFrame:
@@ -32,12 +28,12 @@ def full_load_levels(readings: DataFrame) -> DataFrame:
 
     The effect of load is the slope of a line through the whole fleet's median vibration in each tenth of load.
     """
-    credible = while_running(readings).where(F.col(VIBRATION).between(*_CREDIBLE) & F.col(WIND).between(*_CREDIBLE))
+    running = while_running(readings, VIBRATION, WIND)
     load = nominal_load(F.col(WIND))
-    tenths = each_once(credible, VIBRATION, load.alias("load")).groupBy(F.floor(F.col("load") * 10))
+    tenths = each_once(running, VIBRATION, load.alias("load")).groupBy(F.floor(F.col("load") * 10))
     typical = tenths.agg(F.percentile_approx(VIBRATION, 0.5, 500).alias("level"), F.avg("load").alias("load"))
     load_effect = typical.agg(F.regr_slope("level", "load")).first()[0] or 0.0
-    return window_levels(credible.withColumn(VIBRATION, F.col(VIBRATION) + load_effect * (1 - load)))
+    return window_levels(running.withColumn(VIBRATION, F.col(VIBRATION) + load_effect * (1 - load)))
 
 
 def remaining_life(
@@ -47,12 +43,14 @@ def remaining_life(
     failure_level: float = SeverityRule.critical_vibration,
     worn_level: float = AlertRule.raised_vibration,
     min_points: int = MIN_TREND_POINTS,
+    horizon_hours: float = HORIZON_HOURS,
 ) -> DataFrame:
     """One row per turbine whose bearing is flagged as worn, or whose vibration is raised and rising.
 
     Only readings since the last finished bearing work count. `remaining_hours` and the pessimistic
     `earliest_hours` run from `latest_at`, the turbine's last ten-minute window. `advice` is `too_little_data`,
-    `monitor` if the trend is flat, `covered` if bearing work is booked before the earliest failure, else `schedule`.
+    `monitor` if the trend is flat, `beyond_horizon` (and no date is given) if the bearing should outlast
+    `horizon_hours`, `covered` if bearing work is booked before the earliest failure, else `schedule`.
     """
     services = _bearing_services(periods, now=readings.agg(F.max("arrived_at")).scalar())
     levels = full_load_levels(readings).join(services, "turbine_id", "left")
@@ -61,18 +59,19 @@ def remaining_life(
     turbines = fleet.join(trends, "turbine_id", "left").join(services, "turbine_id", "left")
 
     level, slope, margin = F.col("latest_level"), F.col("slope_per_hour"), _STANDARD_ERRORS * F.col("slope_error")
-    is_rising = (slope > margin) & (level + slope * _HORIZON_HOURS >= failure_level)
+    is_rising = slope > margin
 
     def hours_at(rate: Column) -> Column:
         return F.when(level >= failure_level, 0.0).when(is_rising, F.try_divide(failure_level - level, rate))
 
     def after(hours: Column) -> Column:
-        return F.timestamp_seconds(F.unix_seconds("latest_at") + F.floor(hours * HOUR))
+        return F.when(hours <= horizon_hours, F.timestamp_seconds(F.unix_seconds("latest_at") + F.floor(hours * HOUR)))
 
     expected, earliest = hours_at(slope), hours_at(slope + margin)
     advice = (
         F.when(level.isNull(), "too_little_data")
         .when(expected.isNull(), "monitor")
+        .when(expected > horizon_hours, "beyond_horizon")
         .when(F.col("next_service_at") <= after(earliest), "covered")
         .otherwise("schedule")
     )

@@ -1,30 +1,21 @@
-"""Groups readings into operating regimes by k-means on standardized wind, rotor speed and load.
-
-Plain k-means would pass over all the readings once per iteration. In three dimensions they fit a grid of fixed
-size instead: Spark reduces them to each cell's count and mean in one pass, and the iterations run on the cells.
-"""
+"""Groups readings into operating regimes by k-means on standardized wind, rotor speed and load."""
 
+import logging
 from dataclasses import dataclass, replace
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorlens.functions.aggregates import varies
-from rotorlens.functions.measurements import clamp, present
+from rotorlens.functions.measurements import present
 from rotorlens.operators.fleet import archived_loads
 from rotorlens.schemas import ROTOR_SPEED, WIND
 from rotorlens.sources.scratch import materialized
 
 AXES = (WIND, ROTOR_SPEED, "load")
 
-# The grid has 6 cells per standard deviation and its outermost cells are open-ended: 49^3 cells at most.
-_CELLS_PER_DEVIATION = 6
-_GRID_DEVIATIONS = 4.0
-
-_RESTARTS = 10
-_MAX_ITERATIONS = 100
-
 
 def operating_points(readings: DataFrame, fleet: DataFrame) -> DataFrame:
     """The wind, rotor speed and load of each reading that has all three."""
@@ -41,18 +32,22 @@ class Regimes:
     centres: list[list[float]]
 
     @classmethod
-    def fit(cls, points: DataFrame, regimes: int = 5, seed: int = 0) -> "Regimes":
+    def fit(cls, points: DataFrame, regimes: int = 5, starts: int = 3, max_iterations: int = 300) -> "Regimes":
+        """The tightest of several k-means runs over all the points. A warning says if it had not yet settled."""
         centre = (F.coalesce(F.avg(axis), F.lit(0.0)) for axis in AXES)
         scale = (F.when(varies(axis), F.try_divide(F.lit(1), F.stddev_pop(axis))).otherwise(0.0) for axis in AXES)
         means, scales = points.agg(F.array(*centre), F.array(*scale)).first()
-        position = _standardized(means, scales)
-        cell = (F.floor(clamp(each, -_GRID_DEVIATIONS, _GRID_DEVIATIONS) * _CELLS_PER_DEVIATION) for each in position)
-        grid = np.array(sorted(points.groupBy(*cell).agg(*map(F.avg, position), F.count("*")).collect()))
-        if not len(grid):
+        if points.isEmpty():
             return cls(means, scales, [[0.0] * len(AXES)])
-        random = np.random.default_rng(seed)
-        attempts = (_k_means(grid[:, len(AXES) : -1], grid[:, -1], regimes, random) for _ in range(_RESTARTS))
-        return cls(means, scales, min(attempts)[1])._by_rising_wind(points)
+        features = points.select(array_to_vector(F.array(*_standardized(means, scales))).alias("features")).persist()
+        try:
+            runs = [KMeans(k=regimes, maxIter=max_iterations, tol=1e-3, seed=seed).fit(features) for seed in range(starts)]
+        finally:
+            features.unpersist()
+        best = min(runs, key=lambda run: run.summary.trainingCost)
+        if best.summary.numIter == max_iterations:
+            logging.getLogger(__name__).warning("the regimes were still moving after %d iterations", max_iterations)
+        return cls(means, scales, [centre.tolist() for centre in best.clusterCenters()])._by_rising_wind(points)
 
     def nearest(self) -> Column:
         """The number of the regime whose centre is nearest to the point."""
@@ -65,32 +60,10 @@ class Regimes:
         return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
     def _by_rising_wind(self, points: DataFrame) -> "Regimes":
-        """Order the regimes by the mean wind of their points, which can differ a little from that of their cells."""
+        """Order the regimes by the mean wind of their points."""
         winds = dict(points.groupBy(self.nearest()).agg(F.avg(WIND)).collect())
         return replace(self, centres=[self.centres[regime] for regime in sorted(winds, key=winds.get)])
 
 
 def _standardized(means: list[float], scales: list[float]) -> list[Column]:
     return [(F.col(axis) - mean) * scale for axis, mean, scale in zip(AXES, means, scales)]
-
-
-def _k_means(
-    cells: np.ndarray, counts: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, list[list[float]]]:
-    """The cost and centres of one weighted run, seeded as in k-means++ (Arthur and Vassilvitskii, 2007)."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((cells[:, None] - centres) ** 2).sum(axis=2)
-
-    seeds, odds = [], counts
-    while len(seeds) < k and odds.sum() > 0:
-        seeds.append(random.choice(len(cells), p=odds / odds.sum()))
-        odds = counts * distances(cells[seeds]).min(axis=1)
-    centres = cells[seeds]
-    for _ in range(_MAX_ITERATIONS):
-        nearest, earlier = distances(centres).argmin(axis=1), centres.copy()
-        for index in np.unique(nearest):
-            centres[index] = np.average(cells[nearest == index], axis=0, weights=counts[nearest == index])
-        if np.array_equal(centres, earlier):
-            break
-    return float(counts @ distances(centres).min(axis=1)), centres.tolist()

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from rotorlens.models.bearing_fault import BearingFaultModel, labelled_readings
-from rotorlens.models.bearing_life import full_load_levels
+from rotorlens.models.bearing_life import full_load_levels, remaining_life
 from rotorlens.operators.vibration import trend_lines
 from rotorlens.plans import learning
 from rotorlens.plans.condition import smoothed_vibration
@@ -173,6 +173,17 @@ def test_equal_points_share_a_regime_when_there_are_fewer_than_five(spark, empty
     assert learning.operating_regimes(spark, empty_dir).isEmpty()
 
 
+def test_two_tight_clusters_still_give_five_regimes(spark, tmp_path):
+    chance = random.Random(0)
+    levels = [{WIND: 2, ROTOR_SPEED: 1, POWER: 5}, {WIND: 14, ROTOR_SPEED: 12, POWER: 900}]
+    readings = [
+        reading(number, 0, **{name: level + chance.random() / 100 for name, level in levels[number % 2].items()})
+        for number in range(2_000)
+    ]
+    folder = write_data_set(tmp_path, turbine_signals=readings, fleet=awkward_tables()["fleet"])
+    assert rows(learning.operating_regimes(spark, folder).select("regime").distinct()) == [(each,) for each in range(5)]
+
+
 def test_wear_trends_predict_a_held_out_half_hour_better_than_assuming_no_change(spark, data_root):
     tables = Tables(spark, str(data_root / "sf0.1"))
     worn = tables.fleet.where("bearing_degradation")
@@ -220,4 +231,7 @@ def test_remaining_life_recovers_a_known_rate_of_wear(spark, empty_dir, tmp_path
         ("steady", "monitor", None),
         ("wearing", "schedule", pytest.approx(8, abs=0.3)),
     ]
+    tables = Tables(spark, folder)
+    soon = remaining_life(tables.readings, tables.fleet, tables.maintenance, horizon_hours=5).where("turbine_id = 'wearing'")
+    assert rows(soon.select("advice", "predicted_failure_at")) == [("beyond_horizon", None)]
     assert learning.remaining_bearing_life(spark, empty_dir).isEmpty()
