@@ -1,7 +1,9 @@
 """Each turbine's vibration against its own past: baselines, smoothing and trends."""
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,7 @@ from rotorlens.operators.readings import each_once_by, timeline, while_running,
 from rotorlens.scale.by_key import ByKey, gather
 from rotorlens.scale.quantiles import medians, value_counts, with_median
 from rotorlens.scale.series import Series
-from rotorlens.scale.sizing import min_hot_rows
 from rotorlens.schemas import VIBRATION
-from rotorlens.sources.scratch import materialized
 
 BASELINE_READINGS = 30
 BASELINE_DEVIATIONS = 3.0
@@ -71,16 +71,31 @@ def clipped_baselines(
 ) -> DataFrame:
     """Per turbine, its healthy vibration level: outliers are discarded again and again until none is left.
 
-    Readings are first reduced to counts per distinct value, and each turbine is clipped inside one task. If the
-    hot turbines have too many distinct values for that, they are clipped by repeated aggregation instead.
+    Readings are first reduced to counts per distinct value, of which a turbine has no more than its sensor's range and
+    resolution allow, however often it reports. Whole batches of turbines are then clipped together.
     """
 
-    def clip_hot(counts: DataFrame) -> DataFrame:
-        are_few = counts.count() <= min_hot_rows(counts.sparkSession)
-        return _clip_in_tasks(counts, deviations) if are_few else _clip_by_aggregation(counts, deviations)
-
-    clipped = _running_vibration_counts(readings).map(lambda counts: _clip_in_tasks(counts, deviations), clip_hot)
-    return clipped.rows.where(F.col("readings") >= min_readings)
+    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            turbine = batch["counts"].value_parent_indices().to_numpy()
+            values, weights = (field.to_numpy() for field in batch["counts"].flatten().flatten())
+            readings, passes = np.bincount(turbine, weights), np.zeros(len(batch), np.int32)
+            while True:
+                kept = np.bincount(turbine, weights)
+                mean = np.bincount(turbine, weights * values) / kept
+                offsets = values - mean[turbine]
+                reach = deviations * np.sqrt(np.bincount(turbine, weights * offsets**2) / np.maximum(kept - 1, 1))
+                outlying = np.abs(offsets) > reach[turbine] + TOLERANCE
+                if not outlying.any():
+                    break
+                passes[turbine[outlying]] += 1
+                turbine, values, weights = turbine[~outlying], values[~outlying], weights[~outlying]
+            results = [batch["turbine_id"], readings.astype(np.int64), kept.astype(np.int64), passes, mean, mean + reach]
+            yield pa.record_batch(results, [column.split()[0] for column in _CLIPPED.split(",")])
+
+    counts = F.sort_array(F.collect_list(F.struct("value", "count"))).alias("counts")
+    clipped = _running_vibration_counts(readings).agg(counts).rows.mapInArrow(clip, _CLIPPED)
+    return clipped.where(F.col("readings") >= min_readings)
 
 
 def window_levels(readings: DataFrame, seconds: int = 10 * MINUTE) -> DataFrame:
@@ -116,52 +131,3 @@ def farm_quantiles(readings: DataFrame, accuracy: int = 2_000) -> DataFrame:
 
 def _running_vibration_counts(readings: DataFrame) -> ByKey:
     return value_counts(each_once_by("turbine_id", while_running(readings, VIBRATION), VIBRATION), F.col(VIBRATION))
-
-
-def _clip_in_tasks(counts: DataFrame, deviations: float) -> DataFrame:
-    def clip(turbine: pd.DataFrame) -> pd.DataFrame:
-        values, weights, passes = turbine["value"].to_numpy(), turbine["count"].to_numpy(), 0
-        while True:
-            mean = np.average(values, weights=weights)
-            reach = deviations * np.sqrt(weights @ (values - mean) ** 2 / max(weights.sum() - 1, 1))
-            outlying = np.abs(values - mean) > reach + TOLERANCE
-            if not outlying.any():
-                row = (turbine["turbine_id"].iat[0], turbine["count"].sum(), weights.sum(), passes, mean, mean + reach)
-                return pd.DataFrame([row])
-            values, weights, passes = values[~outlying], weights[~outlying], passes + 1
-
-    return counts.groupBy("turbine_id").applyInPandas(clip, _CLIPPED)
-
-
-def _clip_by_aggregation(counts: DataFrame, deviations: float) -> DataFrame:
-    """Clip the few hot turbines together, one aggregation per pass, until a pass discards nothing from any."""
-    value, weight = F.col("value"), F.col("count")
-    state = counts.groupBy("turbine_id").agg(
-        F.sum(weight).alias("readings"),
-        F.sum(weight).alias("kept"),
-        F.lit(0).alias("rounds"),
-        (F.sum(weight * value) / F.sum(weight)).alias("baseline_mean"),
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
-    )
-    offset, kept = value - F.col("baseline_mean"), F.sum(weight)
-    shift = F.sum(weight * offset) / kept
-    squares = F.greatest(F.sum(weight * offset * offset) - kept * shift * shift, F.lit(0.0))
-    mean, reach = F.max("baseline_mean") + shift, deviations * F.sqrt(squares / F.greatest(kept - 1, F.lit(1)))
-    low, high = mean - reach - TOLERANCE, mean + reach + TOLERANCE
-    while True:
-        bounded = counts.join(F.broadcast(state), "turbine_id")
-        remaining = bounded.where(value.between(F.col("low"), F.col("high")))
-        state = materialized(
-            remaining.groupBy("turbine_id", "readings").agg(
-                kept.alias("kept"),
-                (F.max("rounds") + (kept < F.max("kept")).cast("int")).alias("rounds"),
-                mean.alias("baseline_mean"),
-                (mean + reach).alias("baseline_limit"),
-                F.greatest(F.min(value), low).alias("low"),
-                F.least(F.max(value), high).alias("high"),
-                ((F.min(value) < low) | (F.max(value) > high)).alias("has_outliers"),
-            )
-        )
-        if state.where("has_outliers").isEmpty():
-            return state.drop("low", "high", "has_outliers")
