@@ -7,7 +7,7 @@ from pyspark.sql.types import DateType, StructType
 from rotorlens import schemas
 from rotorlens.functions.measurements import present
 from rotorlens.functions.times import utc_date
-from rotorlens.operators.condensing import window_statistics
+from rotorlens.operators.condensing import MAIN_SIGNALS, window_statistics
 from rotorlens.operators.decoding import decode_readings
 from rotorlens.operators.readings import timed
 from rotorlens.schemas import PLACE, READING_COLUMNS, columns, subset
@@ -49,9 +49,24 @@ class Archive:
 
 
 def store_window_statistics(readings: DataFrame, path: str) -> DataFrame:
-    """Condense readings to ten-minute statistics per turbine, replace their dates in the table, and return it."""
-    statistics = window_statistics(readings).withColumn("window_date", utc_date("window_start"))
-    table = PartitionedTable(Folder(readings.sparkSession, path), statistics.schema, "window_date")
+    """Add readings to a table of ten-minute statistics per turbine, split by date, and return the whole table.
+
+    Stragglers keep coming for dates that are stored already. So the few columns behind the statistics are kept in the
+    table's `_readings` folder, and a date that gets new readings is condensed again from all of its own. Readings may
+    come in any portions, and more than once. Once a date's `_readings` are expired, it can no longer be revised.
+    """
+    folder = Folder(readings.sparkSession, path)
+    kept = ("reading_id", "turbine_id", "timestamp_text", *MAIN_SIGNALS, utc_date("event_time").alias("window_date"))
+    incoming = timed(readings.where(present("turbine_id"))).select(*kept)
+    dates = materialized(incoming.select("window_date").distinct())
+    sources = PartitionedTable(folder / "_readings", incoming.schema, "window_date")
+    earlier = sources.partitions_touched_by(dates)
+    if expired := sources.names_touched_by(dates).intersection(folder.names()).difference(sources.folder.names()):
+        raise ValueError(f"{path} no longer has the readings behind {', '.join(sorted(expired))}; leave those dates out")
+    sources.replace(earlier.unionByName(incoming.join(earlier, "reading_id", "left_anti")))
+
+    statistics = window_statistics(sources.partitions_touched_by(dates)).withColumn("window_date", utc_date("window_start"))
+    table = PartitionedTable(folder, statistics.schema, "window_date")
     return table.replace(statistics.hint("rebalance", "window_date")).read()
 
 

@@ -9,7 +9,7 @@ from rotorlens.functions.times import MINUTE, window_start
 from rotorlens.operators.readings import MAX_HOLD_MS, timed_once_by, timeline
 from rotorlens.schemas import POWER, TEMPERATURE, VIBRATION, WIND
 
-_SIGNALS = ("status", WIND, POWER, VIBRATION, TEMPERATURE)
+MAIN_SIGNALS = ("status", WIND, POWER, VIBRATION, TEMPERATURE)
 
 
 def resample(readings: DataFrame, step_ms: int = 10_000, max_age_ms: int = MAX_HOLD_MS) -> DataFrame:
@@ -17,15 +17,15 @@ def resample(readings: DataFrame, step_ms: int = 10_000, max_age_ms: int = MAX_H
     start = F.unix_millis("event_time")
     first_tick = start + F.pmod(-start, F.lit(step_ms))
     last_instant = F.least(F.unix_millis("next_time"), start + max_age_ms) - 1
-    current = timeline(readings, *_SIGNALS).with_next(next_time="event_time").rows.where(first_tick <= last_instant)
+    current = timeline(readings, *MAIN_SIGNALS).with_next(next_time="event_time").rows.where(first_tick <= last_instant)
     ticks = current.withColumn("tick", F.explode(F.sequence(first_tick, last_instant, F.lit(step_ms))))
-    return ticks.select("turbine_id", F.timestamp_millis("tick").alias("grid_time"), "reading_id", *_SIGNALS)
+    return ticks.select("turbine_id", F.timestamp_millis("tick").alias("grid_time"), "reading_id", *MAIN_SIGNALS)
 
 
 def window_statistics(readings: DataFrame, seconds: int = 10 * MINUTE) -> DataFrame:
     """Per turbine and window of event time: means and extremes of the main signals, and the commonest status."""
     window = window_start("event_time", seconds).alias("window_start")
-    placed = timed_once_by("turbine_id", readings.where(present("turbine_id")), window, *_SIGNALS)
+    placed = timed_once_by("turbine_id", readings.where(present("turbine_id")), window, *MAIN_SIGNALS)
     averaged = {"wind": F.col(WIND), "power": F.col(POWER), "squared_vibration": F.col(VIBRATION) * F.col(VIBRATION)}
     per_status = placed.agg(
         F.count("*").alias("count"),

@@ -28,11 +28,15 @@ class PartitionedTable:
     def read(self) -> DataFrame:
         return self.folder.read(self.schema)
 
+    def names_touched_by(self, changes: DataFrame) -> set[str]:
+        """The folder names of the partitions that occur in `changes`, stored or not."""
+        values = changes.select(changes[self.partition].cast("string")).distinct().collect()
+        return {f"{self.partition}={value}" for (value,) in values}
+
     def partitions_touched_by(self, changes: DataFrame) -> DataFrame:
         """The stored rows of the partitions that occur in `changes`; no other partition is listed or opened."""
         self.recover()
-        values = changes.select(changes[self.partition].cast("string")).distinct().collect()
-        touched = {f"{self.partition}={value}" for (value,) in values}.intersection(self.folder.names())
+        touched = self.names_touched_by(changes).intersection(self.folder.names())
         reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.create().path)
         return reader.parquet(*(f"{self.folder.path}/{name}" for name in sorted(touched)))
 

@@ -115,6 +115,18 @@ def test_window_statistics_are_split_by_utc_date(tables, tmp_path):
     assert days == ["2000-01-01", "2026-02-28", "2026-03-01"]
 
 
+def test_condensing_in_overlapping_portions_never_shrinks_a_date(spark, tmp_path):
+    first_day = [reading(number, number, **{POWER: 10.0}) for number in range(3)]
+    second_day = [reading(3, NEXT_DAY), reading(4, 5, arrived_at=at(NEXT_DAY), **{POWER: 50.0}), first_day[0]]
+    for portion in (first_day, second_day, second_day):
+        table = store_window_statistics(frame(spark, TURBINE_SIGNALS, portion), str(tmp_path / "table"))
+    assert rows(table.select("window_start", "readings", "power_mean")) == [(at(0), 4, 20.0), (at(NEXT_DAY), 1, None)]
+
+    table.write.partitionBy("window_date").parquet(str(tmp_path / "expired"))
+    with pytest.raises(ValueError, match="no longer has the readings"):
+        store_window_statistics(frame(spark, TURBINE_SIGNALS, second_day), str(tmp_path / "expired"))
+
+
 def test_each_reading_lands_in_exactly_one_table_with_its_values(tables, tmp_path):
     accepted, quarantined = quarantine(tables.readings, tables.fleet, tables.ranges, tmp_path / "validated")
     assert rows(accepted.select("verdict").distinct()) == [("accepted",)]
