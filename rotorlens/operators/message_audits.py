@@ -10,22 +10,26 @@ from rotorlens.functions.aggregates import sum_if
 from rotorlens.functions.evaluation import evaluated_once
 from rotorlens.functions.measurements import present
 from rotorlens.functions.payloads import entry_types, payload_shape, payload_text
-from rotorlens.operators.decoding import decode_readings, try_decode
+from rotorlens.operators.decoding import decode, decode_readings, try_decode
 from rotorlens.scale.series import Series
-from rotorlens.schemas import ARRIVAL_ORDER, PLACE, READING, subset
+from rotorlens.schemas import ARRIVAL_ORDER, PLACE, READING, TEXT, columns, subset
 from rotorlens.sources.scratch import checkpointed
 
 _BITS_PER_WORD = 64
 
+# The fields by which a feed's message says whom it is about, and when.
+_SUBJECTS = ("turbine_id", "farm_id")
+_TIMES = ("original_ts", "event_time_str", "window_start")
 
-def first_readings(messages: DataFrame, count: int, *columns: str) -> DataFrame:
+
+def first_readings(messages: DataFrame, count: int, *names: str) -> DataFrame:
     """The first readings to arrive, with their place and the given columns.
 
     The earliest messages are tried first, and nearly always hold enough; only otherwise is the whole log decoded.
     """
 
     def first_of(candidates: DataFrame) -> DataFrame:
-        return decode_readings(candidates, *columns).orderBy(*ARRIVAL_ORDER).limit(count).select(*PLACE, *columns)
+        return decode_readings(candidates, *names).orderBy(*ARRIVAL_ORDER).limit(count).select(*PLACE, *names)
 
     earliest = messages.select(F.unix_micros("arrived_at").alias("at")).orderBy("at").take(4 * count)
     cut = F.timestamp_micros(F.lit(earliest[-1].at if earliest else 0))
@@ -79,10 +83,12 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 def redeliveries(messages: DataFrame) -> DataFrame:
     """Per topic and payload that it holds more than once: the first one's place, and the number and time of the rest.
 
-    Only a digest of each payload is shuffled. Empty payloads are left out.
+    Equal bytes show a redelivery only if they parse and name a turbine or farm and a time; junk is alike by chance.
+    Only a digest of each payload is shuffled.
     """
-    filled = messages.where(F.octet_length("payload") > 0)
-    alike = filled.groupBy("topic", F.unhex(F.sha2("payload", 256))).agg(
+    decoded = decode(messages, StructType(columns(TEXT, *_SUBJECTS, *_TIMES)))
+    identified = decoded.where(F.coalesce(*_SUBJECTS).isNotNull() & F.coalesce(*_TIMES).isNotNull())
+    alike = identified.groupBy("topic", F.unhex(F.sha2("payload", 256))).agg(
         F.min(F.struct(*ARRIVAL_ORDER)).alias("first"),
         (F.count("*") - 1).alias("repeats"),
         F.max("arrived_at").alias("last_repeat_at"),
