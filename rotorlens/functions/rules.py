@@ -19,7 +19,7 @@ PythonRule = Callable[[str, float, float, str], bool]
 
 @dataclass(frozen=True)
 class SeverityRule:
-    """Grades a reading by the graver of its vibration (mm/s) and bearing temperature (°C)."""
+    """Grades a reading by the graver of its vibration (mm/s) and bearing temperature (°C). A limit may be infinite."""
 
     warning_vibration: float = 5.0
     warning_temperature: float = 60.0
@@ -32,7 +32,7 @@ class SeverityRule:
             (WARNING, self.warning_vibration, self.warning_temperature),
         )
         cases = " ".join(
-            f"WHEN {VIBRATION} > {vibration}D OR {TEMPERATURE} > {temperature}D THEN '{grade}'"
+            f"WHEN {VIBRATION} > double('{vibration}') OR {TEMPERATURE} > double('{temperature}') THEN '{grade}'"
             for grade, vibration, temperature in grades
         )
         return f"CASE {cases} ELSE '{NORMAL}' END"

@@ -1,17 +1,17 @@
 """Where each reader group stands in the message log, and what it has yet to read."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotorlens.functions.measurements import present
-from rotorlens.functions.times import MINUTE, window_start
+from rotorlens.functions.times import MINUTE
 from rotorlens.operators.decoding import try_decode
 from rotorlens.scale.lookup import lookup
-from rotorlens.scale.series import Series
+from rotorlens.scale.series import Series, lowest, total
 from rotorlens.schemas import CONSUMER_COMMITS, PLACE, READING, subset
-from rotorlens.sources.scratch import materialized
+from rotorlens.sources.scratch import checkpointed, materialized
 
 _UNKNOWN = "?"
+_BLOCK_OFFSETS = 1_024
 
 
 def positions(messages: DataFrame, commits: DataFrame) -> DataFrame:
@@ -28,29 +28,67 @@ def positions(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
 def lag(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Per group and partition: how many messages lie at or beyond its position, and when the oldest arrived."""
-    is_unread = F.col("next_offset").isNull() | (F.col("log_offset") >= F.col("next_offset"))
-    seen_by_group = lookup(messages, positions, ["partition_id"])
-    return seen_by_group.groupBy("group_id", "partition_id", "next_offset", "end_offset").agg(
-        F.count_if(is_unread).alias("unread"), F.min(F.when(is_unread, F.col("arrived_at"))).alias("oldest_unread_at")
-    )
+    marked = positions.withColumn("mark", _first_unread())
+    counted = marked.join(_messages_from(messages, marked), ["partition_id", "mark"])
+    return counted.select("group_id", "partition_id", "next_offset", "end_offset", "unread", "oldest_unread_at")
 
 
 def lag_history(messages: DataFrame, commits: DataFrame, seconds: int = MINUTE) -> DataFrame:
-    """How many offsets each group was behind at the end of each window in which a partition got messages.
+    """How many messages each group had yet to read in each partition, at the end of every window of the log.
 
-    A group is followed in a partition from its first commit there. Both inputs are reduced to a row per window first.
+    `unread` counts the messages from the group's `next_offset`, or from the start if it has none, up to the
+    partition's `end_offset` at that time. Holes and expired offsets do not count. Quiet windows have rows too.
     """
+
+    def window_of(instant: str) -> Column:
+        return F.floor(F.unix_seconds(instant) / seconds).alias("window")
+
     keys = ["group_id", "partition_id"]
-    ends = messages.groupBy("partition_id", window_start("arrived_at", seconds).alias("window_start")).agg(
-        (F.max("log_offset") + 1).alias("end_offset")
-    )
-    saved = commits.groupBy(*keys, window_start("committed_at", seconds).alias("window_start")).agg(
-        F.max_by("next_offset", F.struct("committed_at", "commit_id")).alias("next_offset")
+    ends = messages.groupBy("partition_id", window_of("arrived_at")).agg((F.max("log_offset") + 1).alias("end_offset"))
+    ends = materialized(ends)
+    first, last = (ends.agg(extreme("window")).scalar() for extreme in (F.min, F.max))
+    saved = commits.withColumn("window", F.greatest(window_of("committed_at"), first)).groupBy(*keys, "window")
+    saved = saved.agg(F.max_by("next_offset", F.struct("committed_at", "commit_id")).alias("next_offset"))
+    grid = positions(messages, commits).select(*keys, first.alias("first"), last.alias("last"))
+    grid = grid.select(*keys, F.explode(F.sequence("first", "last")).alias("window"))
+    known = grid.join(ends, ["partition_id", "window"], "left").join(saved, [*keys, "window"], "left")
+    so_far = Window.partitionBy(*keys).orderBy("window")
+    position, end = F.last("next_offset", ignorenulls=True).over(so_far), F.max("end_offset").over(so_far)
+    states = materialized(known.withColumns({"next_offset": position, "end_offset": end}))
+
+    bounds = F.stack(F.lit(2), _first_unread(), F.lit(1), F.greatest("end_offset", _first_unread()), F.lit(-1))
+    marked = states.select("*", bounds.alias("mark", "sign"))
+    counted = lookup(marked, materialized(_messages_from(messages, marked)), ["partition_id", "mark"])
+    start = F.timestamp_seconds(F.col("window") * seconds).alias("window_start")
+    unread = F.sum(F.col("sign") * F.col("unread")).alias("unread")
+    return counted.groupBy(*keys, start, "end_offset", "next_offset").agg(unread)
+
+
+def _first_unread() -> Column:
+    return F.coalesce("next_offset", F.lit(-(2**63)))
+
+
+def _messages_from(messages: DataFrame, marks: DataFrame) -> DataFrame:
+    """For each `partition_id` and `mark`: the messages at or beyond that offset, as `unread`, and `oldest_unread_at`.
+
+    Each message is counted once, however many marks there are: with its whole block of offsets, unless a mark falls
+    inside that block. The counts are then summed from the partition's end.
+    """
+
+    def block_of(offset: str) -> Column:
+        return F.col(offset).bitwiseAND(-_BLOCK_OFFSETS).alias("block")
+
+    marks = marks.select("partition_id", F.col("mark").alias("offset"), F.lit(False).alias("is_count")).distinct()
+    cut_blocks = materialized(marks.select("partition_id", block_of("offset"), F.lit(True).alias("is_cut")).distinct())
+    placed = lookup(messages.select("*", block_of("log_offset")), cut_blocks, ["partition_id", "block"], "left")
+    offset = F.when(F.col("is_cut"), F.col("log_offset")).otherwise(F.col("block")).alias("offset")
+    counts = placed.groupBy("partition_id", offset).agg(
+        F.count("*").alias("count"), F.min("arrived_at").alias("oldest"), F.lit(True).alias("is_count")
     )
-    windows = saved.select(*keys).distinct().join(ends, "partition_id").join(saved, [*keys, "window_start"], "full")
-    position = F.last("next_offset", ignorenulls=True).over(Window.partitionBy(*keys).orderBy("window_start"))
-    followed = windows.withColumn("next_offset", position).where(present("end_offset", "next_offset"))
-    return followed.withColumn("offsets_behind", F.greatest(F.col("end_offset") - F.col("next_offset"), F.lit(0)))
+    merged = checkpointed(counts.unionByName(marks, allowMissingColumns=True))
+    in_order = Series.of(merged, ["partition_id"], ["offset", "is_count"])
+    summed = in_order.from_here_on(unread=total("count"), oldest_unread_at=lowest("oldest")).rows.where("NOT is_count")
+    return summed.select("partition_id", F.col("offset").alias("mark"), "unread", "oldest_unread_at").fillna(0, "unread")
 
 
 def rewinds(commits: DataFrame) -> DataFrame:

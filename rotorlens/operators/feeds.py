@@ -37,9 +37,14 @@ def asset_events(readings: DataFrame) -> DataFrame:
     return stopped.withColumns({"event_time_str": F.col("timestamp_text"), "logged_at": cut_to_millis("arrived_at")})
 
 
-def power_by_arrival(readings: DataFrame, seconds: int = power_grid.WINDOW_SECONDS) -> DataFrame:
+def power_by_arrival(
+    readings: DataFrame, seconds: int = power_grid.WINDOW_SECONDS, slide_seconds: int | None = None
+) -> DataFrame:
     """Farm statistics per window of processing time, over the readings that carry any timestamp text."""
-    return power_grid.tumbling_statistics(readings.where(present("timestamp_text")), "arrived_at", seconds)
+    stamped = readings.where(present("timestamp_text"))
+    if slide_seconds:
+        return power_grid.sliding_statistics(stamped, "arrived_at", seconds, slide_seconds)
+    return power_grid.tumbling_statistics(stamped, "arrived_at", seconds)
 
 
 def vibration_alerts(readings: DataFrame, rule: AlertRule | PythonRule | Column = AlertRule()) -> DataFrame:
@@ -62,21 +67,23 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Feed:
-    """An output topic: the reading columns it needs, how its rows are made, and the column that dates a row."""
+    """An output topic: the reading columns it needs, how its rows are made, and the length of its windows, if any."""
 
     topic: str
     schema: StructType
     reads: tuple[str, ...]
     transform: Callable[[DataFrame], DataFrame]
-    clock: str = "arrived_at"
+    window_seconds: int | None = None
 
     @property
-    def is_windowed(self) -> bool:
-        return self.clock == "window_start"
+    def clock(self) -> str:
+        """The column that dates a row."""
+        return "window_start" if self.window_seconds else "arrived_at"
 
     def using(self, **parameters) -> "Feed":
-        """The same feed with another `rule`, or other window `seconds`."""
-        return replace(self, transform=partial(self.transform, **parameters))
+        """The same feed with another `rule`, or other window `seconds` and `slide_seconds`."""
+        window_seconds = parameters.get("seconds", self.window_seconds)
+        return replace(self, transform=partial(self.transform, **parameters), window_seconds=window_seconds)
 
     def rows(self, readings: DataFrame) -> DataFrame:
         """The feed's messages for these readings, as typed rows."""
@@ -88,6 +95,19 @@ _HEALTH = (WIND, ROTOR_SPEED, VIBRATION, TEMPERATURE, OIL_PRESSURE)
 
 CONDITION = Feed(schemas.CONDITION_TOPIC, schemas.CONDITION_FEED, (*_IDENTITY, *_HEALTH), condition_monitoring)
 ASSETS = Feed(schemas.ASSET_TOPIC, schemas.ASSET_FEED, (*_IDENTITY, WIND, POWER), asset_events)
-POWER_GRID = Feed(schemas.POWER_TOPIC, schemas.POWER_FEED, power_grid.INPUT_COLUMNS, power_by_arrival, "window_start")
+POWER_GRID = Feed(
+    schemas.POWER_TOPIC, schemas.POWER_FEED, power_grid.INPUT_COLUMNS, power_by_arrival, power_grid.WINDOW_SECONDS
+)
 ALERTS = Feed(schemas.ALERTS_TOPIC, schemas.ALERTS_FEED, (*_IDENTITY, *_HEALTH, POWER), vibration_alerts)
 FEEDS = (CONDITION, ASSETS, POWER_GRID, ALERTS)
+
+
+def feeds_with(
+    severity: SeverityRule = SeverityRule(),
+    alert_rule: AlertRule | PythonRule | Column = AlertRule(),
+    window_seconds: int = power_grid.WINDOW_SECONDS,
+    slide_seconds: int | None = None,
+) -> tuple[Feed, ...]:
+    """The four feeds under a user's own settings; those left out keep their usual values."""
+    windows = POWER_GRID.using(seconds=window_seconds, slide_seconds=slide_seconds)
+    return CONDITION.using(rule=severity), ASSETS, windows, ALERTS.using(rule=alert_rule)

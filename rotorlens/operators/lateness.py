@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rotorlens.functions.aggregates import sum_if
 from rotorlens.functions.measurements import present
 from rotorlens.functions.times import (
+    DAY,
     MICROS_PER_SECOND,
     MINUTE,
     micros_between,
@@ -21,29 +22,37 @@ from rotorlens.scale.by_key import ByKey
 from rotorlens.scale.lookup import lookup
 from rotorlens.scale.quantiles import percentile_position, value_counts, values_at
 from rotorlens.scale.series import Series, highest
-from rotorlens.sources.scratch import checkpointed
+from rotorlens.sources.scratch import materialized
 
 WATERMARK_DELAY_SECONDS = 5
 CANDIDATE_DELAYS = (0, 2, 5, 10, 30, 60, 300)
 
 
-def with_newest_earlier_event(readings: DataFrame) -> DataFrame:
-    """Add `newest_event`: the greatest event time among all readings that arrived strictly earlier.
+def with_newest_earlier_event(readings: DataFrame, *columns: str) -> DataFrame:
+    """Each reading once, with `event_time`, the given columns, and the `newest_event` of all that arrived before it.
 
-    The running maximum is taken over the instants of arrival, which grow with time and not with the fleet: first
-    within each minute, then over one row per minute.
+    The narrow rows are shuffled once, by second of arrival, and the running maximum is taken there. What came before
+    each second is found from one row per second, within each day and then over one row per day, and joined back.
     """
-    instants = readings.where(present("arrived_at")).groupBy("arrived_at").agg(F.max("event_time").alias("newest"))
-    instants = instants.withColumn("minute", window_start("arrived_at", MINUTE))
+    bucketed = readings.withColumn("second", F.unix_seconds("arrived_at"))
+    narrow = with_event_time(bucketed).select("event_time", "second", "arrived_at", "reading_id", *columns)
+    series = Series.of(narrow, ["second"], ["arrived_at", "reading_id"], drop_copies=True, census=bucketed)
 
     def newest_before(order: WindowSpec) -> Column:
         return F.max("newest").over(order.rowsBetween(Window.unboundedPreceding, -1))
 
-    minutes = instants.groupBy("minute").agg(F.max("newest").alias("newest"))
-    minutes = minutes.select("minute", newest_before(Window.orderBy("minute")).alias("before_minute"))
-    newest = F.greatest("before_minute", newest_before(Window.partitionBy("minute").orderBy("arrived_at")))
-    progress = instants.join(minutes, "minute", "left").select("arrived_at", newest.alias("newest_event"))
-    return lookup(readings, progress, ["arrived_at"])
+    # Taking the maximum of whole rows keeps Catalyst from pruning this branch, which can then reuse the shuffle.
+    seconds = series.agg(F.max(F.struct(*narrow.columns))["event_time"].alias("newest")).rows
+    seconds = seconds.withColumn("day", F.floor(F.col("second") / DAY))
+    days = seconds.groupBy("day").agg(F.max("newest").alias("newest"))
+    days = days.select("day", newest_before(Window.orderBy("day")).alias("before_day"))
+    carried = F.greatest("before_day", newest_before(Window.partitionBy("day").orderBy("second")))
+    carries = seconds.join(days, "day", "left").select("second", carried.alias("before_second"))
+
+    opens_instant = F.col("arrived_at") > F.col("previous_arrival")
+    series = series.before(earlier=highest("event_time"), previous_arrival=highest("arrived_at"))
+    marked = series.so_far(within_second=highest(F.when(opens_instant, F.col("earlier")))).join(carries, "left").rows
+    return marked.select(*narrow.columns, F.greatest("before_second", "within_second").alias("newest_event"))
 
 
 def late_readings(
@@ -61,9 +70,8 @@ def late_readings(
         .when(F.col("event_time") < watermark, "late")
         .otherwise("on_time")
     )
-    marked = with_newest_earlier_event(with_event_time(readings))
+    marked = with_newest_earlier_event(readings)
     marked = marked.withColumn("watermark", plus_seconds("newest_event", -delay_seconds))
-    marked = each_once(marked, "arrived_at", "event_time", "watermark")
     return marked.select("reading_id", "event_time", watermark, verdict.alias("verdict"))
 
 
@@ -73,8 +81,8 @@ def losses_by_delay(
     """For each watermark delay in seconds, the readings it would drop and the farm windows that would miss one."""
     window_end = plus_seconds(window_start("event_time", window_seconds), window_seconds)
     overdue = micros_between(window_end, "newest_event").alias("overdue")
-    marked = with_newest_earlier_event(timed(readings))
-    marked = each_once(marked, "arrived_at", "farm_id", window_end.alias("window_end"), overdue)
+    marked = with_newest_earlier_event(readings, "farm_id").where(present("event_time"))
+    marked = marked.select("farm_id", window_end.alias("window_end"), overdue)
     per_window = marked.groupBy("farm_id", "window_end").agg(
         F.count("*").alias("readings"),
         F.array(*(F.count_if(F.col("overdue") >= delay * MICROS_PER_SECOND) for delay in delays)).alias("dropped"),
@@ -135,26 +143,31 @@ def clock_offsets(readings: DataFrame, min_readings: int = 30) -> DataFrame:
 def link_outages(readings: DataFrame, quiet_seconds: int = MINUTE) -> DataFrame:
     """The stretches in which nothing arrived from a farm although its turbines went on taking readings.
 
-    `down_at` and `up_at` are the arrivals on either side. The `backlog` is the readings taken in between, at least
-    `quiet_seconds` before the link was back, that arrived afterwards; the last of them came at `caught_up_at`.
+    `down_at` and `up_at` are the arrivals on either side. It is an outage if a reading taken in between was held for
+    at least `quiet_seconds` before the link was back. The `backlog` is all the readings taken in between that arrived
+    afterwards; the last of them came at `caught_up_at`.
+
+    A gap is listed under each window of `quiet_seconds` that it touches, so a reading meets at most two gaps.
     """
     named = readings.where(present("farm_id"))
     heard = named.groupBy("farm_id", window_start("arrived_at", quiet_seconds)).agg(
         F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("down_at")
     )
     gaps = heard.withColumn("up_at", F.lead("first_at").over(Window.partitionBy("farm_id").orderBy("first_at")))
-    marks = gaps.where(F.col("up_at") > plus_seconds("down_at", quiet_seconds)).select(
-        "farm_id", F.col("down_at").alias("event_time"), F.struct("down_at", "up_at").alias("gap")
+
+    def window(instant: str) -> Column:
+        return F.floor(F.unix_seconds(instant) / quiet_seconds)
+
+    gaps = gaps.where(F.col("up_at") > plus_seconds("down_at", quiet_seconds)).select(
+        "farm_id", "down_at", "up_at", F.explode(F.sequence(window("down_at"), window("up_at"))).alias("window")
     )
-    held_until = plus_seconds("event_time", quiet_seconds)
-    delayed = timed(named).where(F.col("arrived_at") >= held_until)
-    delayed = each_once(delayed, "farm_id", "event_time", "arrived_at")
-    merged = checkpointed(delayed.unionByName(marks, allowMissingColumns=True))
-    placed = Series.of(merged, ["farm_id"], ["event_time", "reading_id"]).so_far(outage=highest("gap")).rows
-    backlog = placed.where(F.col("outage.up_at").between(held_until, F.col("arrived_at")))
-    return backlog.groupBy("farm_id", "outage.down_at", "outage.up_at").agg(
-        F.count("*").alias("backlog"), F.max("arrived_at").alias("caught_up_at")
+    placed = lookup(timed(named).withColumn("window", window("event_time")), materialized(gaps), ["farm_id", "window"])
+    is_held = F.col("event_time").between(F.col("down_at"), F.col("up_at")) & (F.col("arrived_at") >= F.col("up_at"))
+    held = each_once(placed.where(is_held), "farm_id", "down_at", "up_at", "event_time", "arrived_at")
+    outages = held.groupBy("farm_id", "down_at", "up_at").agg(
+        F.count("*").alias("backlog"), F.max("arrived_at").alias("caught_up_at"), F.min("event_time").alias("oldest")
     )
+    return outages.where(plus_seconds("oldest", quiet_seconds) <= F.col("up_at")).drop("oldest")
 
 
 def _delay_counts(readings: DataFrame, key: str) -> ByKey:

@@ -4,8 +4,10 @@ A turbine may have very many readings and many periods, so nothing here pairs th
 ends are merged into the turbine's timeline as marks, and one ordered scan answers for all of them.
 """
 
-from collections.abc import Sequence
+import heapq
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,14 @@ def outside_maintenance(
     return merged.where(F.col("is_row") & (F.coalesce("open_periods", F.lit(0)) == 0)).select(*rows.columns)
 
 
+def with_covering_period(rows: DataFrame, periods: DataFrame, clock: str, identity: Sequence[str]) -> DataFrame:
+    """The distinct rows, each with the lowest `period_id` that covers its turbine at its `clock`, or null."""
+    change = F.when(~F.col("is_row"), F.struct("at", "period_id", "lowest_open"))
+    census = rows.select("turbine_id").union(_boundaries(periods).select("turbine_id"))
+    merged = _merged(rows, _lowest_open_periods(periods), clock, identity, census).so_far(last=highest(change)).rows
+    return merged.where("is_row").select(*rows.columns, F.col("last.lowest_open").alias("period_id"))
+
+
 def unsuppressed_alerts(readings: DataFrame, periods: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
     """The alerting readings whose event time falls outside their turbine's scheduled maintenance."""
     alerting = readings.where(rule.column())
@@ -83,11 +93,36 @@ def _boundaries(periods: DataFrame) -> DataFrame:
     return covering.select("turbine_id", "period_id", F.inline(F.array(*marks)))
 
 
+def _lowest_open_periods(periods: DataFrame) -> DataFrame:
+    """Each boundary with the `lowest_open` period after it, by one sweep that holds only a turbine's open periods."""
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begun, ended = [], set()
+        for batch in batches:
+            lowest_open = []
+            for period, step in zip(batch["period_id"].to_pylist(), batch["step"].to_pylist()):
+                if step > 0:
+                    heapq.heappush(begun, period)
+                else:
+                    ended.add(period)
+                while begun and begun[0] in ended:
+                    ended.remove(heapq.heappop(begun))
+                lowest_open.append(begun[0] if begun else None)
+            yield batch.append_column("lowest_open", pa.array(lowest_open, pa.int64()))
+
+    marks = _boundaries(periods).repartition("turbine_id").distinct().sortWithinPartitions("turbine_id", "at", "period_id")
+    return marks.mapInArrow(sweep, f"{marks.schema.toNullable().toDDL()}, lowest_open long")
+
+
 def _with_marks(
     rows: DataFrame, marks: DataFrame, clock: str, identity: Sequence[str], census: DataFrame | None
 ) -> Series:
+    census = (rows if census is None else census).select("turbine_id").union(marks.select("turbine_id"))
+    return _merged(rows, marks, clock, identity, census)
+
+
+def _merged(rows: DataFrame, marks: DataFrame, clock: str, identity: Sequence[str], census: DataFrame) -> Series:
     """Each turbine's distinct rows and marks in time order. A mark takes effect before the rows of its instant."""
     placed = rows.withColumns({"at": F.unix_micros(clock), "is_row": F.lit(True)})
     merged = placed.unionByName(marks.withColumn("is_row", F.lit(False)), allowMissingColumns=True)
-    census = (rows if census is None else census).select("turbine_id").union(marks.select("turbine_id"))
     return Series.of(merged, ["turbine_id"], ["at", "is_row", "period_id", *identity], drop_copies=True, census=census)

@@ -1,10 +1,16 @@
 """Alerts in context: maintenance, paging, incidents, and how good the limits are."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rotorlens.operators import health, maintenance
 from rotorlens.plans import replay
+from rotorlens.sources.scratch import new_folder
 from rotorlens.sources.tables import Tables
+from rotorlens.streaming.job import catch_up
+from rotorlens.streaming.schedule import start_alert_screening
 from rotorlens.streaming.trackers import AlertDispatch, FaultWarnings
 from rotorlens.streaming.tracking import start_tracking
 from rotorlens.streaming.windows import start_alert_incidents
@@ -31,17 +37,36 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_dispatch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page operators on live alerts, outside maintenance and at most once per turbine in five minutes."""
     tables = Tables(spark, data_dir)
-    with replay.in_arrival_order(tables) as job:
-        return start_tracking(job, AlertDispatch(tables.fleet, tables.maintenance)).finish()
+    job = replay.whole_log(tables)
+    return start_tracking(job, AlertDispatch(tables.fleet, tables.current_maintenance)).finish()
+
+
+def schedule_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold back live alerts by a schedule in which the work not yet begun is booked only halfway through the log."""
+    tables = Tables(spark, data_dir)
+    early, late = replay.halves(tables.messages)
+    has_begun = F.coalesce(F.col("starts_at") <= tables.messages.agg(F.min("arrived_at")).scalar(), F.lit(False))
+    schedule = new_folder(spark, "schedule")
+    tables.maintenance.where(has_begun).write.parquet(schedule)
+    with replay.temporary_log(tables) as log:
+        running = start_alert_screening(replace(replay.job_on(tables, log.append(early)), every="0 seconds"), schedule)
+        try:
+            catch_up(running.query)
+            tables.maintenance.where(~has_begun).write.mode("append").parquet(schedule)
+            log.append(late)
+            catch_up(running.query)
+        finally:
+            running.query.stop()
+    return running.read()
 
 
 def alert_incidents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each turbine's live alerts into incidents that end after a quiet minute."""
-    with replay.in_arrival_order(Tables(spark, data_dir)) as job:
-        return start_alert_incidents(job).finish()
+    job = replay.whole_log(Tables(spark, data_dir))
+    return start_alert_incidents(job).finish()
 
 
 def alerts_before_faults_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each live fault how many alerts preceded it within two minutes."""
-    with replay.in_arrival_order(Tables(spark, data_dir)) as job:
-        return start_tracking(job, FaultWarnings()).finish()
+    job = replay.whole_log(Tables(spark, data_dir))
+    return start_tracking(job, FaultWarnings()).finish()

@@ -26,8 +26,8 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_transitions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each change of status as it arrives, ignoring stale readings."""
-    with replay.in_arrival_order(Tables(spark, data_dir)) as job:
-        return start_tracking(job, StatusChanges()).finish()
+    job = replay.whole_log(Tables(spark, data_dir))
+    return start_tracking(job, StatusChanges()).finish()
 
 
 def status_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,14 +53,14 @@ def maintenance_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turbine_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a control-room table of every turbine's newest reading and severity; return its final state."""
-    return start_turbine_state(replay.in_any_order(Tables(spark, data_dir))).finish()
+    return start_turbine_state(replay.whole_log(Tables(spark, data_dir))).finish()
 
 
 def silent_turbines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notice when a registered turbine stops reporting for over a minute, and when it comes back."""
     tables = Tables(spark, data_dir)
-    with replay.in_arrival_order(tables) as job:
-        return start_tracking(job, Silences(tables.fleet)).finish()
+    job = replay.whole_log(tables)
+    return start_tracking(job, Silences(tables.fleet)).finish()
 
 
 def active_turbines_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,8 +45,8 @@ def baseline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_anomalies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag live vibration that stands out from the same turbine's previous 30 readings."""
     tables = Tables(spark, data_dir)
-    with replay.in_arrival_order(tables) as job:
-        return start_tracking(job, RollingBaseline(tables.ranges)).finish()
+    job = replay.whole_log(tables)
+    return start_tracking(job, RollingBaseline(tables.ranges)).finish()
 
 
 def historical_baseline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def historical_baseline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     baselines_path = new_folder(spark, "baselines")
     vibration.long_run_baselines(tables.plausible_readings).write.parquet(baselines_path)
-    return start_baseline_check(replay.in_any_order(tables), baselines_path, tables.ranges).finish()
+    return start_baseline_check(replay.whole_log(tables), baselines_path, tables.ranges).finish()
 
 
 def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,27 @@
 """The four feeds, from raw messages or the archive to their written output."""
 
-from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
+import math
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import reduce
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorlens.functions import payloads
-from rotorlens.functions.rules import AlertRule, PythonRule, register_rules
+from rotorlens.functions.rules import AlertRule, PythonRule, SeverityRule, register_rules
 from rotorlens.functions.times import window_start
 from rotorlens.jobs.backfill import backfill
-from rotorlens.operators.feeds import ALERTS, ASSETS, CONDITION, FEEDS, POWER_GRID, Feed
+from rotorlens.operators.feeds import ALERTS, ASSETS, CONDITION, FEEDS, POWER_GRID, feeds_with
 from rotorlens.operators.power_grid import WINDOW_SECONDS
 from rotorlens.plans import replay
-from rotorlens.schemas import SIGNALS_TOPIC
-from rotorlens.sources.scratch import new_folder
+from rotorlens.schemas import MAINTENANCE, SIGNALS_TOPIC
+from rotorlens.sources.message_log import MessageLog
+from rotorlens.sources.scratch import lasting_folder, new_folder
 from rotorlens.sources.tables import Tables
-from rotorlens.streaming.feeds import start_feed, start_feeds
-from rotorlens.streaming.job import Job, await_all
+from rotorlens.streaming.feeds import run_feeds, run_feeds_on_table, start_feed
+from rotorlens.streaming.job import Job
 
 # The `host:port` of the broker that `live_broker_feeds` uses.
 BROKER_SETTING = "spark.rotorlens.broker"
@@ -27,48 +29,74 @@ BROKER_SETTING = "spark.rotorlens.broker"
 
 def condition_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every raw message normal, warning or critical; return the published feed."""
-    return start_feed(replay.in_any_order(Tables(spark, data_dir)), CONDITION).finish()
+    return start_feed(replay.whole_log(Tables(spark, data_dir)), CONDITION).finish()
 
 
 def asset_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward every reading of a turbine that is not running; return the published feed."""
-    return start_feed(replay.in_any_order(Tables(spark, data_dir)), ASSETS).finish()
+    return start_feed(replay.whole_log(Tables(spark, data_dir)), ASSETS).finish()
 
 
 def power_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each farm per 30 seconds of processing time; return the published feed."""
-    with replay.in_arrival_order(Tables(spark, data_dir)) as job:
-        return start_feed(job, POWER_GRID).finish()
+    job = replay.whole_log(Tables(spark, data_dir))
+    return start_feed(job, POWER_GRID).finish()
 
 
 def vibration_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on every raw reading that trips the vibration rule; return the published feed."""
-    return start_feed(replay.in_any_order(Tables(spark, data_dir)), ALERTS).finish()
+    return start_feed(replay.whole_log(Tables(spark, data_dir)), ALERTS).finish()
 
 
 def fan_out_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the four feeds side by side on one log, and count what each received per farm."""
-    with replay.in_arrival_order(Tables(spark, data_dir)) as job:
-        written = _run(job)
+    job = replay.whole_log(Tables(spark, data_dir))
+    written = run_feeds(job)
     return _by_topic(written, "farm_id").groupBy("topic", "farm_id").agg(F.count("*").alias("messages"))
 
 
+def finite_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archive into a new log, run the four feeds to its end and last window, and count what each received."""
+    tables = Tables(spark, data_dir)
+    written = run_feeds_on_table(replay.job_on(tables, MessageLog(spark, new_folder(spark, "log"))), tables.readings)
+    messages = _by_topic(written, "farm_id", "turbine_count", "window_end").groupBy("topic", "farm_id")
+    return messages.agg(F.count("*").alias("messages"), _readings_behind(), F.max("window_end").alias("last_window_end"))
+
+
+def user_settings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live feeds with other severity limits, a Python alert rule and sliding windows, and count their output.
+
+    It shows what `python -m rotorlens feeds` takes as `--rule`, `--window`, `--slide` and the four limits.
+    """
+
+    def shakes_or_runs_hot(turbine_id: str, vibration: float, temperature: float, status: str) -> bool:
+        return status != MAINTENANCE and (vibration > 5 or temperature > 65)
+
+    severity = SeverityRule(
+        warning_vibration=math.inf, warning_temperature=70, critical_vibration=5, critical_temperature=math.inf
+    )
+    feeds = feeds_with(severity, shakes_or_runs_hot, window_seconds=120, slide_seconds=30)
+    written = run_feeds(replay.whole_log(Tables(spark, data_dir)), [feed for feed in feeds if feed is not ASSETS])
+    keys = ("farm_id", "turbine_id", "severity", "window_start")
+    return _by_topic(written, *keys, "turbine_count").groupBy("topic", *keys).agg(_readings_behind())
+
+
 def crash_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a stateless and a windowed feed halfway, let the rest pile up, restart, and compare their output.
 
-    The window in progress at the stop is restored from saved state, and the backlog is worked off in several
-    micro-batches. Nothing was lost or repeated if `graded` equals `turbine_count` in every row.
+    The window in progress at the stop is restored from saved state. Nothing was lost or repeated if `graded` equals
+    `turbine_count` in every row.
     """
     tables = Tables(spark, data_dir)
     early, late = replay.halves(tables.messages)
-    with replay.temporary_log(tables, files_per_batch=max(spark.sparkContext.defaultParallelism // 2, 1)) as log:
+    with replay.temporary_log(tables) as log:
         job, feeds = replay.job_on(tables, log), (CONDITION, POWER_GRID)
         log.append(early)
-        _run(job, feeds)
+        run_feeds(job, feeds)
         log.append(late, close=True)
-        _run(job, feeds)
+        run_feeds(job, feeds)
         # One more restart, with nothing new to read, must add nothing.
-        written = _run(job, feeds)
+        written = run_feeds(job, feeds)
 
     grades = written[CONDITION.topic].where(F.col("original_ts").isNotNull())
     window = window_start("processed_at", WINDOW_SECONDS).alias("window_start")
@@ -81,18 +109,17 @@ def crash_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_broker_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the four feeds on the real clock until they have caught up, and count the messages in each.
 
-    They read from and write to the Kafka broker in `spark.rotorlens.broker`, where the power-grid window that is
-    still open at the end stays unpublished; `python -m rotorlens feeds --every` keeps them running instead. Without
-    a broker this is a rehearsal on the stored log and folders. `transport` says which it was.
+    They read from and write to the Kafka broker in `spark.rotorlens.broker`, publish the last power-grid window, and
+    save their positions under `spark.checkpoint.dir`, so that the next call goes on from there. Without a broker this
+    is a rehearsal on the stored log and folders. `transport` says which it was.
     """
     broker = spark.conf.get(BROKER_SETTING, None)
     if broker:
-        topics = Job(spark, f"kafka://{broker}/{SIGNALS_TOPIC}", f"kafka://{broker}", new_folder(spark, "progress"))
-        transport = nullcontext(topics)
+        progress = lasting_folder(spark, f"feeds-{quote(broker).replace('%', '-')}")
+        job = Job(spark, f"kafka://{broker}/{SIGNALS_TOPIC}", f"kafka://{broker}", progress)
     else:
-        transport = replay.in_arrival_order(Tables(spark, data_dir))
-    with transport as job:
-        messages = _by_topic(_run(replace(job, real_clock=True)), "farm_id")
+        job = replay.whole_log(Tables(spark, data_dir))
+    messages = _by_topic(run_feeds(replace(job, real_clock=True)), "farm_id")
     counts = messages.groupBy("topic").agg(F.count("*").alias("messages"), F.count_distinct("farm_id").alias("farms"))
     return counts.withColumn("transport", F.lit("kafka" if broker else "folders"))
 
@@ -156,12 +183,12 @@ def named_rules_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _run(job: Job, feeds: Sequence[Feed] = FEEDS) -> dict[str, DataFrame]:
-    running = start_feeds(job, feeds)
-    await_all(running.values())
-    return {topic: each.read() for topic, each in running.items()}
+def _by_topic(tables: Mapping[str, DataFrame], *columns: str) -> DataFrame:
+    """Those columns of all the feeds; a feed that lacks one has null."""
+    labelled = (table.withColumn("topic", F.lit(topic)) for topic, table in tables.items())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled).select("topic", *columns)
 
 
-def _by_topic(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
-    labelled = (table.select(F.lit(topic).alias("topic"), column) for topic, table in tables.items())
-    return reduce(DataFrame.union, labelled)
+def _readings_behind() -> Column:
+    """A power-grid message stands for `turbine_count` readings, and any other for one."""
+    return F.sum(F.coalesce("turbine_count", F.lit(1))).alias("readings")

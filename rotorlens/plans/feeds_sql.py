@@ -34,6 +34,25 @@ VIBRATION_ALERTS_JOB = f"WITH {LOG} SELECT {_ALERT_COLUMNS} FROM live WHERE {IS_
 
 FAN_OUT_JOB = f"WITH {LOG} SELECT topic, farm_id, count(*) AS messages FROM ({_feed_messages('live')}) GROUP BY ALL"
 
+FINITE_RUN_JOB = f"""WITH {ARCHIVE}
+SELECT topic, farm_id, count(*) AS messages, count(*) AS readings, NULL::TIMESTAMP AS last_window_end
+FROM ({_feed_messages("readings")}) WHERE topic <> 'power-grid' GROUP BY ALL
+UNION ALL SELECT 'power-grid', farm_id, count(*), sum(turbine_count)::BIGINT, max(window_end)
+FROM ({_arrival_windows("readings")}) GROUP BY ALL"""
+
+USER_SETTINGS_JOB = f"""WITH {LOG}
+SELECT topic, farm_id, turbine_id, severity, window_start, count(*) AS readings FROM (
+    SELECT 'condition-monitoring' AS topic, farm_id, turbine_id,
+        CASE WHEN vibration > 5 THEN 'critical' WHEN temperature > 70 THEN 'warning' ELSE 'normal' END AS severity
+    FROM live
+    UNION ALL BY NAME SELECT 'alerts' AS topic, farm_id, turbine_id FROM live
+    WHERE turbine_id IS NOT NULL AND vibration + temperature IS NOT NULL AND status <> 'maintenance'
+        AND (vibration > 5 OR temperature > 65)
+    UNION ALL BY NAME SELECT 'power-grid' AS topic, farm_id,
+        {_ARRIVAL_WINDOW} - to_seconds(unnest([0, 30, 60, 90])) AS window_start
+    FROM live WHERE timestamp_text IS NOT NULL
+) GROUP BY ALL"""
+
 CRASH_RECOVERY_JOB = f"""WITH {LOG}
 SELECT farm_id, window_start, total_power_kw, turbine_count, turbine_count AS graded
 FROM ({_arrival_windows('live')})"""

@@ -1,10 +1,13 @@
 """Models learned from the archive, applied to held-out or live readings."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorlens.models import bearing_life, bearing_temperature, multisignal
 from rotorlens.models.bearing_fault import BearingFaultModel, labelled_readings
+from rotorlens.models.bearing_survival import survival_curves
 from rotorlens.models.learned_curve import LearnedPowerCurve
 from rotorlens.models.load_forecast import LoadForecast, minute_loads
 from rotorlens.models.regimes import Regimes, operating_points
@@ -32,7 +35,7 @@ def model_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     model_path = new_folder(spark, "model")
     BearingFaultModel.fit(labelled_readings(tables.plausible_readings, tables.reviews)).save(Folder(spark, model_path))
-    return start_fault_scoring(replay.in_any_order(tables), model_path, tables.ranges).finish()
+    return start_fault_scoring(replay.whole_log(tables), model_path, tables.ranges).finish()
 
 
 def bearing_temperature_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +80,10 @@ def remaining_bearing_life(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each worn bearing will last, and whether bearing work is booked in time."""
     tables = Tables(spark, data_dir)
     return bearing_life.remaining_life(tables.plausible_readings, tables.fleet, tables.maintenance)
+
+
+def bearing_survival(
+    spark: SparkSession, data_dir: str, observed_until: datetime = datetime(2026, 2, 28, 22, tzinfo=UTC)
+) -> DataFrame:
+    """The share of bearings that survives to each age, per position and design."""
+    return survival_curves(Tables(spark, data_dir).bearings, observed_until)

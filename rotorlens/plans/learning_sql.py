@@ -25,3 +25,18 @@ models AS (
 SELECT partition_id, log_offset, turbine_id, bearing_temp_celsius, a + b * power + c * rotor_rpm AS predicted_temp, rmse
 FROM plausible_live JOIN models USING (turbine_id)
 WHERE status = 'running' AND temperature > predicted_temp + 3 * rmse + 1e-6"""
+
+BEARING_SURVIVAL = """
+WITH lives AS (
+    SELECT bearing_position, design, epoch_us(TIMESTAMP '2026-02-28 22:00:00') AS stop,
+        least(epoch_us(removed_at), stop) - epoch_us(installed_at) AS life, life // 86400000000 AS age_days,
+        epoch_us(removed_at) <= stop AND removal_reason = 'failure' AS failed
+    FROM bearings WHERE life > 0
+),
+steps AS (
+    SELECT bearing_position, design, age_days, at_risk, count(*) AS failures
+    FROM (SELECT *, count(*) OVER (PARTITION BY bearing_position, design ORDER BY age_days DESC) AS at_risk FROM lives)
+    WHERE failed GROUP BY ALL
+)
+SELECT *, product(1 - failures / at_risk) OVER (PARTITION BY bearing_position, design ORDER BY age_days) AS survival
+FROM steps"""

@@ -15,6 +15,7 @@ from rotorlens.sources.message_log import LATEST
 from rotorlens.sources.scratch import new_folder
 from rotorlens.sources.tables import Tables
 from rotorlens.streaming.feeds import start_copy
+from rotorlens.streaming.signal_groups import start_signal_groups
 from rotorlens.streaming.windows import start_deduplication
 
 
@@ -39,10 +40,15 @@ def publish_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select("reading_id", "message_key", "partition_id", F.col("payload").cast("string"))
 
 
+def signal_group_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the raw log into a keyed topic per group of signals; return the messages of all four."""
+    return start_signal_groups(replay.whole_log(Tables(spark, data_dir))).finish()
+
+
 def dedupe_signals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each live reading once, dropping the copies that a gateway sent again within the hour."""
-    with replay.in_arrival_order(Tables(spark, data_dir)) as job:
-        return start_deduplication(job).finish()
+    job = replay.whole_log(Tables(spark, data_dir))
+    return start_deduplication(job).finish()
 
 
 def unparseable_messages(spark: SparkSession, data_dir: str) -> DataFrame:

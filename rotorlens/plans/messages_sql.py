@@ -73,17 +73,28 @@ SELECT group_id, partition_id, next_offset, end_offset,
     min(arrived_at) FILTER (coalesce(log_offset >= next_offset, true)) AS oldest_unread_at
 FROM seen GROUP BY ALL"""
 
-CONSUMER_LAG_HISTORY = f"""WITH {LOG}
-SELECT group_id, partition_id, window_start, end_offset, next_offset,
-    greatest(end_offset - next_offset, 0) AS offsets_behind
-FROM (
-    SELECT partition_id, date_trunc('minute', arrived_at) AS window_start, max(log_offset) + 1 AS end_offset
-    FROM texts WHERE topic = 'turbine-signals' GROUP BY ALL
-) JOIN consumer_commits USING (partition_id)
-WHERE epoch_us(committed_at) < epoch_us(window_start + INTERVAL 1 MINUTE)
-QUALIFY row_number() OVER (
-    PARTITION BY group_id, partition_id, window_start ORDER BY committed_at DESC, commit_id DESC
-) = 1"""
+CONSUMER_LAG_HISTORY = """
+WITH raw AS (
+    SELECT partition_id, log_offset, date_trunc('minute', make_timestamp(epoch_us(arrived_at))) AS minute
+    FROM signal_messages
+),
+states AS (
+    SELECT *,
+        (SELECT max(log_offset) + 1 FROM raw WHERE partition_id = p.partition_id AND minute <= window_start) AS end_offset,
+        (
+            SELECT next_offset FROM consumer_commits
+            WHERE group_id = g.group_id AND partition_id = p.partition_id
+                AND epoch_us(committed_at) < epoch_us(window_start + INTERVAL 1 MINUTE)
+            ORDER BY committed_at DESC, commit_id DESC LIMIT 1
+        ) AS next_offset
+    FROM (SELECT DISTINCT group_id FROM consumer_commits) g, (SELECT DISTINCT partition_id FROM raw) p,
+        (SELECT unnest(generate_series(min(minute), max(minute), INTERVAL 1 MINUTE)) AS window_start FROM raw)
+)
+SELECT *, (
+    SELECT count(*) FROM raw
+    WHERE partition_id = states.partition_id AND log_offset < end_offset AND coalesce(log_offset >= next_offset, true)
+) AS unread
+FROM states"""
 
 CONSUMER_REWINDS = """
 SELECT * REPLACE (make_timestamp(epoch_us(committed_at)) AS committed_at),
@@ -102,3 +113,15 @@ SELECT partition_id, count(*) AS messages, min(log_offset) AS first_offset, max(
 FROM signal_messages
 WHERE 2 * epoch_us(arrived_at) > (SELECT epoch_us(min(arrived_at)) + epoch_us(max(arrived_at)) FROM signal_messages)
 GROUP BY partition_id"""
+
+SIGNAL_GROUP_TOPICS_JOB = f"""WITH {LOG}
+SELECT topic, partition_id AS source_partition, log_offset AS source_offset, turbine_id AS message_key,
+    turbine_id, farm_id, timestamp_text,
+    if(topic = 'environmental', COLUMNS('^wind_'), NULL),
+    if(topic = 'mechanical', COLUMNS('^rotor_'), NULL),
+    if(topic = 'electrical', COLUMNS('active_power_'), NULL),
+    if(topic = 'mechanical', COLUMNS('^(nacelle|bearing|oil)_'), NULL),
+    if(topic = 'electrical', COLUMNS('^grid_'), NULL),
+    if(topic = 'mechanical', COLUMNS('^yaw_'), NULL),
+    if(topic = 'operational', status, NULL) AS status
+FROM (SELECT *, unnest(['environmental', 'mechanical', 'electrical', 'operational']) AS topic FROM decoded)"""

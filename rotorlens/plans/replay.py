@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,25 +23,18 @@ def job_on(tables: Tables, log: MessageLog, start: str = EARLIEST) -> Job:
 
 
 @contextmanager
-def temporary_log(tables: Tables, files_per_batch: int | None = None) -> Iterator[MessageLog]:
+def temporary_log(tables: Tables) -> Iterator[MessageLog]:
     """An empty log that is removed after the block. What jobs wrote from it stays."""
     folder = OwnFolder(Folder(tables.spark, new_folder(tables.spark, "log")))
     try:
-        yield MessageLog(tables.spark, folder.path, files_per_batch)
+        yield MessageLog(tables.spark, folder.path)
     finally:
         folder.remove()
 
 
-def in_any_order(tables: Tables) -> Job:
-    """Stream the table's own files, for a job whose result does not depend on their order."""
-    return job_on(tables, MessageLog(tables.spark, tables.path("signal_messages"), any_order=True))
-
-
-@contextmanager
-def in_arrival_order(tables: Tables) -> Iterator[Job]:
-    """Stream a temporary sorted copy of the table, closed so that the last windows end."""
-    with temporary_log(tables) as log:
-        yield job_on(tables, log.append(tables.messages, close=True))
+def whole_log(tables: Tables) -> Job:
+    """A job that streams the table's own files, and takes them to be all its input."""
+    return replace(job_on(tables, MessageLog(tables.spark, tables.path("signal_messages"))), end_of_input=True)
 
 
 def halves(messages: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -12,9 +12,18 @@ progress AS (
     FROM readings
 )"""
 
+# The live readings, each with the watermark that the ten-minute spans of arrival before its own have set.
+_SPANS = f"""
+spans AS (
+    SELECT *, coalesce(max(event_time) OVER (
+        ORDER BY epoch({floor_time("arrived_at", 600)}) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) - INTERVAL 5 SECOND, '-infinity') AS watermark
+    FROM live WHERE event_time IS NOT NULL
+)"""
+
 
-def _sliding_statistics(rows: str) -> str:
-    copies = f"(SELECT *, unnest([0, 30, 60, 90]) AS back FROM {rows} WHERE event_time IS NOT NULL)"
+def _sliding_statistics(rows: str, condition: str = "true") -> str:
+    copies = f"(SELECT *, unnest([0, 30, 60, 90]) AS back FROM {rows} WHERE event_time IS NOT NULL) WHERE {condition}"
     return farm_statistics(copies, f"{_EVENT_WINDOW} - to_seconds(back)", 120)
 
 
@@ -24,13 +33,13 @@ POWER_GRID_SLIDING = f"WITH {ARCHIVE} " + _sliding_statistics("archived")
 
 POWER_GRID_CORRECTIONS = f"WITH {LOG} " + farm_statistics("live WHERE event_time IS NOT NULL", _EVENT_WINDOW, 30)
 
-# The two event-time streams may drop stragglers. These are their results if they drop none.
-CLOSED_TUMBLING_WINDOWS = f"""WITH {LOG}
-FROM ({farm_statistics("live WHERE event_time IS NOT NULL", _EVENT_WINDOW, 30)})
+POWER_GRID_EVENT_STREAM = f"""WITH {LOG}, {_SPANS}
+FROM ({farm_statistics(f"spans WHERE watermark < {_EVENT_WINDOW} + INTERVAL 30 SECOND", _EVENT_WINDOW, 30)})
 WHERE window_end + INTERVAL 5 SECOND <= (SELECT max(event_time) FROM live)"""
 
-CLOSED_SLIDING_WINDOWS = f"""WITH {LOG}
-FROM ({_sliding_statistics("live")}) WHERE window_end + INTERVAL 5 SECOND <= (SELECT max(event_time) FROM live)"""
+POWER_GRID_SLIDING_STREAM = f"""WITH {LOG}, {_SPANS}
+FROM ({_sliding_statistics("spans", f"watermark < {_EVENT_WINDOW} + to_seconds(120 - back)")})
+WHERE window_end + INTERVAL 5 SECOND <= (SELECT max(event_time) FROM live)"""
 
 NETWORK_POWER_STREAM = f"""WITH {LOG}
 SELECT site_type, window_start, count(*) AS turbines, sum(mean_kw) AS output_kw, sum(rated_power_kw) AS capacity_kw
@@ -85,4 +94,10 @@ gaps AS (
 )
 SELECT farm_id, down_at, up_at, count(*) AS backlog, max(arrived_at) AS caught_up_at
 FROM gaps JOIN readings USING (farm_id)
-WHERE event_time BETWEEN down_at AND up_at - INTERVAL 60 SECOND AND arrived_at >= up_at GROUP BY ALL"""
+WHERE event_time BETWEEN down_at AND up_at AND arrived_at >= up_at
+GROUP BY ALL HAVING min(event_time) <= up_at - INTERVAL 60 SECOND"""
+
+LATE_DROPS_STREAM = f"""WITH {LOG}, {_SPANS}
+SELECT farm_id, {_EVENT_WINDOW} AS window_start, count(*) AS readings,
+    count(*) FILTER (watermark < {_EVENT_WINDOW} + INTERVAL 30 SECOND) AS counted, readings - counted AS dropped
+FROM spans GROUP BY 1, 2"""

@@ -14,7 +14,7 @@ _MIN_HOT_ROWS = 50_000
 # A piece of a hot key is this many times smaller than the smallest hot key.
 _PIECES_PER_SHARE = 4
 
-_TASK_BYTES = 128 * 2**20
+TASK_BYTES = 128 * 2**20
 
 # Spark gives a huge estimate when it does not know a size.
 _UNKNOWN_BYTES = 2**50
@@ -40,7 +40,7 @@ def tasks_for(rows: DataFrame) -> int:
     size = estimated_bytes(rows)
     if size >= _UNKNOWN_BYTES:
         return shuffle_tasks(rows.sparkSession)
-    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _TASK_BYTES))
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / TASK_BYTES))
 
 
 def min_hot_rows(spark: SparkSession) -> int:

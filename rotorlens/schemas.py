@@ -135,4 +135,10 @@ CONSUMER_COMMITS = StructType(
     + columns(INTEGER, "partition_id", "next_offset")
     + columns(INSTANT, "committed_at")
 )
+BEARINGS = StructType(
+    columns(INTEGER, "bearing_id")
+    + columns(TEXT, "turbine_id", "bearing_position", "design")
+    + columns(INSTANT, "installed_at", "removed_at")
+    + columns(TEXT, "removal_reason")
+)
 SENSOR_RANGES = StructType(columns(TEXT, "measurement", "unit_name") + columns(NUMBER, "min_value", "max_value"))

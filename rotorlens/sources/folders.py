@@ -58,11 +58,9 @@ class Folder:
         """The sorted numbers N of the entries called `prefix=N`."""
         return sorted(int(name.partition("=")[2]) for name in self.names() if name.startswith(f"{prefix}="))
 
-    def modified_millis(self) -> int:
-        return self._files.getFileStatus(self._path).getModificationTime()
-
-    def set_modified_millis(self, millis: int) -> None:
-        self._files.setTimes(self._path, millis, -1)
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The Parquet table in the folder; empty if there is none yet."""

@@ -1,12 +1,17 @@
 """Kafka topics as sources and sinks. They need Spark's Kafka connector on the class path."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from rotorlens.functions.payloads import WIRE_FORMAT, encode_json
+from rotorlens.functions.times import MINUTE
+from rotorlens.sources.folders import Folder, OwnFolder
 from rotorlens.sources.message_log import EARLIEST
+from rotorlens.sources.scratch import new_folder
 
 CONNECTOR = "kafka"
 
@@ -33,12 +38,20 @@ def _from_records(records: DataFrame) -> DataFrame:
 
 
 class KafkaTopic:
-    """One topic on a broker. Writes are at least once: a replayed micro-batch or task is sent again."""
+    """One topic on a broker. Writes are at least once: a replayed micro-batch or task is sent again.
+
+    `options` are the connector's own, such as `kafka.group.id` or `kafka.security.protocol`, and override the defaults.
+    """
 
-    def __init__(self, spark: SparkSession, servers: str, topic: str):
+    def __init__(self, spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.servers = servers
         self.topic = topic
+        self.options = dict(options or {})
+
+    def is_closed(self) -> bool:
+        """A topic can always get more messages."""
+        return False
 
     def read_options(self, start: str = EARLIEST) -> dict[str, str]:
         """Source options that spread even a few partitions over all cores."""
@@ -47,10 +60,11 @@ class KafkaTopic:
             "subscribe": self.topic,
             "startingOffsets": start,
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            **self.options,
         }
 
     def write_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **PRODUCER_OPTIONS}
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **PRODUCER_OPTIONS, **self.options}
 
     def messages(self) -> DataFrame:
         """Every message that the broker still holds."""
@@ -64,17 +78,28 @@ class KafkaTopic:
     def stream(self, progress: str, start: str = EARLIEST) -> DataFrame:
         """The messages as a stream in bounded micro-batches. The connector itself saves `start` in `progress`."""
         limit = _MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.format(CONNECTOR).options(**self.read_options(start))
-        return _from_records(reader.option("maxOffsetsPerTrigger", limit).load())
+        reader = self.spark.readStream.format(CONNECTOR).option("maxOffsetsPerTrigger", limit)
+        return _from_records(reader.options(**self.read_options(start)).load())
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that sends each row of the stream as an unkeyed JSON message."""
         records = rows.select(encode_json(*rows.columns).alias("value"))
         return records.writeStream.format(CONNECTOR).options(**self.write_options())
 
-    def send(self, messages: DataFrame, *order: str) -> None:
-        """Send one portion of keyed messages. Only a single producer can keep a key in order, so each key has one."""
-        producer = F.coalesce(F.col("message_key").cast("binary"), "payload")
-        ordered = messages.repartition(producer).sortWithinPartitions(*order)
-        records = ordered.select(F.col("message_key").cast("binary").alias("key"), F.col("payload").alias("value"))
-        records.write.format(CONNECTOR).options(**self.write_options()).mode("append").save()
+    def send(self, messages: DataFrame, *order: str, span_seconds: int = 10 * MINUTE) -> None:
+        """Send keyed messages in an order that begins with `arrived_at`.
+
+        Only a single producer can keep a key in order. So that a busy key's task stays small, the messages are sent
+        one span of arrival time after another.
+        """
+        span = F.floor(F.unix_seconds("arrived_at") / span_seconds).alias("span")
+        key, value = F.col("message_key").cast("binary").alias("key"), F.col("payload").alias("value")
+        spans = OwnFolder(Folder(self.spark, new_folder(self.spark, "outbox")))
+        try:
+            messages.select(key, value, *order, span).write.partitionBy("span").parquet(spans.path)
+            for number in spans.numbers("span"):
+                records = self.spark.read.parquet(f"{spans.path}/span={number}")
+                records = records.repartition(F.coalesce("key", "value")).sortWithinPartitions(*order).drop(*order)
+                records.write.format(CONNECTOR).options(**self.write_options()).mode("append").save()
+        finally:
+            spans.remove()

@@ -1,5 +1,7 @@
 """Sources and sinks by location: `kafka://host:port/topic` names a topic, anything else a folder."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 from rotorlens.sources.feed_folder import FeedFolder
@@ -16,20 +18,20 @@ def is_folder(location: str) -> bool:
     return not location.startswith(_KAFKA)
 
 
-def open_source(spark: SparkSession, location: str | Source) -> Source:
-    """The message source at a location. One that is already open is returned as it is."""
+def open_source(spark: SparkSession, location: str | Source, options: Mapping[str, str] | None = None) -> Source:
+    """The message source at a location, with options for its reader. One that is already open is returned as it is."""
     if not isinstance(location, str):
         return location
-    return MessageLog(spark, location) if is_folder(location) else _kafka_topic(spark, location)
+    return MessageLog(spark, location, options=options) if is_folder(location) else _topic(spark, location, options)
 
 
-def open_sink(spark: SparkSession, location: str) -> Sink:
-    """The feed at a location."""
-    return FeedFolder(spark, location) if is_folder(location) else _kafka_topic(spark, location)
+def open_sink(spark: SparkSession, location: str, options: Mapping[str, str] | None = None) -> Sink:
+    """The feed at a location, with options for its writer."""
+    return FeedFolder(spark, location, options) if is_folder(location) else _topic(spark, location, options)
 
 
-def _kafka_topic(spark: SparkSession, location: str) -> KafkaTopic:
+def _topic(spark: SparkSession, location: str, options: Mapping[str, str] | None) -> KafkaTopic:
     servers, _, topic = location.removeprefix(_KAFKA).partition("/")
     if not servers or not topic:
         raise ValueError(f"expected {_KAFKA}host:port/topic, not {location!r}")
-    return KafkaTopic(spark, servers, topic)
+    return KafkaTopic(spark, servers, topic, options)

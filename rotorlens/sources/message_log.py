@@ -1,14 +1,13 @@
 """A topic kept as Parquet files, which jobs read as a stream just as they would read a broker."""
 
-import re
-import time
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rotorlens.scale.sizing import shuffle_tasks, tasks_for
-from rotorlens.schemas import ARRIVAL_ORDER, INTEGER, SIGNAL_MESSAGES, columns
+from rotorlens.scale.sizing import shuffle_tasks
+from rotorlens.schemas import INTEGER, SIGNAL_MESSAGES, columns
 from rotorlens.sources.folders import Folder
 
 EARLIEST, LATEST = START_POSITIONS = ("earliest", "latest")
@@ -16,52 +15,41 @@ EARLIEST, LATEST = START_POSITIONS = ("earliest", "latest")
 _STORED = StructType(SIGNAL_MESSAGES.fields + columns(INTEGER, "segment"))
 
 
-def is_closing_mark() -> Column:
-    """Whether a streamed row is the mark with which `MessageLog.append` ends a log."""
-    return F.col("log_offset").isNull() & (F.col("arrived_at") == _end_of_time())
-
-
-def _end_of_time() -> Column:
-    return F.lit("9999-01-01T00:00:00Z").cast("timestamp")
-
-
 class MessageLog:
-    """Messages in a folder.
+    """Messages in a folder of segments, or in any plain table, in no particular order.
 
-    Windowed jobs and those with per-turbine memory need their micro-batches in arrival order. A log written by
-    `append` is in that order file by file, so a micro-batch takes `files_per_batch` files, by default one for each
-    shuffle task. Any other table of messages is taken whole as it comes, unless `any_order` will do for its readers.
+    A micro-batch takes `files_per_batch` files, by default one for each shuffle task. `options` go to the reader.
     """
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None, any_order: bool = False):
+    def __init__(
+        self, spark: SparkSession, path: str, files_per_batch: int | None = None, options: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.files_per_batch = files_per_batch or shuffle_tasks(spark)
-        self.any_order = any_order
-        self._order_mark = self.folder / "_in_arrival_order"
+        self.options = dict(options or {})
 
     def append(self, messages: DataFrame, close: bool = False) -> "MessageLog":
-        """Add messages that arrived after those already in the log; readers see all of them or none.
-
-        `close` ends the log with a mark that has no place and no payload. Jobs skip it like any payload that
-        does not parse, but it moves their clock past every open window, so the last windows are published too.
-        """
-        files = tasks_for(messages)
-        messages = messages.select(*SIGNAL_MESSAGES.names)
-        if close:
-            mark = self.spark.range(1, numPartitions=1).select(_end_of_time().alias("arrived_at"))
-            messages = messages.unionByName(mark, allowMissingColumns=True)
-        segment = self._next_segment()
-        with (self.folder / f"segment={segment}").draft() as draft:
-            messages.repartitionByRange(files, *ARRIVAL_ORDER).write.parquet(draft.path)
-            is_in_order = self._stamp_in_order(draft, after=self.folder / f"segment={segment - 1}")
-            if is_in_order and segment == 0:
-                self._order_mark.create()
+        """Add messages, of which readers see all or none, and `close` the log if they are its last."""
+        self.require_open()
+        (self.folder / f"segment={self._next_segment()}").write_once(messages.select(*SIGNAL_MESSAGES.names))
+        return self.close() if close else self
+
+    def close(self) -> "MessageLog":
+        """Declare that no more messages will come, so that the jobs reading the log publish their last windows."""
+        (self.folder / "_closed").create()
         return self
 
+    def is_closed(self) -> bool:
+        return (self.folder / "_closed").exists()
+
+    def require_open(self) -> None:
+        if self.is_closed():
+            raise ValueError(f"{self.folder.path} is closed and takes no more messages")
+
     def messages(self) -> DataFrame:
         """Every message now in the log."""
-        return self.folder.read(_STORED).drop("segment").where(F.col("log_offset").isNotNull())
+        return self.folder.read(_STORED).select(*SIGNAL_MESSAGES.names)
 
     def stream(self, progress: str, start: str = EARLIEST) -> DataFrame:
         """The messages as a stream, for the reader that saves its position in `progress`.
@@ -74,10 +62,8 @@ class MessageLog:
         if not saved.numbers("first_segment"):
             (saved / f"first_segment={self._next_segment() if start == LATEST else 0}").create()
         first_segment = saved.numbers("first_segment")[0]
-        reader = self.spark.readStream.schema(_STORED)
-        if self.any_order or self._order_mark.exists():
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        messages = reader.parquet(self._stream_path())
+        reader = self.spark.readStream.schema(_STORED).option("maxFilesPerTrigger", self.files_per_batch)
+        messages = reader.options(**self.options).parquet(self._stream_path())
         if first_segment:
             messages = messages.where(F.col("segment") >= first_segment)
         return messages.drop("segment")
@@ -92,20 +78,3 @@ class MessageLog:
         if not segments and self.folder.names():
             raise ValueError(f"{self.folder.path} is a plain table, which has no end to append to or start from")
         return max(segments, default=-1) + 1
-
-    @staticmethod
-    def _stamp_in_order(segment: Folder, after: Folder) -> bool:
-        """Spark's file source takes files by modification time, so make that follow the arrival order.
-
-        Returns whether the file system kept the times; some object stores ignore them.
-        """
-
-        def in_order(folder: Folder) -> list[str]:
-            return sorted(folder.names(), key=lambda name: int(re.match(r"part-(\d+)", name)[1]))
-
-        taken = [(after / name).modified_millis() for name in in_order(after)[-1:]]
-        first = max([time.time_ns() // 1_000_000, *taken]) + 1
-        stamps = [(segment / name, millis) for millis, name in enumerate(in_order(segment), start=first)]
-        for file, millis in stamps:
-            file.set_modified_millis(millis)
-        return all(file.modified_millis() == millis for file, millis in stamps[-2:])

@@ -22,6 +22,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that later applications with the same `spark.checkpoint.dir` will find again."""
+    return f"{shared_folder(spark).rpartition('/')[0]}/{name}"
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """The rows, computed once and cut loose from their lineage."""
     shared_folder(rows.sparkSession)

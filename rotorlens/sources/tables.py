@@ -69,8 +69,17 @@ class Tables:
     @cached_property
     def maintenance(self) -> DataFrame:
         """The maintenance schedule."""
+        return self.current_maintenance()
+
+    def current_maintenance(self) -> DataFrame:
+        """The maintenance schedule, with its files listed afresh."""
         return self._read("maintenance_periods", schemas.MAINTENANCE_PERIODS)
 
+    @cached_property
+    def bearings(self) -> DataFrame:
+        """Every bearing that was fitted, and when and why it was removed."""
+        return self._read("bearings", schemas.BEARINGS)
+
     @cached_property
     def reviews(self) -> DataFrame:
         """Analysts' verdicts on archived readings."""

@@ -3,16 +3,20 @@
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, replace
+from concurrent.futures import Future
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rotorlens.functions.times import MINUTE
 from rotorlens.session import session_settings
 from rotorlens.sources.folders import Folder
 from rotorlens.sources.locations import Source, is_folder, open_source
-from rotorlens.sources.message_log import EARLIEST, is_closing_mark
+from rotorlens.sources.message_log import EARLIEST
+
+SPAN_SECONDS = 10 * MINUTE
 
 # A query copies the session's settings as it starts, so only one may start at a time.
 _launching = threading.Lock()
@@ -20,10 +24,18 @@ _launching = threading.Lock()
 
 @dataclass(frozen=True)
 class RunningJob:
-    """A started job, and a way to `read` what it has written so far."""
+    """A started job, a way to `read` what it has written so far, and whatever is `feeding` its query."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    feeding: Future | None = None
+
+    def has_ended(self, wait_seconds: float) -> bool:
+        """Wait a while for the job to end. Raises its error if it has failed."""
+        ended = self.query.awaitTermination(wait_seconds)
+        if ended and self.feeding:
+            self.feeding.result()
+        return ended
 
     def finish(self) -> DataFrame:
         """Wait until the job ends, and return its output."""
@@ -35,12 +47,16 @@ class RunningJob:
 class Job:
     """The locations and pace of one live job.
 
-    With `every`, such as "10 seconds", the job runs a micro-batch at that interval until it is stopped. Without,
-    it works off the messages now available and ends. Its clock is each message's time of arrival, which
-    makes a replay repeatable, or with `real_clock` the time at which it is processed.
+    With `every`, such as "10 seconds", the job takes new messages at that interval until it is stopped. Without,
+    it works off the messages now available and ends. With `end_of_input`, or once its log is closed, it publishes
+    the windows still open, and fails if more messages come after that. Its clock is each message's time of arrival,
+    which makes a replay repeatable, or with `real_clock` the time at which it is processed.
 
+    A job that needs its messages in order takes them in spans of `span_seconds` of that clock; see `InOrder`.
     Every partition of a job's state costs time in each micro-batch, and their number is fixed at the first start.
     `state_partitions` sets it apart from the session's number of shuffle partitions.
+
+    `options`, such as a broker's group id, TLS or login settings, are passed on to the source and to a feed's sink.
     """
 
     spark: SparkSession
@@ -51,47 +67,56 @@ class Job:
     every: str | None = None
     real_clock: bool = False
     state_partitions: int | None = None
+    end_of_input: bool = False
+    span_seconds: int = SPAN_SECONDS
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def named(self, name: str) -> "Job":
         """A job on the same source, whose sink and progress are called `name` within this one's."""
         return replace(self, sink=f"{self.sink}/{name}", progress=f"{self.progress}/{name}")
 
     def messages(self) -> DataFrame:
-        """The source's messages as a stream, with the job's clock as `arrived_at`.
-
-        On the real clock every micro-batch also gets an empty mark, so that time moves on when no message comes.
-        """
-        messages = open_source(self.spark, self.source).stream(self.progress, self.start)
-        if not self.real_clock:
-            return messages
-        now = F.current_timestamp()
-        stamped = messages.withColumn("arrived_at", F.when(is_closing_mark(), F.col("arrived_at")).otherwise(now))
-        ticks = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-        return stamped.unionByName(ticks.select(now.alias("arrived_at")), allowMissingColumns=True)
+        """The source's messages as a stream, in no particular order, with the job's clock as `arrived_at`."""
+        messages = open_source(self.spark, self.source, self.options).stream(self.progress, self.start)
+        return messages.withColumn("arrived_at", F.current_timestamp()) if self.real_clock else messages
+
+    def input_has_ended(self) -> bool:
+        return self.end_of_input or open_source(self.spark, self.source).is_closed()
 
     def launch(
-        self, writer: DataStreamWriter, read: Callable[[], DataFrame], settings: Mapping[str, str] | None = None
+        self,
+        writer: DataStreamWriter,
+        read: Callable[[], DataFrame],
+        settings: Mapping[str, str] | None = None,
+        every: str | None = None,
     ) -> RunningJob:
-        """Start the writer, under session settings that apply to this job alone."""
+        """Start the writer, under session settings that apply to this job alone, and perhaps at another pace."""
         if is_folder(self.sink):
             self._claim_sink()
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with _launching, session_settings(self.spark, {**partitions, **(settings or {})}):
-            return RunningJob(writer.option("checkpointLocation", self.progress).trigger(**trigger).start(), read)
+        query = start_query(self.spark, writer, self.progress, every or self.every, {**partitions, **(settings or {})})
+        return RunningJob(query, read)
 
-    def append(self, rows: DataFrame, settings: Mapping[str, str] | None = None) -> RunningJob:
-        """Start appending the stream's rows to a Parquet table at the sink."""
+    def table_writer(self, rows: DataFrame) -> tuple[DataStreamWriter, Callable[[], DataFrame]]:
+        """A writer that appends the stream's rows to a Parquet table at the sink, and a way to read that table."""
         writer = rows.writeStream.format("parquet").option("path", self.sink)
-        return self.launch(writer, lambda: self.sink_folder.read(rows.schema.toDDL()), settings)
+        return writer, lambda: self.sink_folder.read(rows.schema.toDDL())
+
+    def append(self, rows: DataFrame) -> RunningJob:
+        """Start appending the stream's rows to a Parquet table at the sink."""
+        return self.launch(*self.table_writer(rows))
 
     @property
     def sink_folder(self) -> Folder:
         return Folder(self.spark, self.sink)
 
+    @property
+    def progress_folder(self) -> Folder:
+        return Folder(self.spark, self.progress)
+
     def _claim_sink(self) -> None:
         """A sink knows a replayed micro-batch by its number, so it would silently skip another job's first ones."""
-        identity, owner = Folder(self.spark, self.progress) / "identity", self.sink_folder / "_owner"
+        identity, owner = self.progress_folder / "identity", self.sink_folder / "_owner"
         if not identity.names():
             (identity / uuid.uuid4().hex).create()
         if not owner.names():
@@ -100,12 +125,30 @@ class Job:
             raise ValueError(f"{self.sink} does not belong to a job with its progress in {self.progress}")
 
 
+def start_query(
+    spark: SparkSession, writer: DataStreamWriter, progress: str, every: str | None, settings: Mapping[str, str]
+) -> StreamingQuery:
+    """Start a query that runs at an interval, or else until it has caught up."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    with _launching, session_settings(spark, settings):
+        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has handled all that its source holds now.
+
+    The first wait may be answered by a look at the source that began before this call; the second cannot be.
+    """
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def await_all(jobs: Iterable[RunningJob]) -> None:
     """Wait until all the jobs end. If one fails, or the wait is interrupted, the others are stopped."""
-    queries = [job.query for job in jobs]
+    running = list(jobs)
     try:
-        while queries:
-            queries = [query for query in queries if not query.awaitTermination(1)]
+        while running:
+            running = [job for job in running if not job.has_ended(1)]
     finally:
-        for query in queries:
-            query.stop()
+        for job in running:
+            job.query.stop()

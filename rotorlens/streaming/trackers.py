@@ -1,6 +1,6 @@
 """Live jobs that follow each turbine through its messages in arrival order. Start one with `start_tracking`."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,6 @@ from rotorlens.operators.readings import timed
 from rotorlens.operators.vibration import BASELINE_DEVIATIONS, BASELINE_READINGS, above_rolling_baseline
 from rotorlens.scale.series import Series, highest, lowest, total
 from rotorlens.schemas import ARRIVAL_ORDER, FAULT, PLACE, READING, VIBRATION, subset
-from rotorlens.sources.message_log import is_closing_mark
 from rotorlens.streaming.tracking import Tracker
 
 _PLACE = "partition_id long, log_offset long"
@@ -74,10 +73,13 @@ class RollingBaseline(Tracker):
 
 @dataclass(frozen=True)
 class AlertDispatch(Tracker):
-    """Pages on a registered turbine's alerts outside maintenance, leaving at least `pause_seconds` between pages."""
+    """Pages on a registered turbine's alerts outside maintenance, leaving at least `pause_seconds` between pages.
+
+    If `periods` is a function, it is asked for the current schedule in every micro-batch.
+    """
 
     fleet: DataFrame
-    periods: DataFrame
+    periods: DataFrame | Callable[[], DataFrame]
     rule: AlertRule = AlertRule()
     pause_seconds: int = 5 * MINUTE
 
@@ -92,7 +94,8 @@ class AlertDispatch(Tracker):
         # Only the first alert of an instant can page, so a turbine has at most one candidate per clock tick.
         firsts = batch.groupBy("turbine_id", "arrived_at").agg(F.min(F.struct(*PLACE)).alias("place"))
         firsts = firsts.select("turbine_id", "arrived_at", "place.*")
-        candidates = outside_maintenance(firsts, self.periods, "arrived_at", PLACE, census=batch)
+        periods = self.periods if isinstance(self.periods, DataFrame) else self.periods()
+        candidates = outside_maintenance(firsts, periods, "arrived_at", PLACE, census=batch)
         is_due = F.col("paged_at").isNull() | (F.col("arrived_at") >= plus_seconds("paged_at", self.pause_seconds))
         due = candidates.join(memory, "turbine_id", "left").where(is_due).fillna(0, ["page_number"])
         due = due.select("turbine_id", F.unix_micros("arrived_at").alias("at"), *PLACE, "page_number")
@@ -115,8 +118,8 @@ class Silences(Tracker):
     memory_schema = "turbine_id string, last_heard_at timestamp, is_reported boolean"
 
     def select(self, messages: DataFrame) -> DataFrame:
-        # Any message shows how far time has come, even one that names no turbine. The end of the log does not.
-        decoded = try_decode(messages.where(~is_closing_mark()), subset(READING, "turbine_id"))
+        # Any message shows how far time has come, even one that names no turbine.
+        decoded = try_decode(messages, subset(READING, "turbine_id"))
         return decoded.select("turbine_id", "arrived_at")
 
     def report(self, batch: DataFrame, memory: DataFrame) -> DataFrame:
@@ -137,6 +140,7 @@ class Silences(Tracker):
         latest = known.groupBy("turbine_id").agg(
             F.max("last_heard_at").alias("last_heard_at"), F.bool_and("is_reported").alias("is_reported")
         )
+        latest = latest.join(self.fleet, "turbine_id", "left_semi")
         return latest.withColumn("is_reported", F.coalesce(self._is_silent_at(_clock(batch)), "is_reported"))
 
     def summarize(self, reported: DataFrame) -> DataFrame:

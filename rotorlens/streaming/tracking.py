@@ -9,8 +9,8 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 
-from rotorlens.sources.folders import Folder
 from rotorlens.sources.stored import Snapshots
+from rotorlens.streaming.in_order import InOrder
 from rotorlens.streaming.job import Job, RunningJob
 
 
@@ -22,7 +22,7 @@ class Tracker(ABC):
 
     @abstractmethod
     def select(self, messages: DataFrame) -> DataFrame:
-        """The rows and columns of the message stream that matter to the job."""
+        """The rows and columns of the messages that matter to the job, with `arrived_at`."""
 
     @abstractmethod
     def report(self, batch: DataFrame, memory: DataFrame) -> DataFrame:
@@ -40,16 +40,13 @@ class Tracker(ABC):
 def start_tracking(job: Job, tracker: Tracker) -> RunningJob:
     """Append the tracker's output to the sink, a folder per micro-batch, and keep its memory with the progress."""
     sink = job.sink_folder
-    memories = Snapshots(Folder(job.spark, job.progress) / "memory", tracker.memory_schema)
+    memories = Snapshots(job.progress_folder / "memory", tracker.memory_schema)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         memory = memories.before(batch_id)
-        batch.persist()
-        try:
-            reported = (sink / f"batch={batch_id}").write_once(tracker.report(batch, memory))
-            memories.save(tracker.remember(batch, memory, reported), batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = tracker.select(job.messages()).writeStream.foreachBatch(advance)
-    return job.launch(writer, lambda: tracker.summarize(sink.read(tracker.output_schema).drop("batch")))
+        reported = (sink / f"batch={batch_id}").write_once(tracker.report(batch, memory))
+        memories.save(tracker.remember(batch, memory, reported), batch_id)
+
+    ordered = InOrder(job, tracker.select)
+    writer = ordered.rows.writeStream.foreachBatch(advance)
+    return ordered.launch(writer, lambda: tracker.summarize(sink.read(tracker.output_schema).drop("batch")))

@@ -12,6 +12,7 @@ from rotorlens.operators.lateness import WATERMARK_DELAY_SECONDS
 from rotorlens.operators.power_grid import WINDOW_SECONDS, time_window
 from rotorlens.operators.readings import timed, with_event_time
 from rotorlens.schemas import ARRIVAL_ORDER, PLACE, POWER, VIBRATION
+from rotorlens.streaming.in_order import InOrder
 from rotorlens.streaming.job import Job, RunningJob
 
 _MERGE_SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -30,17 +31,30 @@ def start_event_time_statistics(
     slide_seconds: int | None = None,
     delay_seconds: int = WATERMARK_DELAY_SECONDS,
 ) -> RunningJob:
-    """Append each farm's event-time window once event time is `delay_seconds` past its end, and forget it."""
-    readings = timed(decode_readings(job.messages(), *power_grid.INPUT_COLUMNS))
-    readings = readings.withWatermark("event_time", f"{delay_seconds} seconds")
-    return job.append(power_grid.sliding_statistics(readings, "event_time", seconds, slide_seconds or seconds))
+    """Append each farm's event-time window once event time is `delay_seconds` past its end, and forget it.
+
+    The watermark moves between the job's spans of arrival time, so a straggler still counts if it arrives in the same
+    span as the reading that closes its window.
+    """
+
+    def timed_readings(messages: DataFrame) -> DataFrame:
+        readings = timed(decode_readings(messages, *power_grid.INPUT_COLUMNS))
+        return readings.select("arrived_at", "event_time", *power_grid.INPUT_COLUMNS).drop("timestamp_text")
+
+    ordered = InOrder(job, timed_readings, span_by_span=True)
+    readings = ordered.rows.withWatermark("event_time", f"{delay_seconds} seconds")
+    return ordered.append(power_grid.sliding_statistics(readings, "event_time", seconds, slide_seconds or seconds))
 
 
 def start_network_power(job: Job, fleet: DataFrame, ranges: SensorRanges, seconds: int = WINDOW_SECONDS) -> RunningJob:
     """Append each site type's real output per window, which is the sum of its turbines' mean power."""
-    readings = decode_readings(job.messages().withWatermark("arrived_at", "0 seconds"), "turbine_id", POWER)
-    usable = readings.where(present("turbine_id") & is_plausible(POWER, ranges))
-    turbines = usable.groupBy("turbine_id", time_window("arrived_at", seconds)).agg(F.avg(POWER).alias("mean_kw"))
+
+    def usable(messages: DataFrame) -> DataFrame:
+        readings = decode_readings(messages, "turbine_id", POWER).select("arrived_at", "turbine_id", POWER)
+        return readings.where(present("turbine_id") & is_plausible(POWER, ranges))
+
+    ordered = InOrder(job, usable, "0 seconds", seconds)
+    turbines = ordered.rows.groupBy("turbine_id", time_window("arrived_at", seconds)).agg(F.avg(POWER).alias("mean_kw"))
     registered = turbines.join(fleet, "turbine_id")
     sites = registered.groupBy("site_type", "window").agg(
         F.count("*").alias("turbines"),
@@ -48,7 +62,7 @@ def start_network_power(job: Job, fleet: DataFrame, ranges: SensorRanges, second
         F.sum("rated_power_kw").alias("capacity_kw"),
     )
     window_start = F.col("window.start").alias("window_start")
-    return job.append(sites.select("site_type", window_start, "turbines", "output_kw", "capacity_kw"))
+    return ordered.append(sites.select("site_type", window_start, "turbines", "output_kw", "capacity_kw"))
 
 
 def start_alert_incidents(job: Job, rule: AlertRule = AlertRule(), quiet_seconds: int = MINUTE) -> RunningJob:
@@ -56,15 +70,19 @@ def start_alert_incidents(job: Job, rule: AlertRule = AlertRule(), quiet_seconds
 
     The watermark trails by a millisecond because an alert that comes exactly at the limit still belongs.
     """
-    readings = decode_readings(job.messages().withWatermark("arrived_at", "1 millisecond"), *AlertRule.INPUT_COLUMNS)
-    alerts = readings.where(present("turbine_id") & rule.column())
-    incidents = alerts.groupBy("turbine_id", F.session_window("arrived_at", f"{quiet_seconds} seconds")).agg(
+
+    def alerts(messages: DataFrame) -> DataFrame:
+        readings = decode_readings(messages, *AlertRule.INPUT_COLUMNS)
+        return readings.where(present("turbine_id") & rule.column()).select("arrived_at", "turbine_id", VIBRATION)
+
+    ordered = InOrder(job, alerts, "1 millisecond")
+    incidents = ordered.rows.groupBy("turbine_id", F.session_window("arrived_at", f"{quiet_seconds} seconds")).agg(
         F.min("arrived_at").alias("started_at"),
         F.max("arrived_at").alias("last_alert_at"),
         F.count("*").alias("alerts"),
         F.max(VIBRATION).alias("peak_vibration"),
     )
-    return job.append(incidents.drop("session_window"), _MERGE_SESSIONS_BEFORE_SHUFFLE)
+    return ordered.append(incidents.drop("session_window"), _MERGE_SESSIONS_BEFORE_SHUFFLE)
 
 
 def start_deduplication(
@@ -77,10 +95,14 @@ def start_deduplication(
     past, and passes if it is that window's earliest and came in this micro-batch. Readings without turbine or
     event time form sets of their own.
     """
-    messages = job.messages().withWatermark("arrived_at", "0 seconds")
-    readings = with_event_time(decode_readings(messages, "turbine_id", "timestamp_text", *columns))
-    readings = readings.withColumn("batch_time", F.current_timestamp())
-    own_set = F.when(~present("turbine_id", "event_time"), F.struct(*PLACE))
+
+    def identified(messages: DataFrame) -> DataFrame:
+        readings = with_event_time(decode_readings(messages, "turbine_id", "timestamp_text", *columns))
+        return readings.withColumn("is_known", present("turbine_id", "event_time")).drop("message_key", "event_time")
+
+    ordered = InOrder(job, identified, "0 seconds")
+    readings = ordered.rows.withColumn("batch_time", F.current_timestamp())
+    own_set = F.when(~F.col("is_known"), F.struct(*PLACE))
     memory = time_window("arrived_at", 2 * memory_seconds, memory_seconds)
     arrival = F.struct(*ARRIVAL_ORDER, "batch_time", *columns)
     earliest = readings.groupBy("turbine_id", "timestamp_text", own_set, memory).agg(F.min(arrival).alias("first"))
@@ -99,4 +121,4 @@ def start_deduplication(
             target.write_once(batch)
 
     writer = kept.writeStream.outputMode("update").foreachBatch(write)
-    return job.launch(writer, lambda: sink.read(kept.schema).select(*kept.columns), _LARGE_STATE)
+    return ordered.launch(writer, lambda: sink.read(kept.schema).select(*kept.columns), _LARGE_STATE)

@@ -43,6 +43,7 @@ TABLES = {
     "reading_reviews": schemas.READING_REVIEWS,
     "consumer_commits": schemas.CONSUMER_COMMITS,
     "sensor_ranges": schemas.SENSOR_RANGES,
+    "bearings": schemas.BEARINGS,
 }
 
 # Deliberately corrupted payloads, made up for the tests.
@@ -59,6 +60,8 @@ BROKEN_PAYLOADS = (
     b'{"turbine_id": "A"}{"turbine_id": "B"}',
     b'{"turbine_id": "A"},{"turbine_id": "B"}',
     b'{"turbine_id": "A"}]}',
+    b'{"turbine_id":"A"}],"items":[{"turbine_id":"B"}',
+    b'{"turbine_id":"A"},{"_end_of_payload":""}]} junk',
     b'{"rotor_rpm": "5"} trailing',
     b'{"turbine_id": "A",}',
     b"{'turbine_id': 'A'}",
@@ -133,6 +136,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             }
             for number in range(900)
         ],
+        "bearings": _bearings(random.Random(seed)),
         "consumer_commits": [
             {
                 "commit_id": number,
@@ -272,6 +276,18 @@ def _messages(chance: random.Random, readings: list[dict]) -> list[dict]:
     return _placed(chance, messages)
 
 
+def _bearings(chance: random.Random) -> list[dict]:
+    instants = [None, *(at(-4_800) - timedelta(hours=hours) for hours in (-30, 0, 23, 24, 48, 100, 300, 301))]
+    choices = {
+        "bearing_position": ("main", "gearbox"),
+        "design": ("A", "a", None),
+        "installed_at": instants,
+        "removed_at": instants,
+        "removal_reason": ("failure", "failure", "Failure", "preventive", None),
+    }
+    return [{"bearing_id": number, **{name: chance.choice(each) for name, each in choices.items()}} for number in range(200)]
+
+
 def _feed_messages(chance: random.Random) -> list[dict]:
     values = {
         "turbine_id": _TURBINES,

@@ -3,11 +3,15 @@
 import pytest
 
 from rotorlens import cli
+from rotorlens.operators.feeds import ALERTS, CONDITION, POWER_GRID
+from rotorlens.plans import feeds_sql
 from rotorlens.plans.catalog import named_queries
 from rotorlens.schemas import MEASUREMENTS, SIGNAL_MESSAGES
+from rotorlens.sources.feed_folder import FeedFolder
 from rotorlens.sources.message_log import MessageLog
 from rotorlens.sources.tables import Tables
-from tests.building import BUSY, at, frame, message
+from tests.building import BUSY, at, frame, message, reading, write_data_set
+from tests.comparing import assert_same, duck, rows
 
 
 @pytest.fixture
@@ -41,6 +45,44 @@ def test_the_feeds_of_a_sound_log_pass_their_acceptance_checks(spark, run, awkwa
         assert run("verify", topic, tmp_path / "run/sink" / topic, "--data", awkward_dir) == 0
 
 
+def test_a_plain_table_gives_its_last_window_at_the_end_of_input(spark, run, data_dir, tmp_path):
+    source = ("--source", f"{data_dir}/signal_messages.parquet")
+    assert run("feeds", *live(tmp_path), *source, "--only", "power-grid", "--end-of-input") == 0
+    published = FeedFolder(spark, tmp_path / "run/sink/power-grid").read(POWER_GRID.schema)
+    assert_same(published, duck(data_dir).sql(feeds_sql.POWER_GRID_JOB))
+
+
+def is_the_second_turbine(turbine_id, vibration, temperature, status):
+    return turbine_id == "second"
+
+
+def test_one_command_runs_a_table_to_its_end_with_own_settings_and_only_once(spark, run, tmp_path):
+    readings = [reading(number, 0, name, **dict.fromkeys(MEASUREMENTS, 2.0)) for number, name in enumerate([BUSY, "second"])]
+    settings = ("--rule", f"{__name__}:is_the_second_turbine", "--critical-vibration", 1, "--window", 60, "--slide", 30)
+    command = ("run", "--data", write_data_set(tmp_path, turbine_signals=readings), *live(tmp_path), *settings)
+    assert run(*command) == 0
+    files = set(tmp_path.rglob("part-*"))
+    assert run(*command) == 0 and set(tmp_path.rglob("part-*")) == files
+
+    def published(feed, *columns):
+        return rows(FeedFolder(spark, tmp_path / "run/sink" / feed.topic).read(feed.schema).select(*columns))
+
+    assert published(ALERTS, "turbine_id") == [("second",)]
+    assert published(CONDITION, "severity") == [("critical",)] * 2
+    assert published(POWER_GRID, "window_end", "turbine_count") == [(at(30), 2), (at(60), 2)]
+    write_data_set(tmp_path, turbine_signals=[reading(2, 1)])
+    with pytest.raises(ValueError, match="is closed"):
+        run(*command)
+
+
+@pytest.mark.parametrize(("command", "folder"), [("split", "electrical"), ("audit", "windows")])
+def test_the_jobs_with_several_outputs_write_them(spark, run, tmp_path, command, folder):
+    messages = frame(spark, SIGNAL_MESSAGES, [message(0, 0, {"timestamp": at(0).isoformat()})])
+    MessageLog(spark, tmp_path / "log").append(messages, close=True)
+    assert run(command, *live(tmp_path)) == 0
+    assert spark.read.parquet(str(tmp_path / "run/sink" / folder)).count() == 1
+
+
 def test_a_damaged_log_fails_its_acceptance_check(run, awkward_dir):
     assert run("verify", "turbine-signals", f"{awkward_dir}/signal_messages.parquet") == 1
 

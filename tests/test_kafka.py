@@ -17,7 +17,7 @@ from pyspark.sql.datasource import (
 
 from rotorlens import cli
 from rotorlens.operators.decoding import decode_readings
-from rotorlens.operators.feeds import ALERTS, ASSETS, CONDITION
+from rotorlens.operators.feeds import ALERTS, ASSETS, CONDITION, POWER_GRID
 from rotorlens.plans.feeds import BROKER_SETTING, live_broker_feeds
 from rotorlens.schemas import READING_COLUMNS, SIGNAL_MESSAGES
 from rotorlens.session import session_settings
@@ -36,6 +36,8 @@ def stand_in_connector(root: Path) -> type[DataSource]:
     class Topic(DataSourceReader, DataSourceWriter, DataSourceStreamWriter):
         def __init__(self, options, name_option):
             self.folder = root / options["kafka.bootstrap.servers"] / options[name_option]
+            if "secured" in options["kafka.bootstrap.servers"] and options.get("kafka.security.protocol") != "SSL":
+                raise ConnectionError("this broker needs TLS")
 
         def read(self, partition):
             records = (each for path in sorted(self.folder.glob("*")) for each in pickle.loads(path.read_bytes()))
@@ -105,6 +107,9 @@ def test_locations_give_the_connector_its_options(spark):
     assert (options["subscribe"], options["startingOffsets"]) == ("turbine-signals", "latest")
     options = open_sink(spark, "kafka://one:9092/alerts").write_options()
     assert (options["topic"], options["kafka.acks"]) == ("alerts", "all")
+    own = {"kafka.security.protocol": "SSL", "kafka.acks": "1"}
+    assert own.items() <= open_source(spark, "kafka://one:9092/raw", own).read_options().items()
+    assert own.items() <= open_sink(spark, "kafka://one:9092/alerts", own).write_options().items()
     with pytest.raises(ValueError, match="host:port/topic"):
         open_sink(spark, "kafka://one:9092")
 
@@ -120,6 +125,19 @@ def test_published_readings_come_back_keyed_by_turbine(spark, published):
 def test_the_feeds_go_from_topic_to_topic(spark, published, empty_dir):
     with session_settings(spark, {BROKER_SETTING: BROKER}):
         counts = rows(live_broker_feeds(spark, empty_dir).select("topic", "messages", "transport"))
+        assert rows(live_broker_feeds(spark, empty_dir).select("topic", "messages", "transport")) == counts
+    windows = open_sink(spark, f"kafka://{BROKER}/power-grid").read(POWER_GRID.schema)
+    assert rows(windows.groupBy().sum("turbine_count")) == [(published.where("timestamp_text IS NOT NULL").count(),)]
+    assert (POWER_GRID.topic, windows.count(), "kafka") in counts
     for feed in (CONDITION, ASSETS, ALERTS):
         assert (feed.topic, feed.rows(published).count(), "kafka") in counts
     assert_same(open_sink(spark, f"kafka://{BROKER}/alerts").read(ALERTS.schema), ALERTS.rows(published))
+
+
+def test_connection_options_reach_source_and_sink_from_the_command_line(spark, published, awkward_dir, tmp_path):
+    broker, tls = f"kafka://secured-{BROKER}", ["--option", "kafka.security.protocol=SSL"]
+    assert cli.main(["publish", "--data", awkward_dir, "--output", f"{broker}/raw", *tls], spark) == 0
+    locations = ["--source", f"{broker}/raw", "--sink", broker, "--progress", str(tmp_path)]
+    assert cli.main(["feeds", *locations, "--only", "alerts", *tls], spark) == 0
+    alerts = open_sink(spark, f"{broker}/alerts", {"kafka.security.protocol": "SSL"})
+    assert_same(alerts.read(ALERTS.schema), ALERTS.rows(published))

@@ -49,6 +49,19 @@ def test_number_of_shuffles(plan_of, name, count):
     assert not re.search("SinglePartition|Cartesian|NestedLoop|BatchEvalPython", plan)
 
 
+@pytest.mark.parametrize("name", ["sustained_overheating", "status_episodes"])
+def test_steps_over_a_split_key_do_not_multiply_the_plan(as_if_huge, plan_of, name):
+    plan = plan_of(name)
+    assert "Union" in plan and len(re.findall(r"\bExchange ", plan)) <= 5
+
+
+@pytest.mark.parametrize("name", ["late_readings", "watermark_delay_tuning"])
+def test_the_archive_is_scanned_and_shuffled_once_for_its_watermarks(plan_of, name):
+    plan = plan_of(name)
+    assert plan.count("FileScan") == 1
+    assert not re.search(r"Join \[arrived_at", plan)
+
+
 def test_filters_and_column_choice_reach_the_scan(plan_of):
     plan = plan_of("yaw_misalignment")
     assert "EqualTo(status,running)" in plan

@@ -1,5 +1,6 @@
 """Live jobs give the same output however their input is cut into micro-batches, stopped or replayed."""
 
+import json
 import time
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
@@ -11,17 +12,20 @@ from pyspark.sql import functions as F
 from rotorlens.operators import feeds, power_grid
 from rotorlens.operators.vibration import long_run_baselines
 from rotorlens.plans import alerts_sql, assets_sql, condition_sql, feeds_sql, messages_sql, windows_sql
-from rotorlens.plans import windows as window_plans
 from rotorlens.plans.feeds import live_broker_feeds
 from rotorlens.plans.replay import halves
 from rotorlens.plans.shared_sql import LOG, floor_time
-from rotorlens.schemas import ARRIVAL_ORDER, POWER, SIGNAL_MESSAGES, VIBRATION
+from rotorlens.schemas import ARRIVAL_ORDER, MAINTENANCE_PERIODS, POWER, SIGNAL_MESSAGES, TEMPERATURE, VIBRATION
 from rotorlens.sources.folders import Folder
 from rotorlens.sources.message_log import LATEST, MessageLog
 from rotorlens.sources.tables import Tables
 from rotorlens.streaming import scoring, trackers, upserts, windows
 from rotorlens.streaming.feeds import start_copy, start_feed, start_feeds, start_sql_feed
-from rotorlens.streaming.job import Job, await_all
+from rotorlens.streaming.in_order import InOrder
+from rotorlens.streaming.job import Job, await_all, catch_up
+from rotorlens.streaming.late_drops import start_audited_statistics
+from rotorlens.streaming.schedule import start_alert_screening
+from rotorlens.streaming.signal_groups import start_signal_groups
 from rotorlens.streaming.tracking import start_tracking
 from tests.building import BUSY, at, awkward_tables, frame, message
 from tests.comparing import assert_same, duck, rows
@@ -60,6 +64,7 @@ JOBS = {
         lambda job, tables: start_tracking(job, trackers.RollingBaseline(tables.ranges)),
         condition_sql.BASELINE_ANOMALIES_STREAM,
     ),
+    "groups": (lambda job, _: start_signal_groups(job), messages_sql.SIGNAL_GROUP_TOPICS_JOB),
     "long_run": (check_long_run_baseline, condition_sql.HISTORICAL_BASELINE_STREAM),
 }
 
@@ -105,31 +110,117 @@ def test_stops_and_replays_change_nothing(spark, job, awkward_dir, name):
     assert_same(start(job, tables).finish(), duck(awkward_dir).sql(statement))
 
 
-@pytest.mark.parametrize("file_times_can_be_set", [True, False])
-def test_a_log_is_streamed_in_arrival_order_and_if_possible_in_portions(job, monkeypatch, file_times_can_be_set):
-    if not file_times_can_be_set:
-        monkeypatch.setattr(Folder, "set_modified_millis", lambda folder, millis: None)
+def test_an_unordered_table_is_taken_in_file_by_file_and_released_span_by_span(spark, job):
+    scattered = frame(spark, SIGNAL_MESSAGES, [message(second, second, b"") for second in range(200)]).repartition(4)
+    scattered.write.parquet(job.source.folder.path)
     job.source.files_per_batch = 1
-    deliver(job, [message(second, second, b"") for second in reversed(range(100))])
-    deliver(job, [message(second, second, b"") for second in reversed(range(100, 200))])
+    ordered = InOrder(replace(job, span_seconds=60), lambda rows: rows.select("arrived_at", "log_offset"), span_by_span=True)
     batches = []
-    writer = job.messages().writeStream.foreachBatch(lambda batch, _: batches.append(rows(batch.select("log_offset"))))
-    job.launch(writer, job.source.messages).finish()
-    assert (len(batches) > 1) == file_times_can_be_set
-    assert [offset for batch in batches for (offset,) in batch] == list(range(200))
-
-
-@pytest.mark.parametrize(
-    ("query", "statement"),
-    [
-        (window_plans.power_grid_event_stream, windows_sql.CLOSED_TUMBLING_WINDOWS),
-        (window_plans.power_grid_sliding_stream, windows_sql.CLOSED_SLIDING_WINDOWS),
-    ],
-    ids=["tumbling", "sliding"],
-)
-def test_event_time_streams_lose_nothing_within_one_micro_batch(spark, data_dir, awkward_dir, query, statement):
-    for folder in (data_dir, awkward_dir):
-        assert_same(query(spark, folder), duck(folder).sql(statement))
+    writer = ordered.rows.writeStream.foreachBatch(lambda batch, _: batches.append(rows(batch.select("log_offset"))))
+    ordered.launch(writer, job.source.messages).finish()
+    assert [[offset for (offset,) in batch] for batch in batches] == [list(range(200))[n : n + 60] for n in (0, 60, 120, 180)]
+    assert len(list(Path(job.progress).glob("in_order/intake/commits/[0-9]*"))) == 4
+    assert len(list(Path(job.progress).glob("in_order/released/*"))) == 1
+
+
+def test_only_the_rows_and_columns_that_a_job_needs_are_put_in_order(spark, job):
+    deliver(job, [message(0, 0, sample(0, **{VIBRATION: 9})), message(1, 1, sample(1))], close=True)
+    windows.start_alert_incidents(job).finish()
+    released = spark.read.options(recursiveFileLookup=True, mergeSchema=True).parquet(f"{job.progress}/in_order/released")
+    assert set(released.columns) == {"arrived_at", "turbine_id", VIBRATION, "is_mark"}
+    assert released.where("is_mark IS NULL").count() == 1
+
+
+def test_a_crash_while_spans_are_released_changes_no_event_time_window(spark, job, awkward_dir, monkeypatch):
+    job.source.append(Tables(spark, awkward_dir).messages.repartition(3))
+    job.source.files_per_batch = 1
+    move_to, moves = Folder.move_to, []
+
+    def die_in_the_second_span(folder, target):
+        if folder.name.startswith("span="):
+            moves.append(folder)
+            if len(moves) == 5:
+                raise InterruptedError
+        move_to(folder, target)
+
+    monkeypatch.setattr(Folder, "move_to", die_in_the_second_span)
+    with pytest.raises(InterruptedError):
+        windows.start_event_time_statistics(job).finish()
+    published = windows.start_event_time_statistics(job).finish()
+    assert_same(published, duck(awkward_dir).sql(windows_sql.POWER_GRID_EVENT_STREAM))
+
+
+def test_a_lagging_partition_loses_no_reading(job):
+    job.source.files_per_batch = 1
+    deliver(job, [message(0, 5, sample(0)), message(1, 90, sample(0))])
+    deliver(job, [message(0, 6, sample(0), partition_id=1)])
+    start_feed(job, feeds.POWER_GRID).finish()
+    deliver(job, [message(1, 89.998, sample(0), partition_id=1)], close=True)
+    published = start_feed(job, feeds.POWER_GRID).finish()
+    assert rows(published.select("window_start", "turbine_count")) == [(at(0), 2), (at(90), 2)]
+
+
+def test_messages_after_the_end_of_the_input_are_refused(job):
+    deliver(job, [message(0, 0, sample(0))])
+    assert start_feed(replace(job, end_of_input=True), feeds.POWER_GRID).finish().count() == 1
+    deliver(job, [message(1, 1, sample(1))], close=True)
+    with pytest.raises(Exception, match="after the end of the input"):
+        start_feed(job, feeds.POWER_GRID).finish()
+    with pytest.raises(ValueError, match="is closed"):
+        deliver(job, [message(2, 2, sample(2))])
+
+
+def test_every_late_reading_is_recorded_and_reported_across_a_crash(spark, job):
+    reported = []
+    deliver(job, [message(0, 0, sample(1)), message(1, 1, sample(35)), message(2, 599, sample(2))])
+    deliver(job, [message(3, 600, sample(3, **{POWER: 7})), message(4, 600, sample(31))])
+    assert rows(start_audited_statistics(job).finish()) == [("North", at(0), 3, 2, 1)]
+    forget_last_commit(job)
+    deliver(job, [message(5, 1_200, sample(-40))], close=True)
+    account = start_audited_statistics(job, on_dropped=reported.append).finish()
+    assert rows(account) == [("North", at(-60), 1, 0, 1), ("North", at(0), 3, 2, 1), ("North", at(30), 2, 2, 0)]
+    assert rows(spark.read.parquet(f"{job.sink}/late").select("log_offset", POWER)) == [(3, 7.0), (5, None)]
+    assert reported == [1, 1]
+
+
+def test_a_schedule_is_followed_as_it_changes_and_verdicts_stay(spark, job, tmp_path):
+    def book(*periods):
+        booked = [dict(zip(MAINTENANCE_PERIODS.names, (number, BUSY, at(start), end))) for number, start, end in periods]
+        frame(spark, MAINTENANCE_PERIODS, booked).write.mode("overwrite").parquet(str(tmp_path / "schedule"))
+
+    book()
+    deliver(job, [])
+    running = start_alert_screening(replace(job, every="50 milliseconds"), str(tmp_path / "schedule"))
+    try:
+        for second, periods in enumerate([[], [(7, 0, None), (4, 1, at(2))], [(7, 0, None), (4, 1, at(2))], []]):
+            catch_up(running.query)
+            book(*periods)
+            deliver(job, [message(second, second, sample(0, **{VIBRATION: 9}))])
+        catch_up(running.query)
+    finally:
+        running.query.stop()
+    forget_last_commit(job)
+    book((1, 0, None))
+    verdicts = start_alert_screening(job, str(tmp_path / "schedule")).finish().select("log_offset", "period_id", "dispatched")
+    assert rows(verdicts) == [(0, None, True), (1, 4, False), (2, 7, False), (3, None, True)]
+
+
+def test_a_python_rule_runs_on_a_stream_across_a_restart(job):
+    feed = feeds.ALERTS.using(rule=lambda turbine_id, vibration, temperature, status: vibration % 2 == 1)
+    for first in (0, 3):
+        bodies = [sample(0, status="idle", **{VIBRATION: each, TEMPERATURE: 1}) for each in range(first, first + 3)]
+        deliver(job, [message(first + index, 0, body) for index, body in enumerate(bodies)])
+        published = start_feed(job, feed).finish()
+    assert rows(published.select(VIBRATION)) == [(1.0,), (3.0,), (5.0,)]
+
+
+def test_a_signal_group_holds_only_its_fields_and_keeps_a_key_in_one_partition(spark, job):
+    for offset in range(3):
+        deliver(job, [message(offset, offset, {**sample(0, status="idle", **{POWER: 1}), "turbine_id": f"T{offset}"})])
+        start_signal_groups(job, key="farm", partitions=5).finish()
+    written = rows(MessageLog(spark, f"{job.sink}/operational").messages().drop("arrived_at"))
+    assert [each[:3] for each in written] == [(written[0][0], offset, "North") for offset in range(3)]
+    assert json.loads(written[2][3]) == sample(0, turbine_id="T2", status="idle", source_partition=0, source_offset=2)
 
 
 def test_micro_batches_drop_only_what_a_record_at_a_time_watermark_would(spark, job, awkward_dir):
