@@ -12,7 +12,8 @@ Identical windows are neighbours in the corpus's suffix array, which is built in
 Hashes only decide where a window is sorted. Every removal rests on verified bytes, and no repeat is missed.
 
 Each block of documents sorts its own excerpts before sending them, so a passage in a third of all documents leaves
-each block once. A key that is common in ever-changing contexts is crowded, and its windows are dealt out one by one.
+each block once. A key may also be common in ever-changing contexts, so the windows of a crowded key are dealt out one
+by one. Nothing is collected or broadcast.
 """
 
 from typing import NamedTuple
@@ -20,7 +21,6 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,14 +33,20 @@ from rotorlens.llm.texts import MEBIBYTE, Texts, blocks, stretches
 
 MIN_BYTES = 50
 
-# A key is crowded beyond this many excerpts, or beyond the count that at most _MOST_CROWDED_KEYS keys can reach.
+# A key with more excerpts than this is crowded.
 CROWDED_EXCERPTS = 2_000
-_MOST_CROWDED_KEYS = 2**22
 
 _MOST_WINDOWS_PER_EXCERPT = 128
 _WINDOWS_PER_SORT = 2**18
 _CACHE_SIZED = 2**15
 
+_KEYS = parcel_schema(key="long", doc_id="long", block="long", excerpts="int")
+_ANSWERS = parcel_schema(key="long", doc_id="long", crowded="boolean")
+_SHARED_KEYS = "doc_id long, shared array<int>, crowded array<long>"
+_EXCERPTS = parcel_schema(key="int", doc_id="long", starts="array<int>", windows="int", text="binary")
+_MARKS = parcel_schema(doc_id="long", start="int", windows="int")
+_SPANS = "array<struct<start: int, end: int>>"
+
 
 def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, crowded_excerpts: int = CROWDED_EXCERPTS) -> DataFrame:
     """Each document's `doc_id`, its `text` as bytes, and the `spans` of it that repeat an earlier document.
@@ -53,8 +59,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, crowded_excerpts
     """
     texts = one_row_per_id(docs.select(doc_id(), text_bytes()))
     spans = _find_spans(texts, min_bytes, crowded_excerpts)
-    no_spans = F.array().cast(spans.schema["spans"].dataType)
-    return texts.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", no_spans))
+    return texts.join(spans, "doc_id", "left").withColumn("spans", _spans_or_none())
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -65,22 +70,18 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
     """
     docs = one_row_per_id(docs)
     spans = _find_spans(docs.select(doc_id(), text_bytes()), min_bytes, CROWDED_EXCERPTS)
-    text = F.col("text")
-    whole_characters = F.transform(
-        "spans",
-        lambda span: F.struct(_character_edge(text, span.start, 1).alias("start"),
-                              _character_edge(text, span.end, -1).alias("end")),
-    )
-    cut = F.col("doc").withField("text", bytes_outside(text, whole_characters).cast("string"))
-    untouched = F.col("spans").isNull()
-    return (
-        docs.select(doc_id(), text_bytes(), F.struct("*").withField("text", text.substr(0, 0)).alias("doc"))
-        .join(spans, "doc_id", "left")
-        .where(untouched | (bytes_inside(F.col("spans")) < F.length(text)))
-        .withColumn("spans", F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)))
-        .select(F.when(F.col("doc.text").isNull(), F.col("doc")).otherwise(cut).alias("doc"))
-        .select("doc.*")
-    )
+    text, doc = F.col("text"), F.col("doc")
+
+    def whole_characters(span: Column) -> Column:
+        start, end = _character_edge(text, span.start, 1), _character_edge(text, span.end, -1)
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    # The other columns travel in a struct, where their names cannot clash. There the text only says if it was null.
+    wrapped = docs.select(doc_id(), text_bytes(), F.struct("*").withField("text", text.substr(0, 0)).alias("doc"))
+    joined = wrapped.join(spans, "doc_id", "left")
+    left = joined.where(F.col("spans").isNull() | (bytes_inside(F.col("spans")) < F.length(text)))
+    rest = bytes_outside(text, F.transform(_spans_or_none(), whole_characters)).cast("string")
+    return left.select(doc.withField("text", F.concat(doc["text"], rest)).alias("doc")).select("doc.*")
 
 
 def bytes_inside(spans: Column) -> Column:
@@ -96,6 +97,10 @@ def bytes_outside(text: Column, spans: Column) -> Column:
     return F.array_join(kept, "").cast("binary")
 
 
+def _spans_or_none() -> Column:
+    return F.coalesce("spans", F.array().cast(_SPANS))
+
+
 def _character_edge(text: Column, position: Column, direction: int) -> Column:
     """The nearest position in a direction that is not inside a UTF-8 character."""
     edge = position + 3 * direction
@@ -112,29 +117,14 @@ def _find_spans(texts: DataFrame, window: int, crowded_excerpts: int) -> DataFra
     spark = texts.sparkSession
     size = total_bytes(texts)
     coarse, fine = Buckets.sized(spark, size, 8 * MEBIBYTE), Buckets.sized(spark, size, MEBIBYTE)
-    crowded_excerpts = max(crowded_excerpts, size // _MOST_CROWDED_KEYS)
     with scratch_tables() as store:
-        keys = map_batches(
-            texts, _send_keys, parcel_schema(key="long", doc_id="long", excerpts="int"), window=window, to=coarse
-        )
-        answers = coarse.reduce(
-            keys, _answer_keys, parcel_schema(key="long", doc_id="long", crowded="boolean"),
-            limit=crowded_excerpts, to=coarse,
-        )
-        shared = store(coarse.reduce(answers, _keys_by_document, "doc_id long, shared array<int>, crowded array<long>"))
-        crowded = shared.select(F.explode("crowded")).toArrow()[0].to_numpy()
-
-        excerpts = map_batches(
-            texts.join(shared.drop("crowded"), "doc_id"),
-            _send_excerpts,
-            parcel_schema(key="int", doc_id="long", starts="array<int>", windows="int", text="binary"),
-            window=window, crowded=spark.sparkContext.broadcast(crowded), to=fine,
-        )
-        marks = fine.reduce(
-            excerpts, _judge_excerpts, parcel_schema(doc_id="long", start="int", windows="int"), window=window, to=coarse
-        )
-        spans = "doc_id long, spans array<struct<start: int, end: int>>"
-        return stored(coarse.reduce(marks, _spans_by_document, spans, window=window))
+        keys = map_batches(texts, _send_keys, _KEYS, window=window, to=coarse)
+        answers = coarse.reduce(keys, _answer_keys, _ANSWERS, limit=crowded_excerpts, to=coarse)
+        shared = store(coarse.reduce(answers, _keys_by_document, _SHARED_KEYS))
+
+        excerpts = map_batches(texts.join(shared, "doc_id"), _send_excerpts, _EXCERPTS, window=window, to=fine)
+        marks = fine.reduce(excerpts, _judge_excerpts, _MARKS, window=window, to=coarse)
+        return stored(coarse.reduce(marks, _spans_by_document, f"doc_id long, spans {_SPANS}", window=window))
 
 
 class _Excerpts(NamedTuple):
@@ -196,7 +186,8 @@ def window_keys(data: np.ndarray, window: int) -> np.ndarray:
 def _send_keys(batches: Batches, window: int, to: Buckets) -> Batches:
     """Send each key of a block to its bucket once, with its number of excerpts there.
 
-    Its further occurrences are known to be shared. They go along with no count, spread out by document.
+    Its further occurrences are known to be shared. They go along with no count, spread out by document. A block is
+    known by its first document.
     """
     for block in blocks(batches):
         found = _Excerpts.of(Texts.of(block["text"]), *numbers(block, "doc_id"), window)
@@ -204,24 +195,24 @@ def _send_keys(batches: Batches, window: int, to: Buckets) -> Batches:
         firsts, counts = runs(found.key[order])
         excerpts = np.zeros(len(order), np.int32)
         excerpts[np.minimum.reduceat(order, firsts)] = counts
-        yield to.pack(np.where(excerpts, found.key, found.doc_id), key=found.key, doc_id=found.doc_id, excerpts=excerpts)
+        own_block = np.full(len(order), block["doc_id"][0].as_py())
+        by = np.where(excerpts, found.key, found.doc_id)
+        yield to.pack(by, key=found.key, doc_id=found.doc_id, block=own_block, excerpts=excerpts)
 
 
 def _answer_keys(records: pa.RecordBatch, limit: int, to: Buckets) -> pa.RecordBatch:
-    """Tell the documents which of their keys occur more than once; one answer also says that a key is crowded."""
-    key, doc_ids, excerpts = numbers(records, "key", "doc_id", "excerpts")
-    order = np.argsort(key)
-    firsts, lengths = runs(key[order])
-    totals = np.add.reduceat(excerpts[order], firsts, dtype=np.int64)
-    shared, crowded = excerpts == 0, np.zeros(len(key), bool)
-    shared[order[np.repeat(totals > 1, lengths)]] = True
-    crowded[order[firsts[totals > limit]]] = True
-    return to.pack(doc_ids[shared], key=key[shared], doc_id=doc_ids[shared], crowded=crowded[shared])
+    """Send the keys that occur more than once back to their blocks, and tell each block which of them are crowded."""
+    key, doc_ids, block, excerpts = numbers(records, "key", "doc_id", "block", "excerpts")
+    rows, _ = pd.factorize(key)
+    totals = np.bincount(rows, excerpts)[rows]
+    shared = (totals > 1) | (excerpts == 0)
+    return to.pack(block[shared], key=key[shared], doc_id=doc_ids[shared], crowded=totals[shared] > limit)
 
 
 def _keys_by_document(records: pa.RecordBatch) -> pa.RecordBatch:
-    """The low halves of each document's shared keys, which are enough to recognize them in it."""
-    key, doc_ids, crowded = numbers(records.sort_by("doc_id"), "key", "doc_id", "crowded")
+    """Each document's crowded keys, and the low halves of its shared ones: a false match there only costs work."""
+    key, doc_ids, told_crowded = numbers(records.sort_by("doc_id"), "key", "doc_id", "crowded")
+    crowded = pd.Index(key).isin(key[told_crowded])
     firsts, lengths = runs(doc_ids)
     return pa.record_batch({
         "doc_id": doc_ids[firsts],
@@ -230,13 +221,12 @@ def _keys_by_document(records: pa.RecordBatch) -> pa.RecordBatch:
     })
 
 
-def _send_excerpts(batches: Batches, window: int, crowded: Broadcast, to: Buckets) -> Batches:
-    crowded_keys = pd.Index(np.unique(crowded.value))
+def _send_excerpts(batches: Batches, window: int, to: Buckets) -> Batches:
     for block in blocks(batches):
         texts = Texts.of(block["text"])
         found = _Excerpts.of(texts, *numbers(block, "doc_id"), window)
         found = found.take(pd.Index(found.key.astype(np.int32)).isin(block["shared"].flatten().to_numpy()))
-        is_crowded = crowded_keys.get_indexer(found.key) >= 0
+        is_crowded = pd.Index(found.key).isin(block["crowded"].flatten().to_numpy())
         yield _pack_distinct(texts.data, found.take(~is_crowded), window, to)
         found = found.take(is_crowded)
         for stretch in stretches(found.windows, _WINDOWS_PER_SORT // 4):
