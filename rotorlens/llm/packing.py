@@ -55,7 +55,8 @@ def pack_documents(
     return map_batches(
         encoded.select("doc_id", "ids").join(placed, "doc_id"),
         _cut,
-        "doc_id long, doc_tokens long, curve_key long, start long, length long, sequence_id long, offset long, ids binary",
+        "doc_id long, doc_tokens long, curve_key long, start long, length long, "
+        "sequence_id long, offset long, ids binary",
         sequence_length=sequence_length,
     )
 

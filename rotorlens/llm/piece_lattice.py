@@ -158,7 +158,8 @@ class Lattice:
         begins, ends = self.text_offsets[texts] + depths, self.text_offsets[texts + 1]
         first_words, last_words = np.searchsorted(self.word_offsets, [begins, ends])
         words = ranges(first_words, last_words - first_words)
-        places, nodes = np.r_[begins[nodes > 0], self.word_offsets[words]], np.r_[nodes[nodes > 0], self.word_nodes[words]]
+        places = np.r_[begins[nodes > 0], self.word_offsets[words]]
+        nodes = np.r_[nodes[nodes > 0], self.word_nodes[words]]
         edge_at = np.full(len(luck), -1, np.int32)
         while len(nodes):
             edges = self.first_edge.take(nodes)

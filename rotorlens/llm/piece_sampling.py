@@ -143,7 +143,7 @@ def _search_block(lattice: Lattice, seeds: list[int], samples: int) -> list[_Sea
     active = dict(enumerate(searches))
     while active:
         for text, search in active.items():
-            search.random.random(dtype=np.float32, out=luck[lattice.text_offsets[text] : lattice.text_offsets[text + 1]])
+            search.random.random(dtype=np.float32, out=luck[slice(*lattice.text_offsets[text : text + 2])])
         depths = np.array([lattice.length[search.prefix].sum() for search in active.values()])
         nodes = np.array([lattice.target[search.prefix[-1]] if len(search.prefix) else 0 for search in active.values()])
         for search, rest in zip(active.values(), lattice.walk(np.array(list(active)), depths, nodes, luck)):

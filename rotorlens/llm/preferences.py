@@ -26,7 +26,8 @@ class ChatTemplate:
 
     def render(self, messages: Column) -> Column:
         """The text of an array of (role, text)."""
-        turns = F.transform(messages, lambda turn: F.concat(self._head(turn), self._body(turn), F.lit(self.between_turns)))
+        gap = F.lit(self.between_turns)
+        turns = F.transform(messages, lambda turn: F.concat(self._head(turn), self._body(turn), gap))
         return F.array_join(turns, "")
 
     def mask(self, messages: Column) -> Column:

@@ -58,7 +58,8 @@ class HashComparer:
 
         def hashes_agree(a: np.ndarray, b: np.ndarray, length: np.ndarray) -> np.ndarray:
             i, j = starts[a], starts[b]
-            return (prefix[i + length] - prefix[i]) * self._scale[b] == (prefix[j + length] - prefix[j]) * self._scale[a]
+            hash_a, hash_b = prefix[i + length] - prefix[i], prefix[j + length] - prefix[j]
+            return hash_a * self._scale[b] == hash_b * self._scale[a]
 
         extension = np.minimum(lengths[a], lengths[b])
         differing = np.flatnonzero(~hashes_agree(a, b, extension))

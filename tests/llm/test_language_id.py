@@ -80,7 +80,8 @@ def test_with_fewer_than_two_languages(spark, languages, expected):
 
 def test_held_out_accuracy_and_that_held_out_labels_are_not_used(spark, data_dir, tmp_path):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    truth, predicted = by_id(docs, "lang"), by_id(predicted_languages(spark, data_dir), "held_out", "lang_pred", "score")
+    truth = by_id(docs, "lang")
+    predicted = by_id(predicted_languages(spark, data_dir), "held_out", "lang_pred", "score")
     held_out = [doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % 4 == 2]
     assert {doc_id for doc_id, row in predicted.items() if row[0]} == set(held_out)
     assert np.mean([predicted[doc_id][1] == truth[doc_id] for doc_id in held_out]) >= 0.99

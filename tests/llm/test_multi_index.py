@@ -34,7 +34,8 @@ def test_the_heap_gives_every_cell_by_summed_distance():
 
 def test_clustered_vectors_need_few_visits_and_a_full_search_is_exact(spark):
     random = np.random.default_rng(1)
-    vectors = dict(enumerate((np.repeat(random.normal(size=(50, 9)), 40, 0) + random.normal(0, 0.1, (2_000, 9))).tolist()))
+    points = np.repeat(random.normal(size=(50, 9)), 40, 0) + random.normal(0, 0.1, (2_000, 9))
+    vectors = dict(enumerate(points.tolist()))
     index = build_multi_index(table(spark, vectors.items()), sample_size=1_000, entries_per_shard=150)
     queries = table(spark, list(vectors.items())[::50])
     exact = index.search(queries, share=1.0)
@@ -68,7 +69,7 @@ def test_tiny_tables(spark, vectors):
 
 def test_recall_on_the_sample(spark, data_root):
     folder = data_root / "sf0.1"
-    vectors = dict(zip(*pq.read_table(folder / "embeddings.parquet", columns=["vec_id", "embedding"]).to_pydict().values()))
+    vectors = {row["vec_id"]: row["embedding"] for row in pq.read_table(folder / "embeddings.parquet").to_pylist()}
     exact = brute_force(vectors, [each for each in vectors if each % 100 == 0])
     found = rows(nearest_neighbours(spark, str(folder)))
     assert [row[:2] for row in found] == [row[:2] for row in exact]

@@ -32,7 +32,13 @@ def formatted(spark, chosen, rejected, **options):
 
 def test_the_prompt_ends_at_the_first_difference_even_if_later_turns_agree(spark):
     assert formatted(spark, chat(1, "a", "b", "c", "🙂 yes", "e", "f"), chat(1, "a", "b", "c", "🙂 no", "e")) == {
-        (1, 0): ("<me>a. <bot>b. <me>c. ", "<bot>🙂 yes. <me>e. <bot>f. ", "<bot>🙂 no. <me>e. ", ["🙂 yes.", "f."], ["🙂 no."])
+        (1, 0): (
+            "<me>a. <bot>b. <me>c. ",
+            "<bot>🙂 yes. <me>e. <bot>f. ",
+            "<bot>🙂 no. <me>e. ",
+            ["🙂 yes.", "f."],
+            ["🙂 no."],
+        )
     }
 
 

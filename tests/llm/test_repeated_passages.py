@@ -72,7 +72,8 @@ def test_a_hash_collision_is_noticed_and_sorted_out_by_another_base():
 def test_a_key_depends_only_on_its_window():
     data = np.random.default_rng(0).integers(0, 256, 70_000, np.uint8)
     keys = window_keys(data, 50)
-    assert all(window_keys(data[start : start + 50], 50) == keys[start] for start in [0, *range(32_700, 32_800), 69_950])
+    for start in [0, *range(32_700, 32_800), 69_950]:
+        assert window_keys(data[start : start + 50], 50) == keys[start]
 
 
 def test_spans_worked_out_by_hand(spark):

@@ -37,7 +37,9 @@ def test_an_outlier_does_not_widen_its_neighbours():
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 64), st.integers(0, 900)), max_size=8), st.sampled_from([1, 2, 4, 8]), st.data())
+@given(
+    st.lists(st.tuples(st.integers(0, 64), st.integers(0, 900)), max_size=8), st.sampled_from([1, 2, 4, 8]), st.data()
+)
 def test_any_stretch_of_any_values_decodes(stretches, size, data):
     random = np.random.default_rng(0)
     parts = [random.integers(0, 2 ** min(bits, 8 * size), count, f"u{size}") for bits, count in [(0, 0), *stretches]]
