@@ -20,7 +20,11 @@ from rotorlens.schemas import NUMBER, TEXT, columns
 WIRE_FORMAT = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS", "timeZone": "UTC"}
 
 _ITEMS, _MARKER, _BARE = (f"_{secrets.token_hex(8)}" for _ in range(3))
-_READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "mismatch"}
+_READ_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "mismatch",
+}
 _JSON_NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
@@ -115,7 +119,8 @@ def encode_json(*fields: Column | str) -> Column:
 
 def _parse(text: Column, item_type: DataType) -> Column:
     may_be_non_finite = text.contains("NaN") | text.contains("Infinity")
-    tagged = F.when(may_be_non_finite, F.regexp_replace(text, _UP_TO_NON_FINITE, f'$1"{_BARE}$2{_BARE}"')).otherwise(text)
+    rewritten = F.regexp_replace(text, _UP_TO_NON_FINITE, f'$1"{_BARE}$2{_BARE}"')
+    tagged = F.when(may_be_non_finite, rewritten).otherwise(text)
     framed = F.concat(F.lit(f'{{"{_ITEMS}":['), tagged, F.lit(f',{{"{_MARKER}":""}}]}}'))
     frame = StructType(columns(ArrayType(item_type), _ITEMS) + columns(TEXT, "mismatch"))
     return F.from_json(framed, frame, _READ_OPTIONS)

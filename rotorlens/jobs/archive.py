@@ -62,10 +62,11 @@ def store_window_statistics(readings: DataFrame, path: str) -> DataFrame:
     sources = PartitionedTable(folder / "_readings", incoming.schema, "window_date")
     earlier = sources.partitions_touched_by(dates)
     if expired := sources.names_touched_by(dates).intersection(folder.names()).difference(sources.folder.names()):
-        raise ValueError(f"{path} no longer has the readings behind {', '.join(sorted(expired))}; leave those dates out")
+        raise ValueError(f"{path} no longer has the readings behind {sorted(expired)}; leave those dates out")
     sources.replace(earlier.unionByName(incoming.join(earlier, "reading_id", "left_anti")))
 
-    statistics = window_statistics(sources.partitions_touched_by(dates)).withColumn("window_date", utc_date("window_start"))
+    statistics = window_statistics(sources.partitions_touched_by(dates))
+    statistics = statistics.withColumn("window_date", utc_date("window_start"))
     table = PartitionedTable(folder, statistics.schema, "window_date")
     return table.replace(statistics.hint("rebalance", "window_date")).read()
 

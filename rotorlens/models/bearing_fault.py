@@ -33,7 +33,8 @@ _STORED = "idle_temperature double, load_warming double, intercept double, weigh
 
 def labelled_readings(readings: DataFrame, reviews: DataFrame) -> DataFrame:
     """The reviewed readings, once each, with their `label` and the measurements that the model uses."""
-    reviewed = lookup(readings.select("reading_id", *INPUT_COLUMNS), materialized(latest_labels(reviews)), ["reading_id"])
+    labels = materialized(latest_labels(reviews))
+    reviewed = lookup(readings.select("reading_id", *INPUT_COLUMNS), labels, ["reading_id"])
     return checkpointed(reviewed.distinct())
 
 

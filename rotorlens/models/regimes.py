@@ -41,7 +41,8 @@ class Regimes:
             return cls(means, scales, [[0.0] * len(AXES)])
         features = points.select(array_to_vector(F.array(*_standardized(means, scales))).alias("features")).persist()
         try:
-            runs = [KMeans(k=regimes, maxIter=max_iterations, tol=1e-3, seed=seed).fit(features) for seed in range(starts)]
+            k_means = KMeans(k=regimes, maxIter=max_iterations, tol=1e-3)
+            runs = [k_means.fit(features, {k_means.seed: seed}) for seed in range(starts)]
         finally:
             features.unpersist()
         best = min(runs, key=lambda run: run.summary.trainingCost)

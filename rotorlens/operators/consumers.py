@@ -88,7 +88,8 @@ def _messages_from(messages: DataFrame, marks: DataFrame) -> DataFrame:
     merged = checkpointed(counts.unionByName(marks, allowMissingColumns=True))
     in_order = Series.of(merged, ["partition_id"], ["offset", "is_count"])
     summed = in_order.from_here_on(unread=total("count"), oldest_unread_at=lowest("oldest")).rows.where("NOT is_count")
-    return summed.select("partition_id", F.col("offset").alias("mark"), "unread", "oldest_unread_at").fillna(0, "unread")
+    summed = summed.fillna(0, "unread").withColumnRenamed("offset", "mark")
+    return summed.select("partition_id", "mark", "unread", "oldest_unread_at")
 
 
 def rewinds(commits: DataFrame) -> DataFrame:

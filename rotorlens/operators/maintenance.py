@@ -110,7 +110,8 @@ def _lowest_open_periods(periods: DataFrame) -> DataFrame:
                 lowest_open.append(begun[0] if begun else None)
             yield batch.append_column("lowest_open", pa.array(lowest_open, pa.int64()))
 
-    marks = _boundaries(periods).repartition("turbine_id").distinct().sortWithinPartitions("turbine_id", "at", "period_id")
+    marks = _boundaries(periods).repartition("turbine_id").distinct()
+    marks = marks.sortWithinPartitions("turbine_id", "at", "period_id")
     return marks.mapInArrow(sweep, f"{marks.schema.toNullable().toDDL()}, lowest_open long")
 
 

@@ -90,7 +90,7 @@ def clipped_baselines(
                     break
                 passes[turbine[outlying]] += 1
                 turbine, values, weights = turbine[~outlying], values[~outlying], weights[~outlying]
-            results = [batch["turbine_id"], readings.astype(np.int64), kept.astype(np.int64), passes, mean, mean + reach]
+            results = [batch["turbine_id"], np.int64(readings), np.int64(kept), passes, mean, mean + reach]
             yield pa.record_batch(results, [column.split()[0] for column in _CLIPPED.split(",")])
 
     counts = F.sort_array(F.collect_list(F.struct("value", "count"))).alias("counts")

@@ -70,8 +70,10 @@ WHERE f.turbine_id IS NOT NULL AND f.status = 'fault' GROUP BY ALL"""
 
 SCHEDULE_REFRESH_STREAM = f"""WITH {LOG}, {ARCHIVE},
 clock AS (SELECT min(arrived_at) AS began, (epoch_us(began) + epoch_us(max(arrived_at))) // 2 AS cut FROM signals)
-SELECT partition_id, log_offset, r.turbine_id, arrived_at, min(period_id) AS period_id, count(period_id) = 0 AS dispatched
+SELECT partition_id, log_offset, r.turbine_id, arrived_at, min(period_id) AS period_id,
+    count(period_id) = 0 AS dispatched
 FROM (FROM live, clock WHERE {IS_ALERT}) r
-LEFT JOIN periods p ON p.turbine_id = r.turbine_id AND arrived_at >= starts_at AND arrived_at < coalesce(ends_at, 'infinity')
+LEFT JOIN periods p ON p.turbine_id = r.turbine_id
+    AND arrived_at >= starts_at AND arrived_at < coalesce(ends_at, 'infinity')
     AND (starts_at <= began OR epoch_us(arrived_at) > cut)
 GROUP BY ALL"""

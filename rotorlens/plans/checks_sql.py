@@ -105,7 +105,8 @@ FROM (
 FEED_REDELIVERIES = f"""WITH {LOG}
 SELECT topic, arrived_at, partition_id, log_offset, count(*) OVER alike - 1 AS repeats,
     max(arrived_at) OVER alike AS last_repeat_at
-FROM messages WHERE topic <> 'turbine-signals' AND coalesce({json_text("turbine_id")}, {json_text("farm_id")}) IS NOT NULL
+FROM messages
+WHERE topic <> 'turbine-signals' AND coalesce({json_text("turbine_id")}, {json_text("farm_id")}) IS NOT NULL
     AND coalesce({json_text("original_ts")}, {json_text("event_time_str")}, {json_text("window_start")}) IS NOT NULL
 WINDOW alike AS (PARTITION BY topic, payload)
 QUALIFY repeats > 0 AND row_number() OVER (alike ORDER BY arrived_at, partition_id, log_offset) = 1"""

@@ -60,7 +60,8 @@ def finite_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     written = run_feeds_on_table(replay.job_on(tables, MessageLog(spark, new_folder(spark, "log"))), tables.readings)
     messages = _by_topic(written, "farm_id", "turbine_count", "window_end").groupBy("topic", "farm_id")
-    return messages.agg(F.count("*").alias("messages"), _readings_behind(), F.max("window_end").alias("last_window_end"))
+    last_window_end = F.max("window_end").alias("last_window_end")
+    return messages.agg(F.count("*").alias("messages"), _readings_behind(), last_window_end)
 
 
 def user_settings_job(spark: SparkSession, data_dir: str) -> DataFrame:

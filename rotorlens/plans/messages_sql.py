@@ -80,7 +80,9 @@ WITH raw AS (
 ),
 states AS (
     SELECT *,
-        (SELECT max(log_offset) + 1 FROM raw WHERE partition_id = p.partition_id AND minute <= window_start) AS end_offset,
+        (
+            SELECT max(log_offset) + 1 FROM raw WHERE partition_id = p.partition_id AND minute <= window_start
+        ) AS end_offset,
         (
             SELECT next_offset FROM consumer_commits
             WHERE group_id = g.group_id AND partition_id = p.partition_id

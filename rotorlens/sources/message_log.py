@@ -22,7 +22,11 @@ class MessageLog:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, files_per_batch: int | None = None, options: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        files_per_batch: int | None = None,
+        options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)

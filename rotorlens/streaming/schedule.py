@@ -9,7 +9,9 @@ from rotorlens.operators.maintenance import with_covering_period
 from rotorlens.schemas import MAINTENANCE_PERIODS, PLACE
 from rotorlens.streaming.job import Job, RunningJob
 
-_VERDICTS = "partition_id long, log_offset long, turbine_id string, arrived_at timestamp, period_id long, dispatched boolean"
+_VERDICTS = (
+    "partition_id long, log_offset long, turbine_id string, arrived_at timestamp, period_id long, dispatched boolean"
+)
 
 
 def start_alert_screening(job: Job, schedule_path: str, rule: AlertRule = AlertRule()) -> RunningJob:

@@ -285,7 +285,8 @@ def _bearings(chance: random.Random) -> list[dict]:
         "removed_at": instants,
         "removal_reason": ("failure", "failure", "Failure", "preventive", None),
     }
-    return [{"bearing_id": number, **{name: chance.choice(each) for name, each in choices.items()}} for number in range(200)]
+    drawn = ({name: chance.choice(each) for name, each in choices.items()} for _ in range(200))
+    return [{"bearing_id": number, **values} for number, values in enumerate(drawn)]
 
 
 def _feed_messages(chance: random.Random) -> list[dict]:

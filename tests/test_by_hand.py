@@ -71,7 +71,8 @@ def test_availability_holds_a_status_for_at_most_a_minute(statuses):
 
 
 def test_a_baseline_is_of_the_readings_before(archive):
-    readings = archive(reading(number, number, **{VIBRATION: value}) for number, value in enumerate([1, 2, 3, 4, 6.1, 9]))
+    values = [1, 2, 3, 4, 6.1, 9]
+    readings = archive(reading(number, number, **{VIBRATION: value}) for number, value in enumerate(values))
     flagged = vibration.baseline_anomalies(readings, length=3).select("reading_id", "baseline_mean", "baseline_limit")
     assert_rows(rows(flagged), [(4, 3.0, 6.0)])
 
@@ -84,12 +85,14 @@ def test_heat_builds_up_and_drains_to_zero(archive):
 
 def test_resampling_takes_the_latest_reading_that_is_fresh(archive):
     readings = archive(reading(number, second, **{POWER: second}) for number, second in enumerate([1, 9, 20, 100]))
-    expected = [(at(10), 9.0), (at(20), 20.0), (at(30), 20.0), (at(40), 20.0), *((at(t), 100.0) for t in (100, 110, 120))]
+    held = {10: 9.0, 20: 20.0, 30: 20.0, 40: 20.0, 100: 100.0, 110: 100.0, 120: 100.0}
+    expected = [(at(second), power) for second, power in held.items()]
     assert rows(condensing.resample(readings, max_age_ms=30_000).select("grid_time", POWER)) == expected
 
 
 def test_a_period_includes_its_start_and_not_its_end(archive, table):
-    periods = table(schemas.MAINTENANCE_PERIODS, (1, BUSY, at(10), at(30)), (2, BUSY, at(50), None), (3, BUSY, at(9), at(0)))
+    booked = [(1, BUSY, at(10), at(30)), (2, BUSY, at(50), None), (3, BUSY, at(9), at(0))]
+    periods = table(schemas.MAINTENANCE_PERIODS, *booked)
     alerts = archive(reading(second, second, **{VIBRATION: 9}) for second in (5, 10, 29, 30, 60))
     assert rows(maintenance.unsuppressed_alerts(alerts, periods).select("reading_id")) == [(5,), (30,)]
     with_parked = alerts.union(archive([reading(20, 20, status="maintenance")]))
@@ -118,11 +121,13 @@ def test_lag_counts_messages_not_offsets_in_every_partition_and_minute(spark, ta
 def test_equal_junk_is_no_redelivery(spark):
     bodies = [b'"ping"', {}, {"turbine_id": BUSY}, {"turbine_id": BUSY, "original_ts": "noon"}] * 3
     sent = [{"topic": "alerts", **message(offset, offset, body)} for offset, body in enumerate(bodies)]
-    assert rows(message_audits.redeliveries(frame(spark, schemas.FEED_MESSAGES, sent))) == [("alerts", at(3), 0, 3, 2, at(11))]
+    repeated = message_audits.redeliveries(frame(spark, schemas.FEED_MESSAGES, sent))
+    assert rows(repeated) == [("alerts", at(3), 0, 3, 2, at(11))]
 
 
 def test_survival_counts_bearings_that_did_not_fail_while_they_lasted(table):
-    lives = [(0, 2.5, "failure"), (0, 2, "preventive"), (6, 50, "failure"), (0, 5, "failure"), (0, 7, "failure"), (3, 3, "failure")]
+    failed = [(0, 2.5), (6, 50), (0, 5), (0, 7), (3, 3)]
+    lives = [*((*life, "failure") for life in failed), (0, 2, "preventive")]
     fitted = [(0, BUSY, "main", None, at(start * DAY), at(end * DAY), reason) for start, end, reason in lives]
     curve = survival_curves(table(schemas.BEARINGS, *fitted), at(10 * DAY).replace(tzinfo=UTC))
     assert_rows(rows(curve.drop("bearing_position", "design")), [(2, 5, 1, 0.8), (5, 2, 1, 0.4), (7, 1, 1, 0.0)])

@@ -57,7 +57,8 @@ def is_the_second_turbine(turbine_id, vibration, temperature, status):
 
 
 def test_one_command_runs_a_table_to_its_end_with_own_settings_and_only_once(spark, run, tmp_path):
-    readings = [reading(number, 0, name, **dict.fromkeys(MEASUREMENTS, 2.0)) for number, name in enumerate([BUSY, "second"])]
+    values = dict.fromkeys(MEASUREMENTS, 2.0)
+    readings = [reading(number, 0, name, **values) for number, name in enumerate([BUSY, "second"])]
     settings = ("--rule", f"{__name__}:is_the_second_turbine", "--critical-vibration", 1, "--window", 60, "--slide", 30)
     command = ("run", "--data", write_data_set(tmp_path, turbine_signals=readings), *live(tmp_path), *settings)
     assert run(*command) == 0

@@ -232,6 +232,7 @@ def test_remaining_life_recovers_a_known_rate_of_wear(spark, empty_dir, tmp_path
         ("wearing", "schedule", pytest.approx(8, abs=0.3)),
     ]
     tables = Tables(spark, folder)
-    soon = remaining_life(tables.readings, tables.fleet, tables.maintenance, horizon_hours=5).where("turbine_id = 'wearing'")
+    soon = remaining_life(tables.readings, tables.fleet, tables.maintenance, horizon_hours=5)
+    soon = soon.where("turbine_id = 'wearing'")
     assert rows(soon.select("advice", "predicted_failure_at")) == [("beyond_horizon", None)]
     assert learning.remaining_bearing_life(spark, empty_dir).isEmpty()

@@ -114,11 +114,12 @@ def test_an_unordered_table_is_taken_in_file_by_file_and_released_span_by_span(s
     scattered = frame(spark, SIGNAL_MESSAGES, [message(second, second, b"") for second in range(200)]).repartition(4)
     scattered.write.parquet(job.source.folder.path)
     job.source.files_per_batch = 1
-    ordered = InOrder(replace(job, span_seconds=60), lambda rows: rows.select("arrived_at", "log_offset"), span_by_span=True)
+    ordered = InOrder(replace(job, span_seconds=60), lambda messages: messages.drop("payload"), span_by_span=True)
     batches = []
     writer = ordered.rows.writeStream.foreachBatch(lambda batch, _: batches.append(rows(batch.select("log_offset"))))
     ordered.launch(writer, job.source.messages).finish()
-    assert [[offset for (offset,) in batch] for batch in batches] == [list(range(200))[n : n + 60] for n in (0, 60, 120, 180)]
+    offsets = [(offset,) for offset in range(200)]
+    assert batches == [offsets[first : first + 60] for first in (0, 60, 120, 180)]
     assert len(list(Path(job.progress).glob("in_order/intake/commits/[0-9]*"))) == 4
     assert len(list(Path(job.progress).glob("in_order/released/*"))) == 1
 
@@ -126,7 +127,7 @@ def test_an_unordered_table_is_taken_in_file_by_file_and_released_span_by_span(s
 def test_only_the_rows_and_columns_that_a_job_needs_are_put_in_order(spark, job):
     deliver(job, [message(0, 0, sample(0, **{VIBRATION: 9})), message(1, 1, sample(1))], close=True)
     windows.start_alert_incidents(job).finish()
-    released = spark.read.options(recursiveFileLookup=True, mergeSchema=True).parquet(f"{job.progress}/in_order/released")
+    released = spark.read.parquet(f"{job.progress}/in_order/released/*/*", mergeSchema=True)
     assert set(released.columns) == {"arrived_at", "turbine_id", VIBRATION, "is_mark"}
     assert released.where("is_mark IS NULL").count() == 1
 
@@ -185,7 +186,8 @@ def test_every_late_reading_is_recorded_and_reported_across_a_crash(spark, job):
 
 def test_a_schedule_is_followed_as_it_changes_and_verdicts_stay(spark, job, tmp_path):
     def book(*periods):
-        booked = [dict(zip(MAINTENANCE_PERIODS.names, (number, BUSY, at(start), end))) for number, start, end in periods]
+        names = MAINTENANCE_PERIODS.names
+        booked = [dict(zip(names, (number, BUSY, at(start), end))) for number, start, end in periods]
         frame(spark, MAINTENANCE_PERIODS, booked).write.mode("overwrite").parquet(str(tmp_path / "schedule"))
 
     book()
@@ -201,7 +203,8 @@ def test_a_schedule_is_followed_as_it_changes_and_verdicts_stay(spark, job, tmp_
         running.query.stop()
     forget_last_commit(job)
     book((1, 0, None))
-    verdicts = start_alert_screening(job, str(tmp_path / "schedule")).finish().select("log_offset", "period_id", "dispatched")
+    verdicts = start_alert_screening(job, str(tmp_path / "schedule")).finish()
+    verdicts = verdicts.select("log_offset", "period_id", "dispatched")
     assert rows(verdicts) == [(0, None, True), (1, 4, False), (2, 7, False), (3, None, True)]
 
 
