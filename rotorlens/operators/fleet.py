@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rotorlens.functions import power_curve
 from rotorlens.functions.aggregates import most_frequent
 from rotorlens.functions.measurements import present
-from rotorlens.operators.readings import each_once_by
+from rotorlens.operators.readings import each_once, each_once_by
 from rotorlens.scale.by_key import ByKey
 from rotorlens.scale.lookup import lookup
 from rotorlens.schemas import FAULT, IDLE, MAINTENANCE, POWER, RUNNING, VIBRATION, WIND
@@ -45,7 +45,7 @@ def with_fleet(readings: DataFrame, fleet: DataFrame) -> DataFrame:
 
 def expected_power(readings: DataFrame, fleet: DataFrame) -> DataFrame:
     """Each reading's power beside what the nominal curve promises; that is null for an unregistered turbine."""
-    samples = each_once_by("turbine_id", readings, WIND, POWER).join(fleet, "left").rows
+    samples = by_turbine(each_once(readings, "turbine_id", WIND, POWER), fleet, "left")
     promised = power_curve.expected_power().alias("expected_power_kw")
     compared = samples.select("reading_id", "turbine_id", WIND, POWER, promised)
     return compared.withColumn("deviation_kw", F.col(POWER) - F.col("expected_power_kw"))
@@ -60,7 +60,7 @@ def derived_status(readings: DataFrame, fleet: DataFrame, trip_vibration: float
         .otherwise(IDLE)
     )
     reported = F.col("status").alias("reported_status")
-    known = each_once_by("turbine_id", readings, WIND, VIBRATION, reported).join(fleet).rows
+    known = by_turbine(each_once(readings, "turbine_id", WIND, VIBRATION, reported), fleet)
     both = known.select("reading_id", "turbine_id", "reported_status", implied.alias("derived_status"))
     return both.withColumn("disagrees", ~F.col("reported_status").eqNullSafe(F.col("derived_status")))
 

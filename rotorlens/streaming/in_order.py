@@ -22,6 +22,8 @@ from rotorlens.scale.sizing import TASK_BYTES, shuffle_tasks
 from rotorlens.sources.folders import Folder, OwnFolder
 from rotorlens.streaming.job import Job, RunningJob, catch_up, start_query
 
+SPAN_BY_SPAN = 0
+
 # The job's clock, in microseconds since the epoch, before its first message and after the end of its input.
 _DAWN, _END_OF_TIME = -(2**55), 2**57
 
@@ -29,8 +31,8 @@ _DAWN, _END_OF_TIME = -(2**55), 2**57
 class InOrder:
     """The `rows` that `select` makes of a job's messages, as a stream whose micro-batches follow `arrived_at`.
 
-    A micro-batch holds whole spans: as many as the cluster takes at once, or with `span_by_span` exactly one. Jobs
-    that drop late readings ask for that, so that what they drop depends on the log and not on its size or the cores.
+    A micro-batch holds whole spans: at least one, and at most what `tasks` tasks can hold, by default the cluster's.
+    Jobs that drop late readings ask for `SPAN_BY_SPAN`, so that what they drop does not depend on size or cores.
 
     With a `watermark` delay, the rows have a watermark on `arrived_at` that any message moves, selected or not.
     On the real clock, a run that ends moves it `window_seconds` further, which publishes the windows in progress.
@@ -46,12 +48,12 @@ class InOrder:
         select: Callable[[DataFrame], DataFrame],
         watermark: str | None = None,
         window_seconds: int = 0,
-        span_by_span: bool = False,
+        tasks: int | None = None,
         ends_with_mark: bool = False,
     ):
         self._job, self._select, self._window_seconds = job, select, window_seconds
         self._has_watermark, self._ends_with_mark = bool(watermark), ends_with_mark
-        self._batch_bytes = 0 if span_by_span else shuffle_tasks(job.spark) * TASK_BYTES
+        self._batch_bytes = (shuffle_tasks(job.spark) if tasks is None else tasks) * TASK_BYTES
         self._folder = job.progress_folder / "in_order"
         self._staged, self._released = self._folder / "staged", (self._folder / "released").create()
         self._own_staged: dict[str, OwnFolder] = {}
@@ -127,8 +129,8 @@ class InOrder:
         span = F.floor(F.unix_seconds("arrived_at") / self._job.span_seconds)
         with self._own_staged[name].draft() as draft:
             rows.withColumn("span", span).write.partitionBy("span").parquet(draft.path)
-            if seen.get["newest"] is not None:
-                (draft / f"newest={seen.get['newest']}").create()
+            if (newest := seen.get.get("newest")) is not None:
+                (draft / f"newest={newest}").create()
 
     def _advance_clock(self, has_ended: bool) -> None:
         job, clock = self._job, self._clock()

@@ -13,7 +13,7 @@ from rotorlens.operators.lateness import WATERMARK_DELAY_SECONDS
 from rotorlens.operators.readings import timed
 from rotorlens.schemas import POWER_FEED
 from rotorlens.sources.stored import Snapshots
-from rotorlens.streaming.in_order import InOrder
+from rotorlens.streaming.in_order import SPAN_BY_SPAN, InOrder
 from rotorlens.streaming.job import Job, RunningJob
 
 
@@ -36,7 +36,7 @@ def start_audited_statistics(
     ordered = InOrder(
         job,
         lambda messages: timed(decode_readings(messages, "turbine_id", *power_grid.INPUT_COLUMNS)).drop("message_key"),
-        span_by_span=True,
+        tasks=SPAN_BY_SPAN,
         ends_with_mark=True,
     )
     windows, late = job.sink_folder / "windows", job.sink_folder / "late"

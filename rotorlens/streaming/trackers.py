@@ -86,6 +86,9 @@ class AlertDispatch(Tracker):
     output_schema = f"{_PLACE}, turbine_id string, farm_id string, paged_at timestamp, page_number long"
     memory_schema = "turbine_id string, paged_at timestamp, page_number long"
 
+    # Each page depends on the one before, so a turbine's candidates of one micro-batch pass through one task.
+    batch_tasks = 1
+
     def select(self, messages: DataFrame) -> DataFrame:
         alerts = decode_readings(messages, *AlertRule.INPUT_COLUMNS).where(present("turbine_id") & self.rule.column())
         return alerts.select("turbine_id", *ARRIVAL_ORDER)

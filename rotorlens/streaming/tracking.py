@@ -20,6 +20,9 @@ class Tracker(ABC):
     output_schema: str
     memory_schema: str
 
+    # How many tasks' worth of rows a micro-batch may hold, if fewer than the cluster could take.
+    batch_tasks = None
+
     @abstractmethod
     def select(self, messages: DataFrame) -> DataFrame:
         """The rows and columns of the messages that matter to the job, with `arrived_at`."""
@@ -47,6 +50,6 @@ def start_tracking(job: Job, tracker: Tracker) -> RunningJob:
         reported = (sink / f"batch={batch_id}").write_once(tracker.report(batch, memory))
         memories.save(tracker.remember(batch, memory, reported), batch_id)
 
-    ordered = InOrder(job, tracker.select)
+    ordered = InOrder(job, tracker.select, tasks=tracker.batch_tasks)
     writer = ordered.rows.writeStream.foreachBatch(advance)
     return ordered.launch(writer, lambda: tracker.summarize(sink.read(tracker.output_schema).drop("batch")))

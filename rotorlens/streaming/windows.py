@@ -12,7 +12,7 @@ from rotorlens.operators.lateness import WATERMARK_DELAY_SECONDS
 from rotorlens.operators.power_grid import WINDOW_SECONDS, time_window
 from rotorlens.operators.readings import timed, with_event_time
 from rotorlens.schemas import ARRIVAL_ORDER, PLACE, POWER, VIBRATION
-from rotorlens.streaming.in_order import InOrder
+from rotorlens.streaming.in_order import SPAN_BY_SPAN, InOrder
 from rotorlens.streaming.job import Job, RunningJob
 
 _MERGE_SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -41,7 +41,7 @@ def start_event_time_statistics(
         readings = timed(decode_readings(messages, *power_grid.INPUT_COLUMNS))
         return readings.select("arrived_at", "event_time", *power_grid.INPUT_COLUMNS).drop("timestamp_text")
 
-    ordered = InOrder(job, timed_readings, span_by_span=True)
+    ordered = InOrder(job, timed_readings, tasks=SPAN_BY_SPAN)
     readings = ordered.rows.withWatermark("event_time", f"{delay_seconds} seconds")
     return ordered.append(power_grid.sliding_statistics(readings, "event_time", seconds, slide_seconds or seconds))
 

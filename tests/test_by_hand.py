@@ -7,6 +7,7 @@ import pytest
 from rotorlens import schemas
 from rotorlens.models.bearing_survival import survival_curves
 from rotorlens.operators import condensing, consumers, health, lateness, maintenance, message_audits, status, vibration
+from rotorlens.operators.production import hourly_energy
 from rotorlens.schemas import POWER, TEMPERATURE, VIBRATION
 from tests.building import BUSY, at, frame, message, reading
 from tests.comparing import assert_rows, rows
@@ -77,6 +78,13 @@ def test_a_baseline_is_of_the_readings_before(archive):
     assert_rows(rows(flagged), [(4, 3.0, 6.0)])
 
 
+def test_energy_is_split_at_the_hour_and_power_is_held_for_at_most_a_minute(archive):
+    samples = {2_370: 1_200, 2_430: -60, 3_000: 500}
+    readings = archive(reading(second, second, **{POWER: power}) for second, power in samples.items())
+    energy = hourly_energy(readings).select("hour_start", "covered_ms", "energy_kwh")
+    assert_rows(rows(energy), [(at(-1_200), 30_000, 10.0), (at(2_400), 90_000, 9.0)])
+
+
 def test_heat_builds_up_and_drains_to_zero(archive):
     degrees = [70, 40, 75, 70, 55, 60]
     readings = archive(reading(number, 30 * number, **{TEMPERATURE: each}) for number, each in enumerate(degrees))

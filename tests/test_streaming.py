@@ -21,7 +21,7 @@ from rotorlens.sources.message_log import LATEST, MessageLog
 from rotorlens.sources.tables import Tables
 from rotorlens.streaming import scoring, trackers, upserts, windows
 from rotorlens.streaming.feeds import start_copy, start_feed, start_feeds, start_sql_feed
-from rotorlens.streaming.in_order import InOrder
+from rotorlens.streaming.in_order import SPAN_BY_SPAN, InOrder
 from rotorlens.streaming.job import Job, await_all, catch_up
 from rotorlens.streaming.late_drops import start_audited_statistics
 from rotorlens.streaming.schedule import start_alert_screening
@@ -114,7 +114,7 @@ def test_an_unordered_table_is_taken_in_file_by_file_and_released_span_by_span(s
     scattered = frame(spark, SIGNAL_MESSAGES, [message(second, second, b"") for second in range(200)]).repartition(4)
     scattered.write.parquet(job.source.folder.path)
     job.source.files_per_batch = 1
-    ordered = InOrder(replace(job, span_seconds=60), lambda messages: messages.drop("payload"), span_by_span=True)
+    ordered = InOrder(replace(job, span_seconds=60), lambda messages: messages.drop("payload"), tasks=SPAN_BY_SPAN)
     batches = []
     writer = ordered.rows.writeStream.foreachBatch(lambda batch, _: batches.append(rows(batch.select("log_offset"))))
     ordered.launch(writer, job.source.messages).finish()
