@@ -1,6 +1,7 @@
 """Groups readings into operating regimes by k-means on standardized wind, rotor speed and load."""
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.ml.clustering import KMeans
@@ -41,8 +42,9 @@ class Regimes:
             return cls(means, scales, [[0.0] * len(AXES)])
         features = points.select(array_to_vector(F.array(*_standardized(means, scales))).alias("features")).persist()
         try:
-            k_means = KMeans(k=regimes, maxIter=max_iterations, tol=1e-3)
-            runs = [k_means.fit(features, {k_means.seed: seed}) for seed in range(starts)]
+            seeded = [KMeans(k=regimes, maxIter=max_iterations, tol=1e-3, seed=seed) for seed in range(starts)]
+            with ThreadPoolExecutor(starts) as side_by_side:
+                runs = list(side_by_side.map(lambda k_means: k_means.fit(features), seeded))
         finally:
             features.unpersist()
         best = min(runs, key=lambda run: run.summary.trainingCost)

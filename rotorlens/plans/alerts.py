@@ -9,7 +9,6 @@ from rotorlens.operators import health, maintenance
 from rotorlens.plans import replay
 from rotorlens.sources.scratch import new_folder
 from rotorlens.sources.tables import Tables
-from rotorlens.streaming.job import catch_up
 from rotorlens.streaming.schedule import start_alert_screening
 from rotorlens.streaming.trackers import AlertDispatch, FaultWarnings
 from rotorlens.streaming.tracking import start_tracking
@@ -51,10 +50,10 @@ def schedule_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     with replay.temporary_log(tables) as log:
         running = start_alert_screening(replace(replay.job_on(tables, log.append(early)), every="0 seconds"), schedule)
         try:
-            catch_up(running.query)
+            running.query.processAllAvailable()
             tables.maintenance.where(~has_begun).write.mode("append").parquet(schedule)
             log.append(late)
-            catch_up(running.query)
+            running.query.processAllAvailable()
         finally:
             running.query.stop()
     return running.read()

@@ -134,15 +134,6 @@ def start_query(
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
-def catch_up(query: StreamingQuery) -> None:
-    """Wait until a running query has handled all that its source holds now.
-
-    The first wait may be answered by a look at the source that began before this call; the second cannot be.
-    """
-    query.processAllAvailable()
-    query.processAllAvailable()
-
-
 def await_all(jobs: Iterable[RunningJob]) -> None:
     """Wait until all the jobs end. If one fails, or the wait is interrupted, the others are stopped."""
     running = list(jobs)
