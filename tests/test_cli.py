@@ -1,5 +1,7 @@
 """The command line."""
 
+from functools import partial
+
 import pytest
 
 from rotorlens import cli
@@ -12,6 +14,7 @@ from rotorlens.sources.message_log import MessageLog
 from rotorlens.sources.tables import Tables
 from tests.building import BUSY, at, frame, message, reading, write_data_set
 from tests.comparing import assert_same, duck, rows
+from tests.side_by_side import start_cases
 
 
 @pytest.fixture
@@ -88,13 +91,26 @@ def test_a_damaged_log_fails_its_acceptance_check(run, awkward_dir):
     assert run("verify", "turbine-signals", f"{awkward_dir}/signal_messages.parquet") == 1
 
 
-@pytest.mark.parametrize("name", cli.STREAMS)
-def test_every_live_job_writes_to_its_sink(spark, run, awkward_dir, tmp_path, name):
-    MessageLog(spark, tmp_path / "log").append(Tables(spark, awkward_dir).messages)
+def rows_written_by_live_job(spark, awkward_dir, folder, name):
+    MessageLog(spark, folder / "log").append(Tables(spark, awkward_dir).messages)
+    data, model = ("--data", awkward_dir), str(folder / "model")
     if name in ("fault-scores", "long-run-baseline"):
-        assert run("train", name, "--data", awkward_dir, "--output", tmp_path / "model") == 0
-    assert run("stream", name, *live(tmp_path), "--data", awkward_dir, "--model", tmp_path / "model") == 0
-    assert not spark.read.parquet(str(tmp_path / "run/sink")).isEmpty()
+        assert cli.main(["train", name, *data, "--output", model], spark) == 0
+    assert cli.main(["stream", name, *map(str, live(folder)), *data, "--model", model], spark) == 0
+    return spark.read.parquet(str(folder / "run/sink")).count()
+
+
+@pytest.fixture(scope="module")
+def live_jobs(request, spark, awkward_dir, tmp_path_factory):
+    def prepare(name):
+        return partial(rows_written_by_live_job, spark.newSession(), awkward_dir, tmp_path_factory.mktemp(name), name)
+
+    yield from start_cases(request, prepare)
+
+
+@pytest.mark.parametrize("name", cli.STREAMS)
+def test_every_live_job_writes_to_its_sink(live_jobs, name):
+    assert live_jobs[name,].result() > 0
 
 
 def test_a_feed_written_in_sql_is_published(spark, run, tmp_path):

@@ -1,6 +1,6 @@
 """Every query that SQL can state gives the same rows as its statement in DuckDB."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from importlib import import_module
 
 import pytest
@@ -8,6 +8,7 @@ import pytest
 from rotorlens.plans.catalog import named_queries
 from tests.building import AS_IF_HUGE
 from tests.comparing import assert_same, duck
+from tests.side_by_side import start_cases
 
 STATED = {
     name: (query, statement)
@@ -34,19 +35,15 @@ def compare(spark, name, folder, settings):
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
-    """The selected comparisons, run a few at a time because a single one leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool, started = ThreadPoolExecutor(4), {}
-    for case in selected:
-        tables, settings = SCENARIOS[case["scenario"]]
-        folder = request.getfixturevalue(tables)
-        started[case["scenario"], case["name"]] = pool.submit(compare, spark, case["name"], folder, settings)
-    yield started
-    pool.shutdown(cancel_futures=True)
+    def prepare(name, scenario):
+        tables, settings = SCENARIOS[scenario]
+        return partial(compare, spark, name, request.getfixturevalue(tables), settings)
+
+    yield from start_cases(request, prepare)
 
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("scenario", SCENARIOS)
 def test_query_matches_its_statement(comparisons, scenario, name):
-    compared_rows = comparisons[scenario, name].result()
+    compared_rows = comparisons[name, scenario].result()
     assert compared_rows > 0 or SCENARIOS[scenario][0] != "awkward_dir"

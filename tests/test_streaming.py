@@ -4,6 +4,7 @@ import json
 import time
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -22,13 +23,14 @@ from rotorlens.sources.tables import Tables
 from rotorlens.streaming import scoring, trackers, upserts, windows
 from rotorlens.streaming.feeds import start_copy, start_feed, start_feeds, start_sql_feed
 from rotorlens.streaming.in_order import SPAN_BY_SPAN, InOrder
-from rotorlens.streaming.job import Job, await_all, catch_up
+from rotorlens.streaming.job import Job, await_all
 from rotorlens.streaming.late_drops import start_audited_statistics
 from rotorlens.streaming.schedule import start_alert_screening
 from rotorlens.streaming.signal_groups import start_signal_groups
 from rotorlens.streaming.tracking import start_tracking
 from tests.building import BUSY, at, awkward_tables, frame, message
 from tests.comparing import assert_same, duck, rows
+from tests.side_by_side import start_cases
 
 
 def check_long_run_baseline(job, tables):
@@ -69,9 +71,13 @@ JOBS = {
 }
 
 
+def job_in(spark, folder):
+    return Job(spark, MessageLog(spark, folder / "log"), str(folder / "sink"), str(folder / "progress"))
+
+
 @pytest.fixture
 def job(spark, tmp_path):
-    return Job(spark, MessageLog(spark, tmp_path / "log"), str(tmp_path / "sink"), str(tmp_path / "progress"))
+    return job_in(spark, tmp_path)
 
 
 def deliver(job, messages, close=False):
@@ -90,10 +96,9 @@ def sample(second, **values):
     return {"turbine_id": BUSY, "farm_id": "North", "timestamp": at(second).isoformat(), **values}
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_stops_and_replays_change_nothing(spark, job, awkward_dir, name):
+def stop_replay_and_compare(job, awkward_dir, name):
     start, statement = JOBS[name]
-    tables = Tables(spark, awkward_dir)
+    tables = Tables(job.spark, awkward_dir)
     messages = sorted(awkward_tables()["signal_messages"], key=lambda each: [each[column] for column in ARRIVAL_ORDER])
     ties = [
         index for index in range(1, len(messages)) if messages[index - 1]["arrived_at"] == messages[index]["arrived_at"]
@@ -110,6 +115,20 @@ def test_stops_and_replays_change_nothing(spark, job, awkward_dir, name):
     assert_same(start(job, tables).finish(), duck(awkward_dir).sql(statement))
 
 
+@pytest.fixture(scope="module")
+def replays(request, spark, awkward_dir, tmp_path_factory):
+    def prepare(name):
+        job = job_in(spark.newSession(), tmp_path_factory.mktemp(name))
+        return partial(stop_replay_and_compare, job, awkward_dir, name)
+
+    yield from start_cases(request, prepare)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_stops_and_replays_change_nothing(replays, name):
+    replays[name,].result()
+
+
 def test_an_unordered_table_is_taken_in_file_by_file_and_released_span_by_span(spark, job):
     scattered = frame(spark, SIGNAL_MESSAGES, [message(second, second, b"") for second in range(200)]).repartition(4)
     scattered.write.parquet(job.source.folder.path)
@@ -195,10 +214,10 @@ def test_a_schedule_is_followed_as_it_changes_and_verdicts_stay(spark, job, tmp_
     running = start_alert_screening(replace(job, every="50 milliseconds"), str(tmp_path / "schedule"))
     try:
         for second, periods in enumerate([[], [(7, 0, None), (4, 1, at(2))], [(7, 0, None), (4, 1, at(2))], []]):
-            catch_up(running.query)
+            running.query.processAllAvailable()
             book(*periods)
             deliver(job, [message(second, second, sample(0, **{VIBRATION: 9}))])
-        catch_up(running.query)
+        running.query.processAllAvailable()
     finally:
         running.query.stop()
     forget_last_commit(job)
@@ -368,7 +387,7 @@ def test_a_real_clock_job_resumes(job):
     job = replace(job, real_clock=True)
     for offset in range(3):
         deliver(job, [message(offset, offset, sample(offset))], close=offset == 2)
-        published = start_feed(job, feeds.POWER_GRID).finish()
+        published = start_feed(job, feeds.POWER_GRID.using(seconds=5)).finish()
     assert rows(published.agg(F.sum("turbine_count"))) == [(3,)]
 
 
