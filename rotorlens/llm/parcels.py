@@ -1,29 +1,36 @@
 """Grouping very many tiny records without paying for a Spark row each.
 
 A task sorts its records into buckets and emits one row of arrays per bucket, a parcel. Spark groups the parcels, and
-each bucket is then handled as one Arrow batch. Buckets are sized from the data, so they stay small as it grows.
+each bucket is then handled as one Arrow batch. Buckets are sized from the data, so they stay small as it grows. The
+binary values of a parcel are compressed together, since the shuffle's own codec gains little on scraps of text.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
-from rotorlens.llm.arrays import lists, mix, runs
+from rotorlens.llm.arrays import binaries, lists, mix, offsets_of, runs
+from rotorlens.llm.texts import Texts
 from rotorlens.scale.sizing import shuffle_tasks
 
 # The most parcels that one block of records is cut into. More buckets than this are reached in several hops.
 FAN_OUT_SETTING = "spark.rotorlens.parcels.fanOut"
 _FAN_OUT = 4096
 
+_BUNDLED_TYPES = {"binary": "struct<lengths: array<int>, compressed: binary>"}
+
 
 def parcel_schema(**types: str) -> str:
     """The schema of the parcels of records with the given columns."""
-    return ", ".join(["route long, bucket array<long>", *(f"{name} array<{kind}>" for name, kind in types.items())])
+    columns = (f"{name} {_BUNDLED_TYPES.get(kind, f'array<{kind}>')}" for name, kind in types.items())
+    return ", ".join(["route long, bucket array<long>", *columns])
 
 
 @dataclass(frozen=True)
@@ -44,10 +51,12 @@ class Buckets:
         bucket = (mix(by) % self.count).view(np.int64)
         return _parcels(bucket, pa.record_batch(columns), self._strides()[0])
 
-    def reduce(self, parcels: DataFrame, function: Callable[..., pa.RecordBatch], schema: str, **arguments) -> DataFrame:
+    def reduce(
+        self, parcels: DataFrame, function: Callable[..., pa.RecordBatch], schema: str, **arguments
+    ) -> DataFrame:
         """Apply `function(records, **arguments)` to all the records of each bucket."""
         strides = self._strides()
-        for stride, finer in zip(strides, strides[1:]):
+        for stride, finer in pairwise(strides):
             parcels = _hop(parcels, stride, finer)
 
         def reduce_bucket(bucket: pa.Table) -> pa.Table:
@@ -67,13 +76,29 @@ def _parcels(bucket: np.ndarray, records: pa.RecordBatch, stride: int) -> pa.Rec
     route = bucket // stride
     order = np.argsort(route.astype(np.min_scalar_type(route.max(initial=0))), kind="stable")
     starts, lengths = runs(route[order])
-    columns = {name: lists(records[name].take(order), lengths) for name in records.column_names}
+    columns = {name: _bundled(records[name].take(order), lengths) for name in records.column_names}
     return pa.record_batch({"route": route[order[starts]], "bucket": lists(bucket[order], lengths), **columns})
 
 
 def _records(parcels: pa.Table) -> pa.RecordBatch:
     names = [name for name in parcels.column_names if name not in ("route", "bucket", "lane")]
-    return pa.record_batch({name: parcels[name].combine_chunks().flatten() for name in names})
+    return pa.record_batch({name: _unbundled(parcels[name].combine_chunks()) for name in names})
+
+
+def _bundled(values: pa.Array, counts: np.ndarray) -> pa.Array:
+    if not pa.types.is_binary(values.type):
+        return lists(values, counts)
+    (data, offsets), compress = Texts.of(values), ZstdCompressor(level=1).compress
+    compressed = [compress(data[start:end]) for start, end in pairwise(offsets[offsets_of(counts)].tolist())]
+    lengths = lists(np.diff(offsets).astype(np.int32), counts)
+    return pa.StructArray.from_arrays([lengths, pa.array(compressed, pa.binary())], ["lengths", "compressed"])
+
+
+def _unbundled(bundles: pa.Array) -> pa.Array:
+    if not pa.types.is_struct(bundles.type):
+        return bundles.flatten()
+    data = b"".join(map(ZstdDecompressor().decompress, bundles.field("compressed").to_numpy(zero_copy_only=False)))
+    return binaries(np.frombuffer(data, np.uint8), bundles.field("lengths").flatten().to_numpy())
 
 
 def _hop(parcels: DataFrame, stride: int, finer: int) -> DataFrame:
