@@ -5,7 +5,8 @@ corpus. A document's score is its mean loss per token under the first less that
 the target, and words that are rare everywhere cancel out.
 
 The table of bigrams grows with the corpus and stays distributed. Only its most frequent rows are broadcast, and scored
-where the text lies. The other bigrams, none of which can be a hot key, are sent to their rows of the table.
+where the text lies. The occurrences of any other bigram, which cannot be a hot key, meet in one bucket. That counts
+them again, so only the target's rows of the table need to be sent there.
 """
 
 from dataclasses import dataclass
@@ -39,6 +40,7 @@ _TABLE_BATCHES_AT_ONCE = 32
 # Losses are whole numbers of small units, so that their sums are the same in whatever order they are added.
 _UNITS_PER_BIT = 2**20
 _SUMS = {"doc_id": "long", "tokens": "long", "target": "long", "background": "long"}
+_TERMS = ("bigram", "times_in_target", *_SUMS)
 
 
 @dataclass(frozen=True)
@@ -124,10 +126,11 @@ def cross_entropy_difference(
         frequent = _most_frequent(table, "background", broadcast_bigrams)
         frequent = spark.sparkContext.broadcast((frequent["bigram"].to_numpy(), smoothing.losses(frequent)))
 
-        terms = parcel_schema(bigram="long", **_SUMS)
+        terms = parcel_schema(**dict.fromkeys(_TERMS, "long"))
         asked = map_batches(texts, _score_or_ask, terms, vocabulary=shared, frequent=frequent, to=buckets)
-        known = map_batches(table, _send_losses, terms, smoothing=spark.sparkContext.broadcast(smoothing), to=buckets)
-        sums = buckets.reduce(asked.union(known), _answer, parcel_schema(**_SUMS), to=buckets)
+        known = map_batches(table.where("target > 0").drop("background"), _send_target_counts, terms, to=buckets)
+        smoothing = spark.sparkContext.broadcast(smoothing)
+        sums = buckets.reduce(asked.union(known), _answer, parcel_schema(**_SUMS), smoothing=smoothing, to=buckets)
         sums = stored(buckets.reduce(sums, _add_by_document, "doc_id long, tokens long, target long, background long"))
     units = F.col("tokens") * _UNITS_PER_BIT
     return sums.select(
@@ -181,6 +184,11 @@ def _add_counts(records: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(_added_up(records, "bigram"))
 
 
+def _terms(to: Buckets, by: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """Parcels of terms in which the columns not given are zero."""
+    return to.pack(by, **(dict.fromkeys(_TERMS, np.zeros(len(by), np.int64)) | columns))
+
+
 def _score_or_ask(batches: Batches, vocabulary: Broadcast, frequent: Broadcast, to: Buckets) -> Batches:
     """Send each rare bigram to its bucket without a loss, and each document's other losses as one term of no bigram."""
     bigram_index, losses = pd.Index(frequent.value[0]), np.pad(frequent.value[1], [(0, 0), (0, 1)])
@@ -188,28 +196,26 @@ def _score_or_ask(batches: Batches, vocabulary: Broadcast, frequent: Broadcast,
         (doc_ids,), (bigrams, tokens) = numbers(block, "doc_id"), vocabulary.value.bigrams(block["text"])
         rows = bigram_index.get_indexer(bigrams)
         sums = [np.add.reduceat(each, offsets_of(tokens)[:-1]) for each in (rows >= 0, *losses.take(rows, axis=1))]
-        yield to.pack(doc_ids, bigram=np.full(len(doc_ids), _NO_BIGRAM), **dict(zip(_SUMS, [doc_ids, *sums])))
+        yield _terms(to, doc_ids, bigram=np.full(len(doc_ids), _NO_BIGRAM), **dict(zip(_SUMS, [doc_ids, *sums])))
         rare, asking = bigrams[rows < 0], np.repeat(doc_ids, tokens)[rows < 0]
-        none = np.zeros_like(rare)
-        yield to.pack(rare, bigram=rare, doc_id=asking, tokens=none + 1, target=none, background=none)
+        yield _terms(to, rare, bigram=rare, doc_id=asking, tokens=np.ones_like(rare))
 
 
-def _send_losses(batches: Batches, smoothing: Broadcast, to: Buckets) -> Batches:
-    """Send each bigram's losses to its bucket, as a term of no tokens."""
+def _send_target_counts(batches: Batches, to: Buckets) -> Batches:
     for some in batched(batches, _TABLE_BATCHES_AT_ONCE):
-        table = pa.concat_batches(some)
-        (bigrams,), (target, background) = numbers(table, "bigram"), smoothing.value.losses(table)
-        none = np.zeros_like(bigrams)
-        yield to.pack(bigrams, bigram=bigrams, doc_id=none, tokens=none, target=target, background=background)
-
-
-def _answer(terms: pa.RecordBatch, to: Buckets) -> pa.RecordBatch:
-    bigrams, tokens = numbers(terms, "bigram", "tokens")
-    is_known = (tokens == 0) & (bigrams != _NO_BIGRAM)
-    known, asked = terms.filter(is_known), terms.filter(~is_known)
-    rows = pd.Index(known["bigram"].to_numpy()).get_indexer(asked["bigram"].to_numpy())
-    losses = {model: asked[model].to_numpy() + np.append(known[model], 0)[rows] for model in _MODELS}
-    sums = _added_up(pa.record_batch({"doc_id": asked["doc_id"], "tokens": asked["tokens"], **losses}), "doc_id")
+        bigrams, counts = numbers(pa.concat_batches(some), "bigram", "target")
+        yield _terms(to, bigrams, bigram=bigrams, times_in_target=counts)
+
+
+def _answer(terms: pa.RecordBatch, smoothing: Broadcast, to: Buckets) -> pa.RecordBatch:
+    """Give each occurrence of a rare bigram its losses, and add up the bucket's terms by document."""
+    bigrams, times_in_target, doc_ids, tokens, *losses = numbers(terms, *_TERMS)
+    losses, rare = np.array(losses), np.flatnonzero(bigrams != _NO_BIGRAM)
+    rows, distinct = pd.factorize(bigrams[rare])
+    counts = (np.bincount(rows, each[rare]) for each in (times_in_target, tokens))
+    table = pa.record_batch([distinct, *counts], ["bigram", *_MODELS])
+    losses[:, rare] = smoothing.value.losses(table).take(rows, axis=1)
+    sums = _added_up(pa.record_batch([doc_ids, tokens, *losses], list(_SUMS)).filter(tokens > 0), "doc_id")
     return to.pack(sums["doc_id"], **sums)
 
 

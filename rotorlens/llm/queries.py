@@ -15,6 +15,7 @@ from rotorlens.llm.packing import pack_documents
 from rotorlens.llm.piece_sampling import sample_segmentations
 from rotorlens.llm.repeated_passages import bytes_inside, bytes_outside, repeated_spans
 from rotorlens.llm.simhash import near_duplicates
+from rotorlens.llm.tasks import stored
 from rotorlens.llm.token_files import read_token_files, write_token_files
 from rotorlens.llm.tokens import tokenizer_file
 from rotorlens.sources.scratch import new_folder
@@ -73,7 +74,8 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by how much it resembles those labelled as of good quality; lower is more alike."""
     docs = _table(spark, data_dir, "documents")
-    good = _table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+    # Once stored, the ids have a true size, and the texts are shuffled for the join only if that is too large.
+    good = stored(_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id").distinct())
     return cross_entropy_difference(docs, docs.join(good, "doc_id", "left_semi"))
 
 
@@ -88,7 +90,8 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token shards, and read back each one's place, length and checksum."""
     folder = new_folder(spark, "tokens")
-    write_token_files(_table(spark, data_dir, "documents"), folder, tokenizer_file(BYTE_BPE, tokenizer_dir), FILE_END_ID)
+    docs = _table(spark, data_dir, "documents")
+    write_token_files(docs, folder, tokenizer_file(BYTE_BPE, tokenizer_dir), FILE_END_ID)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
