@@ -32,7 +32,7 @@ BROADCAST_BIGRAMS = 2**19
 DISCOUNT = 0.75
 
 _MODELS = ("target", "background")
-_EDGE, _UNKNOWN, _FIRST_WORD = range(3)
+_EDGE, _FIRST_WORD = 0, 2
 _NO_BIGRAM = -1
 _BLOCK_BYTES = 4 * MEBIBYTE
 _TABLE_BATCHES_AT_ONCE = 32
@@ -45,7 +45,7 @@ _TERMS = ("bigram", "times_in_target", *_SUMS)
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the words that both models know. Two more ids stand for a text's edges and for any other word."""
+    """The hashes of the words that both models know. Id 0 stands for a text's edges, and 1 for any other word."""
 
     hashes: np.ndarray
 
@@ -115,13 +115,13 @@ def cross_entropy_difference(
         vocabulary = Vocabulary(np.sort(_most_frequent(words, "count", vocabulary_size)["word"].to_numpy()))
         shared = spark.sparkContext.broadcast(vocabulary)
 
-        counts = parcel_schema(bigram="long", target="int", background="int")
+        counts = parcel_schema(bigram="long", target="long", background="long")
         in_target, in_corpus = (
             map_batches(rows.select("text"), _count_bigrams, counts, model=model, vocabulary=shared, to=buckets)
             for model, rows in zip(_MODELS, (target, texts))
         )
-        table = buckets.reduce(in_target.union(in_corpus), _add_counts, "bigram long, target long, background long")
-        table = store(table)
+        columns = "bigram long, target long, background long"
+        table = store(buckets.reduce(in_target.union(in_corpus), _add_counts, columns, combine=_add_counts))
         smoothing = _smoothing(table, vocabulary.size)
         frequent = _most_frequent(table, "background", broadcast_bigrams)
         frequent = spark.sparkContext.broadcast((frequent["bigram"].to_numpy(), smoothing.losses(frequent)))
@@ -161,12 +161,15 @@ def _smoothing(table: DataFrame, size: int) -> Smoothing:
 
 
 def _added_up(records: pa.RecordBatch, key: str) -> dict[str, np.ndarray]:
-    """The distinct keys, and for each the sums of the other columns."""
+    """A record per distinct key, with the sums of the other columns. Its `bucket`, if it has one, stays."""
     groups, keys = pd.factorize(records[key].to_numpy())
-    sums = {name: np.zeros(len(keys), np.int64) for name in records.column_names if name != key}
+    sums = {name: np.zeros(len(keys), np.int64) for name in records.column_names}
     for name, column in sums.items():
-        np.add.at(column, groups, records[name].to_numpy().astype(np.int64, copy=False))
-    return {key: keys, **sums}
+        if name in (key, "bucket"):
+            column[groups] = records[name].to_numpy()
+        else:
+            np.add.at(column, groups, records[name].to_numpy())
+    return sums
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -177,7 +180,7 @@ def _count_words(batches: Batches) -> Batches:
 def _count_bigrams(batches: Batches, model: str, vocabulary: Broadcast, to: Buckets) -> Batches:
     for block in blocks(batches, _BLOCK_BYTES):
         bigrams, counts = np.unique(vocabulary.value.bigrams(block["text"])[0], return_counts=True)
-        yield to.pack(bigrams, bigram=bigrams, **{name: counts.astype(np.int32) * (name == model) for name in _MODELS})
+        yield to.pack(bigrams, bigram=bigrams, **{name: counts * (name == model) for name in _MODELS})
 
 
 def _add_counts(records: pa.RecordBatch) -> pa.RecordBatch:

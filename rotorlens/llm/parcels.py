@@ -3,6 +3,9 @@
 A task sorts its records into buckets and emits one row of arrays per bucket, a parcel. Spark groups the parcels, and
 each bucket is then handled as one Arrow batch. Buckets are sized from the data, so they stay small as it grows. The
 binary values of a parcel are compressed together, since the shuffle's own codec gains little on scraps of text.
+
+With very many buckets, parcels travel in several hops, so that they stay full. Records can be combined at each hop,
+and a key that comes from every block then reaches its bucket only a few thousand times, however large the corpus.
 """
 
 import math
@@ -24,8 +27,13 @@ from rotorlens.scale.sizing import shuffle_tasks
 FAN_OUT_SETTING = "spark.rotorlens.parcels.fanOut"
 _FAN_OUT = 4096
 
+# The `bucket` of a record that no longer needs to meet any other.
+ANY_BUCKET = -1
+
 _BUNDLED_TYPES = {"binary": "struct<lengths: array<int>, compressed: binary>"}
 
+Step = Callable[..., pa.RecordBatch]
+
 
 def parcel_schema(**types: str) -> str:
     """The schema of the parcels of records with the given columns."""
@@ -49,15 +57,17 @@ class Buckets:
     def pack(self, by: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
         """The records as parcels; those that are equal in `by` will meet in one bucket."""
         bucket = (mix(by) % self.count).view(np.int64)
-        return _parcels(bucket, pa.record_batch(columns), self._strides()[0])
+        return _parcels(pa.record_batch({"bucket": bucket, **columns}), self._strides()[0])
 
     def reduce(
-        self, parcels: DataFrame, function: Callable[..., pa.RecordBatch], schema: str, **arguments
+        self, parcels: DataFrame, function: Step, schema: str, combine: Step | None = None, **arguments
     ) -> DataFrame:
-        """Apply `function(records, **arguments)` to all the records of each bucket."""
-        strides = self._strides()
-        for stride, finer in pairwise(strides):
-            parcels = _hop(parcels, stride, finer)
+        """Apply `function(records, **arguments)` to all the records of each bucket.
+
+        On the way, `combine` may be applied to any subsets of the records, which then have their `bucket` as a column.
+        """
+        for stride, finer in pairwise(self._strides()):
+            parcels = _hop(parcels, stride, finer, combine or (lambda records: records))
 
         def reduce_bucket(bucket: pa.Table) -> pa.Table:
             return pa.table(function(_records(bucket), **arguments))
@@ -72,16 +82,16 @@ class Buckets:
         return strides
 
 
-def _parcels(bucket: np.ndarray, records: pa.RecordBatch, stride: int) -> pa.RecordBatch:
-    route = bucket // stride
+def _parcels(records: pa.RecordBatch, stride: int) -> pa.RecordBatch:
+    route = records["bucket"].to_numpy() // stride
     order = np.argsort(route.astype(np.min_scalar_type(route.max(initial=0))), kind="stable")
     starts, lengths = runs(route[order])
     columns = {name: _bundled(records[name].take(order), lengths) for name in records.column_names}
-    return pa.record_batch({"route": route[order[starts]], "bucket": lists(bucket[order], lengths), **columns})
+    return pa.record_batch({"route": route[order[starts]], **columns})
 
 
 def _records(parcels: pa.Table) -> pa.RecordBatch:
-    names = [name for name in parcels.column_names if name not in ("route", "bucket", "lane")]
+    names = [name for name in parcels.column_names if name not in ("route", "lane")]
     return pa.record_batch({name: _unbundled(parcels[name].combine_chunks()) for name in names})
 
 
@@ -101,11 +111,15 @@ def _unbundled(bundles: pa.Array) -> pa.Array:
     return binaries(np.frombuffer(data, np.uint8), bundles.field("lengths").flatten().to_numpy())
 
 
-def _hop(parcels: DataFrame, stride: int, finer: int) -> DataFrame:
+def _hop(parcels: DataFrame, stride: int, finer: int, combine: Step) -> DataFrame:
     """Repack parcels for finer routes. A route has a lane per bucket, so a lane holds about a bucket's worth."""
 
     def repack(lane: pa.Table) -> pa.Table:
-        return pa.table(_parcels(lane["bucket"].combine_chunks().flatten().to_numpy(), _records(lane), finer))
+        records = combine(_records(lane))
+        buckets = records["bucket"].to_numpy()
+        lanes_own = lane["route"][0].as_py() * stride + lane["lane"][0].as_py()
+        records = records.set_column(0, "bucket", pa.array(np.where(buckets == ANY_BUCKET, lanes_own, buckets)))
+        return pa.table(_parcels(records, finer))
 
-    lanes = parcels.withColumn("lane", F.pmod(F.xxhash64("bucket"), F.lit(stride)))
+    lanes = parcels.withColumn("lane", F.pmod(F.xxhash64(*parcels.columns), F.lit(stride)))
     return lanes.groupBy("route", "lane").applyInArrow(repack, parcels.schema)

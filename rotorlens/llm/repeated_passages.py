@@ -16,17 +16,19 @@ each block once. A key may also be common in ever-changing contexts, so the wind
 by one. Nothing is collected or broadcast.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorlens.llm.arrays import binaries, eight_bytes, lists, numbers, owners, ranges, runs, slice_hashes
 from rotorlens.llm.documents import doc_id, one_row_per_id, text_bytes, total_bytes
-from rotorlens.llm.parcels import Buckets, parcel_schema
+from rotorlens.llm.parcels import ANY_BUCKET, Buckets, parcel_schema
 from rotorlens.llm.suffix_sort import Suffixes, smallest_among_equals
 from rotorlens.llm.tasks import Batches, map_batches, scratch_tables, stored
 from rotorlens.llm.texts import MEBIBYTE, Texts, blocks, stretches
@@ -119,11 +121,12 @@ def _find_spans(texts: DataFrame, window: int, crowded_excerpts: int) -> DataFra
     coarse, fine = Buckets.sized(spark, size, 8 * MEBIBYTE), Buckets.sized(spark, size, MEBIBYTE)
     with scratch_tables() as store:
         keys = map_batches(texts, _send_keys, _KEYS, window=window, to=coarse)
-        answers = coarse.reduce(keys, _answer_keys, _ANSWERS, limit=crowded_excerpts, to=coarse)
+        thin_out = partial(_thin_out_crowded, limit=crowded_excerpts)
+        answers = coarse.reduce(keys, _answer_keys, _ANSWERS, thin_out, limit=crowded_excerpts, to=coarse)
         shared = store(coarse.reduce(answers, _keys_by_document, _SHARED_KEYS))
 
         excerpts = map_batches(texts.join(shared, "doc_id"), _send_excerpts, _EXCERPTS, window=window, to=fine)
-        marks = fine.reduce(excerpts, _judge_excerpts, _MARKS, window=window, to=coarse)
+        marks = fine.reduce(excerpts, _judge_excerpts, _MARKS, _settle_copies, window=window, to=coarse)
         return stored(coarse.reduce(marks, _spans_by_document, f"doc_id long, spans {_SPANS}", window=window))
 
 
@@ -200,6 +203,20 @@ def _send_keys(batches: Batches, window: int, to: Buckets) -> Batches:
         yield to.pack(by, key=found.key, doc_id=found.doc_id, block=own_block, excerpts=excerpts)
 
 
+def _thin_out_crowded(records: pa.RecordBatch, limit: int) -> pa.RecordBatch:
+    """Where these records alone make a key crowded, each says so by its count, and only one goes on to its bucket."""
+    bucket, key, excerpts = numbers(records, "bucket", "key", "excerpts")
+    rows, _ = pd.factorize(key)
+    crowded = np.bincount(rows, excerpts)[rows] > limit
+    is_spare = crowded & pd.MultiIndex.from_arrays([bucket, key]).duplicated()
+    excerpts = np.where(crowded, limit + 1, excerpts)
+    return _with(records, bucket=np.where(is_spare, ANY_BUCKET, bucket), excerpts=excerpts)
+
+
+def _with(records: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.record_batch(dict(zip(records.column_names, records.columns)) | columns)
+
+
 def _answer_keys(records: pa.RecordBatch, limit: int, to: Buckets) -> pa.RecordBatch:
     """Send the keys that occur more than once back to their blocks, and tell each block which of them are crowded."""
     key, doc_ids, block, excerpts = numbers(records, "key", "doc_id", "block", "excerpts")
@@ -278,15 +295,28 @@ class _Marks(NamedTuple):
         return _Marks(doc_ids[begins >> 32], begins.astype(np.int32), (ends - begins - window + 1).astype(np.int32))
 
 
+def _are_settled(excerpts: pa.RecordBatch) -> np.ndarray:
+    """Which records have no text, or are whole copies of an earlier document's."""
+    key, doc_ids = numbers(excerpts, "key", "doc_id")
+    data, offsets = Texts.of(excerpts["text"])
+    lengths = np.diff(offsets)
+    settled, rest = lengths == 0, np.flatnonzero(lengths)
+    _, earliest = smallest_among_equals(Suffixes(data, offsets[rest], lengths[rest]), key[rest], doc_ids[rest])
+    settled[rest] = earliest < doc_ids[rest]
+    return settled
+
+
+def _settle_copies(excerpts: pa.RecordBatch) -> pa.RecordBatch:
+    settled = _are_settled(excerpts)
+    bucket, text = pc.if_else(settled, ANY_BUCKET, excerpts["bucket"]), pc.if_else(settled, b"", excerpts["text"])
+    return _with(excerpts, bucket=bucket, text=text)
+
+
 def _judge_excerpts(records: pa.RecordBatch, window: int, to: Buckets) -> pa.RecordBatch:
     """Sort one bucket's suffixes, and send a mark for each run of windows that an earlier document holds."""
     key, doc_ids, windows = numbers(records, "key", "doc_id", "windows")
-    data, offsets = Texts.of(records["text"])
-    lengths = np.diff(offsets)
-    unsettled = np.flatnonzero(lengths)
-    whole = Suffixes(data, offsets[unsettled], lengths[unsettled])
-    unsettled = unsettled[smallest_among_equals(whole, key[unsettled], doc_ids[unsettled])[1] == doc_ids[unsettled]]
-    settled = np.delete(np.arange(len(key)), unsettled)
+    are_settled = _are_settled(records)
+    settled, unsettled = np.flatnonzero(are_settled), np.flatnonzero(~are_settled)
     found = [(settled, np.zeros_like(settled), windows[settled])]
 
     unsettled = unsettled[np.argsort(key[unsettled])]

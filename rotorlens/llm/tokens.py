@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from rotorlens.llm.arrays import binaries, lists, offsets_of
+from rotorlens.llm.arrays import binaries, lists
 from rotorlens.llm.texts import MEBIBYTE, Texts, stretches
 
 # How ids appear in binary columns: little-endian unsigned 32-bit integers.

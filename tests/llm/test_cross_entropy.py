@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 
 from rotorlens.llm.cross_entropy import DISCOUNT, cross_entropy_difference
+from rotorlens.llm.parcels import FAN_OUT_SETTING
 from rotorlens.llm.queries import quality_likeness
+from rotorlens.session import session_settings
 from tests.llm.building import by_id, corpus, odd_corpus, odd_texts, prose
 
 COLUMNS = ("n_tokens", "target_entropy", "background_entropy", "score")
@@ -49,11 +51,12 @@ def plain_scores(texts: dict, target: list, min_count: int = 2) -> dict:
 def test_unseen_documents_like_the_target_score_lowest_under_any_plan(spark):
     texts = {each: prose(each, 200, "ka lo mi" if each < 10 else "ka su te") for each in range(40)}
     target = [prose(seed, 300, "ka lo mi") for seed in range(100, 120)]
-    results = [
-        by_id(cross_entropy_difference(corpus(spark, texts.items(), partitions), corpus(spark, enumerate(target)),
-                                       broadcast_bigrams=frequent), *COLUMNS)
-        for partitions, frequent in [(1, 10**6), (5, 20), (3, 0)]
-    ]
+    results = []
+    for partitions, frequent, fan_out in [(1, 10**6, 4_096), (9, 20, 3), (3, 0, 4_096)]:
+        docs = corpus(spark, texts.items(), partitions)
+        with session_settings(spark, {FAN_OUT_SETTING: str(fan_out)}):
+            scores = cross_entropy_difference(docs, corpus(spark, enumerate(target)), broadcast_bigrams=frequent)
+        results.append(by_id(scores, *COLUMNS))
     assert results[0] == results[1] == results[2] == plain_scores(texts, target)
     assert set(sorted(texts, key=lambda doc_id: results[0][doc_id][-1])[:10]) == set(range(10))
 

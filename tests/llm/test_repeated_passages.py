@@ -85,7 +85,8 @@ def test_spans_worked_out_by_hand(spark):
 
 
 @pytest.mark.parametrize(
-    ("window", "crowded_excerpts", "fan_out", "partitions"), [(50, 2_000, 4_096, 1), (50, 3, 4_096, 7), (17, 40, 3, 4)]
+    ("window", "crowded_excerpts", "fan_out", "partitions"),
+    [(50, 2_000, 4_096, 1), (50, 3, 4_096, 7), (17, 40, 3, 4), (50, 6, 2, 16)],
 )
 def test_patchwork_matches_brute_force(spark, window, crowded_excerpts, fan_out, partitions):
     texts = patchwork(window + partitions)
