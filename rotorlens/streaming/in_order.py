@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rotorlens.functions.times import MICROS_PER_SECOND
+from rotorlens.functions.times import MICROS_PER_SECOND, plus_seconds
 from rotorlens.scale.sizing import TASK_BYTES, shuffle_tasks
 from rotorlens.sources.folders import Folder, OwnFolder
 from rotorlens.streaming.job import Job, RunningJob, start_query
@@ -36,7 +36,8 @@ class InOrder:
 
     With a `watermark` delay, the rows have a watermark on `arrived_at` that any message moves, selected or not.
     On the real clock, a run that ends moves it `window_seconds` further, which publishes the windows in progress.
-    With `ends_with_mark`, the end of the input is a row that has only an `arrived_at`, later than any other.
+    With `ends_with_mark`, the end of the input is a row that has only an `arrived_at`, later than any other. With
+    `flushes`, such a row follows each intake's spans in a micro-batch of its own, in which closed windows are written.
 
     The clock never runs backwards. A message that turns up only after the job has passed its time of arrival counts
     as arriving then, so it is neither dropped nor added to a window that is published already.
@@ -50,9 +51,10 @@ class InOrder:
         window_seconds: int = 0,
         tasks: int | None = None,
         ends_with_mark: bool = False,
+        flushes: bool = False,
     ):
         self._job, self._select, self._window_seconds = job, select, window_seconds
-        self._has_watermark, self._ends_with_mark = bool(watermark), ends_with_mark
+        self._has_watermark, self._ends_with_mark, self._flushes = bool(watermark), ends_with_mark, flushes
         self._batch_bytes = (shuffle_tasks(job.spark) if tasks is None else tasks) * TASK_BYTES
         self._folder = job.progress_folder / "in_order"
         self._staged, self._released = self._folder / "staged", (self._folder / "released").create()
@@ -143,10 +145,15 @@ class InOrder:
                 # An earlier run may have left the clock ahead. Waiting for it keeps quick reruns from adding that up.
                 time.sleep(min(max(newest / MICROS_PER_SECOND - time.time(), 0), self._window_seconds))
                 newest += self._window_seconds * MICROS_PER_SECOND
+        mark = job.spark.range(1, numPartitions=1).select(
+            F.timestamp_micros(F.lit(newest)).alias("arrived_at"), F.lit(True).alias("is_mark")
+        )
+        if self._flushes and any(self._micro_batches()):
+            a_span_later = plus_seconds("arrived_at", job.span_seconds)
+            self._stage(f"flush={uuid.uuid4().hex}", mark, lambda rows: rows.withColumn("arrived_at", a_span_later))
         if newest > clock:
             if self._has_watermark or (has_ended and self._ends_with_mark):
-                mark = F.timestamp_micros(F.lit(newest)).alias("arrived_at"), F.lit(True).alias("is_mark")
-                self._stage(f"mark={newest}", job.spark.range(1, numPartitions=1).select(*mark), lambda rows: rows)
+                self._stage(f"mark={newest}", mark, lambda rows: rows)
             (self._folder / f"clock={clock}").create().move_to(self._folder / f"clock={newest}")
 
     def _micro_batches(self) -> Iterator[list[Folder]]:

@@ -15,6 +15,11 @@ from rotorlens.schemas import ARRIVAL_ORDER, PLACE, POWER, VIBRATION
 from rotorlens.streaming.in_order import SPAN_BY_SPAN, InOrder
 from rotorlens.streaming.job import Job, RunningJob
 
+# The next span's micro-batch applies a new watermark, so no empty one is needed in between.
+_ONE_BATCH_PER_SPAN = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+}
 _MERGE_SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,9 +46,10 @@ def start_event_time_statistics(
         readings = timed(decode_readings(messages, *power_grid.INPUT_COLUMNS))
         return readings.select("arrived_at", "event_time", *power_grid.INPUT_COLUMNS).drop("timestamp_text")
 
-    ordered = InOrder(job, timed_readings, tasks=SPAN_BY_SPAN)
+    ordered = InOrder(job, timed_readings, tasks=SPAN_BY_SPAN, flushes=True)
     readings = ordered.rows.withWatermark("event_time", f"{delay_seconds} seconds")
-    return ordered.append(power_grid.sliding_statistics(readings, "event_time", seconds, slide_seconds or seconds))
+    statistics = power_grid.sliding_statistics(readings, "event_time", seconds, slide_seconds or seconds)
+    return ordered.append(statistics, _ONE_BATCH_PER_SPAN)
 
 
 def start_network_power(job: Job, fleet: DataFrame, ranges: SensorRanges, seconds: int = WINDOW_SECONDS) -> RunningJob:
