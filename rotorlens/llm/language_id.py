@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rotorlens.llm.documents import whole_text
 from rotorlens.llm.linear_svm import OneVersusOne, SparseVector, fit_svm
-from rotorlens.llm.tasks import ship_library
+from rotorlens.llm.tasks import prepare_workers
 
 UNDETERMINED = "und"
 
@@ -95,7 +95,7 @@ class LanguageModel:
 
         A text that is null or has no letter gets `und` and 0, as does any text if the model learned no language.
         """
-        ship_library(spark)
+        prepare_workers(spark)
         model = spark.sparkContext.broadcast(self)
         result = pa.struct({"lang": pa.string(), "score": pa.float64()})
 
@@ -154,8 +154,8 @@ def train_language_model(
 
 def _sample(labelled: DataFrame, texts_of: Mapping[str, int], size: int) -> DataFrame:
     """Up to `size` distinct texts of each language, with a `rank`. Only about that many are ever shuffled."""
-    shares = [(language, 1.5 * size / max(texts, 1)) for language, texts in texts_of.items()]
-    shares = labelled.sparkSession.createDataFrame(shares, "lang string, share double")
+    shares = pa.table({"lang": list(texts_of), "share": [1.5 * size / max(texts, 1) for texts in texts_of.values()]})
+    shares = labelled.sparkSession.createDataFrame(shares)
     drawn = labelled.join(F.broadcast(shares), "lang").where(F.col("draw") / 2.0**64 + 0.5 <= F.col("share"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     return drawn.distinct().select("lang", "text", rank.alias("rank")).where(F.col("rank") <= size)
@@ -164,15 +164,15 @@ def _sample(labelled: DataFrame, texts_of: Mapping[str, int], size: int) -> Data
 def _fit_duels(sample: DataFrame, duels: Sequence[tuple[list[str], list[str]]], size: int) -> DataFrame:
     """The `weights` of each `duel`. The languages of a family share their side's quota of texts evenly."""
     sides = [
-        (number, language, sign, max(size // len(side), 1))
+        {"duel": number, "lang": language, "sign": sign, "quota": max(size // len(side), 1)}
         for number, duel in enumerate(duels)
         for side, sign in zip(duel, (1, -1))
         for language in side
     ]
-    sides = sample.sparkSession.createDataFrame(sides, "duel int, lang string, sign int, quota int")
+    sides = sample.sparkSession.createDataFrame(pa.Table.from_pylist(sides))
     examples = sample.join(F.broadcast(sides), "lang").where(F.col("rank") <= F.col("quota"))
-    ship_library(sample.sparkSession)
-    return examples.groupBy("duel").applyInArrow(_fit_duel, "duel int, weights array<float>")
+    prepare_workers(sample.sparkSession)
+    return examples.groupBy("duel").applyInArrow(_fit_duel, "duel long, weights array<float>")
 
 
 def _fit_duel(examples: pa.Table) -> pa.Table:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rotorlens.llm.arrays import lists, owners
 from rotorlens.llm.documents import doc_id, whole_text
 from rotorlens.llm.piece_lattice import Lattice, piece_vocabulary
-from rotorlens.llm.tasks import Batches, map_batches, ship_library
+from rotorlens.llm.tasks import Batches, map_batches, prepare_workers
 from rotorlens.llm.texts import blocks
 from rotorlens.llm.tokens import broadcast_file
 
@@ -31,7 +31,7 @@ ALPHA = 0.5
 
 def encode_pieces(spark: SparkSession, text: Column, model_path: str) -> Column:
     """The ids of the model's own segmentation of each whole text. A null or empty text has none."""
-    ship_library(spark)
+    prepare_workers(spark)
     model = broadcast_file(spark, model_path)
 
     @F.arrow_udf("array<int>")
@@ -45,7 +45,7 @@ def encode_pieces(spark: SparkSession, text: Column, model_path: str) -> Column:
 
 def decode_pieces(spark: SparkSession, ids: Column, model_path: str) -> Column:
     """The text that each array of ids spells. Nulls and special ids spell nothing, and broken bytes U+FFFD."""
-    ship_library(spark)
+    prepare_workers(spark)
     model = broadcast_file(spark, model_path)
 
     @F.arrow_udf("string")

@@ -6,7 +6,6 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,10 +19,21 @@ Batches = Iterator[pa.RecordBatch]
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Spark's default of 64 MiB is held several times over, outside the JVM's heap, by every running task.
+_BATCH_BYTES = 6_000_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _contexts_with_library = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and bound the session's Arrow batches unless their size is set already."""
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on every executor, present or future, through the shared folder."""
     context = spark.sparkContext
     package = Path(__file__).parents[1]
@@ -45,9 +55,18 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, function: Callable[..., Batches], schema: str, **arguments) -> DataFrame:
-    """Apply `function(batches, **arguments)` to the Arrow batches of each partition."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(partial(function, **arguments), schema)
+    """Apply `function(batches, **arguments)` to the Arrow batches of each partition.
+
+    Workers outlive their tasks, so each task ends by giving back what the allocators have kept.
+    """
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches, **arguments)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
 
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
