@@ -193,13 +193,13 @@ def _terms(to: Buckets, by: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch
 
 
 def _score_or_ask(batches: Batches, vocabulary: Broadcast, frequent: Broadcast, to: Buckets) -> Batches:
-    """Send each rare bigram to its bucket without a loss, and each document's other losses as one term of no bigram."""
+    """Send each rare bigram to its bucket, and each document's length and other losses as one term of no bigram."""
     bigram_index, losses = pd.Index(frequent.value[0]), np.pad(frequent.value[1], [(0, 0), (0, 1)])
     for block in blocks(batches):
         (doc_ids,), (bigrams, tokens) = numbers(block, "doc_id"), vocabulary.value.bigrams(block["text"])
         rows = bigram_index.get_indexer(bigrams)
-        sums = [np.add.reduceat(each, offsets_of(tokens)[:-1]) for each in (rows >= 0, *losses.take(rows, axis=1))]
-        yield _terms(to, doc_ids, bigram=np.full(len(doc_ids), _NO_BIGRAM), **dict(zip(_SUMS, [doc_ids, *sums])))
+        sums = [np.add.reduceat(each, offsets_of(tokens)[:-1]) for each in losses.take(rows, axis=1)]
+        yield _terms(to, doc_ids, bigram=np.full(len(doc_ids), _NO_BIGRAM), **dict(zip(_SUMS, [doc_ids, tokens, *sums])))
         rare, asking = bigrams[rows < 0], np.repeat(doc_ids, tokens)[rows < 0]
         yield _terms(to, rare, bigram=rare, doc_id=asking, tokens=np.ones_like(rare))
 
@@ -218,7 +218,8 @@ def _answer(terms: pa.RecordBatch, smoothing: Broadcast, to: Buckets) -> pa.Reco
     counts = (np.bincount(rows, each[rare]) for each in (times_in_target, tokens))
     table = pa.record_batch([distinct, *counts], ["bigram", *_MODELS])
     losses[:, rare] = smoothing.value.losses(table).take(rows, axis=1)
-    sums = _added_up(pa.record_batch([doc_ids, tokens, *losses], list(_SUMS)).filter(tokens > 0), "doc_id")
+    lengths = np.where(bigrams == _NO_BIGRAM, tokens, 0)
+    sums = _added_up(pa.record_batch([doc_ids, lengths, *losses], list(_SUMS)).filter(tokens > 0), "doc_id")
     return to.pack(sums["doc_id"], **sums)
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rotorlens.llm.tasks import stored
+
 
 def doc_id() -> Column:
     """The document's id as a long."""
@@ -37,6 +39,21 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return named.groupBy(key).agg(F.max_by(row, F.struct(content, F.to_json(row))).alias("row")).select("row.*")
 
 
+def texts_among(docs: DataFrame, ids: DataFrame, most_words: int | None = None) -> DataFrame:
+    """The `doc_id` and `text` of the documents whose id is in `ids`, found without a shuffle of texts if possible.
+
+    The ids are packed into a bitmap, 64 to a word, which Spark broadcasts if it is within the session's limit. Folded
+    onto `most_words` it is always broadcast, but may let further documents through.
+    """
+    word, bit = F.shiftright("doc_id", 6), F.expr("shiftleft(1L, int(doc_id & 63))")
+    if most_words:
+        word = F.pmod(F.xxhash64(word), F.lit(most_words))
+    bitmap = ids.select(doc_id()).groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    bitmap = F.broadcast(bitmap) if most_words else stored(bitmap)
+    marked = docs.select(doc_id(), "text").withColumn("word", word).join(bitmap, "word")
+    return marked.where(F.col("bits").bitwiseAND(bit) != 0).select("doc_id", "text")
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose id is not in `dropped`, with their columns as they were."""
     ids = dropped.select(F.col("doc_id").alias("dropped_id"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorlens.llm.arrays import numbers, runs
-from rotorlens.llm.documents import doc_id, one_row_per_id, whole_text, without
+from rotorlens.llm.documents import doc_id, one_row_per_id, texts_among, whole_text, without
 from rotorlens.llm.quotient_filter import CountingQuotientFilter
 from rotorlens.llm.tasks import Batches, map_batches, scratch_tables, stored
 from rotorlens.scale.lookup import lookup
@@ -59,7 +59,7 @@ def _duplicates(docs: DataFrame, bits: int) -> DataFrame:
     with scratch_tables() as store:
         repeated = store(_counted_more_than_once(fingerprints.select("fingerprint"), bits))
         suspects = store(lookup(fingerprints, repeated, ["fingerprint"], "left_semi"))
-        texts = _possibly_among(docs.select(doc_id(), "text"), suspects).join(suspects, "doc_id")
+        texts = texts_among(docs, suspects, _BITMAP_WORDS).join(suspects, "doc_id")
         texts = store(texts.select("doc_id", "fingerprint", normalized_text()))
         groups = texts.groupBy("fingerprint", "text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("size"))
         verified = stored(lookup(texts, store(groups), ["fingerprint", "text"]).select("doc_id", "keep_id", "size"))
@@ -73,15 +73,6 @@ def _duplicates(docs: DataFrame, bits: int) -> DataFrame:
     )
 
 
-def _possibly_among(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The texts with those ids, and any that share a bit of the bitmap with one. The rest need not be shuffled."""
-    word = F.pmod(F.xxhash64(F.shiftright("doc_id", 6)), F.lit(_BITMAP_WORDS)).alias("word")
-    bit = F.expr("shiftleft(1L, int(doc_id & 63))")
-    bitmap = ids.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    marked = texts.select("*", word).join(F.broadcast(bitmap), "word")
-    return marked.where(F.col("bits").bitwiseAND(bit) != 0).select(*texts.columns)
-
-
 def _counted_more_than_once(fingerprints: DataFrame, bits: int) -> DataFrame:
     """A fingerprint's leading bits name its shard, and the shard's filters hold the rest."""
     shards = max(shuffle_tasks(fingerprints.sparkSession), fingerprints.count() / _TEXTS_PER_SHARD)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorlens.llm.cross_entropy import cross_entropy_difference
+from rotorlens.llm.documents import texts_among
 from rotorlens.llm.exact_dedup import exact_duplicates
 from rotorlens.llm.language_id import train_language_model
 from rotorlens.llm.multi_index import build_multi_index
@@ -15,7 +16,6 @@ from rotorlens.llm.packing import pack_documents
 from rotorlens.llm.piece_sampling import sample_segmentations
 from rotorlens.llm.repeated_passages import bytes_inside, bytes_outside, repeated_spans
 from rotorlens.llm.simhash import near_duplicates
-from rotorlens.llm.tasks import stored
 from rotorlens.llm.token_files import read_token_files, write_token_files
 from rotorlens.llm.tokens import tokenizer_file
 from rotorlens.sources.scratch import new_folder
@@ -74,9 +74,8 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by how much it resembles those labelled as of good quality; lower is more alike."""
     docs = _table(spark, data_dir, "documents")
-    # Once stored, the ids have a true size, and the texts are shuffled for the join only if that is too large.
-    good = stored(_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id").distinct())
-    return cross_entropy_difference(docs, docs.join(good, "doc_id", "left_semi"))
+    good = _table(spark, data_dir, "labels").where(F.col("quality") == 1)
+    return cross_entropy_difference(docs, texts_among(docs, good))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
