@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rotorlens.functions.times import MICROS_PER_SECOND, plus_seconds
 from rotorlens.scale.sizing import TASK_BYTES, shuffle_tasks
 from rotorlens.sources.folders import Folder, OwnFolder
-from rotorlens.streaming.job import Job, RunningJob, start_query
+from rotorlens.streaming.job import Job, RunningJob, catch_up, start_query
 
 SPAN_BY_SPAN = 0
 
@@ -174,7 +174,7 @@ class InOrder:
     def _release(self, query: StreamingQuery) -> None:
         """Hand over the staged rows. What this run staged is removed once the query is past it."""
         gathering = self._folder / "next"
-        query.processAllAvailable()
+        catch_up(query)
         for batch in list(self._micro_batches()) or [[]]:
             is_own = not gathering.exists() and all(folder.parent.name in self._own_staged for folder in batch)
             for folder in batch:
@@ -183,7 +183,7 @@ class InOrder:
                 break
             released = OwnFolder(self._released / uuid.uuid4().hex)
             gathering.move_to(released)
-            query.processAllAvailable()
+            catch_up(query)
             if not query.isActive:
                 return
             if self._own_released:

@@ -134,6 +134,15 @@ def start_query(
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has handled all that its source holds now, and has written the windows that closes.
+
+    The second wait is for the case that the first is answered by a look at the source from before this call.
+    """
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def await_all(jobs: Iterable[RunningJob]) -> None:
     """Wait until all the jobs end. If one fails, or the wait is interrupted, the others are stopped."""
     running = list(jobs)
