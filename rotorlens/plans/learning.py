@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rotorlens.models import bearing_life, bearing_temperature, multisignal
 from rotorlens.models.bearing_fault import BearingFaultModel, labelled_readings
 from rotorlens.models.bearing_survival import survival_curves
+from rotorlens.models.failure_forecast import forecast_failures
 from rotorlens.models.learned_curve import LearnedPowerCurve
 from rotorlens.models.load_forecast import LoadForecast, minute_loads
 from rotorlens.models.regimes import Regimes, operating_points
@@ -19,6 +20,8 @@ from rotorlens.sources.scratch import new_folder
 from rotorlens.sources.tables import Tables
 from rotorlens.streaming.scoring import start_fault_scoring
 
+BEARING_RECORDS_END = datetime(2026, 2, 28, 22, tzinfo=UTC)
+
 
 def bearing_fault_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the bearing-fault model on four fifths of the reviewed readings, and score the other fifth."""
@@ -82,8 +85,12 @@ def remaining_bearing_life(spark: SparkSession, data_dir: str) -> DataFrame:
     return bearing_life.remaining_life(tables.plausible_readings, tables.fleet, tables.maintenance)
 
 
-def bearing_survival(
-    spark: SparkSession, data_dir: str, observed_until: datetime = datetime(2026, 2, 28, 22, tzinfo=UTC)
-) -> DataFrame:
+def bearing_survival(spark: SparkSession, data_dir: str, observed_until: datetime = BEARING_RECORDS_END) -> DataFrame:
     """The share of bearings that survives to each age, per position and design."""
     return survival_curves(Tables(spark, data_dir).bearings, observed_until)
+
+
+def bearing_failure_forecast(spark: SparkSession, data_dir: str, as_of: datetime = BEARING_RECORDS_END) -> DataFrame:
+    """Learn from past bearings' condition checks how soon each bearing in service is likely to fail."""
+    tables = Tables(spark, data_dir)
+    return forecast_failures(tables.plausible_checks, tables.bearings, as_of)

@@ -141,4 +141,10 @@ BEARINGS = StructType(
     + columns(INSTANT, "installed_at", "removed_at")
     + columns(TEXT, "removal_reason")
 )
+BEARING_MEASUREMENTS = (VIBRATION, TEMPERATURE, OIL_PRESSURE)
+BEARING_CHECKS = StructType(
+    columns(INTEGER, "check_id", "bearing_id")
+    + columns(INSTANT, "checked_at")
+    + columns(NUMBER, "load_share", *BEARING_MEASUREMENTS)
+)
 SENSOR_RANGES = StructType(columns(TEXT, "measurement", "unit_name") + columns(NUMBER, "min_value", "max_value"))

@@ -80,6 +80,11 @@ class Tables:
         """Every bearing that was fitted, and when and why it was removed."""
         return self._read("bearings", schemas.BEARINGS)
 
+    @cached_property
+    def plausible_checks(self) -> DataFrame:
+        """The bearings' condition checks, with implausible measurements made null."""
+        return clean_measurements(self._read("bearing_checks", schemas.BEARING_CHECKS), self.ranges)
+
     @cached_property
     def reviews(self) -> DataFrame:
         """Analysts' verdicts on archived readings."""

@@ -44,6 +44,7 @@ TABLES = {
     "consumer_commits": schemas.CONSUMER_COMMITS,
     "sensor_ranges": schemas.SENSOR_RANGES,
     "bearings": schemas.BEARINGS,
+    "bearing_checks": schemas.BEARING_CHECKS,
 }
 
 # Deliberately corrupted payloads, made up for the tests.
