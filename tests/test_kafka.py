@@ -26,8 +26,8 @@ from rotorlens.sources.locations import open_sink, open_source
 from rotorlens.sources.tables import Tables
 from tests.comparing import assert_same, rows
 
-# Made up; nothing connects to it.
-BROKER = "broker.invalid:9092"
+# Made up; nothing connects to it. Positions are saved by broker and outlive a session, so each run needs a new name.
+BROKER = f"broker-{uuid.uuid4().hex}.invalid:9092"
 
 
 def stand_in_connector(root: Path) -> type[DataSource]:
