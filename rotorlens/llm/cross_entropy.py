@@ -7,8 +7,13 @@ the target, and words that are rare everywhere cancel out.
 The table of bigrams grows with the corpus and stays distributed. Only its most frequent rows are broadcast, and scored
 where the text lies. The occurrences of any other bigram, which cannot be a hot key, meet in one bucket. That counts
 them again, so only the target's rows of the table need to be sent there.
+
+The vocabulary grows too, and only its most frequent words, the head, are broadcast. If that leaves a tail, a task
+cannot tell the tail's words from unknown ones. Bigrams with a word outside the head, called outer pairs here, are then
+keyed by hash instead, and find their words, counts and smoothing statistics through joins that spread hot keys.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched
@@ -17,22 +22,23 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorlens.llm.arrays import numbers, offsets_of
+from rotorlens.llm.arrays import numbers, offsets_of, owners
 from rotorlens.llm.documents import doc_id, one_row_per_id, total_bytes, whole_text
 from rotorlens.llm.parcels import Buckets, parcel_schema
 from rotorlens.llm.tasks import Batches, map_batches, scratch_tables, stored
 from rotorlens.llm.texts import MEBIBYTE, blocks, word_hashes
+from rotorlens.scale.lookup import lookup
 
 MIN_WORD_COUNT = 2
-VOCABULARY_SIZE = 2**20
+BROADCAST_WORDS = 2**20
 BROADCAST_BIGRAMS = 2**19
 DISCOUNT = 0.75
 
 _MODELS = ("target", "background")
-_EDGE, _FIRST_WORD = 0, 2
+_EDGE, _UNKNOWN, _FIRST_WORD = range(3)
 _NO_BIGRAM = -1
 _BLOCK_BYTES = 4 * MEBIBYTE
 _TABLE_BATCHES_AT_ONCE = 32
@@ -42,12 +48,21 @@ _UNITS_PER_BIT = 2**20
 _SUMS = {"doc_id": "long", "tokens": "long", "target": "long", "background": "long"}
 _TERMS = ("bigram", "times_in_target", *_SUMS)
 
+_PAIR = ("previous", "word")
+_TOTALS = ("target_total", "background_total")
+_FOLLOWERS = ("target_followers", "background_followers")
+_WORD_TOTALS = ("target_word_total", "background_word_total")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the words that both models know. Id 0 stands for a text's edges, and 1 for any other word."""
+    """The words that both models know: the hashes of the head, and how many more there are.
+
+    Only the head has ids, `size` in all. Id 0 stands for a text's edges, and 1 for the unknown word.
+    """
 
     hashes: np.ndarray
+    tail_size: int
 
     @property
     def size(self) -> int:
@@ -58,10 +73,33 @@ class Vocabulary:
         return pd.Index(self.hashes)
 
     def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token of the texts as `previous * size + id`, and how many each text has: its words and its end."""
+        """Each token of the texts as `previous * size + id`, and how many each text has: its words and its end.
+
+        If there is a tail, outer pairs are given as no bigram.
+        """
+        hashes, words = word_hashes(texts)
+        ids = self._ids(hashes, words)
+        bigrams = ids[:-1] * self.size + ids[1:]
+        if self.tail_size:
+            bigrams[_is_outer(ids)] = _NO_BIGRAM
+        return bigrams, words + 1
+
+    def outer_pairs(self, texts: pa.Array) -> list[np.ndarray]:
+        """For each outer pair, the number of its text and its words' keys: the id in the head, or else the hash."""
         hashes, words = word_hashes(texts)
-        ids = np.insert(self._index.get_indexer(hashes) + _FIRST_WORD, offsets_of(words), _EDGE)
-        return ids[:-1] * self.size + ids[1:], words + 1
+        ids = self._ids(hashes, words)
+        keys, outer = np.where(ids == _UNKNOWN, np.insert(hashes, offsets_of(words), _EDGE), ids), _is_outer(ids)
+        return [owners(words + 1)[outer], keys[:-1][outer], keys[1:][outer]]
+
+    def has_id(self, key: str) -> Column:
+        return F.col(key).between(0, self.size - 1)
+
+    def _ids(self, hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return np.insert(self._index.get_indexer(hashes) + _FIRST_WORD, offsets_of(words), _EDGE)
+
+
+def _is_outer(ids: np.ndarray) -> np.ndarray:
+    return (ids[:-1] == _UNKNOWN) | (ids[1:] == _UNKNOWN)
 
 
 @dataclass(frozen=True)
@@ -73,16 +111,19 @@ class Smoothing:
     unigram: np.ndarray
 
     @classmethod
-    def of(cls, totals: np.ndarray, followers: np.ndarray) -> "Smoothing":
-        """From how often each id occurs, and how many distinct ids follow it."""
+    def of(cls, totals: np.ndarray, followers: np.ndarray, unigram: np.ndarray) -> "Smoothing":
+        """From how often each id occurs, how many distinct words follow it, and its chance without a context."""
         per_count = 1 / np.maximum(totals, 1)
         backoff = np.where(totals > 0, DISCOUNT * followers * per_count, 1.0)
-        return cls(per_count, backoff, (totals + 1) / (totals + 1).sum(axis=1, keepdims=True))
+        return cls(per_count, backoff, unigram)
 
     def losses(self, table: pa.RecordBatch | pa.Table) -> np.ndarray:
         """Each model's loss on each row of a table of bigrams."""
         bigrams, *counts = numbers(table, "bigram", *_MODELS)
-        previous, word = np.divmod(bigrams, self.unigram.shape[1])
+        return self.losses_at(*np.divmod(bigrams, self.unigram.shape[1]), counts)
+
+    def losses_at(self, previous: np.ndarray, word: np.ndarray, counts: list[np.ndarray]) -> np.ndarray:
+        """Each model's loss on each word after its previous one, given how often the model saw the two together."""
         seen = np.maximum(np.array(counts) - DISCOUNT, 0) * self.per_count.take(previous, axis=1)
         probability = seen + self.backoff.take(previous, axis=1) * self.unigram.take(word, axis=1)
         return np.rint(-np.log2(probability) * _UNITS_PER_BIT).astype(np.int64)
@@ -92,14 +133,13 @@ def cross_entropy_difference(
     docs: DataFrame,
     target: DataFrame,
     min_word_count: int = MIN_WORD_COUNT,
-    vocabulary_size: int = VOCABULARY_SIZE,
+    broadcast_words: int = BROADCAST_WORDS,
     broadcast_bigrams: int = BROADCAST_BIGRAMS,
 ) -> DataFrame:
     """Each document's `doc_id`, `n_tokens`, `target_entropy`, `background_entropy` and `score`, in bits per token.
 
-    `target` needs only a `text`. The vocabulary is its words that occur at least `min_word_count` times, or as many
-    more times as leaves at most `vocabulary_size` of them. Any other word is counted and scored as the unknown word.
-    `broadcast_bigrams` changes only the plan.
+    `target` needs only a `text`. The vocabulary is all its words that occur at least `min_word_count` times. Any other
+    word is counted and scored as the unknown word. `broadcast_words` and `broadcast_bigrams` change only the plan.
 
     A null or empty text has one token, its end, and texts of any length are scored whole. An empty target gives a
     uniform model. Documents without an id are left out, those that share one count once, other columns are ignored,
@@ -112,7 +152,8 @@ def cross_entropy_difference(
         buckets = Buckets.sized(spark, total_bytes(texts) + total_bytes(target), 8 * MEBIBYTE)
         words = map_batches(target, _count_words, "word long, count long")
         words = store(words.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") >= min_word_count))
-        vocabulary = Vocabulary(np.sort(_most_frequent(words, "count", vocabulary_size)["word"].to_numpy()))
+        head = np.sort(_most_frequent(words, "count", broadcast_words)["word"].to_numpy())
+        vocabulary = Vocabulary(head, words.count() - len(head))
         shared = spark.sparkContext.broadcast(vocabulary)
 
         counts = parcel_schema(bigram="long", target="long", background="long")
@@ -122,7 +163,14 @@ def cross_entropy_difference(
         )
         columns = "bigram long, target long, background long"
         table = store(buckets.reduce(in_target.union(in_corpus), _add_counts, columns, combine=_add_counts))
-        smoothing = _smoothing(table, vocabulary.size)
+        counted = table.select(F.expr(f"bigram div {vocabulary.size}").alias("previous"), *_MODELS)
+        if vocabulary.tail_size:
+            pairs = _outer_pairs(target, texts, words, shared, store)
+            pair_table = store(_summed(pairs.drop("doc_id"), *_PAIR))
+            counted = counted.unionByName(pair_table.drop("word"))
+        contexts = store(_contexts(counted))
+        mass = _unigram_mass(contexts, vocabulary)
+        smoothing = _head_smoothing(contexts, vocabulary, mass)
         frequent = _most_frequent(table, "background", broadcast_bigrams)
         frequent = spark.sparkContext.broadcast((frequent["bigram"].to_numpy(), smoothing.losses(frequent)))
 
@@ -131,7 +179,11 @@ def cross_entropy_difference(
         known = map_batches(table.where("target > 0").drop("background"), _send_target_counts, terms, to=buckets)
         smoothing = spark.sparkContext.broadcast(smoothing)
         sums = buckets.reduce(asked.union(known), _answer, parcel_schema(**_SUMS), smoothing=smoothing, to=buckets)
-        sums = stored(buckets.reduce(sums, _add_by_document, "doc_id long, tokens long, target long, background long"))
+        sums = buckets.reduce(sums, _add_by_document, "doc_id long, tokens long, target long, background long")
+        if vocabulary.tail_size:
+            losses = store(_pair_losses(pair_table, contexts, mass))
+            sums = _summed(sums.unionByName(_pair_terms(pairs, losses)), "doc_id")
+        sums = stored(sums)
     units = F.col("tokens") * _UNITS_PER_BIT
     return sums.select(
         "doc_id",
@@ -149,15 +201,66 @@ def _most_frequent(rows: DataFrame, count: str, limit: int) -> pa.Table:
     return rows.where(F.col(count) > int(too_many.max(initial=0))).toArrow()
 
 
-def _smoothing(table: DataFrame, size: int) -> Smoothing:
-    """Collects a row per id. Every token is followed by one, so an id occurs as often as it comes first in a bigram."""
-    contexts = table.groupBy(F.expr(f"bigram div {size}")).agg(
-        *(F.sum(model) for model in _MODELS), *(F.count_if(F.col(model) > 0) for model in _MODELS)
+def _summed(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+
+
+def _contexts(counted: DataFrame) -> DataFrame:
+    """A row per word. Every token is followed by one, so a word occurs as often as it comes first in a bigram."""
+    return counted.groupBy("previous").agg(
+        *(F.sum(model).alias(name) for model, name in zip(_MODELS, _TOTALS)),
+        *(F.count_if(F.col(model) > 0).alias(name) for model, name in zip(_MODELS, _FOLLOWERS)),
     )
-    ids, *columns = (column.to_numpy() for column in contexts.toArrow())
-    statistics = np.zeros((len(columns), size), np.int64)
+
+
+def _unigram_mass(contexts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """A row per model with the sum of its add-one counts, over head and tail."""
+    tokens = contexts.agg(*(F.sum(name) for name in _TOTALS)).first()
+    return np.array([[(each or 0) + vocabulary.size + vocabulary.tail_size] for each in tokens])
+
+
+def _head_smoothing(contexts: DataFrame, vocabulary: Vocabulary, mass: np.ndarray) -> Smoothing:
+    """Collects a row per id."""
+    ids, *columns = numbers(contexts.where(vocabulary.has_id("previous")).toArrow(), "previous", *_TOTALS, *_FOLLOWERS)
+    statistics = np.zeros((len(columns), vocabulary.size), np.int64)
     statistics[:, ids] = columns
-    return Smoothing.of(*np.split(statistics, 2))
+    totals, followers = np.split(statistics, 2)
+    return Smoothing.of(totals, followers, (totals + 1) / mass)
+
+
+def _outer_pairs(
+    target: DataFrame,
+    texts: DataFrame,
+    words: DataFrame,
+    vocabulary: Broadcast,
+    store: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The outer pairs of the target and of each document, with counts. A hash not among the `words` becomes unknown."""
+    columns = "doc_id long, previous long, word long, target long, background long"
+    in_target, in_corpus = (
+        map_batches(rows, _count_outer_pairs, columns, model=model, vocabulary=vocabulary)
+        for model, rows in zip(_MODELS, (target.withColumn("doc_id", F.lit(0).cast("long")), texts))
+    )
+    pairs = store(in_target.union(in_corpus))
+    for side in _PAIR:
+        known = words.select(F.col("word").alias(side), F.lit(True).alias("is_known"))
+        key = F.when(vocabulary.value.has_id(side) | F.col("is_known"), F.col(side)).otherwise(_UNKNOWN)
+        pairs = lookup(pairs, known, [side], "left").withColumn(side, key).drop("is_known")
+    return store(pairs)
+
+
+def _pair_losses(pair_table: DataFrame, contexts: DataFrame, mass: np.ndarray) -> DataFrame:
+    """Each model's loss on each distinct outer pair that a document has."""
+    word_totals = contexts.select("previous", *_TOTALS).toDF("word", *_WORD_TOTALS)
+    described = lookup(lookup(pair_table.where("background > 0"), contexts, ["previous"]), word_totals, ["word"])
+    return map_batches(described, _score_pairs, "previous long, word long, target long, background long", mass=mass)
+
+
+def _pair_terms(pairs: DataFrame, losses: DataFrame) -> DataFrame:
+    """What each outer pair adds to its document's sums, whose tokens include it already."""
+    asking = pairs.where("background > 0").select("doc_id", *_PAIR, F.col("background").alias("times"))
+    terms = ((F.col("times") * F.col(model)).alias(model) for model in _MODELS)
+    return lookup(asking, losses, _PAIR).select("doc_id", F.lit(0).alias("tokens"), *terms)
 
 
 def _added_up(records: pa.RecordBatch, key: str) -> dict[str, np.ndarray]:
@@ -180,9 +283,28 @@ def _count_words(batches: Batches) -> Batches:
 def _count_bigrams(batches: Batches, model: str, vocabulary: Broadcast, to: Buckets) -> Batches:
     for block in blocks(batches, _BLOCK_BYTES):
         bigrams, counts = np.unique(vocabulary.value.bigrams(block["text"])[0], return_counts=True)
+        bigrams, counts = bigrams[bigrams != _NO_BIGRAM], counts[bigrams != _NO_BIGRAM]
         yield to.pack(bigrams, bigram=bigrams, **{name: counts * (name == model) for name in _MODELS})
 
 
+def _count_outer_pairs(batches: Batches, model: str, vocabulary: Broadcast) -> Batches:
+    keys = ["doc_id", *_PAIR]
+    for block in blocks(batches):
+        texts, previous, word = vocabulary.value.outer_pairs(block["text"])
+        pairs = pa.table([block["doc_id"].take(texts), previous, word], keys).group_by(keys, use_threads=False)
+        *distinct, counts = numbers(pairs.aggregate([([], "count_all")]), *keys, "count_all")
+        yield pa.record_batch([*distinct, *(counts * (name == model) for name in _MODELS)], [*keys, *_MODELS])
+
+
+def _score_pairs(batches: Batches, mass: np.ndarray) -> Batches:
+    """Each row brings the statistics of its two words, so its number serves as the id of both."""
+    for batch in batches:
+        totals, followers, word_totals = (np.array(numbers(batch, *of)) for of in (_TOTALS, _FOLLOWERS, _WORD_TOTALS))
+        smoothing, rows = Smoothing.of(totals, followers, (word_totals + 1) / mass), np.arange(len(batch))
+        losses = smoothing.losses_at(rows, rows, numbers(batch, *_MODELS))
+        yield pa.record_batch([*numbers(batch, *_PAIR), *losses], [*_PAIR, *_MODELS])
+
+
 def _add_counts(records: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(_added_up(records, "bigram"))
 
@@ -200,7 +322,8 @@ def _score_or_ask(batches: Batches, vocabulary: Broadcast, frequent: Broadcast,
         rows = bigram_index.get_indexer(bigrams)
         sums = [np.add.reduceat(each, offsets_of(tokens)[:-1]) for each in losses.take(rows, axis=1)]
         yield _terms(to, doc_ids, bigram=np.full(len(doc_ids), _NO_BIGRAM), **dict(zip(_SUMS, [doc_ids, tokens, *sums])))
-        rare, asking = bigrams[rows < 0], np.repeat(doc_ids, tokens)[rows < 0]
+        is_rare = (rows < 0) & (bigrams != _NO_BIGRAM)
+        rare, asking = bigrams[is_rare], np.repeat(doc_ids, tokens)[is_rare]
         yield _terms(to, rare, bigram=rare, doc_id=asking, tokens=np.ones_like(rare))
 
 

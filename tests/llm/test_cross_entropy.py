@@ -61,10 +61,35 @@ def test_unseen_documents_like_the_target_score_lowest_under_any_plan(spark):
     assert set(sorted(texts, key=lambda doc_id: results[0][doc_id][-1])[:10]) == set(range(10))
 
 
-def test_a_small_vocabulary_raises_the_count_that_a_word_needs(spark):
+@pytest.mark.parametrize("min_count", [2, 3])
+def test_only_its_count_decides_whether_a_word_is_known(spark, min_count):
     texts, target = {1: "A, b c d!?", 2: "b b a"}, ["a a a a b b b c c d d"]
-    scores = cross_entropy_difference(corpus(spark, texts.items()), corpus(spark, enumerate(target)), vocabulary_size=3)
-    assert by_id(scores, *COLUMNS) == plain_scores(texts, target, min_count=3)
+    docs, wanted = corpus(spark, texts.items()), corpus(spark, enumerate(target))
+    scores = cross_entropy_difference(docs, wanted, min_count, broadcast_words=3)
+    assert by_id(scores, *COLUMNS) == plain_scores(texts, target, min_count)
+
+
+def test_a_vocabulary_too_large_to_broadcast_tells_rare_words_from_junk(spark):
+    lines = [" ".join(f"w{line}x{place}" for place in range(1_024)) for line in range(1_025)]
+    texts, target = {1: "the w7x1 w7x2 w7x3", 2: "the zz yy xx"}, ["the the the", *lines, *lines]
+    scores = cross_entropy_difference(corpus(spark, texts.items()), corpus(spark, enumerate(target)))
+    found = by_id(scores, *COLUMNS)
+    assert found[1][-1] < found[2][-1]
+    assert found == plain_scores(texts, target)
+
+
+def test_odd_rows_score_the_same_however_many_words_are_broadcast(spark, as_if_huge):
+    target = [prose(9, 2_000), None, "", "elsewhere elsewhere"]
+    docs, wanted = odd_corpus(spark), corpus(spark, enumerate(target))
+    none, some, every = (
+        by_id(cross_entropy_difference(docs, wanted, broadcast_words=head, broadcast_bigrams=50), *COLUMNS)
+        for head in (0, 40, 10**6)
+    )
+    assert none == some == every == plain_scores(odd_texts(), target)
+
+
+def test_no_rows_against_a_vocabulary_that_is_not_broadcast(spark):
+    assert cross_entropy_difference(corpus(spark, []), corpus(spark, [(1, "a a")]), broadcast_words=0).isEmpty()
 
 
 @pytest.mark.parametrize("target", [[prose(9, 2_000), None, ""], []])
