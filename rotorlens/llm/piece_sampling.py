@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorlens.llm.arrays import lists, owners
-from rotorlens.llm.documents import doc_id, whole_text
+from rotorlens.llm.documents import doc_id, text_bytes, whole_text
 from rotorlens.llm.piece_lattice import Lattice, piece_vocabulary
 from rotorlens.llm.tasks import Batches, map_batches, prepare_workers
 from rotorlens.llm.texts import blocks
@@ -61,8 +61,10 @@ def sample_segmentations(
     """Draw `samples` distinct segmentations of each whole text, or all it has. A lower `alpha` makes them more varied.
 
     Each row has `doc_id`, `draw` (from 1), `ids`, `log_probability`, `perturbed_score`, `decodes_back` (whether the
-    ids spell the normalized text) and `log_inclusion`: the log of the chance that this segmentation is among those
+    ids decode to the original text) and `log_inclusion`: the log of the chance that this segmentation is among those
     drawn, given the best score left behind. Weighting rows by probability over inclusion gives unbiased estimates.
+    A text with a literal U+2581, which the model reads as a blank, or with bytes that are not UTF-8 is sampled too,
+    but does not decode back.
 
     The noise is seeded by `seed` and `doc_id` alone, so partitioning and repeated tasks change nothing, and repeated
     rows get the same draws. A null id is a key like any other. A null or empty text has one segmentation, of no
@@ -70,7 +72,8 @@ def sample_segmentations(
     """
     if samples < 1:
         raise ValueError("samples must be at least 1")
-    keyed = docs.select(doc_id(), whole_text(), F.xxhash64(F.lit(seed).cast("long"), doc_id()).alias("seed"))
+    is_utf8 = F.is_valid_utf8(text_bytes().cast("string")).alias("is_utf8")
+    keyed = docs.select(doc_id(), whole_text(), is_utf8, F.xxhash64(F.lit(seed).cast("long"), doc_id()).alias("seed"))
     return map_batches(
         keyed,
         _sample,
@@ -163,6 +166,7 @@ def _sample(batches: Batches, model: Broadcast, samples: int, alpha: float) -> B
         texts = owners([len(search.draws) for search in searches])
         paths, log_probabilities, scores = zip(*(draw for search in searches for draw in search.draws))
         ids = lists(lattice.piece.take(np.concatenate(paths)), list(map(len, paths)))
+        is_same = pc.equal(vocabulary.decode(ids), block["text"].take(texts))
         yield pa.record_batch({
             "doc_id": block["doc_id"].take(texts),
             "draw": np.int32([number for search in searches for number in range(1, len(search.draws) + 1)]),
@@ -170,5 +174,5 @@ def _sample(batches: Batches, model: Broadcast, samples: int, alpha: float) -> B
             "log_probability": np.array(log_probabilities),
             "perturbed_score": np.array(scores),
             "log_inclusion": [search.log_inclusion(draw) for search in searches for draw in search.draws],
-            "decodes_back": pc.equal(vocabulary.spell(ids), normalized.take(texts)),
+            "decodes_back": pc.and_(is_same, block["is_utf8"].take(texts)),
         })

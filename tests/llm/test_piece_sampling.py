@@ -86,6 +86,15 @@ def test_odd_rows_decode_back_and_depend_only_on_key_and_seed(spark, piece_path,
     assert found[4] != draws_by_document(sample_segmentations(docs, piece_path, samples=3, seed=1))[4]
 
 
+def test_a_text_that_decoding_changes_does_not_decode_back(spark, piece_path):
+    # Made up for the test; the last text is corrupted on purpose.
+    texts = [b"wind farm", b"  wind farm ", "wind \ufffd".encode(), "wind\u2581farm".encode(), b"wind \xff"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text binary")
+    found = draws_by_document(sample_segmentations(docs.withColumn("text", F.col("text").cast("string")), piece_path))
+    verdicts = [[each["decodes_back"] for each in found[doc_id]] for doc_id in range(len(texts))]
+    assert verdicts == [[True, True]] * 3 + [[False, False]] * 2
+
+
 @pytest.mark.parametrize("texts", [[], [(1, None), (2, "")]])
 def test_nothing_to_segment(spark, piece_path, texts):
     assert len(sample_segmentations(corpus(spark, texts), piece_path).collect()) == len(texts)
