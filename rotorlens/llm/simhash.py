@@ -7,6 +7,9 @@ copies cost nothing.
 
 Pairing within a signature is quadratic, so the fingerprints under a crowded signature are linked another way, which is
 exact too: two fingerprints are within d bits exactly if they have a value halfway between them in common.
+
+Spark takes exploded rows to be no larger than the table they came from, and would broadcast dozens of rows per
+fingerprint. Every join on signatures or midpoints is therefore a merge join.
 """
 
 from itertools import combinations, islice, repeat
@@ -97,11 +100,12 @@ def close_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE, most_paired:
     signature = ["variant", "bits"]
     with scratch_tables() as store:
         sizes = indexed.groupBy(signature).agg(F.count("*").alias("size")).where("size > 1")
-        shared = store(indexed.join(sizes, signature))
+        shared = store(indexed.join(sizes.hint("merge"), signature))
         roomy = shared.where(F.col("size") <= most_paired)
         a, b = (roomy.select(*signature, F.struct("node", "fingerprint").alias(side)) for side in "ab")
         distance = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
-        paired = a.join(b, signature).where((F.col("a.node") < F.col("b.node")) & (distance <= max_distance))
+        is_close = (F.col("a.node") < F.col("b.node")) & (distance <= max_distance)
+        paired = a.join(b.hint("merge"), signature).where(is_close)
         crowded = store(shared.where(F.col("size") > most_paired).select("node", "fingerprint").distinct())
         links = paired.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
         return stored(links.union(_links_by_midpoints(crowded, max_distance)).distinct())
@@ -127,7 +131,7 @@ def _links_by_midpoints(nodes: DataFrame, max_distance: int) -> DataFrame:
 
     hubs = values_within(max_distance // 2).groupBy("midpoint").agg(F.min("node").alias("a"))
     around = values_within((max_distance + 1) // 2).withColumnRenamed("node", "b")
-    return around.join(hubs, "midpoint").where("a != b").select("a", "b")
+    return around.join(hubs.hint("merge"), "midpoint").where("a != b").select("a", "b")
 
 
 def _long(bits) -> int:

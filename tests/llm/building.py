@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotorlens.llm import tasks
+
 # Names that the operators use for columns of their own.
 CLASHING = (
     "count", "row", "doc", "spans", "fingerprint", "dropped_id", "keep_id", "kept", "ids", "start", "range", "seed",
@@ -60,3 +62,16 @@ def by_id(result: DataFrame, *names: str) -> dict:
     ids, *columns = (column.to_pylist() for column in table.columns)
     assert len(set(ids)) == len(ids)
     return dict(zip(ids, zip(*columns) if len(names) > 1 else columns[0]))
+
+
+def plans_stored_by(module: str, monkeypatch) -> list[str]:
+    """A list that receives the physical plan of each table that the module stores, scratch tables included."""
+    plans, stored = [], tasks.stored
+
+    def recording(rows: DataFrame, *arguments, **options) -> DataFrame:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stored(rows, *arguments, **options)
+
+    monkeypatch.setattr(tasks, "stored", recording)
+    monkeypatch.setattr(f"rotorlens.llm.{module}.stored", recording)
+    return plans

@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 from rotorlens.llm.components import connected_components
 from rotorlens.llm.queries import near_duplicate_groups
 from rotorlens.llm.simhash import close_links, drop_near_duplicates, near_duplicates, simhash
-from tests.llm.building import by_id, corpus, odd_corpus, odd_texts, prose
+from tests.llm.building import by_id, corpus, odd_corpus, odd_texts, plans_stored_by, prose
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -63,6 +63,13 @@ def test_links_connect_just_what_all_close_pairs_do(spark, distance, most_paired
     assert smallest_reachable(fingerprints, links) == smallest_reachable(fingerprints, expected)
 
 
+@pytest.mark.parametrize(("operator", "rows"), [(drop_near_duplicates, 10)])
+def test_signatures_and_midpoints_are_never_broadcast(spark, monkeypatch, operator, rows):
+    plans = plans_stored_by("simhash", monkeypatch)
+    assert operator(corpus(spark, ((each, prose(each % 10, 50)) for each in range(20)))).count() == rows
+    assert re.findall(r"(\w+Join) \[(?:variant|midpoint)", "".join(plans)) == ["SortMergeJoin"] * 3
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(0).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(500, 700)), (-1, -1), (-3, -2), (-2, -3)]
