@@ -63,7 +63,7 @@ def test_links_connect_just_what_all_close_pairs_do(spark, distance, most_paired
     assert smallest_reachable(fingerprints, links) == smallest_reachable(fingerprints, expected)
 
 
-@pytest.mark.parametrize(("operator", "rows"), [(drop_near_duplicates, 10)])
+@pytest.mark.parametrize(("operator", "rows"), [(drop_near_duplicates, 10), (near_duplicates, 20)])
 def test_signatures_and_midpoints_are_never_broadcast(spark, monkeypatch, operator, rows):
     plans = plans_stored_by("simhash", monkeypatch)
     assert operator(corpus(spark, ((each, prose(each % 10, 50)) for each in range(20)))).count() == rows
