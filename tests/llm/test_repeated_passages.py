@@ -10,12 +10,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rotorlens.llm.parcels import FAN_OUT_SETTING
+from rotorlens.llm.parcels import FAN_OUT_SETTING, Buckets
 from rotorlens.llm.queries import repeated_passage_report
-from rotorlens.llm.repeated_passages import remove_repeated_passages, repeated_spans, window_keys
+from rotorlens.llm.repeated_passages import (
+    MIN_PASS_BYTES_SETTING,
+    remove_repeated_passages,
+    repeated_spans,
+    window_keys,
+)
 from rotorlens.llm.suffix_sort import BASES, Suffixes, suffix_array
 from rotorlens.session import session_settings
-from tests.llm.building import by_id, corpus, odd_corpus, odd_texts, prose
+from tests.llm.building import by_id, corpus, odd_corpus, odd_texts, plans_stored_by, prose
 
 
 def brute_force_spans(texts: dict, window: int = 50) -> dict:
@@ -95,6 +100,25 @@ def test_patchwork_matches_brute_force(spark, window, crowded_excerpts, fan_out,
     assert by_id(found, "spans") == brute_force_spans(texts, window)
 
 
+def test_excerpts_that_outweigh_the_text_are_sorted_in_several_passes(spark, monkeypatch):
+    texts, plans = patchwork(1), plans_stored_by("repeated_passages", monkeypatch)
+    with session_settings(spark, {MIN_PASS_BYTES_SETTING: "0"}):
+        found = repeated_spans(corpus(spark, texts.items()), crowded_excerpts=20)
+    assert by_id(found, "spans") == brute_force_spans(texts)
+    sorts = [plan for plan in plans if "starts#" in plan]
+    assert len(sorts) > 1 and not any("Join" in plan for plan in sorts)
+
+
+def test_small_batches_share_their_parcels():
+    buckets, values = Buckets(8, 4_096), np.arange(1_000)
+    [parcels] = buckets.pack_together(buckets.address(some, value=some) for some in np.split(values, 10))
+    assert parcels == buckets.pack(values, value=values)
+
+
+def test_two_hops_fan_out_alike():
+    assert len(Buckets(10_000, 4_096).pack(np.arange(100_000))) == 100
+
+
 def test_odd_rows(spark):
     assert by_id(repeated_spans(odd_corpus(spark)), "spans") == brute_force_spans(odd_texts())
 
