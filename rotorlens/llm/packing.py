@@ -3,7 +3,7 @@
 A document's tokens are hashed into a count vector, which is projected at random to a few dimensions. Its place on a
 Hilbert curve through that space is its sort key. The documents are laid end to end in that order and cut every
 `sequence_length` tokens, so only the very last sequence needs padding. Texts are tokenized once, and the range sort
-moves only keys and lengths.
+moves only keys and lengths. The ids are shuffled once, unsorted, and are cut without passing through Python again.
 """
 
 import numpy as np
@@ -12,12 +12,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorlens.llm.arrays import binaries, mix, numbers, offsets_of, owners, ranges
+from rotorlens.llm.arrays import binaries, mix, offsets_of, owners, ranges
 from rotorlens.llm.documents import doc_id, one_row_per_id, whole_text
 from rotorlens.llm.hilbert import hilbert_keys
 from rotorlens.llm.running_totals import with_total_before
-from rotorlens.llm.tasks import Batches, map_batches, stored
-from rotorlens.llm.texts import Texts, blocks, stretches
+from rotorlens.llm.tasks import BULKY, Batches, map_batches, stored
+from rotorlens.llm.texts import blocks, stretches
 from rotorlens.llm.tokens import BLOCK_BYTES, ID_TYPE, block_tokenizer, broadcast_file
 
 SEQUENCE_LENGTH = 2048
@@ -26,6 +26,9 @@ DIMENSIONS = 4
 _HASH_BITS = 10
 _COUNTS_AT_ONCE = 2**17
 
+# Cutting out a piece copies its whole row, so a long document is stored in parts of this many sequences.
+_SEQUENCES_PER_PART = 32
+
 
 def pack_documents(
     docs: DataFrame,
@@ -47,18 +50,14 @@ def pack_documents(
         raise ValueError("sequence_length must be positive, and dimensions from 2 to 16")
     texts = one_row_per_id(docs.select(doc_id(), whole_text()))
     encoded = map_batches(
-        texts, _encode, "doc_id long, curve_key long, doc_tokens long, ids binary",
+        texts, _encode, "doc_id long, curve_key long, doc_tokens long, skipped long, ids binary",
         tokenizer=broadcast_file(docs.sparkSession, tokenizer_path), end_id=end_id, dimensions=dimensions,
-    )
-    encoded = stored(encoded)
-    placed = with_total_before(encoded.drop("ids"), ["curve_key", "doc_id"], "doc_tokens", "position")
-    return map_batches(
-        encoded.select("doc_id", "ids").join(placed, "doc_id"),
-        _cut,
-        "doc_id long, doc_tokens long, curve_key long, start long, length long, "
-        "sequence_id long, offset long, ids binary",
         sequence_length=sequence_length,
     )
+    encoded = stored(encoded, **BULKY)
+    sizes = encoded.where("skipped = 0").drop("skipped", "ids")
+    placed = with_total_before(sizes, ["curve_key", "doc_id"], "doc_tokens", "position").select("doc_id", "position")
+    return _cut(encoded.join(placed.hint("shuffle_hash"), "doc_id"), sequence_length)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -101,33 +100,42 @@ def curve_keys(ids: np.ndarray, lengths: np.ndarray, dimensions: int = DIMENSION
     return hilbert_keys((evenly_spread * (1 << bits)).astype(np.int64), bits)
 
 
-def _encode(batches: Batches, tokenizer: Broadcast, end_id: int, dimensions: int) -> Batches:
+def _encode(batches: Batches, tokenizer: Broadcast, end_id: int, dimensions: int, sequence_length: int) -> Batches:
+    """Each document's parts. A part runs a sequence into the next, and so holds every piece that starts in it."""
+    step = _SEQUENCES_PER_PART * sequence_length
     for block in blocks(batches, BLOCK_BYTES):
         ids, lengths = block_tokenizer(tokenizer.value).encode(block["text"], end_id)
+        parts = (lengths + step - 1) // step
+        doc, skipped = owners(parts), step * ranges(0, parts)
+        held = np.minimum(lengths[doc] - skipped, step + sequence_length)
+        overlapping = ids if len(doc) == len(lengths) else ids[ranges(offsets_of(lengths)[doc] + skipped, held)]
         yield pa.record_batch({
-            "doc_id": block["doc_id"],
-            "curve_key": curve_keys(ids, lengths, dimensions),
-            "doc_tokens": lengths,
-            "ids": binaries(ids, lengths),
+            "doc_id": block["doc_id"].take(doc),
+            "curve_key": curve_keys(ids, lengths, dimensions)[doc],
+            "doc_tokens": lengths[doc],
+            "skipped": skipped,
+            "ids": binaries(overlapping.astype(ID_TYPE), held),
         })
 
 
-def _cut(batches: Batches, sequence_length: int) -> Batches:
-    """Cut each document wherever a sequence ends, and widen its ids from the narrow type in which they were stored."""
-    for block in blocks(batches, column="ids"):
-        position, tokens = numbers(block, "position", "doc_tokens")
-        narrow = Texts.of(block["ids"]).data
-        ids = narrow.view(f"u{len(narrow) // tokens.sum()}").astype(ID_TYPE)
-        first = position // sequence_length
-        pieces = (position + tokens - 1) // sequence_length - first + 1
-        doc, sequence = owners(pieces), ranges(first, pieces)
-        begin = np.maximum(position[doc], sequence * sequence_length)
-        length = np.minimum((position + tokens)[doc], (sequence + 1) * sequence_length) - begin
-        yield pa.record_batch({
-            **{name: block[name].take(doc) for name in ("doc_id", "doc_tokens", "curve_key")},
-            "start": begin - position[doc],
-            "length": length,
-            "sequence_id": sequence,
-            "offset": begin % sequence_length,
-            "ids": binaries(ids, length),
-        })
+def _cut(parts: DataFrame, sequence_length: int) -> DataFrame:
+    """Cut each document wherever a sequence ends. A piece is taken from the part in which it starts."""
+    position, tokens, skipped, start = map(F.col, ("position", "doc_tokens", "skipped", "start"))
+    size = F.lit(sequence_length)
+    part_end = F.least(skipped + _SEQUENCES_PER_PART * sequence_length, tokens)
+    first, last = (F.call_function("div", position + at, size) for at in (skipped, part_end - 1))
+    opens = F.col("sequence_id") * size - position
+    pieces = parts.withColumn("sequence_id", F.explode(F.sequence(first, last)))
+    pieces = pieces.withColumn("start", F.greatest(opens, F.lit(0))).where(start >= skipped)
+    length = F.least(opens + size, tokens) - start
+    bytes_before, own_bytes = ((each * ID_TYPE.itemsize).cast("int") for each in (start - skipped, length))
+    return pieces.select(
+        "doc_id",
+        "doc_tokens",
+        "curve_key",
+        "start",
+        length.alias("length"),
+        "sequence_id",
+        (start - opens).alias("offset"),
+        F.col("ids").substr(bytes_before + 1, own_bytes).alias("ids"),
+    )

@@ -1,7 +1,8 @@
 """Token ids from a `tokenizers` file, at several times the speed of encoding each text by itself.
 
 A byte-level tokenizer first splits a text by a fixed pattern and never merges across those splits. So a block of
-texts can be cut wherever that pattern is certain to split, and only the words not seen before need encoding.
+texts can be cut wherever that pattern is certain to split, and only the words not seen before need encoding. Most of
+those are plain runs of letters, which the pattern leaves whole, and they go straight to the tokenizer's model.
 """
 
 import os
@@ -14,9 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from rotorlens.llm.arrays import binaries, lists
+from rotorlens.llm.arrays import binaries, lists, offsets_of
 from rotorlens.llm.texts import MEBIBYTE, Texts, stretches
 
 # How ids appear in binary columns: little-endian unsigned 32-bit integers.
@@ -28,6 +29,13 @@ BLOCK_BYTES = 6 * MEBIBYTE
 _REMEMBERED_WORDS = 2**19
 _BYTES_PER_CALL = 2**13
 
+# Latin and Cyrillic letters, perhaps after a blank.
+_PLAIN_WORD = "^ ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481]+$"
+
+# How a byte-level vocabulary spells each byte: a visible one as itself, and the others from U+0100 on.
+_SPELLING = np.arange(256, dtype="<u2")
+_SPELLING[[*range(0x21), *range(0x7F, 0xA1), 0xAD]] = range(0x100, 0x144)
+
 # Bit flags. A cut is certain between two bytes if what the first allows and what the second is have a flag in common.
 _SPACE, _SYMBOL = 1, 2
 _IS = np.zeros(256, np.uint8)
@@ -77,10 +85,20 @@ class BlockTokenizer:
             and tokenizer.normalizer is None
         )
         self._added_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
+        vocabulary, model = tokenizer.get_vocab(), tokenizer.model
+        self._id_type = np.min_scalar_type(max(vocabulary.values()))
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._model_alone = Tokenizer(model)
+        self._tokens_spell_words = (
+            isinstance(model, models.BPE)
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+            and None not in map(model.token_to_id, pre_tokenizers.ByteLevel.alphabet())
+        )
         self._remembered_words = remembered_words
         self._words = pa.array([], pa.binary())
         self._word_ids = lists(np.zeros(0, self._id_type), np.zeros(0, int))
+        self._uses = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, in the narrowest type; and how many each text has."""
@@ -102,17 +120,40 @@ class BlockTokenizer:
         return allowed
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, *self._encode_words(coded.dictionary[known:])])
-        codes = coded.indices[known:]
-        self._words, self._word_ids = coded.dictionary, word_ids
+        """Each word's ids. When too many words are remembered, those seen in the fewest blocks go, oldest first."""
+        coded = words.dictionary_encode()
+        codes = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        known = np.flatnonzero(codes >= 0)
+        places = np.full(len(coded.dictionary), -1)
+        places[codes[known]] = known
+        unseen = np.flatnonzero(places < 0)
+        is_plain = self._are_plain(coded.dictionary.take(unseen))
+        unseen, plain = np.r_[unseen[is_plain], unseen[~is_plain]], is_plain.sum()
+        places[unseen] = len(self._words) + np.arange(len(unseen))
+        new_words = coded.dictionary.take(unseen)
+        self._words = pa.concat_arrays([self._words, new_words])
+        new_ids = self._encode_plain_words(new_words[:plain]) + self._encode_words(new_words[plain:])
+        self._word_ids = word_ids = pa.concat_arrays([self._word_ids, *new_ids])
+        self._uses = np.append(self._uses + (codes >= 0), np.ones(len(unseen), np.int32))
         if len(word_ids) > self._remembered_words:
-            unused = np.ones(len(word_ids), bool)
-            unused[codes.to_numpy()] = False
-            recent = np.argsort(unused, kind="stable")[: self._remembered_words]
-            self._words, self._word_ids = self._words.take(recent), word_ids.take(recent)
-        return word_ids.take(codes)
+            kept = np.sort(np.argsort(self._uses, kind="stable")[len(word_ids) - self._remembered_words * 3 // 4 :])
+            self._words, self._word_ids, self._uses = self._words.take(kept), word_ids.take(kept), self._uses[kept]
+        return word_ids.take(places).take(coded.indices)
+
+    def _are_plain(self, words: pa.Array) -> np.ndarray:
+        are_letters = pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        return are_letters & self._may_cut(words) & self._tokens_spell_words
+
+    def _encode_plain_words(self, words: pa.Array) -> list[pa.ListArray]:
+        """Encode without the pattern and without offsets. The tokens' lengths tell where each word ends."""
+        encoded = []
+        for stretch in stretches(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL):
+            data, offsets = Texts.of(words[stretch])
+            spelled = np.insert(_SPELLING[data], offsets[1:-1], ord(" ")).tobytes().decode("utf-16-le").split(" ")
+            [encoding] = self._model_alone.encode_batch_fast([spelled], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoding.ids, self._id_type)
+            encoded.append(lists(ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))))
+        return encoded
 
     def _encode_words(self, words: pa.Array) -> list[pa.ListArray]:
         encoded = []
@@ -127,8 +168,10 @@ class BlockTokenizer:
 def _certain_cuts(data: np.ndarray) -> np.ndarray:
     """Mark the positions before white space or punctuation that ends a word, and after a lone line break."""
     cuts = np.zeros(len(data) + 1, bool)
-    endings = data[:-2].astype(np.uint16) << 8 | data[1:-1]
-    cuts[2:-1] = _ALLOWED_AFTER[endings] & _IS[data[2:]]
+    kinds = np.frombuffer(data[2:].tobytes().translate(_IS.tobytes()), np.uint8)
+    before = np.flatnonzero(kinds != 0)
+    endings = data[before].astype(np.uint16) << 8 | data[1:][before]
+    cuts[2:][before] = _ALLOWED_AFTER.take(endings) & kinds[before]
     after_break = np.flatnonzero(cuts[:-2] & (data[:-1] == ord("\n"))) + 1
     cuts[after_break] = ~_MAY_START_SPACE[data[after_break]]
     return cuts

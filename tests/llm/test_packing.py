@@ -44,6 +44,17 @@ def test_odd_rows_come_back_whole(spark, bpe_path, plain_ids):
     assert pieces == in_stream_order(pack_documents(corpus(spark, odd_texts().items(), 1), bpe_path, 1, 64), 64)
 
 
+def test_stored_ids_are_cut_without_a_sort_or_python(spark, bpe_path, plain_ids, as_if_huge):
+    texts = {each: " a" * each for each in (0, 1, 94, 95, 96, 97, 98, 191, 192, 500)}
+    pieces = pack_documents(corpus(spark, texts.items()), bpe_path, 1, sequence_length=3)
+    plan = pieces._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "Arrow" not in plan
+    rebuilt = defaultdict(list)
+    for piece in in_stream_order(pieces, 3):
+        rebuilt[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert rebuilt == {doc_id: [*plain_ids(text), 1] for doc_id, text in texts.items()}
+
+
 def test_no_rows(spark, bpe_path):
     assert assemble_sequences(pack_documents(corpus(spark, []), bpe_path, 1), 0).isEmpty()
 

@@ -46,3 +46,12 @@ def test_another_kind_of_tokenizer_gets_whole_texts():
     path, texts = tokenizer_file("word_bpe_49k.json"), ["It's  a TEST, twice.\nA test", " ", ""]
     expected = [[*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 1] for text in texts]
     assert encoded(BlockTokenizer(Path(path).read_bytes()), texts) == expected
+
+
+def test_plain_words_skip_the_pattern(bpe_path, plain_ids, monkeypatch):
+    tokenizer, by_pattern = BlockTokenizer(Path(bpe_path).read_bytes()), []
+    encode = tokenizer._encode_words
+    monkeypatch.setattr(tokenizer, "_encode_words", lambda words: by_pattern.extend(words.to_pylist()) or encode(words))
+    text = "Große éoliennes крутятся 24"
+    assert encoded(tokenizer, [text]) == [[*plain_ids(text), 1]]
+    assert by_pattern == [b" 24"]
