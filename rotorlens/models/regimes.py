@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rotorlens.functions.aggregates import varies
 from rotorlens.functions.measurements import present
 from rotorlens.operators.fleet import archived_loads
+from rotorlens.scale.sizing import small_splits
 from rotorlens.schemas import ROTOR_SPEED, WIND
 from rotorlens.sources.scratch import materialized
 
@@ -40,10 +41,11 @@ class Regimes:
         means, scales = points.agg(F.array(*centre), F.array(*scale)).first()
         if points.isEmpty():
             return cls(means, scales, [[0.0] * len(AXES)])
-        features = points.select(array_to_vector(F.array(*_standardized(means, scales))).alias("features")).persist()
+        features = points.select(array_to_vector(F.array(*_standardized(means, scales))).alias("features"))
         try:
             seeded = [KMeans(k=regimes, maxIter=max_iterations, tol=1e-3, seed=seed) for seed in range(starts)]
-            with ThreadPoolExecutor(starts) as side_by_side:
+            with small_splits(points), ThreadPoolExecutor(starts) as side_by_side:
+                features.persist()
                 runs = list(side_by_side.map(lambda k_means: k_means.fit(features), seeded))
         finally:
             features.unpersist()

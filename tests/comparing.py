@@ -59,3 +59,9 @@ def _matches(left: float | int | str | datetime | None, right, tolerance: float)
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right
+
+
+def largest_task(result: DataFrame) -> int:
+    """The most rows in any one partition."""
+    tasks = result.selectExpr("spark_partition_id() AS task", "*").toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist())

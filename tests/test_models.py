@@ -5,21 +5,27 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
 
 from rotorlens.models.bearing_fault import BearingFaultModel, labelled_readings
 from rotorlens.models.bearing_life import full_load_levels, remaining_life
+from rotorlens.models.regimes import AXES, Regimes
 from rotorlens.operators.vibration import trend_lines
 from rotorlens.plans import learning
 from rotorlens.plans.condition import smoothed_vibration
 from rotorlens.plans.replay import halves, job_on
 from rotorlens.plans.shared_sql import ARCHIVE, LOG
+from rotorlens.scale.sizing import TASK_ROWS_SETTING
 from rotorlens.schemas import MAINTENANCE_PERIODS, POWER, ROTOR_SPEED, VIBRATION, WIND
+from rotorlens.session import session_settings
 from rotorlens.sources.folders import Folder
 from rotorlens.sources.message_log import MessageLog
+from rotorlens.sources.scratch import materialized
 from rotorlens.sources.tables import Tables
 from rotorlens.streaming.scoring import start_fault_scoring
 from tests.building import BUSY, at, awkward_tables, reading, write_data_set
-from tests.comparing import as_arrow, assert_rows, assert_same, duck, rows
+from tests.comparing import as_arrow, assert_rows, assert_same, duck, largest_task, rows
 
 
 def stated(folder, statement):
@@ -236,3 +242,13 @@ def test_remaining_life_recovers_a_known_rate_of_wear(spark, empty_dir, tmp_path
     soon = soon.where("turbine_id = 'wearing'")
     assert rows(soon.select("advice", "predicted_failure_at")) == [("beyond_horizon", None)]
     assert learning.remaining_bearing_life(spark, empty_dir).isEmpty()
+
+
+def test_regimes_are_fitted_on_partitions_of_bounded_size(spark, monkeypatch):
+    sizes, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, points: sizes.append(largest_task(points)) or fit(self, points))
+    numbers = spark.range(300 * spark.sparkContext.defaultParallelism, numPartitions=1)
+    with session_settings(spark, {TASK_ROWS_SETTING: "100"}):
+        points = materialized(numbers.select(*((F.col("id") % 5 * 1.0).alias(axis) for axis in AXES)))
+        assert len(Regimes.fit(points, starts=1).centres) == 5
+    assert max(sizes) <= 200
