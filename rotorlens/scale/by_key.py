@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorlens.scale.sizing import HotKeys, find_hot_keys
+from rotorlens.scale.sizing import HotKeys, find_hot_keys, tasks_to_hold
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -56,12 +56,14 @@ class ByKey:
 
 
 def gather(rows: DataFrame, keys: Sequence[str], drop_copies: bool = False, census: DataFrame | None = None) -> ByKey:
-    """Gather the rows by key.
+    """Gather the rows by key, in more tasks the more rows there are.
 
     Finding the hot keys takes a pass over the key columns. If `rows` is costly to compute, give as `census` a
     cheaper frame with at least as many rows per key.
     """
     hot_keys = find_hot_keys(rows if census is None else census, keys)
     ordinary, hot = (rows.where(~hot_keys.holds_row()), rows.where(hot_keys.holds_row())) if hot_keys else (rows, None)
-    gathered = ByKey(tuple(keys), hot_keys, ordinary.repartition(*keys), hot)
+    tasks = tasks_to_hold(rows.sparkSession, hot_keys.other_rows)
+    ordinary = ordinary.repartition(tasks, *keys) if tasks else ordinary.repartition(*keys)
+    gathered = ByKey(tuple(keys), hot_keys, ordinary, hot)
     return gathered.map(lambda part: part.distinct()) if drop_copies else gathered

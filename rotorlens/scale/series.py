@@ -3,8 +3,8 @@
 Ordinary keys get a plain Spark window. The rows of a hot key are cut into consecutive segments at sampled
 positions, and each segment is a window partition of its own. What a segment needs from its neighbours (their
 last row, their sum, their maximum) is aggregated to one row per segment, accumulated over those few rows and
-broadcast back. Results never depend on where the cuts fall, and the number of segments is a small multiple of
-the number of shuffle tasks however large the data is.
+broadcast back. Results never depend on where the cuts fall, and there are only a few segments for each
+task's worth of rows.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rotorlens.functions.evaluation import evaluated_once
 from rotorlens.scale.by_key import ByKey, gather
-from rotorlens.scale.sizing import HotKeys
+from rotorlens.scale.sizing import HotKeys, tasks_to_hold
 from rotorlens.sources.scratch import checkpointed
 
 _SEGMENT = "_segment"
@@ -114,7 +114,7 @@ class Series(ByKey):
 
         def with_overlap(rows: DataFrame) -> DataFrame:
             borrowed = self._rows_before_segments(length).withColumn("_borrowed", F.lit(True))
-            overlapping = rows.unionByName(borrowed, allowMissingColumns=True).withColumns(recent)
+            overlapping = self._by_segment(rows.unionByName(borrowed, allowMissingColumns=True)).withColumns(recent)
             return overlapping.where(F.col("_borrowed").isNull()).drop("_borrowed")
 
         return self.map(lambda rows: rows.withColumns(recent), with_overlap)
@@ -143,6 +143,11 @@ class Series(ByKey):
     def _segment_window(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(direction(_SEGMENT))
 
+    def _by_segment(self, rows: DataFrame) -> DataFrame:
+        """Deal out hot rows that are too many for a window's own shuffle, which is sized by compressed bytes."""
+        tasks = tasks_to_hold(rows.sparkSession, self.hot_keys.hot_rows)
+        return rows.repartition(tasks, *self._partition) if tasks else rows
+
     def _with_neighbour(self, columns: dict[str, str], shift: Callable, at_edge: Callable) -> "Series":
         has_neighbour = shift(F.lit(True), 1, False).over(self._window())
         return self._stitch(
@@ -179,7 +184,7 @@ class Series(ByKey):
             summaries = rows.groupBy(*self._partition).agg(*(each.alias(name) for name, each in summary.items()))
             carried = {f"_carried_{name}": each for name, each in across.items()}
             merged = {name: merge(name, own, F.col(f"_carried_{name}")) for name, own in within.items()}
-            return self._join_segments(rows, summaries, carried).withColumns(merged).drop(*carried)
+            return self._join_segments(self._by_segment(rows), summaries, carried).withColumns(merged).drop(*carried)
 
         return self.map(lambda rows: rows.withColumns(within), stitch)
 
