@@ -79,6 +79,15 @@ def test_one_command_runs_a_table_to_its_end_with_own_settings_and_only_once(spa
         run(*command)
 
 
+@pytest.mark.parametrize(("options", "suffix"), [((), ".gz"), (("--option", "compression=none"), ".txt")])
+def test_the_feeds_of_a_table_are_compressed_unless_declined(spark, run, tmp_path, options, suffix):
+    data = write_data_set(tmp_path, turbine_signals=[reading(0, 0, **dict.fromkeys(MEASUREMENTS, 2.0))])
+    assert run("run", "--data", data, *live(tmp_path), "--only", CONDITION.topic, *options) == 0
+    folder = tmp_path / "run/sink" / CONDITION.topic
+    assert {path.suffix for path in folder.glob("part-*")} == {suffix}
+    assert rows(FeedFolder(spark, folder).read(CONDITION.schema).select("turbine_id")) == [(BUSY,)]
+
+
 @pytest.mark.parametrize(("command", "folder"), [("split", "electrical"), ("audit", "windows")])
 def test_the_jobs_with_several_outputs_write_them(spark, run, tmp_path, command, folder):
     messages = frame(spark, SIGNAL_MESSAGES, [message(0, 0, {"timestamp": at(0).isoformat()})])
