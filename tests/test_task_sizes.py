@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rotorlens.operators import maintenance
+from rotorlens.operators import maintenance, sensors
 from rotorlens.scale.series import Series, total
 from rotorlens.scale.sizing import MIN_HOT_ROWS_SETTING, TASK_ROWS_SETTING
 from rotorlens.schemas import MAINTENANCE_PERIODS, TURBINE_SIGNALS, WIND
@@ -46,3 +46,9 @@ def test_compliance(spark, readings, tasks):
     result = maintenance.compliance(readings, periods)
     assert tasks_by_turbine(result) == [tasks]
     assert rows(result.select("period_id", "readings")) == [(1, 7)]
+
+
+def test_flatlines(readings, tasks):
+    result = sensors.flatlines(readings, [WIND])
+    assert tasks_by_turbine(result) == [tasks]
+    assert rows(result.groupBy("readings").count()) == [(10, readings.count() // 10)]
