@@ -16,7 +16,9 @@ from rotorlens.plans import alerts_sql, assets_sql, condition_sql, feeds_sql, me
 from rotorlens.plans.feeds import live_broker_feeds
 from rotorlens.plans.replay import halves
 from rotorlens.plans.shared_sql import LOG, floor_time
+from rotorlens.scale.sizing import TASK_ROWS_SETTING
 from rotorlens.schemas import ARRIVAL_ORDER, MAINTENANCE_PERIODS, POWER, SIGNAL_MESSAGES, TEMPERATURE, VIBRATION
+from rotorlens.session import session_settings
 from rotorlens.sources.folders import Folder
 from rotorlens.sources.message_log import LATEST, MessageLog
 from rotorlens.sources.tables import Tables
@@ -360,6 +362,14 @@ def test_copies_are_remembered_for_at_least_an_hour_but_not_for_ever(job):
     assert rows(windows.start_deduplication(job).finish().select("log_offset")) == [(0,), (3,)]
 
 
+def test_a_backlog_too_large_to_sort_at_once_is_deduplicated_in_several_micro_batches(job):
+    deliver(job, [message(offset, 400 * offset, sample(second)) for offset, second in enumerate([0, 1, 0, 2, 1])])
+    with session_settings(job.spark, {TASK_ROWS_SETTING: "1"}):
+        kept = windows.start_deduplication(replace(job, state_partitions=2)).finish()
+    assert rows(kept.select("log_offset")) == [(0,), (1,), (3,)]
+    assert job.sink_folder.numbers("batch") == [0, 1, 2]
+
+
 def test_a_table_refuses_a_job_that_lost_its_progress(job):
     for offset in range(2):
         deliver(job, [message(offset, offset, sample(offset))])
