@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rotorlens.operators import maintenance, sensors
+from rotorlens.operators import condensing, maintenance, sensors
 from rotorlens.scale.series import Series, total
 from rotorlens.scale.sizing import MIN_HOT_ROWS_SETTING, TASK_ROWS_SETTING
 from rotorlens.schemas import MAINTENANCE_PERIODS, TURBINE_SIGNALS, WIND
@@ -52,3 +52,13 @@ def test_flatlines(readings, tasks):
     result = sensors.flatlines(readings, [WIND])
     assert tasks_by_turbine(result) == [tasks]
     assert rows(result.groupBy("readings").count()) == [(10, readings.count() // 10)]
+
+
+def test_resampling(readings, tasks):
+    result = condensing.resample(readings)
+    assert tasks_by_turbine(result) == [tasks]
+    one_per_reading = result.where(F.col("grid_time") <= at(90))
+    assert largest_task(one_per_reading) < 2 * TASK_ROWS
+    assert one_per_reading.count() == readings.count()
+    # A turbine's last reading holds for five more grid times.
+    assert result.count() == readings.count() // 10 * 15
