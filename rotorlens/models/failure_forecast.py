@@ -19,6 +19,7 @@ from rotorlens.functions.measurements import clamp
 from rotorlens.functions.times import DAY, MICROS_PER_SECOND, micros_between
 from rotorlens.models.bearing_survival import FAILURE
 from rotorlens.scale.lookup import lookup
+from rotorlens.scale.sizing import small_splits
 from rotorlens.schemas import BEARING_MEASUREMENTS, VIBRATION
 from rotorlens.sources.scratch import materialized
 
@@ -77,7 +78,8 @@ class LifeModel:
             clamp(days, _SHORTEST_LIFE_DAYS, float(horizon_days)).alias("label"),
             (F.col("failed") & (days <= horizon_days)).cast("double").alias("censor"),
         )
-        fitted = AFTSurvivalRegression().fit(examples)
+        with small_splits(weeks):
+            fitted = AFTSurvivalRegression().fit(examples)
         return cls(fitted.intercept, fitted.coefficients.toArray().tolist(), 1 / fitted.scale)
 
     def chance_within(self, days: float, survived: Column) -> Column:

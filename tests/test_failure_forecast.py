@@ -4,13 +4,17 @@ from datetime import UTC, datetime, timedelta
 
 import pandas as pd
 import pytest
+from pyspark.ml.regression import AFTSurvivalRegression
 
-from rotorlens.models.failure_forecast import NOTICE_DAYS, weekly_condition
+from rotorlens.models.failure_forecast import NOTICE_DAYS, LifeModel, weekly_condition
 from rotorlens.plans.learning import bearing_failure_forecast
+from rotorlens.scale.sizing import TASK_ROWS_SETTING
 from rotorlens.schemas import VIBRATION
+from rotorlens.session import session_settings
+from rotorlens.sources.scratch import materialized
 from rotorlens.sources.tables import Tables
 from tests.building import write_data_set
-from tests.comparing import as_arrow, rows
+from tests.comparing import as_arrow, largest_task, rows
 
 AS_OF = datetime(2025, 3, 1, tzinfo=UTC)
 
@@ -72,3 +76,15 @@ def test_bearings_in_service_are_listed_even_with_too_few_failures_to_learn_from
     forecast = bearing_failure_forecast(spark, few_bearings, AS_OF)
     assert rows(forecast.select("bearing_id", "failure_chance", "remaining_days")) == [(2, None, None), (4, None, None)]
     assert bearing_failure_forecast(spark, empty_dir).isEmpty()
+
+
+def test_the_model_is_fitted_on_partitions_of_bounded_size(spark, monkeypatch):
+    sizes, fit = [], AFTSurvivalRegression.fit
+    monkeypatch.setattr(
+        AFTSurvivalRegression, "fit", lambda self, examples: sizes.append(largest_task(examples)) or fit(self, examples)
+    )
+    numbers = spark.range(300 * spark.sparkContext.defaultParallelism, numPartitions=1)
+    weeks = numbers.selectExpr("array(id % 7 * 1d) AS features", "1d + id % 50 AS days_left", "id % 3 = 0 AS failed")
+    with session_settings(spark, {TASK_ROWS_SETTING: "100"}):
+        assert LifeModel.fit(materialized(weeks)).shape > 0
+    assert max(sizes) <= 200
