@@ -2,6 +2,9 @@
 
 The steps needed grow with the logarithm of a component's size, not with its diameter, and the edges never multiply.
 A node's neighbours are only ever aggregated or joined to, so a hub is not gathered in one task.
+
+Stored edges are many times smaller than a hash table of them, so Spark would broadcast them, several times in every
+step. All joins are therefore merge joins.
 """
 
 from pyspark.sql import DataFrame
@@ -30,12 +33,13 @@ def _all_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest one."""
     smallest = edges.groupBy(F.col("node").alias("hub")).agg(F.min("root").alias("smallest"))
-    joined = edges.join(smallest, F.col("root") == F.col("hub"), "left")
+    joined = edges.join(smallest.hint("merge"), F.col("root") == F.col("hub"), "left")
     return joined.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    joined = edges.join(edges.groupBy("node").agg(F.min("root").alias("smallest")), "node")
+    smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
+    joined = edges.join(smallest.hint("merge"), "node")
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return joined.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()

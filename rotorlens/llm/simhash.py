@@ -78,7 +78,7 @@ def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataF
         distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
         distinct = store(distinct)
         roots = connected_components(close_links(distinct.drop("copies"), max_distance))
-        grouped = distinct.join(roots, "node", "left").where("root IS NOT NULL OR copies > 1")
+        grouped = distinct.join(roots.hint("merge"), "node", "left").where("root IS NOT NULL OR copies > 1")
         grouped = stored(grouped.select("fingerprint", F.coalesce("root", "node").alias("root")))
     labelled = lookup(hashed, grouped, ["fingerprint"], "left")
     return labelled.select("doc_id", "fingerprint", F.coalesce("root", "doc_id").alias("component_id"))

@@ -70,6 +70,20 @@ def test_signatures_and_midpoints_are_never_broadcast(spark, monkeypatch, operat
     assert re.findall(r"(\w+Join) \[(?:variant|midpoint)", "".join(plans)) == ["SortMergeJoin"] * 3
 
 
+def test_edges_are_never_broadcast(spark, monkeypatch):
+    plans = plans_stored_by("components", monkeypatch)
+    chain = spark.range(8).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert sorted(connected_components(chain).collect()) == [(node, 0) for node in range(1, 9)]
+    assert set(re.findall(r"\w+Join", "".join(plans))) == {"SortMergeJoin"}
+
+
+def test_roots_are_never_broadcast(spark, monkeypatch):
+    plans = plans_stored_by("simhash", monkeypatch)
+    groups = near_duplicates(corpus(spark, ((each, prose(each % 10, 50)) for each in range(20))))
+    assert by_id(groups, "component_id") == {each: each % 10 for each in range(20)}
+    assert set(re.findall(r"\w+Join", "".join(plans))) == {"SortMergeJoin"}
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(0).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(500, 700)), (-1, -1), (-3, -2), (-2, -3)]
