@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorlens.functions.measurements import SensorRanges, is_finite, plausible
+from rotorlens.functions.measurements import SensorRanges, is_finite, plausible, present
 from rotorlens.functions.times import millis_between
 from rotorlens.operators.readings import MAX_HOLD_MS, each_once_by, timeline
-from rotorlens.scale.series import count_of, highest
+from rotorlens.scale.series import highest
 from rotorlens.schemas import MEASUREMENTS, OIL_PRESSURE, TEMPERATURE, VIBRATION, WIND
 
 HEALTH_SENSORS = (WIND, VIBRATION, TEMPERATURE, OIL_PRESSURE)
@@ -45,25 +45,27 @@ def reporting_gaps(readings: DataFrame, longer_than_ms: int = MAX_HOLD_MS) -> Da
 def flatlines(readings: DataFrame, measurements: Sequence[str] = HEALTH_SENSORS, min_readings: int = 10) -> DataFrame:
     """The runs in which a sensor gave exactly the same value at least `min_readings` times, nulls aside.
 
-    All the sensors share one ordered scan. Only readings that repeat their predecessor go on to be grouped.
+    All the sensors share one ordered scan, which tells each reading where its run began. Readings that repeat their
+    predecessor are then only counted, without another sort and, for an ordinary turbine, without another shuffle.
     """
     series = timeline(readings, *measurements)
     series = series.before(**{f"last_{name}": highest(_sample(name)) for name in measurements})
-    series = series.so_far(**{f"run_{name}": count_of(~_is_repeat(name)) for name in measurements})
-    repeats = series.rows.select("turbine_id", "event_time", F.inline(F.array(*map(_repeat, measurements))))
-    runs = (
-        repeats.where(F.col("run").isNotNull())
-        .groupBy("turbine_id", "measurement", "run")
-        .agg(F.min("last").alias("first"), F.max("event_time").alias("ended_at"), (F.count("*") + 1).alias("readings"))
+    series = series.with_columns(**{f"last_{name}": F.col(f"last_{name}.value") for name in measurements})
+    openings = {f"first_{name}": highest(F.when(~_is_repeat(name), _sample(name))) for name in measurements}
+    per_sensor = F.inline(F.array(*map(_repeat, measurements)))
+    repeats = series.so_far(**openings).map(lambda rows: rows.select("turbine_id", "event_time", per_sensor))
+    runs = repeats.where(present("measurement")).agg(
+        F.max("event_time").alias("ended_at"),
+        (F.count("*") + 1).alias("readings"),
+        F.first("first.value").alias("stuck_value"),
+        by=[
+            "measurement",
+            F.col("first.reading_id").alias("first_reading_id"),
+            F.col("first.event_time").alias("started_at"),
+        ],
     )
-    return runs.where(F.col("readings") >= min_readings).select(
-        "measurement",
-        F.col("first.reading_id").alias("first_reading_id"),
-        "turbine_id",
-        F.col("first.event_time").alias("started_at"),
-        "ended_at",
-        "readings",
-        F.col("first.value").alias("stuck_value"),
+    return runs.rows.where(F.col("readings") >= min_readings).select(
+        "measurement", "first_reading_id", "turbine_id", "started_at", "ended_at", "readings", "stuck_value"
     )
 
 
@@ -72,9 +74,8 @@ def _sample(name: str) -> Column:
 
 
 def _is_repeat(name: str) -> Column:
-    return F.col(name) == F.col(f"last_{name}.value")
+    return F.coalesce(F.col(name) == F.col(f"last_{name}"), F.lit(False))
 
 
 def _repeat(name: str) -> Column:
-    run, last = F.col(f"run_{name}").alias("run"), F.col(f"last_{name}").alias("last")
-    return F.when(_is_repeat(name), F.struct(F.lit(name).alias("measurement"), run, last))
+    return F.when(_is_repeat(name), F.struct(F.lit(name).alias("measurement"), F.col(f"first_{name}").alias("first")))

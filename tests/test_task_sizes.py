@@ -54,6 +54,20 @@ def test_flatlines(readings, tasks):
     assert rows(result.groupBy("readings").count()) == [(10, readings.count() // 10)]
 
 
+def test_repeats_are_counted_without_another_sort_or_a_shuffle_of_all_turbines(spark, as_if_huge):
+    busy = [reading(each, each, "busy", **{WIND: float(each // 95)}) for each in range(199)]
+    quiet = [reading(500 + each, each, "quiet", **{WIND: 5.0}) for each in range(10)]
+    result = sensors.flatlines(frame(spark, TURBINE_SIGNALS, busy + quiet), [WIND])
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Sort \[.*measurement", plan)
+    assert plan.index("Union") < plan.index("Exchange")
+    assert rows(result) == [
+        (WIND, 0, "busy", at(0), at(94), 95, 0.0),
+        (WIND, 95, "busy", at(95), at(189), 95, 1.0),
+        (WIND, 500, "quiet", at(0), at(9), 10, 5.0),
+    ]
+
+
 def test_resampling(readings, tasks):
     result = condensing.resample(readings)
     assert tasks_by_turbine(result) == [tasks]
