@@ -66,4 +66,20 @@ def gather(rows: DataFrame, keys: Sequence[str], drop_copies: bool = False, cens
     tasks = tasks_to_hold(rows.sparkSession, hot_keys.other_rows)
     ordinary = ordinary.repartition(tasks, *keys) if tasks else ordinary.repartition(*keys)
     gathered = ByKey(tuple(keys), hot_keys, ordinary, hot)
-    return gathered.map(lambda part: part.distinct()) if drop_copies else gathered
+    if not drop_copies:
+        return gathered
+    return gathered.map(lambda part: part.distinct(), lambda part: _without_copies(part, hot_keys.hot_rows))
+
+
+def _without_copies(rows: DataFrame, count: int) -> DataFrame:
+    """The distinct ones of `count` rows, in enough tasks that each can hold its share.
+
+    Copies are first dropped within each input partition, so that a row repeated very often does not flood one task.
+    """
+    tasks = tasks_to_hold(rows.sparkSession, count)
+    if not tasks:
+        return rows.distinct()
+    names = [f"_{place}" for place in range(len(rows.columns))]
+    marked = rows.toDF(*names).withColumn("_source", F.spark_partition_id())
+    thinned = marked.repartition(tasks, *names, "_source").distinct().drop("_source")
+    return thinned.repartition(tasks, *names).distinct().toDF(*rows.columns)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rotorlens.operators import condensing, maintenance, sensors
+from rotorlens.operators.readings import timeline
 from rotorlens.scale.series import Series, total
 from rotorlens.scale.sizing import MIN_HOT_ROWS_SETTING, TASK_ROWS_SETTING
 from rotorlens.schemas import MAINTENANCE_PERIODS, TURBINE_SIGNALS, WIND
@@ -76,3 +77,12 @@ def test_resampling(readings, tasks):
     assert one_per_reading.count() == readings.count()
     # A turbine's last reading holds for five more grid times.
     assert result.count() == readings.count() // 10 * 15
+
+
+def test_a_hot_turbine_loses_its_copies_in_more_tasks_as_it_grows(spark, tasks):
+    count = tasks * TASK_ROWS // 2
+    records = [reading(each, each * 10, "busy") for each in range(count)]
+    readings = frame(spark, TURBINE_SIGNALS, records + records[::2] + records[:1] * (count // 2))
+    assert largest_task(timeline(readings, *condensing.MAIN_SIGNALS).rows) < TASK_ROWS
+    on_grid = condensing.resample(readings).select("reading_id")
+    assert rows(on_grid) == [(each,) for each in range(count)] + [(count - 1,)] * 5
