@@ -1,6 +1,6 @@
 """The long-term archive: one row per turbine and timestamp, split by UTC event date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -43,8 +43,8 @@ class Archive:
 
     def merge(self, messages: DataFrame) -> "Archive":
         """Add new readings and apply corrections from raw messages, rewriting only the dates that they concern."""
-        incoming = materialized(_as_stored(decode_readings(messages), NEW))
-        self._table.replace(_winners(self._table.partitions_touched_by(incoming).unionByName(incoming)))
+        incoming, dates = _materialized_with_dates(_as_stored(decode_readings(messages), NEW))
+        self._table.replace(_winners(self._table.partitions_touched_by(dates).unionByName(incoming)))
         return self
 
 
@@ -76,6 +76,14 @@ def _as_stored(readings: DataFrame, origin: str) -> DataFrame:
     return keyed.withColumns({"origin": F.lit(origin), "event_date": utc_date("event_time")}).to(_STORED)
 
 
+def _materialized_with_dates(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows as a written table, and their dates as text, noted while writing so that no scan has to find them."""
+    seen = Observation()
+    table = materialized(rows.observe(seen, F.collect_set("event_date").cast("array<string>").alias("dates")))
+    dates = F.explode(F.lit(seen.get.get("dates", []))).alias("event_date")
+    return table, rows.sparkSession.range(1, numPartitions=1).select(dates)
+
+
 def _winners(rows: DataFrame) -> DataFrame:
     """One row per key: a message beats an archived row, and a later arrival an earlier one."""
     precedence = F.struct(F.col("origin") != ARCHIVED, "arrived_at", *PLACE, "reading_id")

@@ -82,6 +82,36 @@ def test_a_merge_that_died_while_replacing_a_date_can_be_run_again(archive, corr
         assert rows(archive.merge(corrections).read().select("origin", POWER)) == MERGED
 
 
+def test_a_merge_scans_no_file_to_find_its_dates(archive, corrections, monkeypatch):
+    names_touched_by, scanned = stored.PartitionedTable.names_touched_by, []
+
+    def note_the_files(table, changes):
+        scanned.append(changes.inputFiles())
+        return names_touched_by(table, changes)
+
+    monkeypatch.setattr(stored.PartitionedTable, "names_touched_by", note_the_files)
+    assert rows(archive.merge(corrections).read().select("origin", POWER)) == MERGED
+    assert scanned == [[]]
+
+
+# Deliberately corrupted or incomplete payloads, made up for the test.
+@pytest.mark.parametrize(
+    "bodies", [[], [None, b"", b"{", {"timestamp": at(0).isoformat()}, {"turbine_id": BUSY, "timestamp": None}]]
+)
+def test_a_merge_without_a_usable_message_touches_no_date(spark, archive, tmp_path, bodies):
+    before = files_in(tmp_path / "archive")
+    archive.merge(frame(spark, SIGNAL_MESSAGES, [message(offset, 0, body) for offset, body in enumerate(bodies)]))
+    assert files_in(tmp_path / "archive") == before
+
+
+@pytest.mark.parametrize("text", ["0001-01-01T00:00:00+05:00", "2026-03-01T02:00:00+05:00", "9999-12-31T12:00:00Z"])
+def test_a_merge_keeps_the_stored_rows_of_any_utc_date(spark, tmp_path, text):
+    archive = Archive(spark, tmp_path / "archive")
+    archive.create(frame(spark, TURBINE_SIGNALS, [reading(0, 0, "old", timestamp_text=text)] * 2))
+    archive.merge(frame(spark, SIGNAL_MESSAGES, [message(0, 0, {"turbine_id": "", "timestamp": text})] * 2))
+    assert rows(archive.read().select("turbine_id", "origin")) == [("", "new"), ("old", "archive")]
+
+
 def test_a_backfill_stores_the_live_feeds_and_replaces_one_day_only(tables, tmp_path):
     backfill(tables.readings, tmp_path)
     first_day, second_day = (tmp_path / f"alerts/arrival_date={day}" for day in ("2026-02-28", "2026-03-01"))
