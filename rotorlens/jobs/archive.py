@@ -86,8 +86,10 @@ def _materialized_with_dates(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _winners(rows: DataFrame) -> DataFrame:
     """One row per key: a message beats an archived row, and a later arrival an earlier one."""
-    precedence = F.struct(F.col("origin") != ARCHIVED, "arrived_at", *PLACE, "reading_id")
-    values = F.struct(*(name for name in _STORED.names if name not in (*_KEY, "origin")))
-    origin = F.when(F.min("origin") == F.max("origin"), F.min("origin")).otherwise(CORRECTED)
-    merged = rows.groupBy(*_KEY).agg(F.max_by(values, precedence).alias("winner"), origin.alias("origin"))
-    return merged.select(*_KEY, "winner.*", "origin").select(*_STORED.names)
+    precedence = ("arrived_at", *PLACE, "reading_id")
+    values = (name for name in _STORED.names if name not in (*_KEY, *precedence, "origin"))
+    ranked = F.struct((F.col("origin") != ARCHIVED).alias("is_message"), *precedence, *values)
+    was_archived = F.bool_or(F.col("origin") != NEW)
+    merged = rows.groupBy(*_KEY).agg(F.max(ranked).alias("winner"), was_archived.alias("was_archived"))
+    origin = F.when(~F.col("winner.is_message"), ARCHIVED).when(F.col("was_archived"), CORRECTED).otherwise(NEW)
+    return merged.select(*_KEY, "winner.*", origin.alias("origin")).select(*_STORED.names)

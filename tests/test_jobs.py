@@ -112,6 +112,51 @@ def test_a_merge_keeps_the_stored_rows_of_any_utc_date(spark, tmp_path, text):
     assert rows(archive.read().select("turbine_id", "origin")) == [("", "new"), ("old", "archive")]
 
 
+def test_a_merge_shuffles_each_column_once(archive, corrections, monkeypatch):
+    written = []
+    monkeypatch.setattr(stored.PartitionedTable, "replace", lambda _, merged: written.append(merged))
+    archive.merge(corrections)
+    partial_aggregate = written[0]._jdf.queryExecution().sparkPlan()
+    while "partial_" not in partial_aggregate.simpleString(100):
+        partial_aggregate = partial_aggregate.child()
+    shuffled = partial_aggregate.schema().catalogString()
+    assert [shuffled.count(name) for name in ("arrived_at", "log_offset", "reading_id", POWER)] == [1, 1, 1, 1]
+
+
+def test_the_winner_is_chosen_by_arrival_and_place_and_gives_its_nulls_too(spark, tmp_path):
+    def sent(turbine_id, offset, second, power, partition_id=0):
+        body = {"turbine_id": turbine_id, "timestamp": at(0).isoformat(), POWER: power}
+        return message(offset, second, body, partition_id)
+
+    readings = [
+        reading(0, 0, "by id", **{POWER: 9}),
+        reading(1, 0, "by id"),
+        reading(2, 0, "by arrival", arrived_at=at(5), **{POWER: 1}),
+        reading(3, 0, "by arrival", **{POWER: 9}),
+        reading(4, 0, "by source", arrived_at=at(99), **{POWER: 9}),
+        reading(5, 0, None),
+        reading(6, 0, timestamp_text=None),
+    ]
+    messages = [
+        sent("by source", 0, 1, None),
+        sent("by partition", 1, 1, 9),
+        sent("by partition", 0, 1, 2, partition_id=1),
+        sent("by offset", 2, 1, 9),
+        sent("by offset", 3, 1, 3),
+        sent(None, 4, 1, 9),
+    ]
+    archive = Archive(spark, tmp_path / "archive").create(frame(spark, TURBINE_SIGNALS, readings * 2))
+    for portion in (messages * 2, messages[:2]):
+        merged = archive.merge(frame(spark, SIGNAL_MESSAGES, portion)).read()
+        assert rows(merged.select("turbine_id", "origin", POWER)) == [
+            ("by arrival", "archive", 1.0),
+            ("by id", "archive", None),
+            ("by offset", "new", 3.0),
+            ("by partition", "new", 2.0),
+            ("by source", "corrected", None),
+        ]
+
+
 def test_a_backfill_stores_the_live_feeds_and_replaces_one_day_only(tables, tmp_path):
     backfill(tables.readings, tmp_path)
     first_day, second_day = (tmp_path / f"alerts/arrival_date={day}" for day in ("2026-02-28", "2026-03-01"))
