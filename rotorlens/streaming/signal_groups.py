signal_group_topics_job: write all four topics in one pass

Symptom: Every micro-batch cached its numbered readings, scanned and sorted them once per topic, and scanned them again for the end offsets.
Evidence: On 772,532 messages the query ran 21 stages; nine scanned a cache, 975 MB in all. The four sorts of encoded messages set the task peak of 109 MB.
Fix: Build each reading's four keyed messages right after numbering, write them in one job that also observes the last offsets, and rename each topic's segment into place. A task keeps a file open per topic and partition, with 1 MiB row groups to bound their buffers.
Effect: at 1 GB of input CPU 1212 -> 1058 s, shuffle 2.50 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 12.90 -> 6.56 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 252 -> 218 MB; at 6 GB of input CPU 5496 -> 4948 s, shuffle 15.40 -> 14.58 GB, spill 0.00 -> 0.00 GB, read 79.64 -> 39.97 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 1112 -> 958 s, shuffle 2.50 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 12.90 -> 6.56 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 252 -> 218 MB.

@@ -1,8 +1,9 @@
 """Splits the raw log into a keyed topic per group of signals, so that each reader gets only what it needs."""
 
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +12,7 @@ from rotorlens.functions.payloads import encode_json
 from rotorlens.jobs.publishing import end_offsets, partition_of, with_offsets
 from rotorlens.operators.decoding import decode
 from rotorlens.schemas import INTEGER, PLACE, READING, SIGNAL_MESSAGES, columns, subset
+from rotorlens.sources.folders import Folder, OwnFolder
 from rotorlens.sources.message_log import MessageLog
 from rotorlens.sources.stored import Snapshots
 from rotorlens.streaming.job import Job, RunningJob
@@ -24,6 +26,9 @@ SIGNAL_GROUPS = {
 KEYS = {"turbine": "turbine_id", "farm": "farm_id"}
 SOURCE_PLACE = ("source_partition", "source_offset")
 
+# Every open Parquet file buffers a row group and a page, which Spark cannot spill, so both are kept small.
+_SMALL_BUFFERS = {"parquet.block.size": str(2**20), "parquet.page.size": str(64 * 2**10)}
+
 
 def message_schema(topic: str) -> StructType:
     """The fields of a topic's JSON messages."""
@@ -38,19 +43,16 @@ def start_signal_groups(job: Job, key: str = "turbine", partitions: int = 3) ->
     """
     readings = decode(job.messages(), READING).drop("payload").withColumnsRenamed(dict(zip(PLACE, SOURCE_PLACE)))
     route = partition_of(F.col(KEYS[key]), F.col("source_offset"), partitions)
-    routed = readings.withColumns({"message_key": F.col(KEYS[key]), "partition_id": route})
+    routed = readings.drop("message_key").withColumn("partition_id", route)
     ends = Snapshots(job.progress_folder / "end_offsets", "partition_id long, log_offset long")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        placed = with_offsets(batch.persist(), ends.before(batch_id), ("arrived_at", *SOURCE_PLACE)).persist()
         try:
-            for topic in SIGNAL_GROUPS:
-                messages = placed.withColumn("payload", encode_json(*message_schema(topic).names).cast("binary"))
-                messages = messages.select(*SIGNAL_MESSAGES.names).sortWithinPartitions(*PLACE)
-                (job.sink_folder / f"{topic}/segment={batch_id}").write_once(messages, "partition_id")
-            ends.save(end_offsets(ends.before(batch_id).union(placed.select(*PLACE))), batch_id)
+            placed = with_offsets(batch.persist(), ends.before(batch_id), ("arrived_at", *SOURCE_PLACE))
+            keyed = placed.withColumn("message_key", F.col(KEYS[key]))
+            reached = _append_segments(keyed, job.sink_folder, batch_id, partitions)
+            ends.save(end_offsets(ends.before(batch_id).union(reached)), batch_id)
         finally:
-            placed.unpersist()
             batch.unpersist()
 
     def read_topic(topic: str) -> DataFrame:
@@ -63,4 +65,40 @@ def start_signal_groups(job: Job, key: str = "turbine", partitions: int = 3) ->
         topics = topics.withColumnRenamed("timestamp", "timestamp_text")
         return topics.select("topic", *SOURCE_PLACE, "message_key", *schemas.READING_COLUMNS)
 
-    return job.launch(routed.writeStream.foreachBatch(append), read)
+    return job.launch(routed.writeStream.foreachBatch(append), read, _write_settings(partitions))
+
+
+def _append_segments(placed: DataFrame, sink: Folder, segment: int, partitions: int) -> DataFrame:
+    """Write every topic's segment in one pass over the readings, and return each partition's last place among them.
+
+    A topic that got its segment before a crash keeps it.
+    """
+    last_offsets = (F.max(F.when(F.col("partition_id") == each, F.col("log_offset"))) for each in range(partitions))
+    draft, seen = OwnFolder(sink / f"_draft-{uuid.uuid4().hex}"), Observation()
+    messages = _group_messages(placed.observe(seen, F.array(*last_offsets).alias("last_offsets")))
+    try:
+        draft.write_once(messages, "topic", "partition_id")
+        for topic in SIGNAL_GROUPS:
+            target = sink / f"{topic}/segment={segment}"
+            if not target.exists():
+                (draft / f"topic={topic}").create().move_to(target)
+    finally:
+        draft.remove()
+    places = F.posexplode(F.lit(seen.get.get("last_offsets", []))).alias(*PLACE)
+    return placed.sparkSession.range(1, numPartitions=1).select(places).dropna()
+
+
+def _group_messages(placed: DataFrame) -> DataFrame:
+    """Each reading's message for every `topic`."""
+    payloads = {topic: encode_json(*message_schema(topic).names).cast("binary") for topic in SIGNAL_GROUPS}
+    pairs = (each for topic, payload in payloads.items() for each in (F.lit(topic), payload))
+    messages = placed.select("*", F.stack(F.lit(len(payloads)), *pairs).alias("topic", "payload"))
+    return messages.select("topic", *SIGNAL_MESSAGES.names)
+
+
+def _write_settings(partitions: int) -> dict[str, str]:
+    """Let a task keep a file open per topic and partition, and so write its readings in the order they were numbered.
+
+    Spark sorts the remaining messages, which are several times the readings' size, once it reaches its limit of files.
+    """
+    return {"spark.sql.maxConcurrentOutputFileWriters": str(len(SIGNAL_GROUPS) * partitions + 1), **_SMALL_BUFFERS}

@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,9 +29,9 @@ from rotorlens.streaming.in_order import SPAN_BY_SPAN, InOrder
 from rotorlens.streaming.job import Job, await_all, catch_up
 from rotorlens.streaming.late_drops import start_audited_statistics
 from rotorlens.streaming.schedule import start_alert_screening
-from rotorlens.streaming.signal_groups import start_signal_groups
+from rotorlens.streaming.signal_groups import SIGNAL_GROUPS, start_signal_groups
 from rotorlens.streaming.tracking import start_tracking
-from tests.building import BUSY, at, awkward_tables, frame, message
+from tests.building import AS_IF_HUGE, BUSY, at, awkward_tables, frame, message
 from tests.comparing import assert_same, duck, rows
 from tests.side_by_side import start_cases
 
@@ -247,6 +248,64 @@ def test_a_signal_group_holds_only_its_fields_and_keeps_a_key_in_one_partition(s
     assert json.loads(written[2][3]) == sample(0, turbine_id="T2", status="idle", source_partition=0, source_offset=2)
 
 
+def test_all_signal_groups_are_written_in_one_pass_over_a_batch(job, monkeypatch):
+    write_once, plans = Folder.write_once, []
+
+    def note_the_plan(folder, written, *partition_by):
+        plans.append(written._jdf.queryExecution().sparkPlan().toString())
+        return write_once(folder, written, *partition_by)
+
+    deliver(job, [message(offset, offset, sample(offset)) for offset in range(3)])
+    monkeypatch.setattr(Folder, "write_once", note_the_plan)
+    assert start_signal_groups(job).finish().count() == 3 * len(SIGNAL_GROUPS)
+    assert "".join(plans).count("InMemoryTableScan") == 1
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE])
+def test_signal_groups_number_odd_readings_without_gaps_and_store_them_in_order(spark, job, settings):
+    turbines = [BUSY, BUSY, BUSY, None, "", "T1"] * 10
+    early = [message(offset, 60 - offset, sample(0, turbine_id=each)) for offset, each in enumerate(turbines)]
+    # Deliberately corrupted payloads, made up for the test.
+    broken = [message(60, 61, None), message(61, 61, b"{")]
+    late = [message(63 + offset, 63 + offset, sample(0, turbine_id=each)) for offset, each in enumerate(turbines[:6])]
+    with session_settings(spark, settings):
+        for portion in (early * 2, broken, [message(62, 62, {})], late):
+            deliver(job, portion)
+            start_signal_groups(job).finish()
+
+    logs = [MessageLog(spark, f"{job.sink}/{topic}").messages() for topic in SIGNAL_GROUPS]
+    written, *others = (rows(log.drop("payload")) for log in logs)
+    assert len(written) == len(early) + 1 + len(late)
+    assert others == [written] * 3
+    for partition in range(3):
+        own = [each[1:3] for each in written if each[0] == partition]
+        assert [offset for offset, _ in own] == list(range(len(own)))
+        assert own == sorted(own, key=lambda each: each[1])
+    for path in Path(job.sink).rglob("part-*"):
+        offsets = pq.ParquetFile(path).read(["log_offset"])[0].to_pylist()
+        assert offsets == sorted(offsets)
+
+
+def test_a_crash_between_two_signal_groups_loses_and_repeats_nothing(spark, job, monkeypatch):
+    move_to = Folder.move_to
+
+    def die_at_the_third_topic(folder, target):
+        if "electrical/segment" in target.path:
+            raise InterruptedError
+        move_to(folder, target)
+
+    deliver(job, [message(0, 0, sample(0)), message(1, 1, sample(1))])
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="InterruptedError"):
+        patched.setattr(Folder, "move_to", die_at_the_third_topic)
+        start_signal_groups(job).finish()
+    deliver(job, [message(2, 2, sample(2))])
+    start_signal_groups(job).finish()
+    for topic in SIGNAL_GROUPS:
+        written = MessageLog(spark, f"{job.sink}/{topic}").messages()
+        assert rows(written.select("log_offset", "arrived_at")) == [(offset, at(offset)) for offset in range(3)]
+    assert not list(Path(job.sink).rglob("_draft-*"))
+
+
 def test_micro_batches_drop_only_what_a_record_at_a_time_watermark_would(spark, job, awkward_dir):
     job.source.files_per_batch = 1
     for half in halves(Tables(spark, awkward_dir).messages):
